@@ -1,0 +1,54 @@
+"""Random walks from many starting nodes at once.
+
+Walkers move in bundles. A bundle with a walker for every neighbour of its node divides exactly. A smaller
+one goes to evenly spaced neighbours from a random offset, which gives every neighbour its true share on
+average. No node or edge is left out, and a hub costs a walk no more than any other node does.
+"""
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from bibliomart.operators.joins import lookup
+from bibliomart.operators.numbering import with_row_number
+from bibliomart.scratch import materialize
+from bibliomart.session import shuffle_partitions
+
+
+@dataclass(frozen=True)
+class WalkGraph:
+    """A graph whose edges are numbered node by node.
+
+    A node's number ``at`` is that of its first edge, so a step to its i-th neighbour is one lookup of the
+    edge ``at + i``. ``nodes`` has ``node``, ``at`` and ``degree``; ``steps`` has the ``at`` and ``degree``
+    that each ``edge`` leads to.
+    """
+
+    nodes: DataFrame
+    steps: DataFrame
+
+    @classmethod
+    def of(cls, edges: DataFrame) -> "WalkGraph":
+        """From ``node`` and ``neighbour`` rows that list every edge in both directions."""
+        numbered = with_row_number(edges, ["node", "neighbour"], "edge")
+        nodes = materialize(numbered.groupBy("node").agg(F.min("edge").alias("at"), F.count("*").alias("degree")))
+        steps = numbered.select("edge", F.col("neighbour").alias("node")).join(nodes, "node").drop("node")
+        return cls(nodes, materialize(steps))
+
+    def start(self, nodes: DataFrame, walkers: int) -> DataFrame:
+        """A bundle of ``walkers`` on each of some of this graph's ``nodes``; it remembers its ``origin``."""
+        bundles = nodes.select(F.col("at").alias("origin"), "at", "degree", F.lit(float(walkers)).alias("walkers"))
+        # The rows multiply from here on, so they are spread over more tasks than their size would suggest.
+        return bundles.repartition(shuffle_partitions(nodes.sparkSession), "origin")
+
+    def step(self, bundles: DataFrame, seed: int) -> DataFrame:
+        """Move every walker along one edge."""
+        parts = F.least(F.col("degree"), F.ceil("walkers"))
+        offset = F.pmod(F.xxhash64(F.lit(seed), "origin", "at"), F.col("degree"))
+        choice = F.pmod(offset + F.floor(F.col("part") * F.col("degree") / parts), F.col("degree"))
+        leaving = bundles.withColumn("part", F.explode(F.sequence(F.lit(1).cast("bigint"), parts))).select(
+            "origin", (F.col("at") + choice).alias("edge"), (F.col("walkers") / parts).alias("walkers")
+        )
+        arrived = lookup(leaving, self.steps, "edge")
+        return arrived.groupBy("origin", "at", "degree").agg(F.sum("walkers").alias("walkers"))
