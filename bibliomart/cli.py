@@ -1,0 +1,215 @@
+"""The command line: ``python -m bibliomart <command>``. The exit code is 0 only on success."""
+
+import argparse
+import importlib
+import logging
+import os
+from collections.abc import Callable, Sequence
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from bibliomart.functions.ids import ID_PREFIX
+from bibliomart.plans.backfill import complete_citations
+from bibliomart.plans.deletion import REFUSED_REQUESTS, delete_rows
+from bibliomart.plans.load import LoadOptions, load_in_commits
+from bibliomart.plans.report import analysis_report
+from bibliomart.quality.constraints import ConstraintViolation
+from bibliomart.quality.verification import verification_report
+from bibliomart.schemas import DELETE_REQUESTS, RAW_WORKS, TARGET_WORKS, WORK_PAGES
+from bibliomart.session import build_session
+from bibliomart.sources.commits import CommitConflict
+from bibliomart.sources.documents import documents_folder, export_work_documents
+from bibliomart.sources.harvest import harvest
+from bibliomart.sources.jdbc import Database, ExportError, export_jdbc
+from bibliomart.sources.landing import read_landed
+from bibliomart.sources.service import MAX_CALLS, MAX_PAGE_SIZE, FetchPolicy, HttpService
+from bibliomart.sources.store import TableStore
+from bibliomart.sources.tables import register_views
+from bibliomart.streaming.ingest import start_ingest
+
+log = logging.getLogger(__name__)
+
+PASSWORD_VARIABLE = "BIBLIOMART_JDBC_PASSWORD"
+SHOWN_ROWS = 50
+
+Arguments = argparse.Namespace
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("bibliomart").setLevel(arguments.log_level)
+    try:
+        return arguments.command(SparkSession.getActiveSession() or build_session(), arguments) or 0
+    except (CommitConflict, ConstraintViolation, ExportError) as failure:
+        log.error("%s: %s", type(failure).__name__, failure)
+        return 1
+
+
+def _harvest(spark: SparkSession, arguments: Arguments) -> int:
+    """Fetch slices of the catalog into a landing folder."""
+    slices = spark.read.schema("slice_name string, start_cursor string").json(arguments.slices, mode="FAILFAST")
+    summary = harvest(
+        slices,
+        HttpService(arguments.url, arguments.contact),
+        arguments.landing,
+        FetchPolicy(page_size=arguments.page_size, max_calls=arguments.max_calls, max_pages=arguments.max_pages),
+        arguments.connections,
+        arguments.call_log,
+    )
+    summary.groupBy("outcome").agg(F.count("*").alias("slices"), F.sum("records").alias("records")).show()
+    if arguments.unfinished:
+        summary.where(F.col("start_cursor").isNotNull()).write.json(arguments.unfinished)
+    return 0 if summary.where(~F.col("outcome").isin("complete", "paused")).isEmpty() else 1
+
+
+def _load(spark: SparkSession, arguments: Arguments) -> None:
+    """Load landed pages into a warehouse, going on where the last load ended."""
+    store = TableStore(spark, arguments.warehouse)
+    result = load_in_commits(store, _incoming(spark, arguments), arguments.commits, _load_options(arguments))
+    works = result.snapshot["fact_works"].count()
+    print(f"{result.records_loaded} of {result.records_consumed} records loaded; {works} works stored")
+    if arguments.target and works < arguments.target:
+        log.warning("the input ended %d works short of the target", arguments.target - works)
+
+
+def _follow(spark: SparkSession, arguments: Arguments) -> None:
+    """Load pages as they land, as a stream."""
+    store = TableStore(spark, arguments.warehouse)
+    start_ingest(arguments.input, store, _load_options(arguments), arguments.interval).awaitTermination()
+
+
+def _backfill(spark: SparkSession, arguments: Arguments) -> None:
+    """Add the citations of loaded pages whose targets have arrived since."""
+    store = TableStore(spark, arguments.warehouse)
+    print(f"{complete_citations(store, _incoming(spark, arguments), arguments.id_prefix).count()} citations added")
+
+
+def _delete(spark: SparkSession, arguments: Arguments) -> None:
+    """Apply a table of delete requests."""
+    requests = read_landed(spark, arguments.requests, DELETE_REQUESTS)
+    published = delete_rows(TableStore(spark, arguments.warehouse), requests)
+    print(f"{published[REFUSED_REQUESTS].count()} requests refused")
+
+
+def _verify(spark: SparkSession, arguments: Arguments) -> int:
+    """Run the ten post-load checks."""
+    checks = verification_report(spark, arguments.warehouse, arguments.target).collect()
+    for check in checks:
+        print(f"{check.status}  {check.check_name:<32}{check.observed:>15,}")
+    return 0 if checks[0].succeeded else 1
+
+
+def _report(spark: SparkSession, arguments: Arguments) -> None:
+    """Publish the twelve standard reports."""
+    _show(analysis_report(spark, arguments.warehouse, arguments.output, arguments.as_of_year))
+
+
+def _export_jdbc(spark: SparkSession, arguments: Arguments) -> None:
+    """Copy the seven tables to a relational database."""
+    login = {"user": arguments.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    properties = {name: value for name, value in login.items() if value}
+    _show(export_jdbc(spark, arguments.warehouse, Database(arguments.url, properties, arguments.connections)))
+
+
+def _export_documents(spark: SparkSession, arguments: Arguments) -> None:
+    """Write one JSON document per work, and print the folder that holds them."""
+    export_work_documents(spark, arguments.warehouse, arguments.output)
+    print(documents_folder(spark, arguments.output))
+
+
+def _run(spark: SparkSession, arguments: Arguments) -> None:
+    """Run any job of the library, such as analytics.authors.author_impact."""
+    module, _, function = f"bibliomart.{arguments.job}".rpartition(".")
+    _deliver(getattr(importlib.import_module(module), function)(spark, arguments.warehouse), arguments.output)
+
+
+def _sql(spark: SparkSession, arguments: Arguments) -> None:
+    """Run a Spark SQL statement over the tables."""
+    register_views(spark, arguments.warehouse)
+    _deliver(spark.sql(arguments.statement), arguments.output)
+
+
+def _unused(spark: SparkSession, arguments: Arguments) -> None:
+    """List the data folders that recent versions no longer need."""
+    print(*TableStore(spark, arguments.warehouse).unused_folders(arguments.keep_versions), sep="\n")
+
+
+def _incoming(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return read_landed(spark, arguments.input, RAW_WORKS if arguments.decoded else WORK_PAGES)
+
+
+def _load_options(arguments: Arguments) -> LoadOptions:
+    target = getattr(arguments, "target", None)
+    return LoadOptions(arguments.harvest, target, arguments.id_prefix, arguments.citation_scope)
+
+
+def _show(result: DataFrame) -> None:
+    result.show(SHOWN_ROWS, truncate=80)
+
+
+def _deliver(result: DataFrame, output: str | None) -> None:
+    if output:
+        result.write.parquet(output)
+    else:
+        _show(result)
+
+
+def _parser() -> argparse.ArgumentParser:
+    parser = argparse.ArgumentParser(prog="bibliomart", description="A warehouse of scholarly works on Spark.")
+    parser.add_argument("--log-level", default="INFO")
+    commands = parser.add_subparsers(required=True, metavar="command")
+
+    def command(name: str, run: Callable, warehouse: bool = True) -> Callable:
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
+        sub.set_defaults(command=run)
+        if warehouse:
+            sub.add_argument("--warehouse", required=True, help="location of the tables")
+        return sub.add_argument
+
+    option = command("harvest", _harvest, warehouse=False)
+    option("--url", required=True, help="the service's endpoint for works")
+    option("--slices", required=True, help="JSON lines with a slice_name and, optionally, a start_cursor")
+    option("--landing", required=True, help="folder that receives the pages")
+    option("--call-log", help="folder that receives one row per call")
+    option("--unfinished", help="new folder for the slices to take up again, in the format of --slices")
+    option("--contact", help="e-mail address that identifies the caller to the service")
+    option("--connections", type=int, help="most calls under way at a time")
+    option("--page-size", type=int, default=MAX_PAGE_SIZE)
+    option("--max-calls", type=int, default=MAX_CALLS, help="calls per page before giving up")
+    option("--max-pages", type=int, help="pause each slice after this many pages")
+
+    loading, following, backfilling = command("load", _load), command("follow", _follow), command("backfill", _backfill)
+    for option in (loading, following, backfilling):
+        option("--input", required=True, help="folder of landed pages")
+        option("--id-prefix", default=ID_PREFIX, help="start of the service's entity URLs")
+    for option in (loading, following):
+        option("--harvest", default="default", help="name of this series of page numbers")
+        option("--citation-scope", choices=["warehouse", "batch"], default="warehouse")
+    for option in (loading, backfilling):
+        option("--decoded", action="store_true", help="the input holds decoded records instead of pages")
+    loading("--target", type=int, help="stop once this many works are stored")
+    loading("--commits", type=int, default=1, help="split the load, so that a failure loses less work")
+    following("--interval", help="such as '5 minutes'; without it, stop when no page is waiting")
+
+    command("delete", _delete)("--requests", required=True, help="Parquet table of delete requests")
+    command("verify", _verify)("--target", type=int, default=TARGET_WORKS)
+
+    option = command("report", _report)
+    option("--output", required=True)
+    option("--as-of-year", type=int, default=date.today().year)
+
+    option = command("export-jdbc", _export_jdbc)
+    option("--url", required=True)
+    option("--user", help=f"the password is taken from ${PASSWORD_VARIABLE}")
+    option("--connections", type=int, default=Database.connections)
+
+    command("export-documents", _export_documents)("--output", required=True)
+    for name, run, subject in (("run", _run, "job"), ("sql", _sql, "statement")):
+        option = command(name, run)
+        option(subject)
+        option("--output", help="new Parquet folder for the result; without it, the first rows are shown")
+    command("unused", _unused)("--keep-versions", type=int, default=2)
+    return parser

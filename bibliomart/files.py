@@ -21,6 +21,11 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    file_system, path = resolve(spark, folder)
+    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+
+
 def size_in_bytes(spark: SparkSession, location: str) -> int:
     file_system, path = resolve(spark, location)
     return file_system.getContentSummary(path).getLength()

@@ -1,9 +1,10 @@
 """Predicting a work's type, field and citation count. Each model is judged on held-out works."""
 
 from collections.abc import Mapping
+from math import ceil
 
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import FeatureHasher, HashingTF, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,10 +19,12 @@ from bibliomart.scratch import materialize, materialize_observed, temporary_tabl
 from bibliomart.sources.store import Snapshot
 from bibliomart.sources.tables import Source, open_tables
 
-# A classifier has one weight per class and hashed token. Their number, and so its size, is bounded.
-MAX_WEIGHTS = 1 << 19
+# A classifier has one weight per class and known word. Their number, and so its size, is bounded.
+MAX_WEIGHTS = 1 << 22
 MAX_CLASSES = 1 << 14
-SMOOTHING = 0.1
+
+# A word in fewer training works than this is more noise than evidence.
+MIN_WORKS_PER_WORD = 20
 
 # Each count of links: the bridge, and its column that names the work.
 _AUTHORS_AND_CITATIONS = {
@@ -149,19 +152,25 @@ def _classify(training: DataFrame, examples: DataFrame) -> tuple[DataFrame, str
     Returns ``examples`` with their ``predicted`` label, and the commonest training label as a baseline.
     """
     frequencies = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    labels = [row.label for row in frequencies.limit(MAX_CLASSES + 1).collect()]
+    sizes = dict(frequencies.limit(MAX_CLASSES + 1).collect())
+    labels = list(sizes)
     if len(labels) > MAX_CLASSES:
         raise ValueError(f"over {MAX_CLASSES} different labels are free text, not classes")
-    if len(labels) < 2:
-        only = labels[0] if labels else None
-        return examples.withColumn("predicted", F.lit(only).cast("string")), only
+    commonest = labels[0] if labels else None
+    vocabulary = CountVectorizer(
+        inputCol="tokens",
+        outputCol="features",
+        minDF=min(MIN_WORKS_PER_WORD, ceil(sizes.get(commonest, 1) / 4)),
+        vocabSize=MAX_WEIGHTS // max(len(labels), 1),
+    ).fit(training)
+    if len(labels) < 2 or not vocabulary.transform(training).first().features.size:
+        return examples.withColumn("predicted", F.lit(commonest).cast("string")), commonest
 
-    hasher = HashingTF(inputCol="tokens", outputCol="features", numFeatures=MAX_WEIGHTS // len(labels))
     names = F.lit(labels)
     numbered = training.withColumn("class_no", F.array_position(names, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class_no", smoothing=SMOOTHING).fit(hasher.transform(numbered))
-    scored = model.transform(hasher.transform(examples))
-    return scored.withColumn("predicted", F.get(names, F.col("prediction").cast("int"))), labels[0]
+    model = NaiveBayes(labelCol="class_no").fit(vocabulary.transform(numbered))
+    scored = model.transform(vocabulary.transform(examples))
+    return scored.withColumn("predicted", F.get(names, F.col("prediction").cast("int"))), commonest
 
 
 def _hit_rates(judged: DataFrame, hit: Column, baseline_hit: Column) -> DataFrame:

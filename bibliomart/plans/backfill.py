@@ -3,12 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibliomart.functions.ids import ID_PREFIX
 from bibliomart.schemas import BRIDGE_WORK_CITATIONS, WAREHOUSE_TABLES
 from bibliomart.scratch import materialize_observed
 from bibliomart.sources.store import Draft, TableStore
 from bibliomart.sources.tables import Source, open_tables, working_copy
 from bibliomart.staging.changes import late_citations, missing_citations
-from bibliomart.staging.records import read_accepted
+from bibliomart.staging.records import accepted_records, read_accepted
 
 
 def backfill_citations(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
@@ -23,9 +24,9 @@ def backfill_citations(spark: SparkSession, source: Source, destination: str | N
     return _add(draft, late_citations(records, tables["fact_works"], draft.base["bridge_work_citations"]))
 
 
-def complete_citations(store: TableStore, records: DataFrame) -> DataFrame:
-    """After loading ``records``, add each of their citations whose target has arrived since, and return them."""
-    draft = store.begin()
+def complete_citations(store: TableStore, loaded: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
+    """Add the citations of already ``loaded`` pages whose targets have arrived since, and return them."""
+    draft, records = store.begin(), accepted_records(loaded, id_prefix)
     return _add(draft, missing_citations(records, draft.base["fact_works"], draft.base["bridge_work_citations"]))
 
 

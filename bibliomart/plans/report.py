@@ -1,5 +1,6 @@
 """Publishing the standard analyses as a set of report tables."""
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,14 +28,21 @@ REPORTS = {
 }
 
 
-def analysis_report(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def analysis_report(
+    spark: SparkSession, source: Source, destination: str | None = None, as_of_year: int = works.AS_OF_YEAR
+) -> DataFrame:
     """Compute all reports from one state of the warehouse and publish them in place of earlier ones.
 
     Returns each report's number of rows and control total, read back from the published tables.
     """
     tables = open_tables(spark, source)
     draft = output_store(spark, destination).begin()
-    concurrently(spark, *(partial(draft.put, report.__name__, report(spark, tables)) for report in REPORTS))
+    options = {works.publication_trends: {"as_of_year": as_of_year}}
+
+    def write(report: Callable[..., DataFrame]) -> None:
+        draft.put(report.__name__, report(spark, tables, **options.get(report, {})))
+
+    concurrently(spark, *(partial(write, report) for report in REPORTS))
     published = draft.publish({"warehouse_version": tables.version})
     return union_all(
         published[report.__name__].select(

@@ -31,6 +31,16 @@ class Commits:
     def locate(self, folder: str) -> str:
         return f"{self.root}/{folder}" if folder.startswith(DATA_FOLDER) else folder
 
+    def data_folders(self) -> list[str]:
+        """Every data folder under the root, whether or not a marker names it."""
+        if not files.exists(self.spark, self.locate(DATA_FOLDER)):
+            return []
+        return [
+            f"{DATA_FOLDER}{name}/{folder}"
+            for name in files.names_in(self.spark, self.locate(DATA_FOLDER))
+            for folder in files.names_in(self.spark, self.locate(DATA_FOLDER + name))
+        ]
+
     def latest_version(self) -> int:
         """The highest marker's number, or 0. Numbers have no gaps, so a search replaces a long listing."""
         present, absent = 0, 1

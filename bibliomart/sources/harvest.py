@@ -8,15 +8,15 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from bibliomart import files
 from bibliomart.operators.joins import lookup
-from bibliomart.operators.numbering import with_running_total
-from bibliomart.schemas import WORK_PAGES
+from bibliomart.operators.numbering import with_row_number, with_running_total
+from bibliomart.schemas import FETCH_ATTEMPTS, WORK_PAGES, TableSpec
 from bibliomart.scratch import discard, materialize
 from bibliomart.sources import service as service_module
 from bibliomart.sources.landing import land, read_landed
@@ -26,8 +26,9 @@ from bibliomart.sources.service import FIRST_CURSOR, FetchPolicy, Service, follo
 cloudpickle.register_pickle_by_value(service_module)
 
 _FETCHES = (
-    "slice_name string, page_no bigint, request_cursor string, calls bigint, backoff_seconds bigint, "
-    "fetched_at timestamp, body string, records bigint, outcome string"
+    "slice_name string, page_no bigint, request_cursor string, calls array<struct<"
+    "attempt_no: int, requested_at: timestamp, http_status: int, failure: string, elapsed_ms: int>>, "
+    "backoff_seconds bigint, fetched_at timestamp, body string, records bigint, outcome string, start_cursor string"
 )
 
 
@@ -37,13 +38,15 @@ def harvest(
     landing: str,
     policy: FetchPolicy | None = None,
     connections: int | None = None,
+    call_log: str | None = None,
 ) -> DataFrame:
     """Fetch every ``slice_name`` of ``slices`` and land the delivered pages as one delivery.
 
     Pages are numbered by slice and page, after those already in ``landing``. At most ``connections`` calls
-    are under way at a time. Returns one row per slice with its ``outcome``: 'complete', 'gave_up',
-    'http_error', 'bad_body' or 'loop'. A slice that can be taken up again has a ``start_cursor``; pass
-    those rows back as ``slices`` to do so.
+    are under way at a time, and each one is landed in ``call_log``, if given, as a row of ``fetch_attempts``.
+
+    Returns one row per slice with its ``outcome``: 'complete', 'paused', 'gave_up', 'http_error', 'bad_body'
+    or 'loop'. A slice that can be taken up again has a ``start_cursor``; pass those rows back as ``slices``.
     """
     spark = slices.sparkSession
     start = F.col("start_cursor") if "start_cursor" in slices.columns else F.lit(FIRST_CURSOR)
@@ -53,21 +56,23 @@ def harvest(
     fetches = materialize(_fetch(shared_out, service, policy or FetchPolicy()))
 
     delivered = F.col("fetched_at").isNotNull()
-    interrupted = ~F.col("outcome").isin("complete", "loop")
     summary = fetches.groupBy("slice_name").agg(
         F.max("outcome").alias("outcome"),
-        F.sum("calls").alias("calls"),
+        F.sum(F.array_size("calls")).alias("calls"),
         F.count_if(F.col("records") > 0).alias("pages"),
         F.sum("records").alias("records"),
         F.sum("backoff_seconds").alias("backoff_seconds"),
-        F.max(F.when(interrupted, F.col("request_cursor"))).alias("start_cursor"),
+        F.max("start_cursor").alias("start_cursor"),
         F.count_if(delivered).alias("delivered"),
     )
     summary = with_running_total(summary, ["slice_name"], "delivered", "delivered_so_far")
-    first_number = F.col("delivered_so_far") - F.col("delivered") + _next_batch_id(slices, landing)
+    first_number = F.col("delivered_so_far") - F.col("delivered") + _next_number(spark, landing, WORK_PAGES, "batch_id")
     numbers = summary.select("slice_name", first_number.alias("first_number"))
     pages = lookup(fetches.where(delivered), numbers, "slice_name")
-    land(pages.withColumn("batch_id", F.col("first_number") + F.col("page_no")).select(*WORK_PAGES.columns), landing)
+    pages = pages.withColumn("batch_id", F.col("first_number") + F.col("page_no"))
+    land(pages.select(*WORK_PAGES.columns), landing)
+    if call_log:
+        _land_calls(fetches, call_log)
     discard(fetches)
     return summary.drop("delivered", "delivered_so_far")
 
@@ -85,9 +90,15 @@ def _fetch(starts: DataFrame, service: Service, policy: FetchPolicy) -> DataFram
     return starts.mapInArrow(fetch_slices, schema)
 
 
-def _next_batch_id(slices: DataFrame, landing: str) -> int:
-    spark = slices.sparkSession
+def _land_calls(fetches: DataFrame, call_log: str) -> None:
+    calls = fetches.select("slice_name", "page_no", "request_cursor", F.inline("calls"))
+    first = _next_number(fetches.sparkSession, call_log, FETCH_ATTEMPTS, "attempt_id")
+    numbered = with_row_number(calls, ["slice_name", "page_no", "attempt_no"], "attempt_id", after=first - 1)
+    land(numbered.select(*FETCH_ATTEMPTS.columns), call_log)
+
+
+def _next_number(spark: SparkSession, landing: str, spec: TableSpec, column: str) -> int:
     if not files.exists(spark, landing):
         return 0
-    highest = read_landed(spark, landing, WORK_PAGES).agg(F.max("batch_id")).first()[0]
+    highest = read_landed(spark, landing, spec).agg(F.max(column)).first()[0]
     return 0 if highest is None else highest + 1

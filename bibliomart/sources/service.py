@@ -8,7 +8,7 @@ import urllib.error
 import urllib.parse
 import urllib.request
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
 from bibliomart.schemas import WORK_FIELDS
@@ -34,10 +34,11 @@ class Request:
 
 @dataclass(frozen=True)
 class Response:
-    """``status`` is None after a timeout or a lost connection."""
+    """Without a ``status``, ``failure`` says why none came: 'timeout' or 'connection'."""
 
     status: int | None
     body: str | None = None
+    failure: str | None = None
 
 
 Service = Callable[[Request], Response]
@@ -65,18 +66,23 @@ class HttpService:
                 return Response(answer.status, answer.read().decode(errors="replace"))
         except urllib.error.HTTPError as refusal:
             return Response(refusal.code)
-        except (OSError, http.client.HTTPException):
-            return Response(None)
+        except (OSError, http.client.HTTPException) as error:
+            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
+            return Response(None, failure="timeout" if timed_out else "connection")
 
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """After the n-th failed call a task waits ``base_wait_seconds * 2^(n-1)`` plus up to a second of jitter."""
+    """After the n-th failed call a task waits ``base_wait_seconds * 2^(n-1)`` plus up to a second of jitter.
+
+    With ``max_pages``, a longer slice is paused after that many pages, to be taken up by a later harvest.
+    """
 
     page_size: int = MAX_PAGE_SIZE
     timeout_seconds: float = TIMEOUT_SECONDS
     max_calls: int = MAX_CALLS
     base_wait_seconds: int = 1
+    max_pages: int | None = None
     sleep: Callable[[float], None] = time.sleep
 
     def __post_init__(self):
@@ -88,17 +94,21 @@ class FetchPolicy:
 
 @dataclass
 class Fetch:
-    """What became of one cursor. ``outcome`` is set on the last fetch of a slice."""
+    """What became of one cursor.
+
+    The last fetch of a slice has an ``outcome`` and, if a later harvest could go on, its ``start_cursor``.
+    """
 
     slice_name: str
     page_no: int
     request_cursor: str
-    calls: int = 0
+    calls: list[dict] = field(default_factory=list)
     backoff_seconds: int = 0
     fetched_at: datetime | None = None
     body: str | None = None
     records: int = 0
     outcome: str | None = None
+    start_cursor: str | None = None
 
 
 def follow_chain(service: Service, slice_name: str, cursor: str, policy: FetchPolicy) -> Iterator[Fetch]:
@@ -109,19 +119,31 @@ def follow_chain(service: Service, slice_name: str, cursor: str, policy: FetchPo
         requested.add(cursor)
         _call_with_retries(service, fetch, policy)
         if fetch.outcome is None:
-            cursor = _inspect_page(fetch)
+            cursor = _inspect_page(fetch) or cursor
         if fetch.outcome is None and cursor in requested:
             fetch.outcome = "loop"
+        if fetch.outcome is None and len(requested) == policy.max_pages:
+            fetch.outcome = "paused"
+        if fetch.outcome not in (None, "complete", "loop"):
+            fetch.start_cursor = cursor
         yield fetch
         if fetch.outcome is not None:
             return
 
 
 def _call_with_retries(service: Service, fetch: Fetch, policy: FetchPolicy) -> None:
-    while fetch.calls < policy.max_calls:
-        fetch.calls += 1
-        response = service(
-            Request(fetch.slice_name, fetch.request_cursor, fetch.calls, policy.page_size, policy.timeout_seconds)
+    for call_no in range(1, policy.max_calls + 1):
+        request = Request(fetch.slice_name, fetch.request_cursor, call_no, policy.page_size, policy.timeout_seconds)
+        requested_at, started = datetime.now(UTC), time.monotonic()
+        response = service(request)
+        fetch.calls.append(
+            {
+                "attempt_no": call_no,
+                "requested_at": requested_at,
+                "http_status": response.status,
+                "failure": response.failure,
+                "elapsed_ms": int(1000 * (time.monotonic() - started)),
+            }
         )
         if response.status == http.client.OK:
             fetch.fetched_at, fetch.body = datetime.now(UTC), response.body
@@ -129,9 +151,9 @@ def _call_with_retries(service: Service, fetch: Fetch, policy: FetchPolicy) -> N
         if response.status is not None and response.status not in RETRYABLE_STATUSES:
             fetch.outcome = "http_error"
             return
-        wait = policy.base_wait_seconds << (fetch.calls - 1)
+        wait = policy.base_wait_seconds << (call_no - 1)
         fetch.backoff_seconds += wait
-        if fetch.calls < policy.max_calls:
+        if call_no < policy.max_calls:
             policy.sleep(wait + random.random())
     fetch.outcome = "gave_up"
 

@@ -76,9 +76,9 @@ class TableStore:
     def location(self) -> str:
         return self.commits.root
 
-    def snapshot(self) -> Snapshot:
-        """The last published state. It has no tables if nothing was published yet."""
-        version = self.commits.latest_version()
+    def snapshot(self, version: int | None = None) -> Snapshot:
+        """A published state, by default the last one. It has no tables if nothing was published yet."""
+        version = self.commits.latest_version() if version is None else version
         if version == 0:
             return Snapshot(self.commits)
         marker = self.commits.read(version)
@@ -94,6 +94,20 @@ class TableStore:
         draft.create(specs)
         return draft.publish()
 
+    def unused_folders(self, keep_versions: int = 1) -> list[str]:
+        """The data folders that none of the last ``keep_versions`` versions reads.
+
+        They are safe to remove while no writer is at work, unless another store has adopted them.
+        """
+        latest = self.commits.latest_version()
+        used = {
+            folder
+            for version in range(max(latest - max(keep_versions, 1), 0), latest)
+            for table in self.snapshot(version + 1).tables.values()
+            for folder in (*table.folders, table.overlay)
+        }
+        return [self.commits.locate(folder) for folder in self.commits.data_folders() if folder not in used]
+
     def write_folder(self, name: str, rows: DataFrame) -> str:
         folder = self.commits.new_folder(name)
         rows.write.parquet(self.commits.locate(folder))

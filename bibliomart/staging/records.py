@@ -42,6 +42,17 @@ def with_verdict(raw: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
     return raw.withColumn("work_id", clean_id(F.col("id"), id_prefix)).withColumn("verdict", verdict)
 
 
+def judged_records(incoming: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
+    """Landed pages or decoded records as records with a ``verdict`` and their JSON ``payload``.
+
+    A page without records keeps one row, whose verdict says why it has none.
+    """
+    if "body" in incoming.columns:
+        judged = with_verdict(decode_pages(incoming), id_prefix)
+        return judged.withColumn("verdict", F.coalesce("defect", "verdict"))
+    return with_verdict(incoming, id_prefix).withColumn("payload", F.to_json(F.struct(*WORK_FIELDS)))
+
+
 def clean_columns(id_prefix: str = ID_PREFIX) -> list[Column]:
     """The columns of a clean record, computed from a judged one.
 
@@ -85,9 +96,9 @@ def clean_columns(id_prefix: str = ID_PREFIX) -> list[Column]:
     ]
 
 
-def accepted_records(raw: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
-    """The clean form of every accepted record."""
-    judged = with_verdict(raw, id_prefix)
+def accepted_records(incoming: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
+    """The clean form of every accepted record, from landed pages or decoded records."""
+    judged = judged_records(incoming, id_prefix)
     return judged.where(F.col("verdict") == ACCEPTED).select(*clean_columns(id_prefix))
 
 

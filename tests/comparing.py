@@ -1,5 +1,6 @@
 """Comparing a Spark result with the same result stated in DuckDB SQL."""
 
+from collections.abc import Iterable
 from pathlib import Path
 
 import duckdb
@@ -24,6 +25,10 @@ def rows_of(result: DataFrame) -> list[tuple]:
     return sorted(map(tuple, result.collect()), key=_sort_key)
 
 
+def contents(tables, names: Iterable[str] = tuple(spec.name for spec in WAREHOUSE_TABLES)) -> dict[str, list]:
+    return {name: rows_of(tables[name]) for name in names}
+
+
 def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path, ordered: bool = False) -> None:
     """The same column names, types and rows. Floating-point values may differ in their last digits."""
     actual, expected = _plain(result.toArrow()), _plain(duckdb_over(folder).sql(sql).to_arrow_table())
