@@ -27,14 +27,3 @@ def count_each(spark: SparkSession, frames: Mapping[str, DataFrame], label: str,
     ones = [rows.selectExpr(f"'{name}' AS {label}", f"1L AS {count}") for name, rows in frames.items()]
     zeros = literal_table(spark, [(name, 0) for name in frames], f"{label} string, {count} bigint")
     return union_all([*ones, zeros]).groupBy(label).agg(F.sum(count).alias(count))
-
-
-def split_ascending(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:
-    """All rows, as at most ``parts`` consecutive ranges of a non-null column that are of similar size."""
-    shares = [index / parts for index in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(column, shares)).first()[0] if shares else None
-    ranges, rest = [], rows
-    for cut in sorted(set(cuts or [])):
-        ranges.append(rest.where(F.col(column) <= cut))
-        rest = rows.where(F.col(column) > cut)
-    return [*ranges, rest]

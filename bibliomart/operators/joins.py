@@ -1,14 +1,18 @@
-"""Joins whose large side may have hot keys."""
+"""Joins whose large side may have hot keys, or may be too large to shuffle for the sake of a few matches."""
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomart.operators.frames import union_all
 
 Key = str | Sequence[str]
 
+# The size of a Bloom filter in 64-bit words. With ten million keys it passes 1% of the other rows.
+FILTER_WORDS = 1 << 21
+
 
 def key_columns(key: Key) -> list[str]:
     return [key] if isinstance(key, str) else list(key)
@@ -26,20 +30,37 @@ def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> D
     return rows.join(table.withColumns({name: F.greatest(name, name) for name in names}), names, how)
 
 
-def matching(stored: DataFrame, incoming: DataFrame, key: Key) -> DataFrame:
-    """The stored rows whose key occurs in ``incoming``.
+def matching(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
+    """The ``rows`` whose key occurs in ``others``. Both sides may have hot keys."""
+    return lookup(rows, others.select(*key_columns(key)).distinct(), key, "left_semi")
+
 
-    Narrowing a large table this way before an outer or anti join lets a small increment be broadcast,
-    so that the stored rows are scanned but never shuffled.
+def prefiltered(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
+    """All ``rows`` that agree with some row of ``keys`` in its columns, and a few that do not.
+
+    The keys become a blocked Bloom filter (Putze, Sanders and Singler, 2007), so ``rows`` is scanned but
+    not shuffled. What is broadcast never exceeds ``words`` pairs of numbers, however many keys there are.
     """
-    return lookup(stored, incoming.select(*key_columns(key)).distinct(), key, "left_semi")
+    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
+    word = F.pmod(F.shiftright(digest, 24), words)
+    mask = reduce(Column.bitwiseOR, (_bit(F.shiftright(digest, shift)) for shift in (0, 6, 12, 18)))
+    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
+    may_match = (word == F.col("_word")) & (mask.bitwiseOR(F.col("_bits")) == F.col("_bits"))
+    return rows.join(F.broadcast(bloom), may_match, "left_semi")
+
+
+def count_by_key(frames: Mapping[str, DataFrame], key: Key) -> DataFrame:
+    """For each key that any of the named frames has, its number of rows in each of them."""
+    names = key_columns(key)
+    marked = union_all(rows.select(*names, F.lit(1).alias(name)) for name, rows in frames.items())
+    return marked.groupBy(*names).agg(*(F.count(name).alias(name) for name in frames))
 
 
 def with_counts(rows: DataFrame, linked: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Add a column per named frame with its number of rows of the same ``key``, using a single join."""
-    counts = (
-        union_all(links.select(key, F.lit(1).alias(name)) for name, links in linked.items())
-        .groupBy(key)
-        .agg(*(F.count(name).alias(name) for name in linked))
-    )
-    return rows.join(counts, key, "left").fillna(0, list(linked))
+    return rows.join(count_by_key(linked, key), key, "left").fillna(0, list(linked))
+
+
+def _bit(number: Column) -> Column:
+    """A 64-bit word in which only the bit ``number`` modulo 64 is set."""
+    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))

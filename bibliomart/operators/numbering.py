@@ -7,11 +7,14 @@ are added. Only one total per partition leaves the executors.
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from bibliomart.scratch import materialize
 
+# Up to this many rows, it is cheaper for every task to report its first ones than to sort the table.
+MAX_TOP_ROWS = 1_000
+
 
 def with_row_number(rows: DataFrame, order: Sequence[str], name: str, after: int = 0) -> DataFrame:
     """Number the rows in ``order``, without gaps, starting at ``after + 1``."""
@@ -22,6 +25,17 @@ def with_row_number(rows: DataFrame, order: Sequence[str], name: str, after: int
     return ranges.withColumn(name, F.col("_place") + _per_range(shifts)).drop("_range", "_place")
 
 
+def nth_row(rows: DataFrame, number: int) -> Row | None:
+    """The row in place ``number``, from 1, in the order of all columns. None if there are fewer rows."""
+    if number < 1:
+        raise ValueError("rows are counted from 1")
+    if number <= MAX_TOP_ROWS:
+        found = rows.orderBy(*rows.columns).offset(number - 1).limit(1)
+    else:
+        found = with_row_number(rows, rows.columns, "_number").where(F.col("_number") == number).drop("_number")
+    return next(iter(found.collect()), None)
+
+
 def with_running_total(rows: DataFrame, order: Sequence[str], value: str, name: str) -> DataFrame:
     """Add the sum of the non-null integer column ``value`` over each row and all rows before it."""
     ranges = _sorted_ranges(rows, order)

@@ -31,8 +31,10 @@ class GroupOrder:
     blocks: Sequence[Column]
 
     @classmethod
-    def by_number(cls, group: str, number: str) -> "GroupOrder":
-        return cls(group, [number], [block_of(number)])
+    def by_number(cls, group: str, number: str, span: int | None = None) -> "GroupOrder":
+        """The order of an integer column. Values known to ``span`` no more than one block need no cutting."""
+        fits_one_block = span is not None and span < 1 << BLOCK_BITS
+        return cls(group, [number], [] if fits_one_block else [block_of(number)])
 
     def window(self, depth: int, inner: Column | None = None) -> WindowSpec:
         """A window over the first ``depth`` levels of blocks. ``inner`` rows stay in their finest block."""
@@ -73,6 +75,8 @@ def fill_forward(rows: DataFrame, sequence: GroupOrder, column: str) -> DataFram
         return F.last(column, ignorenulls=True).over(so_far)
 
     block = sequence.window(len(sequence.blocks))
+    if not sequence.blocks:
+        return rows.withColumn(column, latest(block))
     has_both_neighbours = F.lag(F.lit(True), 1, False).over(block) & F.lead(F.lit(True), 1, False).over(block)
     return (
         rows.withColumns({column: latest(block), "_inner": has_both_neighbours})

@@ -20,14 +20,13 @@ def backfill_citations(spark: SparkSession, source: Source, destination: str | N
     """
     tables = open_tables(spark, source)
     draft = working_copy(spark, tables, WAREHOUSE_TABLES, destination).begin()
-    records = read_accepted(spark, tables)
-    return _add(draft, late_citations(records, tables["fact_works"], draft.base["bridge_work_citations"]))
+    return _add(draft, late_citations(read_accepted(spark, tables), tables, draft.base))
 
 
 def complete_citations(store: TableStore, loaded: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
     """Add the citations of already ``loaded`` pages whose targets have arrived since, and return them."""
-    draft, records = store.begin(), accepted_records(loaded, id_prefix)
-    return _add(draft, missing_citations(records, draft.base["fact_works"], draft.base["bridge_work_citations"]))
+    draft = store.begin()
+    return _add(draft, missing_citations(accepted_records(loaded, id_prefix), draft.base))
 
 
 def _add(draft: Draft, edges: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Merging clean records into single tables: the steps of a load, and jobs that run one step alone.
 
-A step writes to a draft and returns the rows that it added or revised, by table, for validation.
+A step writes to a draft and returns the rows that it added or revised, by table, for validation. A job
+publishes its step in a copy of the warehouse at ``destination`` and returns the table as read back.
 """
 
 from collections.abc import Callable
@@ -24,7 +25,7 @@ from bibliomart.session import concurrently
 from bibliomart.sources.store import Draft, Snapshot
 from bibliomart.sources.tables import Source, open_tables, working_copy
 from bibliomart.staging import changes
-from bibliomart.staging.history import extend_history
+from bibliomart.staging.history import extend_history, stage_bylines
 from bibliomart.staging.records import read_accepted
 
 Changes = dict[str, DataFrame]
@@ -32,24 +33,24 @@ Step = Callable[[Draft, DataFrame], Changes]
 
 
 def add_institutions(draft: Draft, records: DataFrame) -> Changes:
-    return _append(draft, DIM_INSTITUTIONS, changes.new_institutions(records, draft.base["dim_institutions"]))
+    return _append(draft, DIM_INSTITUTIONS, changes.new_institutions(records, draft.base))
 
 
 def add_concepts(draft: Draft, records: DataFrame) -> Changes:
-    return _append(draft, DIM_CONCEPTS, changes.new_concepts(records, draft.base["dim_concepts"]))
+    return _append(draft, DIM_CONCEPTS, changes.new_concepts(records, draft.base))
 
 
 def add_works(draft: Draft, records: DataFrame) -> Changes:
-    return _upsert(draft, FACT_WORKS, changes.revised_works(records, draft.base["fact_works"]))
+    return _upsert(draft, FACT_WORKS, changes.revised_works(records, draft.base))
 
 
 def add_author_versions(draft: Draft, records: DataFrame) -> Changes:
-    return _upsert(draft, DIM_AUTHORS, extend_history(records, draft.base["dim_authors"]).revisions())
+    return _upsert(draft, DIM_AUTHORS, extend_history(records, draft.base).revisions())
 
 
 def add_author_versions_and_links(draft: Draft, records: DataFrame) -> Changes:
-    history = extend_history(records, draft.base["dim_authors"])
-    links = changes.new_author_links(records, history.page_keys(), draft.base["bridge_work_authors"])
+    history = extend_history(records, draft.base)
+    links = changes.new_author_links(records, history.page_keys(), draft.base)
     versions, linked = concurrently(
         records.sparkSession,
         lambda: _upsert(draft, DIM_AUTHORS, history.revisions()),
@@ -59,67 +60,73 @@ def add_author_versions_and_links(draft: Draft, records: DataFrame) -> Changes:
 
 
 def add_concept_links(draft: Draft, records: DataFrame) -> Changes:
-    links = changes.new_concept_links(records, draft.base["bridge_work_concepts"])
-    return _append(draft, BRIDGE_WORK_CONCEPTS, links)
+    return _append(draft, BRIDGE_WORK_CONCEPTS, changes.new_concept_links(records, draft.base))
 
 
 def add_citations(draft: Draft, records: DataFrame, scope: changes.CitationScope = "warehouse") -> Changes:
-    edges = changes.new_citations(records, draft.base["fact_works"], draft.base["bridge_work_citations"], scope)
-    return _append(draft, BRIDGE_WORK_CITATIONS, edges)
+    return _append(draft, BRIDGE_WORK_CITATIONS, changes.new_citations(records, draft.base, scope))
 
 
-def merge_institutions(spark: SparkSession, source: Source) -> DataFrame:
+def merge_institutions(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``dim_institutions`` with the new institutions of ``raw_works``. The first row ever seen wins."""
-    return _merge_into_copy(spark, source, add_institutions)["dim_institutions"]
+    return _merge_into_copy(spark, source, destination, add_institutions)["dim_institutions"]
 
 
-def merge_concepts(spark: SparkSession, source: Source) -> DataFrame:
+def merge_concepts(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``dim_concepts`` with the new concepts of ``raw_works``. The first row ever seen wins."""
-    return _merge_into_copy(spark, source, add_concepts)["dim_concepts"]
+    return _merge_into_copy(spark, source, destination, add_concepts)["dim_concepts"]
 
 
-def upsert_works(spark: SparkSession, source: Source) -> DataFrame:
+def upsert_works(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``fact_works`` with the new works of ``raw_works``, and fresh citation counts and types for the rest."""
-    return _merge_into_copy(spark, source, add_works)["fact_works"]
+    return _merge_into_copy(spark, source, destination, add_works)["fact_works"]
 
 
 def scd2_authors(spark: SparkSession, source: Source) -> DataFrame:
-    """``dim_authors`` with a new version for each new author and each change of affiliation."""
-    return _merge_into_copy(spark, source, add_author_versions)["dim_authors"]
+    """``dim_authors`` with a new version for each new author and each change of affiliation.
+
+    The copy is always a throwaway one: without a load's resume position, a rerun would open versions again.
+    """
+    return _merge_into_copy(spark, source, None, _on_bylines(add_author_versions))["dim_authors"]
 
 
 def link_work_authors(spark: SparkSession, source: Source) -> DataFrame:
     """``bridge_work_authors`` with each incoming work linked to the versions current after its page."""
-    return _extended_bridge(spark, source, add_author_versions_and_links, "bridge_work_authors")
+    merged = _merge_into_copy(spark, source, None, _on_bylines(add_author_versions_and_links))
+    return _links(merged, BRIDGE_WORK_AUTHORS)
 
 
-def link_work_concepts(spark: SparkSession, source: Source) -> DataFrame:
+def link_work_concepts(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``bridge_work_concepts`` with the concepts of the incoming works. No link is ever removed."""
-    return _extended_bridge(spark, source, add_concept_links, "bridge_work_concepts")
+    return _links(_merge_into_copy(spark, source, destination, add_concept_links), BRIDGE_WORK_CONCEPTS)
 
 
-def bridge_citations_batch(spark: SparkSession, source: Source) -> DataFrame:
+def bridge_citations_batch(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``bridge_work_citations`` with the incoming citations of works of the same page."""
-    return _extended_bridge(spark, source, partial(add_citations, scope="batch"), "bridge_work_citations")
+    merged = _merge_into_copy(spark, source, destination, partial(add_citations, scope="batch"))
+    return _links(merged, BRIDGE_WORK_CITATIONS)
 
 
-def bridge_citations_warehouse(spark: SparkSession, source: Source) -> DataFrame:
+def bridge_citations_warehouse(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``bridge_work_citations`` with the incoming citations of works stored by the end of their page."""
-    return _extended_bridge(spark, source, add_citations, "bridge_work_citations")
+    return _links(_merge_into_copy(spark, source, destination, add_citations), BRIDGE_WORK_CITATIONS)
 
 
-def _merge_into_copy(spark: SparkSession, source: Source, step: Step) -> Snapshot:
-    """Try one step on a throwaway copy of the warehouse and return the published result."""
+def _merge_into_copy(spark: SparkSession, source: Source, destination: str | None, step: Step) -> Snapshot:
     tables = open_tables(spark, source)
-    draft = working_copy(spark, tables, WAREHOUSE_TABLES, None).begin()
+    draft = working_copy(spark, tables, WAREHOUSE_TABLES, destination).begin()
     with temporary_tables():
         step(draft, read_accepted(spark, tables))
     return draft.publish()
 
 
-def _extended_bridge(spark: SparkSession, source: Source, step: Step, name: str) -> DataFrame:
+def _on_bylines(step: Step) -> Step:
+    return lambda draft, records: step(draft, stage_bylines(records))
+
+
+def _links(tables: Snapshot, bridge: TableSpec) -> DataFrame:
     """A merge never repairs stored rows, so a link that was stored twice is listed once only here."""
-    return _merge_into_copy(spark, source, step)[name].distinct()
+    return tables[bridge.name].distinct()
 
 
 def _append(draft: Draft, spec: TableSpec, rows: DataFrame) -> Changes:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from bibliomart.analytics.overview import row_counts
 from bibliomart.operators.frames import union_all
-from bibliomart.operators.numbering import with_row_number
+from bibliomart.operators.numbering import nth_row
 from bibliomart.plans.load import load
 from bibliomart.schemas import WAREHOUSE_TABLES
 from bibliomart.sources.store import TableStore
@@ -61,6 +61,6 @@ def resume_failed_load(spark: SparkSession, source: Source, destination: str | N
 
 
 def _first_half_of_pages(raw: DataFrame) -> DataFrame:
-    pages = with_row_number(raw.select("batch_id").distinct(), ["batch_id"], "number")
-    middle = pages.where(F.col("number") == (pages.count() + 1) // 2).collect()
-    return raw.where(F.col("batch_id") <= middle[0].batch_id) if middle else raw
+    pages = raw.select("batch_id").distinct()
+    half = (pages.count() + 1) // 2
+    return raw.where(F.col("batch_id") <= nth_row(pages, half).batch_id) if half else raw

@@ -77,10 +77,10 @@ CREATE_WAREHOUSE = analytics.TABLE_ROW_COUNTS
 
 LOAD_BATCH = _LOADING + "\nUNION ALL".join(
     f"""
-    SELECT '{spec.name}' AS table_name, count(s.{spec.key[0]}) AS rows_before,
+    SELECT '{spec.name}' AS table_name, (SELECT count(*) FROM {spec.name}) AS rows_before,
            count(*) - rows_before AS rows_inserted,
            count(s.{spec.key[0]}) FILTER (s IS DISTINCT FROM m) AS rows_updated, count(*) AS rows_after
-    FROM ({_MERGED[spec.name]}) m LEFT JOIN {spec.name} s USING ({", ".join(spec.key)})"""
+    FROM ({_MERGED[spec.name]}) m LEFT JOIN (SELECT DISTINCT * FROM {spec.name}) s USING ({", ".join(spec.key)})"""
     for spec in WAREHOUSE_TABLES
 )
 

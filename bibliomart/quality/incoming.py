@@ -64,7 +64,7 @@ def load_progress(spark: SparkSession, source: Source, target: int = TARGET_WORK
         F.count_if(F.col("verdict") != ACCEPTED).alias("skipped"),
         F.count_if(F.col("verdict") == ACCEPTED).alias("loaded"),
     )
-    arrivals = first_arrivals(read_accepted(spark, tables), tables["fact_works"])
+    arrivals = first_arrivals(read_accepted(spark, tables), tables)
     new_works = arrivals.groupBy("batch_id").agg(F.count("*").alias("new_works"))
     pages = counts.join(new_works, "batch_id", "left").fillna({"new_works": 0})
     return (

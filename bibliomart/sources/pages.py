@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomart.functions.text import non_empty
+from bibliomart.operators.splitting import spread
 from bibliomart.schemas import WORK_FIELDS, to_ddl
 from bibliomart.sources.tables import Source, open_tables, output_store
 
@@ -35,7 +36,7 @@ def with_envelope(pages: DataFrame) -> DataFrame:
     # The parser ignores whatever follows the first JSON value. Inside a wrapper, that is an error.
     size = F.octet_length("body")
     wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"bytes":'), size.cast("string"), F.lit("}"))
-    parsed = _evaluated_once(pages, F.from_json(wrapped, _ENVELOPE, _STRICT_JSON), "_parsed")
+    parsed = _evaluated_once(spread(pages), F.from_json(wrapped, _ENVELOPE, _STRICT_JSON), "_parsed")
     complete = F.col("_parsed._corrupt").isNull() & (F.col("_parsed.bytes") == size)
     readable = complete & F.col("_parsed.page.results").isNotNull()
     cursor = F.from_json("_parsed.page.meta", "next_cursor string")["next_cursor"]
@@ -53,7 +54,7 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     ``defect`` marks a malformed record, or the single row that stands for an empty or unreadable page.
     Such a row has no field values. ``payload`` is the JSON text that the row came from.
     """
-    enveloped = with_envelope(_spread(pages))
+    enveloped = with_envelope(pages)
     items = enveloped.select(
         "batch_id",
         "fetched_at",
@@ -109,12 +110,6 @@ def scan_work_pages(spark: SparkSession, source: Source, destination: str | None
     return records.drop("defect", "payload")
 
 
-def _spread(pages: DataFrame) -> DataFrame:
-    """Parsing costs far more than reading, so a few well-compressed files are shared among all cores."""
-    cores = pages.sparkSession.sparkContext.defaultParallelism
-    return pages.repartition(cores, "batch_id") if 0 < len(pages.inputFiles()) < cores else pages
-
-
 def _evaluated_once(rows: DataFrame, value: Column, name: str) -> DataFrame:
     """Add a costly column through a generator, which the optimizer never copies into later filters."""
     return rows.select("*", F.explode(F.array(value)).alias(name))

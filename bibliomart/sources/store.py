@@ -10,20 +10,20 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bibliomart import files
 from bibliomart.operators.frames import literal_table
+from bibliomart.operators.joins import matching, prefiltered
 from bibliomart.schemas import TableSpec
 from bibliomart.session import apply_defaults
 from bibliomart.sources.commits import Commits
 
 
 @dataclass(frozen=True)
-class Compaction:
-    """When a change rewrites the whole table instead of adding to it."""
+class TableLimits:
+    """A small table is simply joined and rewritten whole. The other limits say when a large one is tidied."""
 
     small_table_bytes: int = 256 << 20
     max_overlay_share: float = 0.1
-    max_folders: int = 256
+    max_folders: int = 64
 
 
 @dataclass(frozen=True)
@@ -41,36 +41,48 @@ class Snapshot:
     ``progress`` holds what the writer committed with the tables, such as its resume position.
     """
 
-    commits: Commits
+    store: "TableStore"
     version: int = 0
     tables: Mapping[str, TableFiles] = field(default_factory=dict)
     progress: Mapping[str, Any] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        table = self.tables[name]
-        rows = self.scan(table.ddl, table.folders)
-        if table.overlay is None:
-            return rows
-        return _revised(rows, self.scan(table.ddl, [table.overlay]), table.key)
+        return self._read(self.tables[name])
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def scan(self, ddl: str, folders: list[str]) -> DataFrame:
-        spark = self.commits.spark
-        if not folders:
-            return literal_table(spark, [], ddl)
-        return spark.read.schema(ddl).parquet(*map(self.commits.locate, folders))
+    def narrowed(self, name: str, keys: DataFrame) -> DataFrame:
+        """A table for a join with an increment: at least the rows that match the columns of ``keys``.
+
+        A large table sheds nearly all other rows as it is scanned, so the join shuffles only in proportion
+        to the increment.
+        """
+        table = self.tables[name]
+        return self._read(table, None if self.store.is_small(table) else keys)
+
+    def matching(self, name: str, keys: DataFrame) -> DataFrame:
+        """Exactly the rows of a table that match the columns of ``keys``."""
+        return matching(self.narrowed(name, keys), keys, keys.columns)
+
+    def _read(self, table: TableFiles, keys: DataFrame | None = None) -> DataFrame:
+        def scan(folders: list[str]) -> DataFrame:
+            rows = self.store.scan(table.ddl, folders)
+            return rows if keys is None else prefiltered(rows, keys)
+
+        if table.overlay is None:
+            return scan(table.folders)
+        return _revised(scan(table.folders), scan([table.overlay]), table.key)
 
 
 class TableStore:
     """A location that holds versions of a set of tables."""
 
-    def __init__(self, spark: SparkSession, location: str, compaction: Compaction | None = None):
+    def __init__(self, spark: SparkSession, location: str, limits: TableLimits | None = None):
         apply_defaults(spark)
         self.spark = spark
         self.commits = Commits(spark, location)
-        self.compaction = compaction or Compaction()
+        self.limits = limits or TableLimits()
 
     @property
     def location(self) -> str:
@@ -80,13 +92,13 @@ class TableStore:
         """A published state, by default the last one. It has no tables if nothing was published yet."""
         version = self.commits.latest_version() if version is None else version
         if version == 0:
-            return Snapshot(self.commits)
+            return Snapshot(self)
         marker = self.commits.read(version)
         tables = {name: TableFiles(**table) for name, table in marker["tables"].items()}
-        return Snapshot(self.commits, version, tables, marker["progress"])
+        return Snapshot(self, version, tables, marker["progress"])
 
     def begin(self) -> "Draft":
-        return Draft(self, self.snapshot())
+        return Draft(self.snapshot())
 
     def create(self, specs: Iterable[TableSpec]) -> Snapshot:
         """Publish empty tables, unless they exist. A second call changes nothing."""
@@ -108,6 +120,14 @@ class TableStore:
         }
         return [self.commits.locate(folder) for folder in self.commits.data_folders() if folder not in used]
 
+    def is_small(self, table: TableFiles) -> bool:
+        return self.commits.size_in_bytes(*table.folders) <= self.limits.small_table_bytes
+
+    def scan(self, ddl: str, folders: list[str]) -> DataFrame:
+        if not folders:
+            return literal_table(self.spark, [], ddl)
+        return self.spark.read.schema(ddl).parquet(*map(self.commits.locate, folders))
+
     def write_folder(self, name: str, rows: DataFrame) -> str:
         folder = self.commits.new_folder(name)
         rows.write.parquet(self.commits.locate(folder))
@@ -120,8 +140,8 @@ class Draft:
     Different tables may be changed from different threads.
     """
 
-    def __init__(self, store: TableStore, base: Snapshot):
-        self.store = store
+    def __init__(self, base: Snapshot):
+        self.store = base.store
         self.base = base
         self._tables = dict(base.tables)
 
@@ -132,7 +152,7 @@ class Draft:
 
     def adopt(self, source: Snapshot, specs: Iterable[TableSpec]) -> None:
         """Add tables of ``source``, unless they exist. Their files are shared, never copied or changed."""
-        locate = source.commits.locate
+        locate = source.store.commits.locate
         for spec in specs:
             table = source.tables[spec.name]
             shared = replace(
@@ -147,21 +167,17 @@ class Draft:
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are new, and return them as written."""
-        table = self._tables[spec.name]
-        if len(table.folders) >= self.store.compaction.max_folders:
-            self.put(spec.name, self.preview()[spec.name])
-            table = self._tables[spec.name]
         folder = self.store.write_folder(spec.name, _conformed(rows, spec))
-        self._tables[spec.name] = replace(table, folders=[*table.folders, folder])
-        return self.base.scan(spec.ddl, [folder])
+        self._tables[spec.name] = replace(self._tables[spec.name], folders=[*self._with_room(spec), folder])
+        return self.store.scan(spec.ddl, [folder])
 
     def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
         """Add rows, one per key, in place of any stored rows of the same keys. ``rows`` is read twice."""
         table, rows = self._tables[spec.name], _conformed(rows, spec)
-        if self._is_worth_rewriting(table):
+        if self.store.is_small(table) or self._has_outgrown_overlay(table):
             self.put(spec.name, _revised(self.preview()[spec.name], rows, table.key))
             return
-        overlay = self.base.scan(table.ddl, [table.overlay] if table.overlay else [])
+        overlay = self.store.scan(table.ddl, [table.overlay] if table.overlay else [])
         folder = self.store.write_folder(spec.name, _revised(overlay, rows, table.key))
         self._tables[spec.name] = replace(table, overlay=folder)
 
@@ -178,15 +194,18 @@ class Draft:
         self.store.commits.publish(state.version + 1, {"tables": tables, "progress": state.progress})
         return replace(state, version=state.version + 1)
 
-    def _is_worth_rewriting(self, table: TableFiles) -> bool:
-        limits = self.store.compaction
-        size = sum(map(self._size, table.folders))
-        if size <= limits.small_table_bytes:
-            return True
-        return table.overlay is not None and self._size(table.overlay) > limits.max_overlay_share * size
-
-    def _size(self, folder: str) -> int:
-        return files.size_in_bytes(self.store.spark, self.store.commits.locate(folder))
+    def _with_room(self, spec: TableSpec) -> list[str]:
+        """A table's folders. Once there are too many, the smaller half is merged and the bulk stays put."""
+        folders, limit = self._tables[spec.name].folders, self.store.limits.max_folders
+        if len(folders) < limit:
+            return folders
+        largest_first, kept = sorted(folders, key=self.store.commits.size_in_bytes, reverse=True), (limit - 1) // 2
+        merged = self.store.write_folder(spec.name, self.store.scan(spec.ddl, largest_first[kept:]))
+        return [*largest_first[:kept], merged]
+
+    def _has_outgrown_overlay(self, table: TableFiles) -> bool:
+        size, share = self.store.commits.size_in_bytes, self.store.limits.max_overlay_share
+        return table.overlay is not None and size(table.overlay) > share * size(*table.folders)
 
 
 def _conformed(rows: DataFrame, spec: TableSpec) -> DataFrame:

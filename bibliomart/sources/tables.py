@@ -29,7 +29,7 @@ def open_tables(spark: SparkSession, source: Source) -> Snapshot:
         spec.name: TableFiles(spec.ddl, list(spec.key), [f"{store.location}/{spec.name}.parquet"])
         for spec in (*WAREHOUSE_TABLES, *INCOMING_TABLES)
     }
-    return Snapshot(store.commits, tables=plain)
+    return Snapshot(store, tables=plain)
 
 
 def output_store(spark: SparkSession, destination: str | None) -> TableStore:

@@ -1,7 +1,7 @@
 """The rows that clean records add to, or revise in, the dimensions, the fact table and the bridges.
 
-Every function returns only the difference to the stored table. Its result is the same whether the pages
-come in one call or one by one in ascending order.
+Every function returns only the difference to the ``stored`` tables. Its result is the same whether the
+pages come in one call or one by one in ascending order.
 """
 
 from typing import Literal
@@ -12,13 +12,17 @@ from pyspark.sql import functions as F
 from bibliomart.operators.dedup import first_rows
 from bibliomart.operators.frames import union_all
 from bibliomart.operators.joins import lookup, matching
-from bibliomart.schemas import DIM_CONCEPTS, DIM_INSTITUTIONS, FACT_WORKS, TableSpec
-from bibliomart.staging.entities import (
-    SIGHTING_ORDER,
-    concept_sightings,
-    institution_sightings,
-    listed_references,
+from bibliomart.schemas import (
+    BRIDGE_WORK_AUTHORS,
+    BRIDGE_WORK_CITATIONS,
+    BRIDGE_WORK_CONCEPTS,
+    DIM_CONCEPTS,
+    DIM_INSTITUTIONS,
+    FACT_WORKS,
+    TableSpec,
 )
+from bibliomart.sources.store import Snapshot
+from bibliomart.staging.entities import SIGHTING_ORDER, concept_sightings, institution_sightings, listed_references
 from bibliomart.staging.records import ARRIVAL, last_copies
 
 # Where a cited work has to be for the citation to be stored with the citing page.
@@ -27,15 +31,15 @@ CitationScope = Literal["warehouse", "batch"]
 EDGE = ["citing_work_id", "cited_work_id"]
 
 
-def new_institutions(records: DataFrame, stored: DataFrame) -> DataFrame:
-    return _first_seen(institution_sightings(records), stored, DIM_INSTITUTIONS)
+def new_institutions(records: DataFrame, stored: Snapshot) -> DataFrame:
+    return _first_seen(institution_sightings(records), DIM_INSTITUTIONS, stored)
 
 
-def new_concepts(records: DataFrame, stored: DataFrame) -> DataFrame:
-    return _first_seen(concept_sightings(records), stored, DIM_CONCEPTS)
+def new_concepts(records: DataFrame, stored: Snapshot) -> DataFrame:
+    return _first_seen(concept_sightings(records), DIM_CONCEPTS, stored)
 
 
-def revised_works(records: DataFrame, stored: DataFrame) -> DataFrame:
+def revised_works(records: DataFrame, stored: Snapshot) -> DataFrame:
     """Fact rows that are new or changed, with the row that they replace as the struct ``stored``.
 
     A work keeps its first title and year, takes its last citation count, and its last known type.
@@ -47,7 +51,7 @@ def revised_works(records: DataFrame, stored: DataFrame) -> DataFrame:
         F.max_by("type", F.when(F.col("type").isNotNull(), arrival)).alias("type"),
     )
     row = F.struct(*FACT_WORKS.columns)
-    known = matching(stored, records, "work_id").select("work_id", row.alias("stored"))
+    known = stored.narrowed(FACT_WORKS.name, records.select("work_id")).select("work_id", row.alias("stored"))
     first = F.when(F.col("stored").isNull(), F.col("first")).otherwise(
         F.struct("stored.title", "stored.publication_year")
     )
@@ -62,26 +66,30 @@ def revised_works(records: DataFrame, stored: DataFrame) -> DataFrame:
     return merged.where(~row.eqNullSafe(F.col("stored")))
 
 
-def new_author_links(records: DataFrame, page_keys: DataFrame, stored: DataFrame) -> DataFrame:
+def first_arrivals(records: DataFrame, stored: Snapshot) -> DataFrame:
+    """``batch_id`` and ``seq`` of the first record of each work that is not stored yet."""
+    arrivals = first_rows(records.select("work_id", *ARRIVAL), "work_id", ARRIVAL)
+    return arrivals.join(stored.narrowed(FACT_WORKS.name, records.select("work_id")), "work_id", "left_anti")
+
+
+def new_author_links(records: DataFrame, page_keys: DataFrame, stored: Snapshot) -> DataFrame:
     """Links to the author versions that ``page_keys`` names for each author and page."""
     bylines = last_copies(records, F.col("authors.author_id").alias("author_ids"))
     listed = bylines.select("batch_id", "work_id", F.explode("author_ids").alias("author_id"))
     links = lookup(listed, page_keys, ["author_id", "batch_id"]).select("work_id", "author_key").distinct()
-    return links.join(matching(stored, records, "work_id"), links.columns, "left_anti")
+    return _unstored_links(links, BRIDGE_WORK_AUTHORS, records, stored)
 
 
-def new_concept_links(records: DataFrame, stored: DataFrame) -> DataFrame:
+def new_concept_links(records: DataFrame, stored: Snapshot) -> DataFrame:
     tagged = last_copies(records, F.col("concepts.concept_id").alias("concept_ids"))
     links = tagged.select("work_id", F.explode("concept_ids").alias("concept_id")).dropna().distinct()
-    return links.join(matching(stored, records, "work_id"), links.columns, "left_anti")
+    return _unstored_links(links, BRIDGE_WORK_CONCEPTS, records, stored)
 
 
-def new_citations(
-    records: DataFrame, works: DataFrame, stored: DataFrame, scope: CitationScope = "warehouse"
-) -> DataFrame:
+def new_citations(records: DataFrame, stored: Snapshot, scope: CitationScope = "warehouse") -> DataFrame:
     """Citations of works that are present when the citing page is loaded.
 
-    With the scope 'warehouse' these are the stored ``works`` and those of this or an earlier page. With
+    With the scope 'warehouse' these are the stored works and those of this or an earlier page. With
     'batch' they are only the works of the same page.
     """
     if scope == "batch":
@@ -89,52 +97,55 @@ def new_citations(
         edges = matching(_page_edges(records), same_page, same_page.columns)
     elif scope == "warehouse":
         in_time = F.col("resolved_batch_id") <= F.col("batch_id")
-        edges = _with_target(_page_edges(records), records, works).where(F.col("target_stored") | in_time)
+        edges = _with_target(_page_edges(records), records, stored).where(F.col("target_stored") | in_time)
     else:
         raise ValueError(f"unknown citation scope {scope!r}")
-    return _unstored_edges(edges.select(*EDGE).distinct(), records, stored)
+    return _unstored_links(edges.select(*EDGE).distinct(), BRIDGE_WORK_CITATIONS, records, stored)
 
 
-def late_citations(records: DataFrame, works: DataFrame, stored: DataFrame) -> DataFrame:
-    """The citations that ``new_citations`` drops because their target arrives after the citing page."""
+def late_citations(records: DataFrame, before: Snapshot, stored: Snapshot) -> DataFrame:
+    """Citations that a load into the state ``before`` drops because their target comes in a later page."""
     edges = _page_edges(records).groupBy(*EDGE).agg(F.max("batch_id").alias("citing_batch_id"))
     too_late = ~F.col("target_stored") & (F.col("resolved_batch_id") > F.col("citing_batch_id"))
-    late = _with_target(edges, records, works).where(too_late)
-    return _unstored_edges(late, records, stored).select(*EDGE, "citing_batch_id", "resolved_batch_id")
+    late = _with_target(edges, records, before).where(too_late).drop("target_stored")
+    return _unstored_links(late, BRIDGE_WORK_CITATIONS, records, stored)
 
 
-def missing_citations(records: DataFrame, works: DataFrame, stored: DataFrame) -> DataFrame:
-    """After a load: the listed citations between two stored ``works`` that the bridge lacks."""
+def missing_citations(records: DataFrame, stored: Snapshot) -> DataFrame:
+    """After a load: the listed citations between two stored works that the bridge lacks."""
     edges = _page_edges(records).select(*EDGE).distinct()
     for end in EDGE:
-        edges = edges.join(works.select(F.col("work_id").alias(end)), end, "left_semi")
-    return _unstored_edges(edges, records, stored)
+        edges = edges.join(_stored_ends(records, end, stored), end, "left_semi")
+    return _unstored_links(edges, BRIDGE_WORK_CITATIONS, records, stored)
 
 
-def first_arrivals(records: DataFrame, works: DataFrame) -> DataFrame:
-    """``batch_id`` and ``seq`` of the first record of each work that is not among the stored ``works``."""
-    arrivals = first_rows(records.select("work_id", *ARRIVAL), "work_id", ARRIVAL)
-    return arrivals.join(works, "work_id", "left_anti")
+def _unstored_links(links: DataFrame, bridge: TableSpec, records: DataFrame, stored: Snapshot) -> DataFrame:
+    """The ``links`` of the works of ``records`` that a bridge does not hold yet."""
+    works = records.select(F.col("work_id").alias(bridge.key[0]))
+    return links.join(stored.narrowed(bridge.name, works), list(bridge.key), "left_anti")
 
 
-def _first_seen(sightings: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+def _first_seen(sightings: DataFrame, spec: TableSpec, stored: Snapshot) -> DataFrame:
     earliest = first_rows(sightings.select(*spec.columns, *SIGHTING_ORDER), spec.key, SIGHTING_ORDER)
-    return earliest.join(stored, list(spec.key), "left_anti").select(*spec.columns)
+    known = stored.narrowed(spec.name, sightings.select(*spec.key))
+    return earliest.join(known, list(spec.key), "left_anti").select(*spec.columns)
 
 
 def _page_edges(records: DataFrame) -> DataFrame:
     return listed_references(last_copies(records, "cited_work_ids"), "batch_id")
 
 
-def _with_target(edges: DataFrame, records: DataFrame, works: DataFrame) -> DataFrame:
+def _stored_ends(records: DataFrame, end: str, stored: Snapshot) -> DataFrame:
+    """Ids of stored works, among them all that are this ``end`` of a listed citation."""
+    listed = listed_references(records).select(F.col(end).alias("work_id"))
+    return stored.narrowed(FACT_WORKS.name, listed).select(F.col("work_id").alias(end))
+
+
+def _with_target(edges: DataFrame, records: DataFrame, stored: Snapshot) -> DataFrame:
     """Edges to known works, with whether the work is stored and the first page that brings it."""
-    stored_ids = works.select(F.col("work_id").alias("cited_work_id"))
-    sources = [
-        matching(stored_ids, listed_references(records), "cited_work_id"),
-        records.select(F.col("work_id").alias("cited_work_id"), "batch_id"),
-    ]
+    incoming = records.select(F.col("work_id").alias("cited_work_id"), "batch_id")
     targets = (
-        union_all(sources)
+        union_all([_stored_ends(records, "cited_work_id", stored), incoming])
         .groupBy("cited_work_id")
         .agg(
             F.bool_or(F.col("batch_id").isNull()).alias("target_stored"),
@@ -142,8 +153,3 @@ def _with_target(edges: DataFrame, records: DataFrame, works: DataFrame) -> Data
         )
     )
     return lookup(edges, targets, "cited_work_id")
-
-
-def _unstored_edges(edges: DataFrame, records: DataFrame, stored: DataFrame) -> DataFrame:
-    citing = records.select(F.col("work_id").alias("citing_work_id"))
-    return edges.join(matching(stored, citing, "citing_work_id"), EDGE, "left_anti")

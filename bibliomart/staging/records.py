@@ -4,6 +4,8 @@ Everything here works row by row, without a shuffle. Redelivered copies of a rec
 downstream choose by arrival order and ignore them, so only jobs that list or count records drop them.
 """
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +14,8 @@ from bibliomart.functions.ids import ID_PREFIX, clean_id
 from bibliomart.functions.text import non_empty
 from bibliomart.operators.dedup import last_rows
 from bibliomart.operators.frames import union_all
-from bibliomart.operators.numbering import with_row_number
+from bibliomart.operators.numbering import nth_row
+from bibliomart.operators.splitting import spread, widening_ranges
 from bibliomart.schemas import COUNTRY_CODE_LENGTH, MAX_TITLE_LENGTH, TRIAL_WORKS, WORK_FIELDS
 from bibliomart.session import concurrently
 from bibliomart.sources.pages import decode_pages
@@ -24,6 +27,18 @@ ACCEPTED = "accepted"
 ARRIVAL = ("batch_id", "seq")
 
 
+class Position(NamedTuple):
+    """A record's place in the arrival order."""
+
+    batch_id: int
+    seq: int
+
+    def is_passed(self) -> Column:
+        """Whether a row arrived after this position."""
+        batch = F.col("batch_id")
+        return (batch > self.batch_id) | ((batch == self.batch_id) & (F.col("seq") > self.seq))
+
+
 def with_verdict(raw: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
     """Add the clean ``work_id`` and a ``verdict``: 'accepted', or the first reason for rejection."""
 
@@ -50,7 +65,7 @@ def judged_records(incoming: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame
     if "body" in incoming.columns:
         judged = with_verdict(decode_pages(incoming), id_prefix)
         return judged.withColumn("verdict", F.coalesce("defect", "verdict"))
-    return with_verdict(incoming, id_prefix).withColumn("payload", F.to_json(F.struct(*WORK_FIELDS)))
+    return with_verdict(spread(incoming), id_prefix).withColumn("payload", F.to_json(F.struct(*WORK_FIELDS)))
 
 
 def clean_columns(id_prefix: str = ID_PREFIX) -> list[Column]:
@@ -153,8 +168,11 @@ def project_fact_works(spark: SparkSession, source: Source) -> DataFrame:
 
 def limit_to_target(spark: SparkSession, source: Source, target: int = TRIAL_WORKS) -> DataFrame:
     """The first ``target`` raw records to arrive. Unlike ``limit``, this never gathers them in one task."""
-    records = open_tables(spark, source)["raw_works"].select("seq", "batch_id", "id").distinct()
-    return with_row_number(records, ARRIVAL, "number").where(F.col("number") <= target).drop("number")
+    raw = open_tables(spark, source)["raw_works"].select("seq", "batch_id", "id")
+    for pages in widening_ranges(raw, "batch_id", 2 * target):
+        if last := nth_row(pages.select(*ARRIVAL).distinct(), target):
+            return pages.where(~Position(*last).is_passed()).distinct()
+    return raw.distinct()
 
 
 def last_work_per_batch(spark: SparkSession, source: Source) -> DataFrame:

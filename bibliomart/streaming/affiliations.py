@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bibliomart.operators.joins import matching
 from bibliomart.schemas import RAW_WORKS, TableSpec
-from bibliomart.scratch import materialize
+from bibliomart.scratch import materialize, materialize_observed
 from bibliomart.session import concurrently
 from bibliomart.sources.landing import stream_landed
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
-from bibliomart.staging.history import affiliation_timeline, current_versions, named_authors, page_sightings
-from bibliomart.staging.records import ARRIVAL, accepted_records
+from bibliomart.staging import history
+from bibliomart.staging.records import accepted_records
 from bibliomart.streaming.running import replay, start_stream
 
 AFFILIATIONS = TableSpec("affiliations", {"author_id": "string", "institution_id": "string"}, key=("author_id",))
@@ -44,10 +43,9 @@ def start_affiliation_changes(
     draft = store.begin()
     if AFFILIATIONS.name not in draft.base:
         draft.create([AFFILIATIONS, AFFILIATION_CHANGES, SEEN_PAGES])
-        draft.append(AFFILIATIONS, current_versions(versions))
+        draft.append(AFFILIATIONS, history.current_versions(versions))
         draft.publish()
-    records = accepted_records(stream_landed(store.spark, landing, RAW_WORKS))
-    bylines = records.select(*ARRIVAL, "work_id", "pub_date", "authors")
+    bylines = accepted_records(stream_landed(store.spark, landing, RAW_WORKS)).select(*history.BYLINE_COLUMNS)
     return start_stream(bylines, store, "affiliation-changes", partial(_emit_moves, store), interval)
 
 
@@ -59,16 +57,21 @@ def stream_affiliation_changes(spark: SparkSession, source: Source, destination:
     return final[AFFILIATION_CHANGES.name]
 
 
-def _emit_moves(store: TableStore, records: DataFrame) -> None:
+def _emit_moves(store: TableStore, increment: DataFrame) -> None:
     draft = store.begin()
-    last_page = draft.base.progress.get("last_page")
-    is_old = F.lit(False) if last_page is None else F.col("batch_id") <= last_page
+    records, pages = materialize_observed(increment, first=F.min("batch_id"), last=F.max("batch_id"))
+    if pages["last"] is None:
+        return
+    reached = draft.base.progress.get("last_page")
+    is_old = F.lit(False) if reached is None else F.col("batch_id") <= reached
 
     def apply_fresh_pages() -> None:
-        fresh = records.where(~is_old)
-        known = matching(draft.base[AFFILIATIONS.name], named_authors(fresh), "author_id")
-        timeline = affiliation_timeline(page_sightings(fresh), known)
-        is_latest = F.col("next").isNull()
+        fresh, is_latest = records.where(~is_old), F.col("next").isNull()
+        timeline = history.affiliation_timeline(
+            history.page_sightings(fresh),
+            draft.base.matching(AFFILIATIONS.name, history.named_authors(fresh)),
+            history.page_order(pages["first"], pages["last"]),
+        )
         timeline = materialize(timeline.where(F.col("opens") | is_latest))
         moves = timeline.where(F.col("opens") & F.col("previous").isNotNull()).select(
             "author_id", "batch_id", "previous.institution_id", "institution_id", "work_id", "pub_date"
@@ -79,10 +82,10 @@ def _emit_moves(store: TableStore, records: DataFrame) -> None:
             partial(draft.upsert, AFFILIATIONS, timeline.where(is_latest)),
         )
 
-    def note_pages() -> int | None:
-        unseen = records.select("batch_id").distinct().join(draft.base[SEEN_PAGES.name], "batch_id", "left_anti")
-        noted = draft.append(SEEN_PAGES, unseen.withColumn("late", is_old))
-        return noted.where(~F.col("late")).agg(F.max("batch_id")).first()[0]
+    def note_pages() -> None:
+        numbers = records.select("batch_id")
+        unseen = numbers.distinct().join(draft.base.narrowed(SEEN_PAGES.name, numbers), "batch_id", "left_anti")
+        draft.append(SEEN_PAGES, unseen.withColumn("late", is_old))
 
-    _, newest = concurrently(store.spark, apply_fresh_pages, note_pages)
-    draft.publish({"last_page": last_page if newest is None else newest})
+    concurrently(store.spark, apply_fresh_pages, note_pages)
+    draft.publish({"last_page": pages["last"] if reached is None else max(reached, pages["last"])})

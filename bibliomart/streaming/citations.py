@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliomart.operators.frames import union_all
-from bibliomart.operators.joins import lookup, matching
+from bibliomart.operators.joins import lookup
 from bibliomart.schemas import RAW_WORKS, TableSpec
 from bibliomart.scratch import materialize
 from bibliomart.session import concurrently
@@ -55,12 +55,11 @@ def stream_resolve_citations(spark: SparkSession, source: Source, destination: s
 
 
 def _resolve(store: TableStore, increment: DataFrame) -> None:
-    draft = store.begin()
-    records, stored = materialize(increment), draft.base[CITATIONS.name]
+    draft, records = store.begin(), materialize(increment)
     listed = listed_references(records, "fetched_at").withColumnRenamed("fetched_at", "referenced_at")
     arriving = records.select("work_id", "fetched_at").toDF(*ARRIVALS.columns)
 
-    known = matching(draft.base[ARRIVALS.name], union_all([arriving, listed]), "cited_work_id")
+    known = draft.base.matching(ARRIVALS.name, union_all([arriving, listed]).select("cited_work_id"))
     arrivals = materialize(
         union_all([arriving, known.withColumn("known_at", F.col("arrived_at"))])
         .groupBy("cited_work_id")
@@ -68,7 +67,9 @@ def _resolve(store: TableStore, increment: DataFrame) -> None:
     )
     news = arrivals.where(~F.col("arrived_at").eqNullSafe(F.col("known_at")))
 
-    affected = [listed, matching(stored, listed, EDGE), stored.join(news, "cited_work_id", "left_semi")]
+    listed_again = draft.base.matching(CITATIONS.name, listed.select(*EDGE))
+    of_new_targets = draft.base.matching(CITATIONS.name, news.select("cited_work_id"))
+    affected = [listed, listed_again, of_new_targets]
     edges = union_all(affected).groupBy(*EDGE).agg(F.min("referenced_at").alias("referenced_at"))
     resolved_at = F.when(F.col("arrived_at").isNotNull(), F.greatest("referenced_at", "arrived_at"))
     revised = lookup(edges, arrivals, "cited_work_id", "left").withColumn("resolved_at", resolved_at)

@@ -5,7 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from bibliomart.operators.frames import split_ascending
+from bibliomart.operators.splitting import split_ascending
 from bibliomart.scratch import temporary_tables
 from bibliomart.sources.landing import land
 from bibliomart.sources.store import Snapshot, TableStore

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bibliomart.analytics.works import AS_OF_YEAR, recent_trends
 from bibliomart.operators.frames import union_all
-from bibliomart.operators.joins import matching
 from bibliomart.schemas import RAW_WORKS, TableSpec
 from bibliomart.scratch import materialize
 from bibliomart.session import concurrently
@@ -54,10 +53,10 @@ def stream_publication_trends(
     return recent_trends(final[YEARLY_TOTALS.name], as_of_year)
 
 
-def _revise_totals(store: TableStore, records: DataFrame) -> None:
+def _revise_totals(store: TableStore, increment: DataFrame) -> None:
     """Take the old contribution of each touched work out of the totals and put its new one in."""
-    draft = store.begin()
-    known = matching(draft.base[WORK_STATES.name], records, "work_id")
+    draft, records = store.begin(), materialize(increment)
+    known = draft.base.matching(WORK_STATES.name, records.select("work_id"))
     touched = materialize(
         union_all([records, known.withColumn("stored", F.struct("first", "last"))])
         .groupBy("work_id")

@@ -11,7 +11,7 @@ from bibliomart.plans.load import LoadOptions, create_tables, load, load_in_comm
 from bibliomart.plans.recovery import FailingStore, StorageOutage
 from bibliomart.quality.constraints import ConstraintViolation, check_constraints
 from bibliomart.schemas import RAW_WORKS, WAREHOUSE_TABLES, WORK_PAGES
-from bibliomart.sources.store import Compaction, TableStore
+from bibliomart.sources.store import TableLimits, TableStore
 from bibliomart.sources.tables import open_tables, working_copy
 from tests.building import as_sent, authorship, body, frame, page, record, work
 from tests.comparing import assert_matches_sql, contents, rows_of
@@ -100,7 +100,7 @@ def test_a_second_backfill_adds_nothing(spark, tables, store):
 def test_a_split_interrupted_and_replayed_load_equals_one_load(spark, odd, tmp_path):
     given = open_tables(spark, odd)
     raw, location = given["raw_works"], working_copy(spark, given, WAREHOUSE_TABLES, str(tmp_path)).location
-    store = TableStore(spark, location, Compaction(small_table_bytes=0, max_overlay_share=100))
+    store = TableStore(spark, location, TableLimits(small_table_bytes=0, max_overlay_share=100))
     first = load(store, raw.where("batch_id < 0")).snapshot
     with pytest.raises(StorageOutage):
         load(FailingStore(spark, location, good_writes=3), raw)

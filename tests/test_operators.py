@@ -9,11 +9,12 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from bibliomart.operators.dedup import first_rows, last_rows
-from bibliomart.operators.frames import count_each, literal_table, split_ascending
+from bibliomart.operators.frames import count_each, literal_table
 from bibliomart.operators.joins import lookup
 from bibliomart.operators.numbering import with_row_number, with_running_total
 from bibliomart.operators.overlap import common_elements, overlapping_pairs
 from bibliomart.operators.sequences import GroupOrder, fill_forward, with_neighbours
+from bibliomart.operators.splitting import split_ascending, spread, widening_ranges
 from bibliomart.scratch import materialize
 from tests.comparing import rows_of
 

@@ -11,7 +11,7 @@ from bibliomart.schemas import TableSpec
 from bibliomart.session import concurrently
 from bibliomart.sources.commits import CommitConflict
 from bibliomart.sources.landing import land, read_landed
-from bibliomart.sources.store import Compaction, TableStore
+from bibliomart.sources.store import TableLimits, TableStore
 from bibliomart.sources.tables import open_tables, register_views, working_copy
 from tests.building import frame, work
 from tests.comparing import rows_of
@@ -63,7 +63,7 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
 
 
 def test_revisions_of_a_large_table_leave_its_files_alone_until_they_add_up(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), Compaction(small_table_bytes=0, max_overlay_share=0.5))
+    store = TableStore(spark, str(tmp_path), TableLimits(small_table_bytes=0, max_overlay_share=0.5))
     expected = {number: f"{number**7}" for number in range(5000)}
     base = commit(store, "upsert", list(expected.items())).tables["notes"]
     many = {number: f"{number**5}" for number in range(4000)}
@@ -75,7 +75,7 @@ def test_revisions_of_a_large_table_leave_its_files_alone_until_they_add_up(spar
 
 
 def test_many_small_appends_are_merged(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), Compaction(max_folders=3))
+    store = TableStore(spark, str(tmp_path), TableLimits(max_folders=3))
     for number in range(7):
         state = commit(store, "append", [(number, "a")])
         assert len(state.tables["notes"].folders) <= 3
