@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from bibliomart.analytics.authors import coauthor_pairs
 from bibliomart.analytics.relations import authorships
 from bibliomart.graph.components import connected_components, named_groups
+from bibliomart.graph.messages import PinnedGraph, pinned
 from bibliomart.operators.frames import union_all
-from bibliomart.operators.joins import lookup
+from bibliomart.operators.joins import count_by_key, lookup
 from bibliomart.scratch import discard, materialize, materialize_observed
 from bibliomart.sources.tables import Source, open_tables
 
@@ -52,20 +53,19 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     The edges are never rewritten. A pass only sends a decrement along the edges of the nodes that drop out.
     """
     weak = F.col("core_degree") < k
-    degrees = edges.groupBy("node").agg(F.count("*").alias("core_degree"), F.count("*").alias("degree"))
-    nodes, seen = materialize_observed(degrees, weak=F.count_if(weak))
-    while seen["weak"]:
-        losses = edges.join(nodes.where(weak), "node", "left_semi").select(
-            F.col("neighbour").alias("node"), F.lit(-1).alias("core_degree")
-        )
-        peeled = (
-            union_all([nodes.where(~weak), losses])
-            .groupBy("node")
-            .agg(F.sum("core_degree").alias("core_degree"), F.max("degree").alias("degree"))
-            .where(F.col("degree").isNotNull())
-        )
-        previous, (nodes, seen) = nodes, materialize_observed(peeled, weak=F.count_if(weak))
-        discard(previous)
+    with pinned(edges) as graph:
+        everyone = graph.degrees.select("node", F.col("degree").alias("core_degree"), "degree")
+        nodes, seen = materialize_observed(everyone, weak=F.count_if(weak))
+        while seen["weak"]:
+            losses = graph.send(nodes.where(weak).select("node", F.lit(-1).alias("core_degree")))
+            peeled = (
+                union_all([nodes.where(~weak), losses])
+                .groupBy("node")
+                .agg(F.sum("core_degree").alias("core_degree"), F.max("degree").alias("degree"))
+                .where(F.col("degree").isNotNull())
+            )
+            previous, (nodes, seen) = nodes, materialize_observed(peeled, weak=F.count_if(weak))
+            discard(previous)
     return nodes
 
 
@@ -76,22 +76,20 @@ def communities(edges: DataFrame, min_gain: float = 0.002, max_passes: int = 30)
     neighbouring community to which it has the most links beyond those expected by chance, which keeps a hub
     from pulling everyone together. It stops when a pass gains less than ``min_gain`` in modularity.
     """
-    degrees = edges.groupBy("node").agg(F.count("*").alias("degree"))
-    edges, seen = materialize_observed(lookup(edges, degrees, "node"), ends=F.count("*"))
-    labels = materialize(degrees.withColumn("label", F.col("node")))
-    best, best_modularity = labels, -1.0
-    for number in range(max_passes if seen["ends"] else 0):
-        moved, measured = materialize_observed(
-            _moved(edges, labels, seen["ends"], number), modularity=F.sum("modularity_before")
-        )
-        gain = measured["modularity"] - best_modularity
-        log.info("modularity after %d passes: %.4f", number, measured["modularity"])
-        if gain > 0:
-            discard(*([] if best is labels else [best]))
-            best, best_modularity = labels, measured["modularity"]
-        if gain < min_gain:
-            break
-        labels = moved
+    receivers = edges.groupBy("neighbour").agg(F.count("*").alias("degree"))
+    with pinned(materialize(lookup(edges, receivers, "neighbour"))) as graph:
+        labels = graph.degrees.withColumn("label", F.col("node"))
+        best, best_modularity = labels, -1.0
+        for number in range(max_passes if graph.edge_count else 0):
+            moved, measured = materialize_observed(_moved(graph, labels), modularity=F.sum("modularity_before"))
+            gain = measured["modularity"] - best_modularity
+            log.info("modularity after %d passes: %.4f", number, measured["modularity"])
+            if gain > 0:
+                discard(best)
+                best, best_modularity = labels, measured["modularity"]
+            if gain < min_gain:
+                break
+            labels = moved
     return named_groups(best.select("node", "label"))
 
 
@@ -99,16 +97,12 @@ def _regular_partners(spark: SparkSession, source: Source) -> DataFrame:
     return both_directions(coauthor_pairs(spark, source).select("author_a", "author_b"))
 
 
-def _moved(edges: DataFrame, labels: DataFrame, ends: int, number: int) -> DataFrame:
+def _moved(graph: PinnedGraph, labels: DataFrame) -> DataFrame:
     """Each node's best community, and its part of the modularity before the move."""
-    heard = edges.join(labels.select(F.col("node").alias("neighbour"), "label"), "neighbour")
-    options = (
-        union_all([heard, labels.select("node", "degree", "label")])
-        .groupBy("node", "degree", "label")
-        .agg(F.count("neighbour").alias("links"), F.bool_or(F.col("neighbour").isNull()).alias("own"))
-    )
+    ends, heard = graph.edge_count, graph.send(labels.select("node", "label"))
+    options = count_by_key({"links": heard, "memberships": labels}, ["node", "degree", "label"])
     volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-    own, degree, links = F.col("own"), F.col("degree"), F.col("links")
+    own, degree, links = F.col("memberships") > 0, F.col("degree"), F.col("links")
     others = F.col("volume") - F.when(own, degree).otherwise(0)
     # A node votes for its own community too. Neighbours that would swap communities then tie, and the
     # hash of the label, which they all see alike, settles where they meet.

@@ -1,22 +1,24 @@
 """Influence along chains of citations: prestige, descendants and reach."""
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomart.analytics.relations import citation_edges
 from bibliomart.analytics.works import top_cited_works
+from bibliomart.graph.messages import PinnedGraph, pinned
 from bibliomart.operators.frames import literal_table, union_all
 from bibliomart.operators.joins import lookup
 from bibliomart.scratch import discard, materialize, materialize_observed
-from bibliomart.session import shuffle_partitions
 from bibliomart.sources.tables import Source, open_tables
 
-# A reference list is spread over partitions in shards of about this many edges.
-SHARD_SIZE = 65_536
-
 # Each origin of a trace is one bit of a signed 64-bit number.
 MAX_ORIGINS = 63
 
+# The generations found so far are merged when there are more, so a deep search keeps a narrow plan.
+_MAX_PARTS = 4
+
 
 def citation_pagerank(
     spark: SparkSession, source: Source, iterations: int = 20, damping: float = 0.85
@@ -25,46 +27,25 @@ def citation_pagerank(
 
     A score is a ``base`` that all works share plus the damped ``inflow`` from the work's citers. As scores
     add up to the number of works, the base follows from the total inflow, which is observed while an
-    iteration is written. The edges are partitioned once, and only scores travel after that.
+    iteration is written.
     """
     tables = open_tables(spark, source)
-    edges = materialize(citation_edges(tables)).toDF("work_id", "cited_work_id")
-    ends = union_all([tables["fact_works"].select("work_id"), edges])
-    degrees = ends.groupBy("work_id").agg(F.count("cited_work_id").alias("references"))
-    works, seen = materialize_observed(degrees.withColumn("inflow", F.lit(0.0)), works=F.count("*"))
-
-    shards = F.ceil(F.col("references") / SHARD_SIZE)
-    sharded = (
-        edges.join(works.where(shards > 1), "work_id", "left")
-        .select("work_id", "cited_work_id", F.pmod(F.xxhash64("cited_work_id"), shards).alias("shard"))
-        .fillna({"shard": 0})
-        .repartition(shuffle_partitions(spark), "work_id", "shard")
-        .persist()
-    )
-    state, base = works, 1.0
-    try:
+    with pinned(materialize(citation_edges(tables).toDF("node", "neighbour"))) as graph:
+        works = tables["fact_works"].select(F.col("work_id").alias("node"), F.lit(0.0).alias("inflow"))
+        state, seen = materialize_observed(works.join(graph.degrees, "node", "left"), works=F.count("*"))
+        base = 1.0
         for _ in range(iterations if seen["works"] else 0):
-            offers = state.where(F.col("references") > 0).select(
-                "work_id",
-                F.explode(F.sequence(F.lit(0).cast("bigint"), shards - 1)).alias("shard"),
-                ((base + damping * F.col("inflow")) / F.col("references")).alias("inflow"),
-            )
-            received = sharded.join(offers, ["work_id", "shard"]).select(
-                F.col("cited_work_id").alias("work_id"), "inflow"
-            )
+            share = (base + damping * F.col("inflow")) / F.col("degree")
+            received = graph.send(state.dropna(subset="degree").select("node", share.alias("inflow")))
             totals = (
-                union_all([state.drop("inflow"), received])
-                .groupBy("work_id")
-                .agg(F.max("references").alias("references"), F.sum("inflow").alias("inflow"))
-                .fillna({"inflow": 0.0})
+                union_all([state.withColumn("inflow", F.lit(0.0)), received])
+                .groupBy("node")
+                .agg(F.sum("inflow").alias("inflow"), F.max("degree").alias("degree"))
             )
             previous, (state, passed_on) = state, materialize_observed(totals, inflow=F.sum("inflow"))
             base = 1 - damping * passed_on["inflow"] / seen["works"]
-            if previous is not works:
-                discard(previous)
-    finally:
-        sharded.unpersist()
-    return state.select("work_id", (base + damping * F.col("inflow")).alias("score"))
+            discard(previous)
+    return state.select(F.col("node").alias("work_id"), (base + damping * F.col("inflow")).alias("score"))
 
 
 def citation_generations(spark: SparkSession, source: Source, origins: int = 10) -> DataFrame:
@@ -77,28 +58,13 @@ def citation_generations(spark: SparkSession, source: Source, origins: int = 10)
         raise ValueError(f"one trace follows at most {MAX_ORIGINS} origins")
     tables = open_tables(spark, source)
     names = [row.work_id for row in top_cited_works(spark, tables, origins).select("work_id").collect()]
-    edges = materialize(citation_edges(tables)).toDF("citer", "work_id")
-
-    starts = [(name, 1 << bit, 0) for bit, name in enumerate(names)]
-    frontier = literal_table(spark, starts, "work_id string, origins bigint, generation int")
-    found, generation = [frontier], 0
-    while True:
-        generation += 1
-        offered = edges.join(frontier, "work_id").select(
-            F.col("citer").alias("work_id"), F.col("origins").alias("offered")
-        )
-        unseen = F.expr("bit_or(offered) & ~coalesce(bit_or(origins), 0)")
-        reached = union_all([offered, *found]).groupBy("work_id").agg(unseen.alias("origins"))
-        frontier, seen = materialize_observed(
-            reached.where(F.col("origins") != 0).withColumn("generation", F.lit(generation)), works=F.count("*")
-        )
-        if not seen["works"]:
-            break
-        found = _with_few_parts([*found, frontier])
-
+    starts = literal_table(spark, [(name, 1 << bit) for bit, name in enumerate(names)], "node string, origins bigint")
+    to_citers = citation_edges(tables).toDF("neighbour", "node")
+    with pinned(materialize(to_citers)) as graph:
+        found = _search(graph, starts)
     origin_ids = F.posexplode(F.lit(names).cast("array<string>")).alias("bit", "origin_id")
-    traced = union_all(found).select("*", origin_ids).where(F.getbit("origins", "bit") == 1)
-    return traced.select("origin_id", "work_id", "generation")
+    traced = found.select("*", origin_ids).where(F.getbit("origins", "bit") == 1)
+    return traced.select("origin_id", F.col("node").alias("work_id"), "generation")
 
 
 def approx_citation_reach(
@@ -132,6 +98,20 @@ def approx_citation_reach(
     return tables["fact_works"].select("work_id").join(estimates, "work_id", "left").fillna(0)
 
 
-def _with_few_parts(parts: list[DataFrame], limit: int = 8) -> list[DataFrame]:
-    """Merge stored tables once there are many, so that a deep search does not grow an ever wider plan."""
-    return parts if len(parts) <= limit else [materialize(union_all(parts))]
+def _search(graph: PinnedGraph, starts: DataFrame) -> DataFrame:
+    """For each ``node`` and ``generation``, the bits of the ``origins`` that reach it then for the first time."""
+    frontier = starts.withColumn("generation", F.lit(0))
+    found = [frontier]
+    for generation in count(1):
+        offered = graph.send(frontier.select("node", F.col("origins").alias("offered")))
+        unseen = F.expr("bit_or(offered) & ~coalesce(bit_or(origins), 0)")
+        reached = union_all([offered, *found]).groupBy("node").agg(unseen.alias("origins"))
+        frontier, seen = materialize_observed(
+            reached.where(F.col("origins") != 0).withColumn("generation", F.lit(generation)), nodes=F.count("*")
+        )
+        if not seen["nodes"]:
+            break
+        found.append(frontier)
+        if len(found) > _MAX_PARTS:
+            found = [materialize(union_all(found).hint("rebalance"))]
+    return union_all(found)

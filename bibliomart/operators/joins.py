@@ -43,7 +43,8 @@ def prefiltered(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) ->
     """
     digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
     word = F.pmod(F.shiftright(digest, 24), words)
-    mask = reduce(Column.bitwiseOR, (_bit(F.shiftright(digest, shift)) for shift in (0, 6, 12, 18)))
+    bits = (_single_bit(F.shiftright(digest, shift)) for shift in (0, 6, 12, 18))
+    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
     bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
     may_match = (word == F.col("_word")) & (mask.bitwiseOR(F.col("_bits")) == F.col("_bits"))
     return rows.join(F.broadcast(bloom), may_match, "left_semi")
@@ -61,6 +62,6 @@ def with_counts(rows: DataFrame, linked: Mapping[str, DataFrame], key: str) -> D
     return rows.join(count_by_key(linked, key), key, "left").fillna(0, list(linked))
 
 
-def _bit(number: Column) -> Column:
+def _single_bit(number: Column) -> Column:
     """A 64-bit word in which only the bit ``number`` modulo 64 is set."""
     return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))

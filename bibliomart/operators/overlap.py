@@ -37,35 +37,20 @@ def overlapping_pairs(
         raise ValueError("pairs must share at least one element")
     value = F.col(span) if span else F.lit(None).cast("int")
     entries = sets.select(F.col(owner).alias("owner"), F.col(element).alias("element"), value.alias("value"))
-    spare = min_shared - 1
-    prefixes = materialize(_prefixes(entries, spare)) if spare else entries
-    aside = [f"aside_{place}" for place in range(spare)]
-
-    # Of two owners, the one whose prefix ends first comes first. Whatever else the two have in common
-    # then lies among the elements that this first owner has set aside.
-    prefix_end = F.struct("aside_spread", aside[0], "owner") if spare else F.col("owner")
-    first, second = _tiled(prefixes.withColumn("prefix_end", prefix_end), tile_size)
-    second = second.select("element", "tile", F.col("owner").alias("partner"), F.col("prefix_end").alias("end"))
-    pairs = (
-        first.join(second, ["element", "tile"])
-        .where(F.col("prefix_end") < F.col("end"))
-        .groupBy("owner", "partner", *aside)
-        .agg(F.count("*").alias("shared"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
+    aside = [f"aside_{place}" for place in range(min_shared - 1)]
+    if aside:
+        # Of two owners, the one whose prefix ends first comes first. Whatever else the two have in common
+        # then lies among the elements that this first owner has set aside.
+        prefixes = materialize(_prefixes(entries, aside))
+        meetings = _meetings(prefixes, F.struct("aside_spread", aside[0], "owner"), tile_size)
+    else:
+        meetings = _meetings(entries, F.col("owner"), tile_size)
+
+    pairs = meetings.groupBy("owner", F.col("partner_owner").alias("partner"), *aside).agg(
+        F.count("*").alias("shared"), F.min("value").alias("lowest"), F.max("value").alias("highest")
     )
-    for place, name in enumerate(aside):
-        held = entries.toDF("partner", name, "value").withColumn("found", F.lit(1))
-        pairs = (
-            pairs.join(held, ["partner", name], "left")
-            .withColumns(
-                {
-                    "shared": F.col("shared") + F.coalesce("found", F.lit(0)),
-                    "lowest": F.least("lowest", "value"),
-                    "highest": F.greatest("highest", "value"),
-                }
-            )
-            .drop(name, "value", "found")
-            .where(F.col("shared") + (spare - 1 - place) >= min_shared)
-        )
+    for looked_up, name in enumerate(aside, start=1):
+        pairs = _counting(pairs, name, entries).where(F.col("shared") + (len(aside) - looked_up) >= min_shared)
     return pairs.select(
         F.least("owner", "partner").alias("a"),
         F.greatest("owner", "partner").alias("b"),
@@ -90,56 +75,51 @@ def common_elements(pairs: DataFrame, sets: DataFrame, owner: str, element: str)
     Only the smaller set of each pair is expanded, and its elements are looked up in the larger one. A
     huge set thus costs nothing extra, however many pairs it is part of.
     """
-    sized = with_set_sizes(pairs.toDF("a", "b"), sets, owner)
-    a_is_smaller = F.col("size_a") <= F.col("size_b")
-    oriented = sized.select(
-        F.when(a_is_smaller, F.col("a")).otherwise(F.col("b")).alias("smaller"),
-        F.when(a_is_smaller, F.col("b")).otherwise(F.col("a")).alias("larger"),
-        a_is_smaller.alias("in_order"),
-    )
+
+    def ordered(first: str, second: str) -> Column:
+        return F.when(F.col("a_is_smaller"), F.col(first)).otherwise(F.col(second))
+
     entries = sets.select(owner, element)
-    common = oriented.join(entries.toDF("smaller", element), "smaller").join(
-        entries.toDF("larger", element), ["larger", element], "left_semi"
-    )
-    smaller, larger, in_order = F.col("smaller"), F.col("larger"), F.col("in_order")
-    return common.select(
-        F.when(in_order, smaller).otherwise(larger).alias(pairs.columns[0]),
-        F.when(in_order, larger).otherwise(smaller).alias(pairs.columns[1]),
-        element,
+    return (
+        with_set_sizes(pairs.toDF("a", "b"), sets, owner)
+        .withColumn("a_is_smaller", F.col("size_a") <= F.col("size_b"))
+        .select(ordered("a", "b").alias("smaller"), ordered("b", "a").alias("larger"), "a_is_smaller")
+        .join(entries.toDF("smaller", element), "smaller")
+        .join(entries.toDF("larger", element), ["larger", element], "left_semi")
+        .select(ordered("smaller", "larger"), ordered("larger", "smaller"), element)
+        .toDF(*pairs.columns, element)
     )
 
 
-def _prefixes(entries: DataFrame, spare: int) -> DataFrame:
-    """The entries that are not set aside, each with the ``spare`` elements that are, the rarest first."""
+def _prefixes(entries: DataFrame, aside: list[str]) -> DataFrame:
+    """The entries that are not set aside, each with its owner's ``aside`` elements, the rarest first."""
     spreads = entries.groupBy("element").agg(F.count("*").alias("spread")).where(F.col("spread") > 1)
     ranked = lookup(entries, spreads, "element").withColumn("rank", F.struct("spread", "element"))
     widest_first = Window.partitionBy("owner").orderBy(F.desc("spread"), F.desc("element"))
-    set_aside = (
+    owners = (
         ranked.withColumn("place", F.row_number().over(widest_first))
-        .where(F.col("place") <= spare)
+        .where(F.col("place") <= len(aside))
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list("rank")).alias("aside"))
     )
-    aside = [F.get("aside", place) for place in range(spare)]
     return (
-        lookup(ranked, set_aside, "owner")
-        .where(F.col("rank") < aside[0])
+        lookup(ranked, owners, "owner")
+        .where(F.col("rank") < F.get("aside", 0))
         .select(
             *entries.columns,
-            aside[0]["spread"].alias("aside_spread"),
-            *(entry["element"].alias(f"aside_{place}") for place, entry in enumerate(aside)),
+            F.get("aside", 0)["spread"].alias("aside_spread"),
+            *(F.get("aside", place)["element"].alias(name) for place, name in enumerate(aside)),
         )
     )
 
 
-def _tiled(entries: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
-    """Two copies of ``entries`` in which any two rows of an element meet in exactly one ``tile``."""
-    crowded = (
-        entries.groupBy("element")
-        .agg(F.ceil(F.count("*") / tile_size).alias("strips"))
-        .where(F.col("strips") > 1)
-    )
+def _meetings(entries: DataFrame, order: Column, tile_size: int) -> DataFrame:
+    """Each entry beside the later ones of its element, whose columns start with ``partner_``.
+
+    The owners of a crowded element are cut into strips, and any two strips meet in a tile of their own.
+    """
     strips, own, other = F.col("strips"), F.col("own_strip"), F.col("other_strip")
+    crowded = entries.groupBy("element").agg(F.ceil(F.count("*") / tile_size).alias("strips")).where(strips > 1)
     copies = (
         lookup(entries, crowded, "element", "left")
         .fillna({"strips": 1})
@@ -147,8 +127,21 @@ def _tiled(entries: DataFrame, tile_size: int) -> tuple[DataFrame, DataFrame]:
         .withColumn("other_strip", F.explode(F.sequence(F.lit(0).cast("bigint"), strips - 1)))
     )
     # The join's output is far larger than its input, so its partitions must not be merged by input size.
-    partitions = shuffle_partitions(entries.sparkSession)
-    return tuple(
-        copies.withColumn("tile", tile).repartition(partitions, "element", "tile")
+    partitions, key = shuffle_partitions(entries.sparkSession), ["element", "tile"]
+    first, second = (
+        copies.select(*entries.columns, tile.alias("tile")).repartition(partitions, *key).withColumn("order", order)
         for tile in (own * strips + other, other * strips + own)
     )
+    partners = second.withColumnsRenamed({name: f"partner_{name}" for name in second.columns if name not in key})
+    return first.join(partners, key).where(F.col("order") < F.col("partner_order"))
+
+
+def _counting(pairs: DataFrame, element: str, entries: DataFrame) -> DataFrame:
+    """Count the ``element`` that each owner has set aside, where the partner has it too."""
+    held = entries.toDF("partner", element, "value").withColumn("found", F.lit(1))
+    counted = {
+        "shared": F.col("shared") + F.coalesce("found", F.lit(0)),
+        "lowest": F.least("lowest", "value"),
+        "highest": F.greatest("highest", "value"),
+    }
+    return pairs.join(held, ["partner", element], "left").withColumns(counted).drop(element, "value", "found")

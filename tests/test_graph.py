@@ -7,8 +7,8 @@ from itertools import combinations, pairwise
 import pytest
 
 from bibliomart.analytics.authors import coauthor_pairs
-from bibliomart.graph import influence, sql
-from bibliomart.graph.collaboration import both_directions, communities, k_core, research_communities
+from bibliomart.graph import influence, messages, sql
+from bibliomart.graph.collaboration import both_directions, coauthor_core, communities, k_core, research_communities
 from bibliomart.graph.components import connected_components
 from bibliomart.graph.walks import WalkGraph
 from bibliomart.operators.frames import literal_table
@@ -77,9 +77,18 @@ def test_generations_follow_a_long_cycle_to_its_end(spark, tables):
     assert rows_of(traced) == [("W00", name, number) for number, name in enumerate(names)]
 
 
-def test_pagerank_is_the_same_when_reference_lists_are_sharded(spark, odd, monkeypatch):
-    monkeypatch.setattr(influence, "SHARD_SIZE", 3)
-    assert_matches_sql(influence.citation_pagerank(spark, odd), sql.CITATION_PAGERANK, odd)
+@pytest.mark.parametrize(
+    ("job", "statement"),
+    [
+        (influence.citation_pagerank, sql.CITATION_PAGERANK),
+        (influence.citation_generations, sql.CITATION_GENERATIONS),
+        (coauthor_core, sql.COAUTHOR_CORE),
+    ],
+    ids=["pagerank", "generations", "core"],
+)
+def test_results_are_the_same_when_hubs_are_sharded(spark, odd, monkeypatch, job, statement):
+    monkeypatch.setattr(messages, "SHARD_SIZE", 3)
+    assert_matches_sql(job(spark, odd), statement, odd)
 
 
 def test_large_bundles_divide_exactly_and_small_ones_lose_no_walker(spark):
