@@ -256,3 +256,18 @@ citers AS (
 SELECT work_id, count(*) FILTER (NOT cites_a_source) AS disrupting,
        count(*) FILTER (cites_a_source) AS consolidating, (disrupting - consolidating) / count(*) AS disruption
 FROM citers GROUP BY work_id"""
+
+AFFILIATIONS_AS_OF = """
+SELECT author_key, author_id, a.display_name, institution_id, start_date, i.display_name AS institution_name,
+       country_code
+FROM dim_authors a LEFT JOIN dim_institutions i USING (institution_id) WHERE start_date <= DATE '2026-01-01'
+QUALIFY row_number() OVER (PARTITION BY author_id ORDER BY start_date DESC, author_key DESC) = 1"""
+
+MISATTRIBUTED_WORKS = """
+SELECT work_id, linked.author_key, linked.author_id, publication_year, linked.institution_id,
+       past.institution_id AS institution_id_then
+FROM bridge_work_authors JOIN fact_works USING (work_id) JOIN dim_authors linked USING (author_key)
+JOIN dim_authors past ON past.author_id = linked.author_id AND year(past.start_date) <= publication_year
+WHERE publication_year BETWEEN 1 AND 9999 AND year(linked.start_date) <> publication_year
+QUALIFY rank() OVER (PARTITION BY work_id, linked.author_key ORDER BY past.start_date DESC, past.author_key DESC) = 1
+    AND linked.institution_id IS DISTINCT FROM past.institution_id"""

@@ -1,10 +1,8 @@
-"""Choosing one row per key by an explicit order.
+"""Choosing one row per key. Every task reduces its own rows first, so a hot key sends few to the shuffle."""
 
-These are aggregations, so every task reduces its own rows first and a hot key sends one row per task.
-"""
-
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,6 +19,19 @@ def last_rows(rows: DataFrame, key: Key, order: Key) -> DataFrame:
     return _choose(rows, key_columns(key), key_columns(order), F.max_by)
 
 
+def thinned(rows: DataFrame) -> DataFrame:
+    """Drop the repeats of a row within each Arrow batch. The columns must not be nested.
+
+    This is for streams, where ``dropDuplicates`` would send every copy of a row to one task.
+    """
+
+    def distinct_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
+
+    return rows.mapInArrow(distinct_rows, rows.schema)
+
+
 def _choose(rows: DataFrame, key: list[str], order: list[str], pick: Callable[..., Column]) -> DataFrame:
     values = [name for name in rows.columns if name not in key]
     chosen = rows.groupBy(*key).agg(pick(F.struct(*values), F.struct(*order)).alias("_chosen"))

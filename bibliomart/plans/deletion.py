@@ -5,9 +5,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomart.analytics.overview import row_counts
-from bibliomart.operators.frames import count_each, union_all
-from bibliomart.operators.joins import matching
+from bibliomart.plans.summaries import table_changes
 from bibliomart.schemas import (
     DIM_AUTHORS,
     DIM_CONCEPTS,
@@ -45,7 +43,7 @@ def delete_rows(store: TableStore, requests: DataFrame) -> Snapshot:
     def requested(spec: TableSpec) -> DataFrame:
         kind, column = _REQUEST_KINDS[spec.name]
         named = requests.where(F.col("entity_kind") == kind).select(F.col(column).alias(spec.key[0]))
-        return matching(base[spec.name].select(*spec.key), named, spec.key)
+        return base.matching(spec.name, named).select(*spec.key)
 
     remaining_versions = base[DIM_AUTHORS.name].join(requested(DIM_AUTHORS), "author_key", "left_anti")
     in_use = remaining_versions.select("institution_id").distinct()
@@ -70,19 +68,13 @@ def cascade_delete(spark: SparkSession, source: Source, destination: str | None
     store = working_copy(spark, tables, WAREHOUSE_TABLES, destination)
     before = store.snapshot()
     after = delete_rows(store, tables["delete_requests"])
-    refused = {DIM_INSTITUTIONS.name: after[REFUSED_REQUESTS].select("entity_id").distinct()}
-    counts = union_all(
-        [
-            row_counts(spark, before, "rows_before"),
-            row_counts(spark, after, "rows_after"),
-            count_each(spark, refused, "table_name", "refused"),
-        ]
-    )
-    return counts.groupBy("table_name").agg(
-        F.sum("rows_before").alias("rows_before"),
-        (F.sum("rows_before") - F.sum("rows_after")).alias("rows_deleted"),
-        F.sum("rows_after").alias("rows_after"),
-        F.coalesce(F.sum("refused"), F.lit(0)).alias("refused"),
+    refused = after[REFUSED_REQUESTS].select("entity_id").distinct().count()
+    return table_changes(before, after).select(
+        "table_name",
+        "rows_before",
+        (F.col("rows_before") - F.col("rows_after")).alias("rows_deleted"),
+        "rows_after",
+        F.when(F.col("table_name") == DIM_INSTITUTIONS.name, refused).otherwise(0).cast("bigint").alias("refused"),
     )
 
 

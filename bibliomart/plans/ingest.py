@@ -7,10 +7,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomart.analytics.overview import row_counts
-from bibliomart.operators.frames import count_each, literal_table, union_all
+from bibliomart.operators.frames import literal_table
 from bibliomart.operators.joins import with_counts
 from bibliomart.plans.load import LoadOptions, create_tables, load
-from bibliomart.schemas import DIM_AUTHORS, FACT_WORKS, TARGET_WORKS, TRIAL_WORKS, WAREHOUSE_TABLES, TableSpec
+from bibliomart.plans.summaries import table_changes
+from bibliomart.schemas import DIM_AUTHORS, FACT_WORKS, TARGET_WORKS, TRIAL_WORKS, WAREHOUSE_TABLES
 from bibliomart.sources.store import Snapshot
 from bibliomart.sources.tables import Source, open_tables, output_store, working_copy
 
@@ -34,7 +35,9 @@ def load_batch(spark: SparkSession, source: Source, destination: str | None = No
     tables = open_tables(spark, source)
     store = working_copy(spark, tables, WAREHOUSE_TABLES, destination)
     before = store.snapshot()
-    return load_summary(spark, before, load(store, tables["raw_works"]).snapshot)
+    changes = table_changes(before, load(store, tables["raw_works"]).snapshot, revisable=[DIM_AUTHORS, FACT_WORKS])
+    inserted = F.col("rows_after") - F.col("rows_before")
+    return changes.select("table_name", "rows_before", inserted.alias("rows_inserted"), "rows_updated", "rows_after")
 
 
 def run_to_target(
@@ -64,32 +67,6 @@ def run_to_target(
     )
 
 
-def load_summary(spark: SparkSession, before: Snapshot, after: Snapshot) -> DataFrame:
-    """Rows inserted and updated between two states of a warehouse that differ only by loads."""
-
-    def updated(spec: TableSpec) -> DataFrame:
-        old, new = (
-            state[spec.name].select(*spec.key, F.struct(*spec.columns).alias(name))
-            for name, state in (("old", before), ("new", after))
-        )
-        return old.join(new, list(spec.key)).where(F.col("old") != F.col("new"))
-
-    revisable = {spec.name: updated(spec) for spec in (DIM_AUTHORS, FACT_WORKS)}
-    counts = union_all(
-        [
-            row_counts(spark, before, "rows_before"),
-            row_counts(spark, after, "rows_after"),
-            count_each(spark, revisable, "table_name", "rows_updated"),
-        ]
-    )
-    return counts.groupBy("table_name").agg(
-        F.sum("rows_before").alias("rows_before"),
-        (F.sum("rows_after") - F.sum("rows_before")).alias("rows_inserted"),
-        F.coalesce(F.sum("rows_updated"), F.lit(0)).alias("rows_updated"),
-        F.sum("rows_after").alias("rows_after"),
-    )
-
-
 def work_link_counts(tables: Snapshot) -> DataFrame:
     """Each work with its numbers of distinct authors, concepts, references and citing works."""
     authors = tables["bridge_work_authors"].join(tables["dim_authors"], "author_key")

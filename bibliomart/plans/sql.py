@@ -77,7 +77,7 @@ CREATE_WAREHOUSE = analytics.TABLE_ROW_COUNTS
 
 LOAD_BATCH = _LOADING + "\nUNION ALL".join(
     f"""
-    SELECT '{spec.name}' AS table_name, (SELECT count(*) FROM {spec.name}) AS rows_before,
+    SELECT '{spec.name}' AS table_name, count(s.{spec.key[0]}) AS rows_before,
            count(*) - rows_before AS rows_inserted,
            count(s.{spec.key[0]}) FILTER (s IS DISTINCT FROM m) AS rows_updated, count(*) AS rows_after
     FROM ({_MERGED[spec.name]}) m LEFT JOIN (SELECT DISTINCT * FROM {spec.name}) s USING ({", ".join(spec.key)})"""
@@ -159,6 +159,36 @@ institutions AS (
     for name, deleted in _DELETED.items()
 )
 
+_REPAIRED = {
+    "dim_institutions": """
+        SELECT institution_id FROM dim_institutions
+        UNION SELECT institution_id FROM dim_authors WHERE institution_id IS NOT NULL""",
+    "dim_authors": "FROM dim_authors",
+    "dim_concepts": "FROM dim_concepts",
+    "fact_works": "FROM fact_works",
+    "bridge_work_authors": """
+        SELECT DISTINCT work_id, author_key
+        FROM bridge_work_authors JOIN fact_works USING (work_id) JOIN dim_authors USING (author_key)""",
+    "bridge_work_concepts": """
+        SELECT DISTINCT work_id, concept_id
+        FROM bridge_work_concepts JOIN fact_works USING (work_id) JOIN dim_concepts USING (concept_id)""",
+    "bridge_work_citations": """
+        SELECT DISTINCT citing_work_id, cited_work_id FROM bridge_work_citations
+        JOIN fact_works a ON a.work_id = citing_work_id JOIN fact_works b ON b.work_id = cited_work_id""",
+}
+
+REPAIR_WAREHOUSE = """
+WITH rechained AS (
+    SELECT *, lead(start_date) OVER (PARTITION BY author_id ORDER BY author_key) AS next_start FROM dim_authors
+    QUALIFY end_date IS DISTINCT FROM next_start OR is_current <> (next_start IS NULL))
+""" + "\nUNION ALL".join(
+    f"""
+    SELECT '{name}' AS table_name, (SELECT count(*) FROM {name}) AS rows_before,
+           (SELECT count(*) FROM rechained WHERE '{name}' = 'dim_authors') AS rows_updated, count(*) AS rows_after
+    FROM ({rows})"""
+    for name, rows in _REPAIRED.items()
+)
+
 ANALYSIS_REPORT = "\nUNION ALL ".join(
     f"SELECT '{name}' AS report_name, count(*) AS row_count, sum({column})::DOUBLE AS total FROM ({report})"
     for name, report, column in [

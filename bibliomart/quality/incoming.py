@@ -9,7 +9,7 @@ from bibliomart.schemas import TARGET_WORKS
 from bibliomart.sources.pages import with_envelope
 from bibliomart.sources.service import FIRST_CURSOR
 from bibliomart.sources.tables import Source, open_tables
-from bibliomart.staging.changes import first_arrivals
+from bibliomart.staging.changes import first_arrivals, revised_works
 from bibliomart.staging.entities import SIGHTING_ORDER, institution_sightings, listed_references
 from bibliomart.staging.records import ACCEPTED, read_accepted, with_verdict
 
@@ -107,6 +107,23 @@ def institution_attribute_drift(spark: SparkSession, source: Source) -> DataFram
     )
 
 
+def work_revisions(spark: SparkSession, source: Source) -> DataFrame:
+    """Preview how a load of ``raw_works`` would change stored works, before the old values are overwritten.
+
+    Citation counts rarely shrink, so ``count_fell`` points to a stale record or a count that was left out.
+    """
+    tables = open_tables(spark, source)
+    revised = revised_works(read_accepted(spark, tables), tables).where(F.col("stored").isNotNull())
+    return revised.select(
+        "work_id",
+        F.col("stored.cited_by_count").alias("stored_count"),
+        F.col("cited_by_count").alias("new_count"),
+        F.col("stored.type").alias("stored_type"),
+        F.col("type").alias("new_type"),
+        (F.col("cited_by_count") < F.col("stored.cited_by_count")).alias("count_fell"),
+    )
+
+
 def unresolved_references(spark: SparkSession, source: Source) -> DataFrame:
     """List the cited works that are neither stored nor incoming: the backlog for the next harvest."""
     tables = open_tables(spark, source)

@@ -1,5 +1,6 @@
 """The audits, stated in DuckDB SQL as an independent check."""
 
+from bibliomart.plans.sql import UPSERT_WORKS
 from bibliomart.schemas import WAREHOUSE_TABLES
 from bibliomart.sources.sql import READABLE_PAGES
 from bibliomart.staging.sql import STAGED_RECORDS
@@ -113,3 +114,9 @@ UNRESOLVED_REFERENCES = f"""
 WITH {STAGED_RECORDS}
 SELECT cited_work_id, count(DISTINCT citing_work_id) AS citing_works, min(batch_id) AS first_batch_id FROM listed
 WHERE cited_work_id NOT IN (SELECT work_id FROM fact_works UNION SELECT work_id FROM accepted) GROUP BY ALL"""
+
+WORK_REVISIONS = f"""
+SELECT work_id, s.cited_by_count AS stored_count, n.cited_by_count AS new_count, s.type AS stored_type,
+       n.type AS new_type, new_count < stored_count AS count_fell
+FROM ({UPSERT_WORKS}) n JOIN fact_works s USING (work_id)
+WHERE new_count <> stored_count OR new_type IS DISTINCT FROM stored_type"""

@@ -166,17 +166,10 @@ BRIDGE_WORK_CITATIONS = TableSpec(
 )
 
 INCOMING_TABLES = (WORK_PAGES, RAW_WORKS, FETCH_ATTEMPTS, DELETE_REQUESTS)
+BRIDGES = (BRIDGE_WORK_AUTHORS, BRIDGE_WORK_CONCEPTS, BRIDGE_WORK_CITATIONS)
 
 # Every table comes after the tables that it refers to.
-WAREHOUSE_TABLES = (
-    DIM_INSTITUTIONS,
-    DIM_AUTHORS,
-    DIM_CONCEPTS,
-    FACT_WORKS,
-    BRIDGE_WORK_AUTHORS,
-    BRIDGE_WORK_CONCEPTS,
-    BRIDGE_WORK_CITATIONS,
-)
+WAREHOUSE_TABLES = (DIM_INSTITUTIONS, DIM_AUTHORS, DIM_CONCEPTS, FACT_WORKS, *BRIDGES)
 
 # Bookkeeping that a load commits together with the warehouse tables.
 QUARANTINE = TableSpec(

@@ -2,9 +2,13 @@
 
 Only a page reveals the cursor of the next one, so a slice is the unit of parallelism. Cut the catalog
 finely, for instance by publication day, and the cluster fetches the slices side by side.
+
+Each landed page carries the cursor at which its slice goes on. The landing folder is thus the only state
+of a harvest, and no failure can leave a page and its resume position out of step.
 """
 
 from collections.abc import Iterator
+from dataclasses import dataclass, field
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -13,83 +17,98 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bibliomart import files
 from bibliomart.operators.joins import lookup
 from bibliomart.operators.numbering import with_row_number, with_running_total
 from bibliomart.schemas import FETCH_ATTEMPTS, WORK_PAGES, TableSpec
 from bibliomart.scratch import discard, materialize
 from bibliomart.sources import service as service_module
-from bibliomart.sources.landing import land, read_landed
+from bibliomart.sources.landing import land, landed_so_far
 from bibliomart.sources.service import FIRST_CURSOR, FetchPolicy, Service, follow_chain
 
 # Tasks get the fetching code with their closure, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(service_module)
 
+HARVESTED_PAGES = TableSpec(WORK_PAGES.name, {**WORK_PAGES.columns, "resume_cursor": "string"})
+
 _FETCHES = (
     "slice_name string, page_no bigint, request_cursor string, calls array<struct<"
     "attempt_no: int, requested_at: timestamp, http_status: int, failure: string, elapsed_ms: int>>, "
-    "backoff_seconds bigint, fetched_at timestamp, body string, records bigint, outcome string, start_cursor string"
+    "backoff_seconds bigint, fetched_at timestamp, body string, records bigint, outcome string, resume_cursor string"
 )
 
 
-def harvest(
-    slices: DataFrame,
-    service: Service,
-    landing: str,
-    policy: FetchPolicy | None = None,
-    connections: int | None = None,
-    call_log: str | None = None,
-) -> DataFrame:
-    """Fetch every ``slice_name`` of ``slices`` and land the delivered pages as one delivery.
-
-    Pages are numbered by slice and page, after those already in ``landing``. At most ``connections`` calls
-    are under way at a time, and each one is landed in ``call_log``, if given, as a row of ``fetch_attempts``.
+@dataclass(frozen=True)
+class Harvester:
+    """Fetches pages from a ``service`` into the folder ``landing``.
 
-    Returns one row per slice with its ``outcome``: 'complete', 'paused', 'gave_up', 'http_error', 'bad_body'
-    or 'loop'. A slice that can be taken up again has a ``start_cursor``; pass those rows back as ``slices``.
+    At most ``connections`` calls are under way at a time, by default one per core. If there is a
+    ``call_log`` folder, every call is landed there as a row of ``fetch_attempts``.
     """
-    spark = slices.sparkSession
-    start = F.col("start_cursor") if "start_cursor" in slices.columns else F.lit(FIRST_CURSOR)
-    starts = slices.groupBy("slice_name").agg(F.coalesce(F.min(start), F.lit(FIRST_CURSOR)).alias("cursor"))
-    shared_out = starts.repartition(connections or spark.sparkContext.defaultParallelism, "slice_name")
-    # Written before anything reads it twice: the service is called again only for a task that was lost.
-    fetches = materialize(_fetch(shared_out, service, policy or FetchPolicy()))
-
-    delivered = F.col("fetched_at").isNotNull()
-    summary = fetches.groupBy("slice_name").agg(
-        F.max("outcome").alias("outcome"),
-        F.sum(F.array_size("calls")).alias("calls"),
-        F.count_if(F.col("records") > 0).alias("pages"),
-        F.sum("records").alias("records"),
-        F.sum("backoff_seconds").alias("backoff_seconds"),
-        F.max("start_cursor").alias("start_cursor"),
-        F.count_if(delivered).alias("delivered"),
-    )
-    summary = with_running_total(summary, ["slice_name"], "delivered", "delivered_so_far")
-    first_number = F.col("delivered_so_far") - F.col("delivered") + _next_number(spark, landing, WORK_PAGES, "batch_id")
-    numbers = summary.select("slice_name", first_number.alias("first_number"))
-    pages = lookup(fetches.where(delivered), numbers, "slice_name")
-    pages = pages.withColumn("batch_id", F.col("first_number") + F.col("page_no"))
-    land(pages.select(*WORK_PAGES.columns), landing)
-    if call_log:
-        _land_calls(fetches, call_log)
-    discard(fetches)
-    return summary.drop("delivered", "delivered_so_far")
-
-
-def _fetch(starts: DataFrame, service: Service, policy: FetchPolicy) -> DataFrame:
+
+    service: Service
+    landing: str
+    policy: FetchPolicy = field(default_factory=FetchPolicy)
+    connections: int | None = None
+    call_log: str | None = None
+
+    def unfinished(self, slices: DataFrame) -> DataFrame:
+        """Each ``slice_name`` whose last page has not landed yet, with the ``resume_cursor`` to go on from."""
+        landed = landed_so_far(slices.sparkSession, self.landing, HARVESTED_PAGES)
+        reached = landed.groupBy("slice_name").agg(F.max_by(F.struct("resume_cursor"), "batch_id").alias("last"))
+        cursor = F.when(F.col("last").isNull(), FIRST_CURSOR).otherwise(F.col("last.resume_cursor"))
+        named = slices.select("slice_name").distinct().join(reached, "slice_name", "left")
+        return named.select("slice_name", cursor.alias("resume_cursor")).dropna()
+
+    def fetch(self, slices: DataFrame) -> DataFrame:
+        """Fetch the unfinished ``slices`` and land their pages as one delivery.
+
+        Pages are numbered by slice and page, after those already landed. Returns one row per fetched slice
+        with its ``outcome``: 'complete', 'paused', 'gave_up', 'http_error', 'bad_body' or 'loop'. Another
+        call takes up every slice again that is not complete and does not loop.
+        """
+        spark = slices.sparkSession
+        tasks = self.connections or spark.sparkContext.defaultParallelism
+        starts = self.unfinished(slices).repartition(tasks)
+        # Written before anything reads it twice: the service is called again only for a task that was lost.
+        fetches = materialize(_follow_chains(starts, self.service, self.policy))
+
+        summary = with_running_total(_per_slice(fetches), ["slice_name"], "delivered", "delivered_so_far")
+        landed_before = _next_number(spark, self.landing, WORK_PAGES, "batch_id")
+        first_number = landed_before + F.col("delivered_so_far") - F.col("delivered")
+        numbers = summary.select("slice_name", first_number.alias("first_number"))
+        pages = lookup(fetches.where(F.col("fetched_at").isNotNull()), numbers, "slice_name")
+        pages = pages.withColumn("batch_id", F.col("first_number") + F.col("page_no"))
+        land(pages.select(*HARVESTED_PAGES.columns), self.landing)
+        if self.call_log:
+            _land_calls(fetches, self.call_log)
+        discard(fetches)
+        return summary.drop("delivered", "delivered_so_far")
+
+
+def _follow_chains(starts: DataFrame, service: Service, policy: FetchPolicy) -> DataFrame:
     schema = StructType.fromDDL(_FETCHES)
     arrow_schema = to_arrow_schema(schema)
 
     def fetch_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in batch.to_pylist():
-                for fetch in follow_chain(service, start["slice_name"], start["cursor"], policy):
+                for fetch in follow_chain(service, start["slice_name"], start["resume_cursor"], policy):
                     yield pa.RecordBatch.from_pylist([vars(fetch)], arrow_schema)
 
     return starts.mapInArrow(fetch_slices, schema)
 
 
+def _per_slice(fetches: DataFrame) -> DataFrame:
+    return fetches.groupBy("slice_name").agg(
+        F.max("outcome").alias("outcome"),
+        F.sum(F.array_size("calls")).alias("calls"),
+        F.count_if(F.col("records") > 0).alias("pages"),
+        F.sum("records").alias("records"),
+        F.sum("backoff_seconds").alias("backoff_seconds"),
+        F.count("fetched_at").alias("delivered"),
+    )
+
+
 def _land_calls(fetches: DataFrame, call_log: str) -> None:
     calls = fetches.select("slice_name", "page_no", "request_cursor", F.inline("calls"))
     first = _next_number(fetches.sparkSession, call_log, FETCH_ATTEMPTS, "attempt_id")
@@ -98,7 +117,5 @@ def _land_calls(fetches: DataFrame, call_log: str) -> None:
 
 
 def _next_number(spark: SparkSession, landing: str, spec: TableSpec, column: str) -> int:
-    if not files.exists(spark, landing):
-        return 0
-    highest = read_landed(spark, landing, spec).agg(F.max(column)).first()[0]
+    highest = landed_so_far(spark, landing, spec).agg(F.max(column)).first()[0]
     return 0 if highest is None else highest + 1

@@ -5,6 +5,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliomart import files
+from bibliomart.operators.frames import literal_table
 from bibliomart.schemas import TableSpec
 
 
@@ -19,6 +20,11 @@ def read_landed(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame
     return spark.read.schema(spec.ddl).option("recursiveFileLookup", True).parquet(landing)
 
 
+def landed_so_far(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
+    """``read_landed`` for the job that fills the folder, to which a missing folder is an empty one."""
+    return read_landed(spark, landing, spec) if files.exists(spark, landing) else literal_table(spark, [], spec.ddl)
+
+
 def stream_landed(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
     """The folder as a stream whose increments are whole deliveries, however old their files are."""
     return (

@@ -21,6 +21,9 @@ TIMEOUT_SECONDS = 30
 MAX_CALLS = 7
 RETRYABLE_STATUSES = (429, 500, 503)
 
+# The outcomes of a slice that are not failures.
+SOUND_OUTCOMES = ("complete", "paused")
+
 
 @dataclass(frozen=True)
 class Request:
@@ -96,7 +99,8 @@ class FetchPolicy:
 class Fetch:
     """What became of one cursor.
 
-    The last fetch of a slice has an ``outcome`` and, if a later harvest could go on, its ``start_cursor``.
+    The last fetch of a slice has an ``outcome``. ``resume_cursor`` is where a harvest that stops here would
+    have to go on, or None if the slice has no further page.
     """
 
     slice_name: str
@@ -108,7 +112,7 @@ class Fetch:
     body: str | None = None
     records: int = 0
     outcome: str | None = None
-    start_cursor: str | None = None
+    resume_cursor: str | None = None
 
 
 def follow_chain(service: Service, slice_name: str, cursor: str, policy: FetchPolicy) -> Iterator[Fetch]:
@@ -124,8 +128,8 @@ def follow_chain(service: Service, slice_name: str, cursor: str, policy: FetchPo
             fetch.outcome = "loop"
         if fetch.outcome is None and len(requested) == policy.max_pages:
             fetch.outcome = "paused"
-        if fetch.outcome not in (None, "complete", "loop"):
-            fetch.start_cursor = cursor
+        if fetch.outcome not in ("complete", "loop"):
+            fetch.resume_cursor = cursor
         yield fetch
         if fetch.outcome is not None:
             return

@@ -106,6 +106,14 @@ class TableStore:
         draft.create(specs)
         return draft.publish()
 
+    def restore(self, version: int) -> Snapshot:
+        """Publish an earlier state again, with its resume positions, to undo the changes made since."""
+        latest = self.commits.latest_version()
+        if not 1 <= version <= latest:
+            raise ValueError(f"{self.location} has no version {version}")
+        self.commits.publish(latest + 1, self.commits.read(version))
+        return self.snapshot(latest + 1)
+
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that none of the last ``keep_versions`` versions reads.
 

@@ -48,14 +48,19 @@ def working_copy(
     return store
 
 
-def register_views(spark: SparkSession, source: Source) -> list[str]:
-    """Make one state of the tables available to ``spark.sql``, and return their names."""
-    tables = open_tables(spark, source)
-    names = [
+def present_tables(tables: Snapshot) -> list[str]:
+    """The names of the tables that exist. A plain folder need not hold all of them."""
+    return [
         name
         for name, table in tables.tables.items()
-        if tables.version or all(files.exists(spark, folder) for folder in table.folders)
+        if tables.version or all(files.exists(tables.store.spark, folder) for folder in table.folders)
     ]
+
+
+def register_views(spark: SparkSession, source: Source) -> list[str]:
+    """Make one state of the tables available to ``spark.sql``, and return their names."""
+    tables = open_tables(spark, source)
+    names = present_tables(tables)
     for name in names:
         tables[name].createOrReplaceTempView(name)
     return names

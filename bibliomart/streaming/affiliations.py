@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from bibliomart.schemas import RAW_WORKS, TableSpec
+from bibliomart.schemas import TableSpec
 from bibliomart.scratch import materialize, materialize_observed
 from bibliomart.session import concurrently
-from bibliomart.sources.landing import stream_landed
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
 from bibliomart.staging import history
-from bibliomart.staging.records import accepted_records
-from bibliomart.streaming.running import replay, start_stream
+from bibliomart.streaming.running import replay_records, start_stream
 
 AFFILIATIONS = TableSpec("affiliations", {"author_id": "string", "institution_id": "string"}, key=("author_id",))
 AFFILIATION_CHANGES = TableSpec(
@@ -33,9 +31,9 @@ SEEN_PAGES = TableSpec("seen_pages", {"batch_id": "bigint", "late": "boolean"},
 
 
 def start_affiliation_changes(
-    landing: str, store: TableStore, versions: DataFrame, interval: str | None = None
+    records: DataFrame, store: TableStore, versions: DataFrame | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Append each move to ``affiliation_changes`` once. Whole pages must land in ascending order.
+    """Append each move to ``affiliation_changes`` once. The accepted ``records`` come in whole, ascending pages.
 
     The first start takes the known affiliations from the author ``versions``. A page that lands after a
     later one causes no event and is marked ``late`` in ``seen_pages``.
@@ -43,9 +41,10 @@ def start_affiliation_changes(
     draft = store.begin()
     if AFFILIATIONS.name not in draft.base:
         draft.create([AFFILIATIONS, AFFILIATION_CHANGES, SEEN_PAGES])
-        draft.append(AFFILIATIONS, history.current_versions(versions))
+        if versions is not None:
+            draft.append(AFFILIATIONS, history.current_versions(versions))
         draft.publish()
-    bylines = accepted_records(stream_landed(store.spark, landing, RAW_WORKS)).select(*history.BYLINE_COLUMNS)
+    bylines = records.select(*history.BYLINE_COLUMNS)
     return start_stream(bylines, store, "affiliation-changes", partial(_emit_moves, store), interval)
 
 
@@ -53,7 +52,7 @@ def stream_affiliation_changes(spark: SparkSession, source: Source, destination:
     """Stream ``raw_works`` against the stored author history and return all events."""
     tables = open_tables(spark, source)
     start = partial(start_affiliation_changes, versions=tables["dim_authors"])
-    final = replay(tables["raw_works"], "batch_id", output_store(spark, destination), start)
+    final = replay_records(tables, "batch_id", output_store(spark, destination), start)
     return final[AFFILIATION_CHANGES.name]
 
 

@@ -8,16 +8,14 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bibliomart.operators.frames import union_all
 from bibliomart.operators.joins import lookup
-from bibliomart.schemas import RAW_WORKS, TableSpec
+from bibliomart.schemas import TableSpec
 from bibliomart.scratch import materialize
 from bibliomart.session import concurrently
-from bibliomart.sources.landing import stream_landed
 from bibliomart.sources.store import Snapshot, TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
 from bibliomart.staging.changes import EDGE
 from bibliomart.staging.entities import listed_references
-from bibliomart.staging.records import accepted_records
-from bibliomart.streaming.running import replay, start_stream
+from bibliomart.streaming.running import replay_records, start_stream
 
 ARRIVALS = TableSpec("arrivals", {"cited_work_id": "string", "arrived_at": "timestamp"}, key=("cited_work_id",))
 CITATIONS = TableSpec(
@@ -32,14 +30,13 @@ CITATIONS = TableSpec(
 )
 
 
-def start_resolve_citations(landing: str, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def start_resolve_citations(records: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep ``citations`` current. ``resolved_at`` is null while a citation waits for its target.
 
-    Records may come in any order: one that was fetched earlier corrects the times already published. The
-    state lives in tables, where the citers of a much-cited work are ordinary rows that Spark can spread.
+    The accepted ``records`` may come in any order: one fetched earlier corrects the times already published.
+    The state lives in tables, where the citers of a much-cited work are ordinary rows that Spark can spread.
     """
     store.create([ARRIVALS, CITATIONS])
-    records = accepted_records(stream_landed(store.spark, landing, RAW_WORKS))
     listings = records.select("work_id", "fetched_at", "cited_work_ids")
     return start_stream(listings, store, "resolve-citations", partial(_resolve, store), interval)
 
@@ -50,8 +47,8 @@ def resolved_citations(state: Snapshot) -> DataFrame:
 
 def stream_resolve_citations(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Stream ``raw_works`` and return the citations between its works, with the times they became known."""
-    raw = open_tables(spark, source)["raw_works"]
-    return resolved_citations(replay(raw, "seq", output_store(spark, destination), start_resolve_citations))
+    store = output_store(spark, destination)
+    return resolved_citations(replay_records(open_tables(spark, source), "seq", store, start_resolve_citations))
 
 
 def _resolve(store: TableStore, increment: DataFrame) -> None:

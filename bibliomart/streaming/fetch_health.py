@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from bibliomart.operators.dedup import thinned
 from bibliomart.schemas import FETCH_ATTEMPTS, TableSpec
-from bibliomart.sources.landing import stream_landed
 from bibliomart.sources.service import MAX_CALLS, RETRYABLE_STATUSES
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
@@ -42,7 +42,7 @@ def hourly_health(attempts: DataFrame) -> DataFrame:
     gave_up = (status.isNull() | status.isin(*RETRYABLE_STATUSES)) & (F.col("attempt_no") >= MAX_CALLS)
     hour_start = F.timestamp_seconds(F.floor(F.unix_seconds("requested_at") / 3600) * 3600)
     return (
-        attempts.select("attempt_id", "attempt_no", "requested_at", "http_status", "elapsed_ms")
+        thinned(attempts.select("attempt_id", "attempt_no", "requested_at", "http_status", "elapsed_ms"))
         .dropDuplicates(["attempt_id"])
         .groupBy(hour_start.alias("hour_start"))
         .agg(
@@ -54,17 +54,16 @@ def hourly_health(attempts: DataFrame) -> DataFrame:
     )
 
 
-def start_fetch_health(landing: str, store: TableStore, interval: str | None = None) -> StreamingQuery:
+def start_fetch_health(attempts: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep ``fetch_health`` current. It has one row per hour, so every increment publishes it whole."""
     store.create([FETCH_HEALTH])
-    hours = hourly_health(stream_landed(store.spark, landing, FETCH_ATTEMPTS))
-    return start_stream(hours, store, "fetch-health", partial(_publish, store), interval, "complete")
+    return start_stream(hourly_health(attempts), store, "fetch-health", partial(_publish, store), interval, "complete")
 
 
 def stream_fetch_health(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Stream ``fetch_attempts`` and return rate limits, errors and response times for every hour."""
-    attempts = open_tables(spark, source)["fetch_attempts"]
-    return replay(attempts, "attempt_id", output_store(spark, destination), start_fetch_health)[FETCH_HEALTH.name]
+    tables, store = open_tables(spark, source), output_store(spark, destination)
+    return replay(tables, FETCH_ATTEMPTS, "attempt_id", store, start_fetch_health)[FETCH_HEALTH.name]
 
 
 def _publish(store: TableStore, hours: DataFrame) -> None:

@@ -5,25 +5,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bibliomart.plans.load import LoadOptions, create_tables, load
 from bibliomart.schemas import WORK_PAGES
-from bibliomart.sources.landing import stream_landed
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
 from bibliomart.streaming.running import replay, start_stream
 
 
 def start_ingest(
-    landing: str, store: TableStore, options: LoadOptions | None = None, interval: str | None = None
+    pages: DataFrame, store: TableStore, options: LoadOptions | None = None, interval: str | None = None
 ) -> StreamingQuery:
-    """Load each increment of landed pages as one commit, with all the guarantees of ``load``."""
+    """Load each increment of a stream of pages as one commit, with all the guarantees of ``load``."""
     options = options or LoadOptions()
     if options.target is not None:
         raise ValueError("a stream cannot stop at a target: it would never see the remaining pages again")
     create_tables(store)
-    pages = stream_landed(store.spark, landing, WORK_PAGES)
     return start_stream(pages, store, f"ingest-{options.harvest}", lambda new: load(store, new, options), interval)
 
 
 def stream_ingest(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Stream ``work_pages`` into a new warehouse and return its author history."""
-    pages = open_tables(spark, source)["work_pages"]
-    return replay(pages, "batch_id", output_store(spark, destination), start_ingest)["dim_authors"]
+    tables, store = open_tables(spark, source), output_store(spark, destination)
+    return replay(tables, WORK_PAGES, "batch_id", store, start_ingest)["dim_authors"]

@@ -6,12 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliomart.operators.splitting import split_ascending
+from bibliomart.schemas import RAW_WORKS, TableSpec
 from bibliomart.scratch import temporary_tables
-from bibliomart.sources.landing import land
+from bibliomart.sources.landing import land, stream_landed
 from bibliomart.sources.store import Snapshot, TableStore
+from bibliomart.staging.records import accepted_records
 
 REPLAY_INCREMENTS = 3
 
+Start = Callable[[DataFrame, TableStore], StreamingQuery]
+
 
 def start_stream(
     stream: DataFrame,
@@ -41,20 +45,19 @@ def start_stream(
     )
 
 
-def replay(
-    rows: DataFrame,
-    order: str,
-    store: TableStore,
-    start: Callable[[str, TableStore], StreamingQuery],
-    increments: int = REPLAY_INCREMENTS,
-) -> Snapshot:
-    """Backfill a stream from a stored table, and return the state that it reaches.
+def replay(tables: Snapshot, spec: TableSpec, order: str, store: TableStore, start: Start) -> Snapshot:
+    """Backfill a stream from one of the stored ``tables``, and return the state that it reaches.
 
     All rows are landed in ascending ranges of the column ``order``. The stream stops after each range and
     starts again from its stored progress, as a scheduled job does.
     """
     landing = f"{store.location}/landing"
-    for part in split_ascending(rows, order, increments):
+    for part in split_ascending(tables[spec.name], order, REPLAY_INCREMENTS):
         land(part, landing)
-        start(landing, store).awaitTermination()
+        start(stream_landed(store.spark, landing, spec), store).awaitTermination()
     return store.snapshot()
+
+
+def replay_records(tables: Snapshot, order: str, store: TableStore, start: Start) -> Snapshot:
+    """``replay`` for a stream that takes the accepted records of ``raw_works``."""
+    return replay(tables, RAW_WORKS, order, store, lambda raw, state: start(accepted_records(raw), state))

@@ -8,14 +8,13 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bibliomart.analytics.works import AS_OF_YEAR, recent_trends
 from bibliomart.operators.frames import union_all
-from bibliomart.schemas import RAW_WORKS, TableSpec
+from bibliomart.schemas import TableSpec
 from bibliomart.scratch import materialize
 from bibliomart.session import concurrently
-from bibliomart.sources.landing import stream_landed
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
-from bibliomart.staging.records import ARRIVAL, accepted_records
-from bibliomart.streaming.running import replay, start_stream
+from bibliomart.staging.records import ARRIVAL
+from bibliomart.streaming.running import replay_records, start_stream
 
 WORK_STATES = TableSpec(
     "work_states",
@@ -33,23 +32,26 @@ YEARLY_TOTALS = TableSpec(
 )
 
 
-def start_publication_trends(landing: str, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Keep ``yearly_totals`` current. A work's first record gives its year, its last one its citations."""
+def start_publication_trends(records: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
+    """Keep ``yearly_totals`` current from a stream of accepted records.
+
+    A work's first record gives its year, and its last one its citations.
+    """
     store.create([WORK_STATES, YEARLY_TOTALS])
-    records = accepted_records(stream_landed(store.spark, landing, RAW_WORKS)).select(
+    states = records.select(
         "work_id",
         F.struct(*ARRIVAL, "publication_year").alias("first"),
         F.struct(*ARRIVAL, "cited_by_count").alias("last"),
     )
-    return start_stream(records, store, "publication-trends", partial(_revise_totals, store), interval)
+    return start_stream(states, store, "publication-trends", partial(_revise_totals, store), interval)
 
 
 def stream_publication_trends(
     spark: SparkSession, source: Source, destination: str | None = None, as_of_year: int = AS_OF_YEAR
 ) -> DataFrame:
     """Stream ``raw_works`` and return the final totals of the recent years."""
-    raw = open_tables(spark, source)["raw_works"]
-    final = replay(raw, "seq", output_store(spark, destination), start_publication_trends)
+    store = output_store(spark, destination)
+    final = replay_records(open_tables(spark, source), "seq", store, start_publication_trends)
     return recent_trends(final[YEARLY_TOTALS.name], as_of_year)
 
 

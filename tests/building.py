@@ -55,7 +55,9 @@ def as_sent(raw: dict) -> dict:
     return {name: value for name, value in raw.items() if name in WORK_FIELDS}
 
 
-def work(work_id: str, year: int | None = 2020, cited: int = 0, title: str = "A title", kind: str | None = None) -> tuple:
+def work(
+    work_id: str, year: int | None = 2020, cited: int = 0, title: str = "A title", kind: str | None = None
+) -> tuple:
     return work_id, title, year, cited, kind
 
 

@@ -1,5 +1,6 @@
-"""Comparing a Spark result with the same result stated in DuckDB SQL."""
+"""Comparing a Spark result with the same result stated in DuckDB SQL, and judging the plans behind it."""
 
+import re
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -10,6 +11,12 @@ from pyspark.sql import DataFrame
 
 from bibliomart.schemas import INCOMING_TABLES, WAREHOUSE_TABLES
 
+UNSCALABLE = {
+    "a join without a key": r"CartesianProduct|BroadcastNestedLoopJoin",
+    "a Python call per row": r"BatchEvalPython",
+    "a window over the whole table": r"Window \[.*\n(.*Sort \[.*\n)?.*Exchange SinglePartition",
+}
+
 
 def duckdb_over(folder: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
@@ -38,6 +45,10 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path, ordered:
         assert got == wanted or got == tuple(map(_tolerant, wanted)), f"{got} instead of {wanted}"
 
 
+def assert_scalable(plans: str) -> None:
+    assert [fault for fault, pattern in UNSCALABLE.items() if re.search(pattern, plans)] == []
+
+
 def _plain(table: pa.Table) -> pa.Table:
     def plain_type(data_type: pa.DataType) -> pa.DataType:
         if pa.types.is_timestamp(data_type):

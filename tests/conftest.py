@@ -4,7 +4,8 @@ from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from bibliomart.session import build_session
 from tests.building import write_tables
@@ -52,6 +53,14 @@ def tables(spark, tmp_path) -> Callable[..., str]:
     return lambda **rows: write_tables(tmp_path / f"tables-{next(numbers)}", **rows)
 
 
+@pytest.fixture
+def plans_of(monkeypatch, capsys) -> Callable[[DataFrame], str]:
+    """The physical plans of a result and of every table that was written on the way to it."""
+    write = ClassicDataFrame.write
+    monkeypatch.setattr(ClassicDataFrame, "write", property(lambda rows: rows.explain() or write.fget(rows)))
+    return lambda result: result.explain() or capsys.readouterr().out
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""

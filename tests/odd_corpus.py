@@ -13,7 +13,10 @@ from tests.building import NOON, as_sent, page
 
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 
-TITLES = ["On Tides", "on tides!", "ON  TIDES", "Ebb", "Émigré 𝒳", "émigré 𝒳", "?!", "   ", "", 'a "b"\nc\\', "é" * 5001]
+TITLES = [
+    *("On Tides", "on tides!", "ON  TIDES", "Ebb", "Émigré 𝒳", "émigré 𝒳"),
+    *("?!", "   ", "", 'a "b"\nc\\', "é" * 5001),
+]
 YEARS = [None, INT_MIN, -5, 0, 1, 1999, 2005, 2006, 2019, 2020, 2020, 2021, 2021, 2022, 2031, 10000, INT_MAX]
 COUNTS = [0, 0, 0, 1, 2, 3, 5, 9, 10, 11, 40, -3, INT_MAX]
 TYPES = [None, "", "article", "article", "book", "Book"]
@@ -61,7 +64,10 @@ class _Generator(random.Random):
 
     def authorship(self) -> dict:
         author = {"id": self.spelling("A", 30), "display_name": self.choice(NAMES)}
-        return {"author": None if self.random() < 0.05 else author, "institutions": self.some(self.institution, 2, 0.04)}
+        return {
+            "author": None if self.random() < 0.05 else author,
+            "institutions": self.some(self.institution, 2, 0.04),
+        }
 
     def concept(self) -> dict:
         return {"id": self.spelling("C", 18), "display_name": self.choice(NAMES), "level": self.choice([None, 0, 1])}

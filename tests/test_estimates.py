@@ -57,7 +57,8 @@ def test_frequent_entities(spark, any_tables):
         f"""WITH {STAGED_RECORDS},
         mentions(kind, id, seq) AS (
             SELECT 'author', author_id, seq FROM bylines UNION SELECT 'institution', institution_id, seq FROM bylines
-            UNION SELECT 'concept', concept_id, seq FROM topics UNION SELECT 'reference', cited_work_id, seq FROM listed)
+            UNION SELECT 'concept', concept_id, seq FROM topics
+            UNION SELECT 'reference', cited_work_id, seq FROM listed)
         SELECT kind, id, count(*) FROM mentions WHERE id IS NOT NULL GROUP BY ALL"""
     )
     exact = {row[:2]: row[2] for row in counted.fetchall()}

@@ -4,15 +4,19 @@ import io
 import urllib.error
 import urllib.parse
 import urllib.request
+from itertools import pairwise
 
 import pytest
 
 from bibliomart.operators.frames import literal_table
+from bibliomart.plans.load import LoadOptions
+from bibliomart.plans.sync import SyncResult, sync
 from bibliomart.quality.incoming import audit_cursor_chains
 from bibliomart.schemas import FETCH_ATTEMPTS, WORK_FIELDS, WORK_PAGES
-from bibliomart.sources.harvest import harvest
+from bibliomart.sources.harvest import Harvester
 from bibliomart.sources.landing import read_landed
-from bibliomart.sources.service import FetchPolicy, HttpService, Request, Response, follow_chain
+from bibliomart.sources.service import FetchPolicy, HttpService, Request, Response, Service, follow_chain
+from bibliomart.sources.store import TableStore
 from tests.building import body
 from tests.comparing import rows_of
 
@@ -22,6 +26,23 @@ def follow(*responses: Response) -> tuple[list, list[float]]:
     return list(follow_chain(lambda request: next(answers), "s", "*", FetchPolicy(sleep=waits.append))), waits
 
 
+def catalog(chains: dict[str, list[str]]) -> dict:
+    """The response to each slice and cursor. Every page has a work of its own and one that all pages repeat."""
+    return {
+        (name, cursor): Response(200, body([{"id": name + cursor, "title": "a"}, {"id": "W", "title": "b"}], following))
+        for name, cursors in chains.items()
+        for cursor, following in pairwise([*cursors, None])
+    }
+
+
+def answering(answers: dict) -> Service:
+    return lambda request: answers[request.slice_name, request.cursor]
+
+
+def impatient(**limits) -> FetchPolicy:
+    return FetchPolicy(max_calls=2, sleep=lambda seconds: None, **limits)
+
+
 def test_waits_double_and_have_jitter():
     (fetch,), waits = follow(*map(Response, (429, 503, None, 500)), Response(200, body([1, 2])))
     assert (fetch.outcome, len(fetch.calls), fetch.records, fetch.backoff_seconds) == ("complete", 5, 2, 15)
@@ -72,7 +93,8 @@ def test_a_live_call_asks_for_the_needed_fields_with_a_timeout(monkeypatch):
     (fetch,) = follow_chain(service, "year:2020", "*", FetchPolicy())
     assert fetch.body == "𝒳"
     assert asked.pop("select").split(",") == list(WORK_FIELDS)
-    assert asked == {"filter": "year:2020", "cursor": "*", "per-page": "200", "mailto": "team@example.org", "timeout": 30}
+    assert asked.pop("timeout") == 30
+    assert asked == {"filter": "year:2020", "cursor": "*", "per-page": "200", "mailto": "team@example.org"}
 
 
 @pytest.mark.parametrize(
@@ -93,26 +115,20 @@ def test_a_failed_live_call_becomes_a_response(monkeypatch, error, response):
 
 
 def test_slices_land_in_order_and_can_be_taken_up_again(spark, tables, tmp_path):
-    chains = {"a": ["*", "a2", "a3"], "b": ["*"], "c": ["*", "c2"]}
-    answers = {
-        (name, cursor): Response(200, body([1, 2], following))
-        for name, cursors in chains.items()
-        for cursor, following in zip(cursors, [*cursors[1:], None], strict=True)
-    }
+    answers = catalog({"a": ["*", "a2", "a3"], "b": ["*"], "c": ["*", "c2"]})
     landing, calls = str(tmp_path / "pages"), str(tmp_path / "calls")
 
-    def run(slices, outage: dict):
-        policy = FetchPolicy(max_calls=2, max_pages=2, sleep=lambda seconds: None)
-        known = answers | outage
-        return harvest(slices, lambda request: known[request.slice_name, request.cursor], landing, policy, 2, calls)
+    def run(outage: dict) -> list:
+        harvester = Harvester(answering(answers | outage), landing, impatient(max_pages=2), 2, calls)
+        return rows_of(harvester.fetch(literal_table(spark, "cbaa", "slice_name string")))
 
-    first = run(literal_table(spark, "cbaa", "slice_name string"), {("c", "c2"): Response(503)})
-    assert rows_of(first) == [
-        ("a", "paused", 2, 2, 4, 0, "a3"),
-        ("b", "complete", 1, 1, 2, 0, None),
-        ("c", "gave_up", 3, 1, 2, 3, "c2"),
+    assert run({("c", "c2"): Response(503)}) == [
+        ("a", "paused", 2, 2, 4, 0),
+        ("b", "complete", 1, 1, 2, 0),
+        ("c", "gave_up", 3, 1, 2, 3),
     ]
-    assert {row.outcome for row in run(first.dropna(), {}).collect()} == {"complete"}
+    assert run({}) == [("a", "complete", 1, 1, 2, 0), ("c", "complete", 1, 1, 2, 0)]
+    assert run({}) == []
 
     pages = read_landed(spark, landing, WORK_PAGES)
     expected = [("a", "*"), ("a", "a2"), ("b", "*"), ("c", "*"), ("a", "a3"), ("c", "c2")]
@@ -121,3 +137,19 @@ def test_slices_land_in_order_and_can_be_taken_up_again(spark, tables, tmp_path)
     assert {row[2:] for row in rows_of(audit)} == {(0, 0, 0, True, True)}
     logged = rows_of(read_landed(spark, calls, FETCH_ATTEMPTS).select("attempt_id", "http_status"))
     assert logged == list(enumerate([200, 200, 200, 200, 503, 503, 200, 200]))
+
+
+def test_a_sync_fetches_just_enough_and_goes_on_after_a_failure(spark, tmp_path):
+    answers = catalog({"a": ["*", *"bcdefg"], "b": ["*"]})
+    store, slices = TableStore(spark, str(tmp_path / "warehouse")), literal_table(spark, "ab", "slice_name string")
+
+    def run(target: int, known: dict) -> SyncResult:
+        harvester = Harvester(answering(known), str(tmp_path / "pages"), impatient(page_size=2))
+        return sync(store, harvester, slices, LoadOptions(target=target))
+
+    trial = run(4, answers | {("b", "*"): Response(200, '{"cut o')})
+    assert (trial.pages_fetched, trial.failed_slices, trial.works_after, trial.target_met) == (3, 1, 4, True)
+    assert run(4, {}) == SyncResult(0, 0, 0, 0, works_after=4, target_met=True)
+    rest = run(100, answers)
+    assert (rest.pages_fetched, rest.failed_slices, rest.works_after, rest.target_met) == (5, 0, 9, False)
+    assert trial.records_loaded + rest.records_loaded == 16

@@ -87,7 +87,8 @@ def test_citations_need_their_target_and_can_be_completed_later(spark, store, sc
     loaded = frame(spark, RAW_WORKS, CITING)
     complete_citations(store, loaded)
     assert complete_citations(store, loaded).isEmpty()
-    assert rows_of(store.snapshot()["bridge_work_citations"]) == [("W1", "W2"), ("W1", "W3"), ("W3", "W1"), ("W3", "W3")]
+    completed = rows_of(store.snapshot()["bridge_work_citations"])
+    assert completed == [("W1", "W2"), ("W1", "W3"), ("W3", "W1"), ("W3", "W3")]
 
 
 def test_a_second_backfill_adds_nothing(spark, tables, store):
@@ -153,6 +154,18 @@ def test_a_target_cuts_a_page_whose_rest_is_a_batch_of_its_own(store):
     assert [row[3] for row in rows_of(rest.snapshot["dim_authors"])] == ["I1", "I2"]
 
 
+def test_a_target_is_found_beyond_many_pages_that_bring_nothing_new(store):
+    records = [record(number, number, f"W{max(number, 150)}", cited_by_count=number) for number in range(600)]
+    result = load_records(store, records, target=2)
+    assert (result.records_consumed, result.snapshot.progress) == (152, {"default": [151, 151]})
+    assert rows_of(result.snapshot["fact_works"]) == [work("W150", None, 150), work("W151", None, 151)]
+
+
+def test_plain_tables_at_the_location_are_taken_over(spark, tables):
+    store = TableStore(spark, tables(fact_works=[work("W1")]))
+    assert rows_of(load_records(store, [record(0, 0, "W2")]).snapshot["fact_works"]) == [work("W1"), work("W2", None)]
+
+
 def test_a_load_that_would_break_a_constraint_publishes_nothing(store):
     before = create_tables(store)
     with pytest.raises(ConstraintViolation, match="dim_authors.author_id: 1 x max_length"):

@@ -1,11 +1,12 @@
-"""Audits, deletions and reports on sound and on damaged warehouses."""
+"""Audits, deletions, repairs and reports on sound and on damaged warehouses."""
 
 import pytest
 
 from bibliomart.plans.deletion import REFUSED_REQUESTS, cascade_delete
+from bibliomart.plans.repair import repair_warehouse
 from bibliomart.plans.report import analysis_report
 from bibliomart.quality.constraints import ConstraintViolation, check_constraints, require_valid
-from bibliomart.quality.stored import duplicate_works
+from bibliomart.quality.stored import check_history_intervals, duplicate_works
 from bibliomart.quality.verification import verification_report
 from bibliomart.schemas import BRIDGE_WORK_CITATIONS, FACT_WORKS
 from bibliomart.sources.tables import open_tables
@@ -35,7 +36,8 @@ def test_each_kind_of_violation_is_counted(spark, tables):
         bridge_work_citations=[("W1", "W2"), ("W1", "W9"), ("W2", "W9"), ("W2", None)],
     )
     checks = check_constraints(spark, tables(**damaged))
-    assert dict(rows_of(checks.groupBy("rule").count())) == {"primary_key": 7, "foreign_key": 7, "not_null": 15, "max_length": 14}
+    rules = dict(rows_of(checks.groupBy("rule").count()))
+    assert rules == {"primary_key": 7, "foreign_key": 7, "not_null": 15, "max_length": 14}
     assert rows_of(checks.where("status = 'FAIL'").drop("status")) == [
         ("bridge_work_citations", "foreign_key", "cited_work_id", 2),
         ("bridge_work_citations", "not_null", "cited_work_id", 1),
@@ -71,7 +73,8 @@ def test_a_shortfall_only_warns_but_damage_fails(spark, tables):
     def verdict(rows: dict, target: int) -> tuple:
         checks = verification_report(spark, tables(**rows), target).collect()
         assert len(checks) == 10
-        return {row.check_name: (row.observed, row.status) for row in checks if row.status != "PASS"}, checks[0].succeeded
+        findings = {row.check_name: (row.observed, row.status) for row in checks if row.status != "PASS"}
+        return findings, checks[0].succeeded
 
     assert verdict(SOUND, 2) == ({}, True)
     assert verdict(SOUND, 3) == ({"target_volume": (2, "WARN")}, True)
@@ -101,6 +104,16 @@ def test_deletions_cascade_and_a_rerun_deletes_nothing(spark, tables, tmp_path):
     assert {row.rows_deleted for row in cascade_delete(spark, source, copy).collect()} == {0}
 
 
+def test_a_repaired_warehouse_passes_its_checks_and_needs_no_second_repair(spark, odd, tmp_path):
+    copy = str(tmp_path / "copy")
+    assert not verification_report(spark, odd).first().succeeded
+    repair_warehouse(spark, odd, copy)
+    assert verification_report(spark, copy).first().succeeded
+    assert {row.rule for row in check_constraints(spark, copy).where("status = 'FAIL'").collect()} == {"max_length"}
+    assert {row.problem for row in check_history_intervals(spark, copy).collect()} == {"inverted"}
+    assert repair_warehouse(spark, odd, copy).where("rows_updated > 0 OR rows_before != rows_after").isEmpty()
+
+
 def test_a_new_report_replaces_the_old_one_and_lists_empty_results(spark, tables, tmp_path):
     reports = str(tmp_path / "reports")
     analysis_report(spark, tables(**SOUND), reports)

@@ -43,7 +43,9 @@ def coauthors(folder: str, years: str) -> dict[str, set]:
     )
 
 
-@pytest.mark.parametrize(("classify", "labels", "margin"), [(predict_work_type, TYPES, 0.05), (tag_work_fields, FIELDS, 0.1)])
+@pytest.mark.parametrize(
+    ("classify", "labels", "margin"), [(predict_work_type, TYPES, 0.05), (tag_work_fields, FIELDS, 0.1)]
+)
 def test_classifiers_beat_the_commonest_label(spark, supplied, tmp_path, classify, labels, margin):
     truth = grouped(supplied, labels)
     taught = Counter(label for name, own in truth.items() if not is_held_out(name) for label in own)
@@ -54,7 +56,9 @@ def test_classifiers_beat_the_commonest_label(spark, supplied, tmp_path, classif
     baseline = fmean(taught.most_common(1)[0][0] in own for _, own in judged)
     assert hit_rate >= baseline + margin
     (reported,) = open_tables(spark, tmp_path).progress.values()
-    assert reported == pytest.approx({"held_out_works": len(judged), "hit_rate": hit_rate, "baseline_hit_rate": baseline})
+    assert reported == pytest.approx(
+        {"held_out_works": len(judged), "hit_rate": hit_rate, "baseline_hit_rate": baseline}
+    )
 
 
 def test_citation_estimates_beat_the_mean(spark, supplied, tmp_path):
@@ -71,9 +75,11 @@ def test_citation_estimates_beat_the_mean(spark, supplied, tmp_path):
 def test_every_odd_work_gets_a_prediction_that_ignores_held_out_labels(spark, odd, tables, predict):
     rows = odd_corpus()
     works, tags = rows["fact_works"], rows["bridge_work_concepts"]
+    retyped = [(*row[:4], "poem") if is_held_out(row[0]) else row for row in works]
+    recounted = [(*row[:3], 77, row[4]) if is_held_out(row[0]) else row for row in works]
     relabelled = {
-        predict_work_type: {"fact_works": [(*row[:4], "poem") if is_held_out(row[0]) else row for row in works]},
-        predict_citation_count: {"fact_works": [(*row[:3], 77, row[4]) if is_held_out(row[0]) else row for row in works]},
+        predict_work_type: {"fact_works": retyped},
+        predict_citation_count: {"fact_works": recounted},
         tag_work_fields: {"bridge_work_concepts": [row for row in tags if not is_held_out(row[0])]},
     }
     predictions = [row[-1] for row in rows_of(predict(spark, odd))]
@@ -85,7 +91,8 @@ def test_every_odd_work_gets_a_prediction_that_ignores_held_out_labels(spark, od
 
 def test_works_are_predicted_even_with_next_to_nothing_to_learn_from(spark, tables):
     untaught = tables(fact_works=[work("W5", kind="book")])
-    assert rows_of(predict_work_type(spark, untaught)) == rows_of(tag_work_fields(spark, untaught)) == [("W5", True, None)]
+    assert rows_of(predict_work_type(spark, untaught)) == [("W5", True, None)]
+    assert rows_of(tag_work_fields(spark, untaught)) == [("W5", True, None)]
     assert rows_of(predict_citation_count(spark, untaught)) == [("W5", True, 0.0, 0.0)]
     wordless = tables(
         fact_works=[work("W1", title="", cited=3), work("W5", title="?")],
@@ -105,9 +112,11 @@ def test_clusters_are_tight_and_their_distances_exact(spark, any_tables):
     profiles = counts.to_numpy(float) / counts.to_numpy(float).sum(axis=1, keepdims=True)
     authors, numbers, distances = map(np.array, zip(*rows_of(cluster_authors_by_field(spark, any_tables)), strict=True))
     assert list(authors) == list(counts.index) and set(numbers) <= set(range(16))
-    assert len({(*profile, number) for profile, number in zip(profiles, numbers, strict=True)}) == len(np.unique(profiles, axis=0))
+    placements = {(*profile, number) for profile, number in zip(profiles, numbers, strict=True)}
+    assert len(placements) == len(np.unique(profiles, axis=0))
 
-    to_mean = {number: ((profiles - profiles[numbers == number].mean(axis=0)) ** 2).sum(axis=1) for number in set(numbers)}
+    means = {number: profiles[numbers == number].mean(axis=0) for number in set(numbers)}
+    to_mean = {number: ((profiles - mean) ** 2).sum(axis=1) for number, mean in means.items()}
     assert distances == pytest.approx([to_mean[number][row] for row, number in enumerate(numbers)], abs=1e-12)
     assert np.mean(distances <= np.min(list(to_mean.values()), axis=0) + 1e-12) >= 0.95
     assert distances.sum() <= 0.5 * ((profiles - profiles.mean(axis=0)) ** 2).sum()

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bibliomart.operators.dedup import first_rows, last_rows
+from bibliomart.operators import splitting
+from bibliomart.operators.dedup import first_rows, last_rows, thinned
 from bibliomart.operators.frames import count_each, literal_table
-from bibliomart.operators.joins import lookup
-from bibliomart.operators.numbering import with_row_number, with_running_total
+from bibliomart.operators.joins import lookup, prefiltered
+from bibliomart.operators.numbering import MAX_TOP_ROWS, nth_row, with_row_number, with_running_total
 from bibliomart.operators.overlap import common_elements, overlapping_pairs
 from bibliomart.operators.sequences import GroupOrder, fill_forward, with_neighbours
 from bibliomart.operators.splitting import split_ascending, spread, widening_ranges
@@ -45,11 +46,28 @@ def as_rows(spark, sets: dict[str, set[int]]):
 
 
 def test_first_and_last_rows_are_whole_rows(spark):
-    rows = literal_table(spark, [("k", 2, "x", None), ("k", 1, None, 5), ("j", 3, "z", 6)], "k string, n int, a string, b int")
+    given = [("k", 2, "x", None), ("k", 1, None, 5), ("j", 3, "z", 6)]
+    rows = literal_table(spark, given, "k string, n int, a string, b int")
     assert rows_of(first_rows(rows, "k", "n")) == [("j", 3, "z", 6), ("k", 1, None, 5)]
     assert rows_of(last_rows(rows, "k", "n")) == [("j", 3, "z", 6), ("k", 2, "x", None)]
 
 
+def test_thinning_keeps_every_distinct_row_and_few_copies(spark):
+    rows = spark.range(0, 30_000, 1, 3).selectExpr("if(id % 3 = 0, -1, id) AS key", "CAST(null AS int) AS value")
+    kept = thinned(rows)
+    assert rows_of(kept.distinct()) == rows_of(rows.distinct())
+    assert kept.where("key = -1").count() == 3
+
+
+def test_a_group_with_a_third_of_the_rows_is_windowed_by_many_tasks(spark, configure):
+    configure(KEEP_PARTITIONS)
+    rows = spark.range(30_000).selectExpr("if(id % 3 = 0, -1, id) AS group", "id * 1000 AS number")
+    chained = with_neighbours(rows, GroupOrder.by_number("group", "number"), "number")
+    per_task = chained.groupBy(F.spark_partition_id()).agg(F.count("next")).collect()
+    assert sum(followed for _, followed in per_task) == 9_999
+    assert max(followed for _, followed in per_task) < 2_000
+
+
 @pytest.mark.parametrize("block_bits", [[], [0], [4], [6, 3]])
 def test_blockwise_windows_equal_whole_group_windows(events, block_bits):
     sequence = GroupOrder("group", ["number"], [F.shiftright("number", bits) for bits in block_bits])
@@ -75,6 +93,29 @@ def test_numbering_nothing_gives_nothing(events):
     assert with_running_total(events.limit(0), ["number"], "number", "total").isEmpty()
 
 
+@pytest.mark.parametrize("size", [5, MAX_TOP_ROWS + 5])
+def test_the_nth_row_is_found_near_and_far_from_the_top(spark, size):
+    rows = spark.range(size).selectExpr("id % 3 AS page", "-id AS place")
+    ordered = rows_of(rows)
+    assert [nth_row(rows, number) for number in (1, size - 1, size + 1)] == [ordered[0], ordered[-2], None]
+
+
+def test_widening_ranges_start_at_the_lowest_value_and_end_with_all_rows(spark):
+    ranges = [rows_of(part) for part in widening_ranges(spark.range(6400), "id", 50)]
+    assert [len(part) for part in ranges] == pytest.approx([100, 800, 6400], abs=2)
+    assert all(part == ranges[-1][: len(part)] for part in ranges)
+    assert len(widening_ranges(spark.range(0), "id", 1)) == 1
+
+
+def test_only_a_small_input_is_spread(spark, tmp_path, monkeypatch):
+    folder = str(tmp_path / "100% one file")
+    spark.range(0, 100, 1, 1).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    assert spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    monkeypatch.setattr(splitting, "SPREAD_BYTES_PER_CORE", 0)
+    assert spread(rows) is rows
+
+
 @pytest.mark.parametrize("parts", [1, 3])
 def test_ascending_ranges_hold_every_row_once(events, parts):
     ranges = [rows_of(part.select("number")) for part in split_ascending(events, "number", parts)]
@@ -129,3 +170,12 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, how):
     joined = lookup(rows, rows.groupBy("key").count(), "key", how).agg(F.max("payload"), F.count("*"))
     joined.collect()
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize(("words", "most_others"), [(1, 100_000), (256, 1_000)])
+def test_a_prefilter_loses_no_match_even_when_it_is_full(spark, words, most_others):
+    rows = spark.range(100_000).selectExpr("id AS number", "CAST(id AS string) AS name", "id % 100 = 0 AS wanted")
+    keys = rows.where("wanted").selectExpr("name", "CAST(number AS int) AS number")
+    kept = dict(prefiltered(rows, keys, words).groupBy("wanted").count().collect())
+    assert kept[True] == 1_000 and kept[False] <= most_others
+    assert prefiltered(rows, keys.limit(0), words).isEmpty()

@@ -53,7 +53,8 @@ def test_a_scan_keeps_damaged_input_for_inspection(spark, tables, tmp_path):
 
 
 def test_projected_documents_hold_exactly_the_loaded_fields(spark, tables):
-    wanted = {"id": "W1", "title": 'a "b"\n𝒳', "authorships": [authorship("A1", "I1", "Ana")], "concepts": [{"level": 0}]}
+    byline = [authorship("A1", "I1", "Ana")]
+    wanted = {"id": "W1", "title": 'a "b"\n𝒳', "authorships": byline, "concepts": [{"level": 0}]}
     sent = {**wanted, "abstract": "long", "concepts": [{"level": 0, "score": 0.5}]}
     ((_, item_no, document),) = rows_of(project_work_fields(spark, tables(work_pages=[page(1, body([7, sent]))] * 2)))
     assert (item_no, json.loads(document)) == (1, wanted)

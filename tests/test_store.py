@@ -1,5 +1,6 @@
 """Versioned tables, landing folders and scratch space."""
 
+import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -67,7 +68,8 @@ def test_revisions_of_a_large_table_leave_its_files_alone_until_they_add_up(spar
     expected = {number: f"{number**7}" for number in range(5000)}
     base = commit(store, "upsert", list(expected.items())).tables["notes"]
     many = {number: f"{number**5}" for number in range(4000)}
-    for revisions, rewritten in [({1: "x", -1: "new"}, False), ({1: None, 2: "y"}, False), (many, False), ({3: "z"}, True)]:
+    steps = [({1: "x", -1: "new"}, False), ({1: None, 2: "y"}, False), (many, False), ({3: "z"}, True)]
+    for revisions, rewritten in steps:
         state = commit(store, "upsert", list(revisions.items()))
         expected |= revisions
         assert rows_of(state["notes"]) == sorted(expected.items())
@@ -82,6 +84,36 @@ def test_many_small_appends_are_merged(spark, tmp_path):
     assert rows_of(state["notes"]) == [(number, "a") for number in range(7)]
 
 
+def test_merging_small_folders_leaves_the_large_one_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), TableLimits(max_folders=3))
+    (bulk,) = commit(store, "append", [(-number, f"{number**7}") for number in range(1, 5000)]).tables["notes"].folders
+    for number in range(4):
+        state = commit(store, "append", [(number, "a")])
+    assert bulk in state.tables["notes"].folders and state["notes"].count() == 5003
+
+
+def test_a_large_table_is_narrowed_without_a_shuffle_and_keeps_its_revisions(spark, tmp_path, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    store = TableStore(spark, str(tmp_path), TableLimits(small_table_bytes=0, max_overlay_share=100))
+    keys = frame(spark, NOTES, [(1,), (2,), (2,), (-1,), (None,)]).select("id")
+    commit(store, "append", [(number, "a") for number in range(1000)]).narrowed("notes", keys).explain()
+    assert re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out) == ["_groupingexpression"]
+    revised = commit(store, "upsert", [(2, "b"), (3, "c")])
+    assert rows_of(revised.narrowed("notes", keys)) == rows_of(revised.matching("notes", keys)) == [(1, "a"), (2, "b")]
+
+
+def test_an_earlier_state_can_be_restored(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    commit(store, "append", [(1, "a")])
+    commit(store, "upsert", [(1, "b")])
+    store.begin().publish({"position": 7})
+    restored = store.restore(1)
+    assert (restored, restored.version, restored.progress) == (store.snapshot(), 4, {})
+    assert rows_of(restored["notes"]) == [(1, "a")]
+    with pytest.raises(ValueError, match="no version 5"):
+        store.restore(5)
+
+
 def test_a_working_copy_shares_files_but_not_changes(spark, tmp_path):
     original = commit(TableStore(spark, str(tmp_path / "original")), "append", [(1, "a")])
     copy = working_copy(spark, original, [NOTES], str(tmp_path / "copy"))

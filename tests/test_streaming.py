@@ -8,10 +8,11 @@ from pyspark.errors import StreamingQueryException
 
 from bibliomart.analytics.works import AS_OF_YEAR, recent_trends
 from bibliomart.plans.load import LoadOptions, load
-from bibliomart.schemas import FETCH_ATTEMPTS, RAW_WORKS, TableSpec
-from bibliomart.sources.landing import land
-from bibliomart.sources.store import Compaction, Draft, TableStore
+from bibliomart.schemas import FETCH_ATTEMPTS, RAW_WORKS, WORK_PAGES, TableSpec
+from bibliomart.sources.landing import land, stream_landed
+from bibliomart.sources.store import Draft, TableLimits, TableStore
 from bibliomart.sources.tables import open_tables
+from bibliomart.staging.records import accepted_records
 from bibliomart.streaming import sql
 from bibliomart.streaming.affiliations import start_affiliation_changes
 from bibliomart.streaming.citations import resolved_citations, start_resolve_citations
@@ -26,7 +27,7 @@ from tests.odd_corpus import odd_corpus
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
     """Run a stream over some deliveries. It crashes once, just after it has published the second one."""
-    store = TableStore(spark, str(tmp_path / "state"), Compaction(small_table_bytes=0, max_overlay_share=100))
+    store = TableStore(spark, str(tmp_path / "state"), TableLimits(small_table_bytes=0, max_overlay_share=100))
     landing, publish = str(tmp_path / "landing"), Draft.publish
 
     def publish_and_crash(draft: Draft, *progress):
@@ -35,14 +36,18 @@ def feed(spark, tmp_path, monkeypatch):
             raise RuntimeError("power cut")
         return published
 
-    def run(start, deliveries):
+    def run(start, deliveries, spec: TableSpec = RAW_WORKS):
+        def stream():
+            landed = stream_landed(spark, landing, spec)
+            return accepted_records(landed) if spec is RAW_WORKS else landed
+
         for number, rows in enumerate(deliveries):
             land(rows, landing)
             if number == 1:
                 with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="power cut"):
                     patch.setattr(Draft, "publish", publish_and_crash)
-                    start(landing, store).awaitTermination()
-            start(landing, store).awaitTermination()
+                    start(stream(), store).awaitTermination()
+            start(stream(), store).awaitTermination()
         return store.snapshot()
 
     return run
@@ -56,14 +61,14 @@ def shuffled_thirds(spark, spec: TableSpec) -> list:
 
 def test_streamed_pages_give_the_tables_of_one_load(spark, odd, feed, tmp_path):
     pages = open_tables(spark, odd)["work_pages"]
-    streamed = feed(start_ingest, [pages.where("batch_id < 1"), pages.where("batch_id < 13"), pages])
+    streamed = feed(start_ingest, [pages.where("batch_id < 1"), pages.where("batch_id < 13"), pages], WORK_PAGES)
     at_once = load(TableStore(spark, str(tmp_path / "at-once")), pages).snapshot
     assert contents(streamed, at_once.tables) == contents(at_once, at_once.tables)
 
 
 def test_a_stream_refuses_a_target(spark, tmp_path):
     with pytest.raises(ValueError, match="target"):
-        start_ingest(str(tmp_path), TableStore(spark, str(tmp_path)), LoadOptions(target=5))
+        start_ingest(frame(spark, WORK_PAGES, []), TableStore(spark, str(tmp_path)), LoadOptions(target=5))
 
 
 def test_trends_do_not_depend_on_delivery(spark, odd, feed):
@@ -79,7 +84,7 @@ def test_citations_wait_for_their_target_and_take_earlier_times(spark, odd, feed
 
 def test_calls_count_once_in_utc_hours(spark, odd, feed, configure):
     configure({"spark.sql.session.timeZone": "Asia/Kathmandu"})
-    state = feed(start_fetch_health, shuffled_thirds(spark, FETCH_ATTEMPTS))
+    state = feed(start_fetch_health, shuffled_thirds(spark, FETCH_ATTEMPTS), FETCH_ATTEMPTS)
     assert_matches_sql(state["fetch_health"], sql.STREAM_FETCH_HEALTH, odd)
 
 
