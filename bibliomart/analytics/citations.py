@@ -22,13 +22,17 @@ def citation_age_profile(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     years = tables["fact_works"].select("work_id", "publication_year")
     years = years.where(is_calendar_year(F.col("publication_year")))
-    histogram = (
+    received = (
         _between_different_works(tables)
-        .join(years.toDF("cited_work_id", "cited_year"), "cited_work_id")
         .join(years.toDF("citing_work_id", "citing_year"), "citing_work_id")
-        .groupBy("citing_year", (F.col("citing_year") - F.col("cited_year")).alias("age"))
+        .groupBy("cited_work_id", "citing_year")
         .count()
     )
+    histogram = (
+        received.join(years.toDF("cited_work_id", "cited_year"), "cited_work_id")
+        .groupBy("citing_year", (F.col("citing_year") - F.col("cited_year")).alias("age"))
+        .agg(F.sum("count").alias("count"))
+    )
     age, backward = F.col("age"), F.col("backward")
     year = Window.partitionBy("citing_year")
     covers_half = 2 * F.sum(backward).over(year.orderBy("age")) >= F.sum(backward).over(year)

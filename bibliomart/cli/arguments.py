@@ -45,13 +45,11 @@ def build_parser() -> Parser:
 
     command("backfill", commands.backfill, _warehouse, _landed_input, _id_prefix)
     command("repair", commands.repair_faults, _warehouse)
+    command("compact", commands.compact, _warehouse)
 
     delete = command("delete", commands.delete, _warehouse)
     delete.add_argument("--requests", required=True, help="Parquet table of delete requests")
 
-    restore = command("restore", commands.restore, _warehouse)
-    restore.add_argument("--version", type=int, required=True)
-
     unused = command("unused", commands.unused, _warehouse)
     unused.add_argument("--keep-versions", type=int, default=2)
 

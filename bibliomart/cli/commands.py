@@ -103,10 +103,9 @@ def delete(spark: SparkSession, arguments: Namespace) -> None:
     print(f"{published[REFUSED_REQUESTS].count()} requests refused")
 
 
-def restore(spark: SparkSession, arguments: Namespace) -> None:
-    """Undo all changes since an earlier version."""
-    restored = TableStore(spark, arguments.warehouse).restore(arguments.version)
-    print(f"version {restored.version} equals version {arguments.version}")
+def compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Fold recent revisions into the large tables, ahead of heavy reading."""
+    print(f"version {TableStore(spark, arguments.warehouse).compact().version} is compact")
 
 
 def unused(spark: SparkSession, arguments: Namespace) -> None:

@@ -22,8 +22,8 @@ def literal_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> Da
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
-def count_each(spark: SparkSession, frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
-    """The number of rows of each named frame, 0 included, from a single aggregation."""
-    ones = [rows.selectExpr(f"'{name}' AS {label}", f"1L AS {count}") for name, rows in frames.items()]
-    zeros = literal_table(spark, [(name, 0) for name in frames], f"{label} string, {count} bigint")
-    return union_all([*ones, zeros]).groupBy(label).agg(F.sum(count).alias(count))
+def count_each(frames: Mapping[str, DataFrame], label: str, count: str) -> DataFrame:
+    """The number of rows of each named frame, 0 included."""
+    return union_all(
+        rows.select(F.lit(name).alias(label), F.count("*").alias(count)) for name, rows in frames.items()
+    )

@@ -7,18 +7,18 @@ from pyspark.sql import functions as F
 
 from bibliomart import files
 
-# Files smaller than this in total, per core, may hold too few row groups to keep every core busy.
-SPREAD_BYTES_PER_CORE = 32 << 20
 
+def spread(rows: DataFrame, max_bytes_per_core: int) -> DataFrame:
+    """Share a few small files among all cores, ahead of work that costs more than a shuffle.
 
-def spread(rows: DataFrame) -> DataFrame:
-    """Share a few small files among all cores ahead of costly work. A large input is never shuffled."""
+    Such files may hold too few row groups to keep the cores busy. A larger input is left as it is.
+    """
     spark = rows.sparkSession
     cores, paths = spark.sparkContext.defaultParallelism, [] if rows.isStreaming else rows.inputFiles()
     if not 0 < len(paths) < cores:
         return rows
     size = sum(files.size_in_bytes(spark, unquote(path)) for path in paths)
-    return rows.repartition(cores) if size <= cores * SPREAD_BYTES_PER_CORE else rows
+    return rows.repartition(cores) if size <= cores * max_bytes_per_core else rows
 
 
 def split_ascending(rows: DataFrame, column: str, parts: int) -> list[DataFrame]:

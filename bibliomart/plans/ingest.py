@@ -21,7 +21,7 @@ log = logging.getLogger(__name__)
 def create_warehouse(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Start a versioned warehouse from the stored tables without copying them, and list its table sizes."""
     store = working_copy(spark, open_tables(spark, source), WAREHOUSE_TABLES, destination)
-    return row_counts(spark, create_tables(store))
+    return row_counts(create_tables(store))
 
 
 def ingest_work_pages(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:

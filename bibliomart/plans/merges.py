@@ -8,6 +8,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bibliomart.schemas import (
     BRIDGE_WORK_AUTHORS,
@@ -135,5 +136,5 @@ def _append(draft: Draft, spec: TableSpec, rows: DataFrame) -> Changes:
 
 def _upsert(draft: Draft, spec: TableSpec, rows: DataFrame) -> Changes:
     revisions = materialize(rows)
-    draft.upsert(spec, revisions)
+    draft.upsert(spec, revisions, is_new=F.isnull("stored"))
     return {spec.name: revisions}

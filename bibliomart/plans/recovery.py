@@ -55,7 +55,7 @@ def resume_failed_load(spark: SparkSession, source: Source, destination: str | N
             load(store, incoming)
         except StorageOutage as outage:
             log.warning("stage %d failed as planned: %s", stage_no, outage)
-        counts = row_counts(spark, open_tables(spark, location))
+        counts = row_counts(open_tables(spark, location))
         seen.append(counts.select(F.lit(stage_no).alias("stage_no"), "*"))
     return union_all(seen)
 

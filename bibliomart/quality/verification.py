@@ -1,22 +1,26 @@
 """The checks to run after a load. Each gives a name, an observed number and PASS, WARN or FAIL."""
 
-from collections.abc import Iterable
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomart.functions.numbers import percent_of
-from bibliomart.operators.frames import count_each
+from bibliomart.operators.frames import count_each, union_all
 from bibliomart.schemas import TARGET_WORKS, WAREHOUSE_TABLES
 from bibliomart.sources.tables import Source, open_tables
 
-NONEMPTY_CHECKS = {f"nonempty_{spec.name}": spec.name for spec in WAREHOUSE_TABLES}
-ALL_CHECKS = (*NONEMPTY_CHECKS, "target_volume", "single_current", "institution_fk")
-
 
 def verification_report(spark: SparkSession, source: Source, target: int = TARGET_WORKS) -> DataFrame:
     """All ten checks, each row repeating the tallies. The warehouse passes if no check fails."""
-    checks = _run_checks(spark, source, ALL_CHECKS, target)
+    tables = open_tables(spark, source)
+    twice_current = _counted(single_current=check_single_current(spark, tables))
+    checks = union_all(
+        [
+            check_tables_nonempty(spark, tables),
+            check_target_volume(spark, tables, target),
+            _judged(twice_current, F.col("observed") == 0),
+            check_institution_fk(spark, tables),
+        ]
+    )
     tallied = checks.agg(
         F.array_sort(F.collect_list(F.struct(*checks.columns))).alias("checks"),
         F.count_if(F.col("status") == "PASS").alias("checks_passed"),
@@ -28,17 +32,26 @@ def verification_report(spark: SparkSession, source: Source, target: int = TARGE
 
 def check_tables_nonempty(spark: SparkSession, source: Source) -> DataFrame:
     """One check per table, which fails if the table is empty."""
-    return _run_checks(spark, source, NONEMPTY_CHECKS).drop("percent_of_target")
+    tables = open_tables(spark, source)
+    sizes = _counted(**{f"nonempty_{spec.name}": tables[spec.name] for spec in WAREHOUSE_TABLES})
+    return _judged(sizes, F.col("observed") > 0)
 
 
 def check_target_volume(spark: SparkSession, source: Source, target: int = TARGET_WORKS) -> DataFrame:
     """Whether the warehouse holds ``target`` works. A shortfall only warns, as a harvest may be under way."""
-    return _run_checks(spark, source, ["target_volume"], target)
+    works = _counted(target_volume=open_tables(spark, source)["fact_works"])
+    judged = _judged(works, F.col("observed") >= target, otherwise="WARN")
+    return judged.withColumn("percent_of_target", percent_of(F.col("observed"), target))
 
 
 def check_institution_fk(spark: SparkSession, source: Source) -> DataFrame:
     """Count the author versions, current or not, whose institution is not stored."""
-    return _run_checks(spark, source, ["institution_fk"]).drop("percent_of_target")
+    tables = open_tables(spark, source)
+    named = tables["dim_authors"].groupBy("institution_id").count().dropna()
+    orphans = named.join(tables["dim_institutions"], "institution_id", "left_anti").select(
+        F.lit("institution_fk").alias("check_name"), F.zeroifnull(F.sum("count")).alias("observed")
+    )
+    return _judged(orphans, F.col("observed") == 0)
 
 
 def check_single_current(spark: SparkSession, source: Source) -> DataFrame:
@@ -48,28 +61,9 @@ def check_single_current(spark: SparkSession, source: Source) -> DataFrame:
     return counts.where(F.col("current_count") > 1)
 
 
-def _run_checks(
-    spark: SparkSession, source: Source, names: Iterable[str], target: int = TARGET_WORKS
-) -> DataFrame:
-    tables = open_tables(spark, source)
+def _counted(**checks: DataFrame) -> DataFrame:
+    return count_each(checks, "check_name", "observed")
 
-    def counted_rows(check: str) -> DataFrame:
-        if check == "target_volume":
-            return tables["fact_works"]
-        if check == "single_current":
-            return check_single_current(spark, tables)
-        if check == "institution_fk":
-            affiliated = tables["dim_authors"].where(F.col("institution_id").isNotNull())
-            return affiliated.join(tables["dim_institutions"], "institution_id", "left_anti")
-        return tables[NONEMPTY_CHECKS[check]]
-
-    name, observed = F.col("check_name"), F.col("observed")
-    status = (
-        F.when(name == "target_volume", F.when(observed >= target, "PASS").otherwise("WARN"))
-        .when(name.isin(*NONEMPTY_CHECKS), F.when(observed > 0, "PASS").otherwise("FAIL"))
-        .otherwise(F.when(observed == 0, "PASS").otherwise("FAIL"))
-    )
-    counts = count_each(spark, {check: counted_rows(check) for check in names}, "check_name", "observed")
-    return counts.withColumns(
-        {"status": status, "percent_of_target": F.when(name == "target_volume", percent_of(observed, target))}
-    )
+
+def _judged(observations: DataFrame, passes: Column, otherwise: str = "FAIL") -> DataFrame:
+    return observations.withColumn("status", F.when(passes, "PASS").otherwise(otherwise))

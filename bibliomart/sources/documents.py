@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomart.operators.frames import union_all
 from bibliomart.schemas import FACT_WORKS, to_ddl
 from bibliomart.scratch import new_folder
 from bibliomart.sources.commits import Commits
@@ -21,16 +20,18 @@ def work_documents(tables: Snapshot) -> DataFrame:
     """Each work with the sorted, distinct ids of its authors, institutions, concepts and cited works."""
     stored_works = tables["fact_works"].select(F.col("work_id").alias("cited_work_id"))
     citations = tables["bridge_work_citations"].withColumnRenamed("citing_work_id", "work_id")
-    links = union_all(
-        [
-            tables["bridge_work_authors"].join(tables["dim_authors"], "author_key"),
-            tables["bridge_work_concepts"].join(tables["dim_concepts"], "concept_id", "left_semi"),
-            citations.join(stored_works, "cited_work_id", "left_semi"),
-        ]
-    )
-    lists = links.groupBy("work_id").agg(*(F.collect_set(name).alias(name) for name in _LISTED_IDS))
+    links = {
+        ("author_id", "institution_id"): tables["bridge_work_authors"].join(tables["dim_authors"], "author_key"),
+        ("concept_id",): tables["bridge_work_concepts"].join(tables["dim_concepts"], "concept_id", "left_semi"),
+        ("cited_work_id",): citations.join(stored_works, "cited_work_id", "left_semi"),
+    }
+    # All lists come out partitioned by work, so joining them costs no further shuffle.
+    documents = tables["fact_works"]
+    for names, rows in links.items():
+        lists = rows.groupBy("work_id").agg(*(F.collect_set(name).alias(name) for name in names))
+        documents = documents.join(lists, "work_id", "left")
     in_order = (F.sort_array(F.coalesce(name, F.array())).alias(f"{name}s") for name in _LISTED_IDS)
-    return tables["fact_works"].join(lists, "work_id", "left").select(*FACT_WORKS.columns, *in_order)
+    return documents.select(*FACT_WORKS.columns, *in_order)
 
 
 def write_documents(documents: DataFrame, destination: str) -> None:

@@ -36,7 +36,8 @@ def with_envelope(pages: DataFrame) -> DataFrame:
     # The parser ignores whatever follows the first JSON value. Inside a wrapper, that is an error.
     size = F.octet_length("body")
     wrapped = F.concat(F.lit('{"page":'), "body", F.lit(',"bytes":'), size.cast("string"), F.lit("}"))
-    parsed = _evaluated_once(spread(pages), F.from_json(wrapped, _ENVELOPE, _STRICT_JSON), "_parsed")
+    pages = spread(pages, max_bytes_per_core=32 << 20)
+    parsed = _evaluated_once(pages, F.from_json(wrapped, _ENVELOPE, _STRICT_JSON), "_parsed")
     complete = F.col("_parsed._corrupt").isNull() & (F.col("_parsed.bytes") == size)
     readable = complete & F.col("_parsed.page.results").isNotNull()
     cursor = F.from_json("_parsed.page.meta", "next_cursor string")["next_cursor"]

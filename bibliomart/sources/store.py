@@ -8,7 +8,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from bibliomart.operators.frames import literal_table
 from bibliomart.operators.joins import matching, prefiltered
@@ -21,7 +21,7 @@ from bibliomart.sources.commits import Commits
 class TableLimits:
     """A small table is simply joined and rewritten whole. The other limits say when a large one is tidied."""
 
-    small_table_bytes: int = 256 << 20
+    small_table_bytes: int = 64 << 20
     max_overlay_share: float = 0.1
     max_folders: int = 64
 
@@ -106,13 +106,13 @@ class TableStore:
         draft.create(specs)
         return draft.publish()
 
-    def restore(self, version: int) -> Snapshot:
-        """Publish an earlier state again, with its resume positions, to undo the changes made since."""
-        latest = self.commits.latest_version()
-        if not 1 <= version <= latest:
-            raise ValueError(f"{self.location} has no version {version}")
-        self.commits.publish(latest + 1, self.commits.read(version))
-        return self.snapshot(latest + 1)
+    def compact(self) -> Snapshot:
+        """Fold every overlay into its table, so that reading needs no join until the next revision."""
+        draft = self.begin()
+        for name, table in draft.base.tables.items():
+            if table.overlay:
+                draft.put(name, draft.base[name])
+        return draft.publish()
 
     def unused_folders(self, keep_versions: int = 1) -> list[str]:
         """The data folders that none of the last ``keep_versions`` versions reads.
@@ -179,15 +179,24 @@ class Draft:
         self._tables[spec.name] = replace(self._tables[spec.name], folders=[*self._with_room(spec), folder])
         return self.store.scan(spec.ddl, [folder])
 
-    def upsert(self, spec: TableSpec, rows: DataFrame) -> None:
-        """Add rows, one per key, in place of any stored rows of the same keys. ``rows`` is read twice."""
-        table, rows = self._tables[spec.name], _conformed(rows, spec)
-        if self.store.is_small(table) or self._has_outgrown_overlay(table):
-            self.put(spec.name, _revised(self.preview()[spec.name], rows, table.key))
+    def upsert(self, spec: TableSpec, rows: DataFrame, is_new: Column | None = None) -> None:
+        """Add rows, one per key, in place of any stored rows of the same keys. ``rows`` is read several times.
+
+        Rows that ``is_new`` marks are known to replace nothing, so they stay out of the overlay.
+        """
+        table = self._tables[spec.name]
+        if self.store.is_small(table):
+            self.put(spec.name, _revised(self.preview()[spec.name], _conformed(rows, spec), table.key))
             return
-        overlay = self.store.scan(table.ddl, [table.overlay] if table.overlay else [])
-        folder = self.store.write_folder(spec.name, _revised(overlay, rows, table.key))
-        self._tables[spec.name] = replace(table, overlay=folder)
+        if is_new is not None:
+            self.append(spec, rows.where(is_new))
+            rows = rows.where(~is_new)
+        earlier = self.store.scan(table.ddl, [table.overlay] if table.overlay else [])
+        overlay = self.store.write_folder(spec.name, _revised(earlier, _conformed(rows, spec), table.key))
+        table = self._tables[spec.name] = replace(self._tables[spec.name], overlay=overlay)
+        size = self.store.commits.size_in_bytes
+        if size(overlay) > self.store.limits.max_overlay_share * size(*table.folders):
+            self.put(spec.name, self.preview()[spec.name])
 
     def preview(self) -> Snapshot:
         """The tables as they would be published now."""
@@ -211,10 +220,6 @@ class Draft:
         merged = self.store.write_folder(spec.name, self.store.scan(spec.ddl, largest_first[kept:]))
         return [*largest_first[:kept], merged]
 
-    def _has_outgrown_overlay(self, table: TableFiles) -> bool:
-        size, share = self.store.commits.size_in_bytes, self.store.limits.max_overlay_share
-        return table.overlay is not None and size(table.overlay) > share * size(*table.folders)
-
 
 def _conformed(rows: DataFrame, spec: TableSpec) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()))

@@ -65,7 +65,8 @@ def judged_records(incoming: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame
     if "body" in incoming.columns:
         judged = with_verdict(decode_pages(incoming), id_prefix)
         return judged.withColumn("verdict", F.coalesce("defect", "verdict"))
-    return with_verdict(spread(incoming), id_prefix).withColumn("payload", F.to_json(F.struct(*WORK_FIELDS)))
+    judged = with_verdict(spread(incoming, max_bytes_per_core=1 << 20), id_prefix)
+    return judged.withColumn("payload", F.to_json(F.struct(*WORK_FIELDS)))
 
 
 def clean_columns(id_prefix: str = ID_PREFIX) -> list[Column]:

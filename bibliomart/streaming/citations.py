@@ -66,13 +66,17 @@ def _resolve(store: TableStore, increment: DataFrame) -> None:
 
     listed_again = draft.base.matching(CITATIONS.name, listed.select(*EDGE))
     of_new_targets = draft.base.matching(CITATIONS.name, news.select("cited_work_id"))
-    affected = [listed, listed_again, of_new_targets]
-    edges = union_all(affected).groupBy(*EDGE).agg(F.min("referenced_at").alias("referenced_at"))
+    stored = listed_again.unionByName(of_new_targets).withColumn("stored", F.lit(True))
+    edges = (
+        union_all([listed, stored])
+        .groupBy(*EDGE)
+        .agg(F.min("referenced_at").alias("referenced_at"), F.max("stored").alias("stored"))
+    )
     resolved_at = F.when(F.col("arrived_at").isNotNull(), F.greatest("referenced_at", "arrived_at"))
-    revised = lookup(edges, arrivals, "cited_work_id", "left").withColumn("resolved_at", resolved_at)
+    revised = lookup(edges, arrivals, "cited_work_id", "left").select(*edges.columns, resolved_at.alias("resolved_at"))
     concurrently(
         store.spark,
-        lambda: draft.upsert(ARRIVALS, news),
-        lambda: draft.upsert(CITATIONS, materialize(revised.select(*CITATIONS.columns))),
+        lambda: draft.upsert(ARRIVALS, news, is_new=F.isnull("known_at")),
+        lambda: draft.upsert(CITATIONS, materialize(revised), is_new=F.isnull("stored")),
     )
     draft.publish()

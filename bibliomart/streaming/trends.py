@@ -77,6 +77,8 @@ def _revise_totals(store: TableStore, increment: DataFrame) -> None:
         .where(F.col("total_works") > 0)
     )
     concurrently(
-        store.spark, partial(draft.upsert, WORK_STATES, touched), partial(draft.put, YEARLY_TOTALS.name, totals)
+        store.spark,
+        partial(draft.upsert, WORK_STATES, touched, is_new=F.isnull("stored")),
+        partial(draft.put, YEARLY_TOTALS.name, totals),
     )
     draft.publish()

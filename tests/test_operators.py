@@ -8,7 +8,6 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from bibliomart.operators import splitting
 from bibliomart.operators.dedup import first_rows, last_rows, thinned
 from bibliomart.operators.frames import count_each, literal_table
 from bibliomart.operators.joins import lookup, prefiltered
@@ -107,13 +106,12 @@ def test_widening_ranges_start_at_the_lowest_value_and_end_with_all_rows(spark):
     assert len(widening_ranges(spark.range(0), "id", 1)) == 1
 
 
-def test_only_a_small_input_is_spread(spark, tmp_path, monkeypatch):
+def test_only_a_small_input_is_spread(spark, tmp_path):
     folder = str(tmp_path / "100% one file")
     spark.range(0, 100, 1, 1).write.parquet(folder)
     rows = spark.read.parquet(folder)
-    assert spread(rows).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
-    monkeypatch.setattr(splitting, "SPREAD_BYTES_PER_CORE", 0)
-    assert spread(rows) is rows
+    assert spread(rows, max_bytes_per_core=10_000).rdd.getNumPartitions() == spark.sparkContext.defaultParallelism
+    assert spread(rows, max_bytes_per_core=0) is rows
 
 
 @pytest.mark.parametrize("parts", [1, 3])
@@ -123,8 +121,8 @@ def test_ascending_ranges_hold_every_row_once(events, parts):
     assert [row for part in ranges for row in part] == rows_of(events.select("number"))
 
 
-def test_counts_include_empty_frames(spark, events):
-    counts = count_each(spark, {"some": events, "none": events.limit(0)}, "name", "rows")
+def test_counts_include_empty_frames(events):
+    counts = count_each({"some": events, "none": events.limit(0)}, "name", "rows")
     assert rows_of(counts) == [("none", 0), ("some", 400)]
 
 

@@ -6,6 +6,7 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import functions as F
 
 from bibliomart import scratch
 from bibliomart.schemas import TableSpec
@@ -68,7 +69,7 @@ def test_revisions_of_a_large_table_leave_its_files_alone_until_they_add_up(spar
     expected = {number: f"{number**7}" for number in range(5000)}
     base = commit(store, "upsert", list(expected.items())).tables["notes"]
     many = {number: f"{number**5}" for number in range(4000)}
-    steps = [({1: "x", -1: "new"}, False), ({1: None, 2: "y"}, False), (many, False), ({3: "z"}, True)]
+    steps = [({1: "x", -1: "new"}, False), ({1: None, 2: "y"}, False), (many, True), ({3: "z"}, True)]
     for revisions, rewritten in steps:
         state = commit(store, "upsert", list(revisions.items()))
         expected |= revisions
@@ -76,6 +77,18 @@ def test_revisions_of_a_large_table_leave_its_files_alone_until_they_add_up(spar
         assert (state.tables["notes"].folders != base.folders) == rewritten
 
 
+def test_new_rows_stay_out_of_the_overlay_which_can_be_folded_on_demand(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path), TableLimits(small_table_bytes=0, max_overlay_share=100))
+    commit(store, "append", [(1, "a")])
+    draft = store.begin()
+    draft.upsert(NOTES, frame(spark, NOTES, [(1, "b"), (2, "c")]), is_new=F.col("id") == 2)
+    revised = draft.publish()
+    assert rows_of(store.scan(NOTES.ddl, [revised.tables["notes"].overlay])) == [(1, "b")]
+    folded = store.compact()
+    assert folded.tables["notes"].overlay is None and store.compact() == folded
+    assert rows_of(folded["notes"]) == rows_of(revised["notes"]) == [(1, "b"), (2, "c")]
+
+
 def test_many_small_appends_are_merged(spark, tmp_path):
     store = TableStore(spark, str(tmp_path), TableLimits(max_folders=3))
     for number in range(7):
@@ -102,18 +115,6 @@ def test_a_large_table_is_narrowed_without_a_shuffle_and_keeps_its_revisions(spa
     assert rows_of(revised.narrowed("notes", keys)) == rows_of(revised.matching("notes", keys)) == [(1, "a"), (2, "b")]
 
 
-def test_an_earlier_state_can_be_restored(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    commit(store, "append", [(1, "a")])
-    commit(store, "upsert", [(1, "b")])
-    store.begin().publish({"position": 7})
-    restored = store.restore(1)
-    assert (restored, restored.version, restored.progress) == (store.snapshot(), 4, {})
-    assert rows_of(restored["notes"]) == [(1, "a")]
-    with pytest.raises(ValueError, match="no version 5"):
-        store.restore(5)
-
-
 def test_a_working_copy_shares_files_but_not_changes(spark, tmp_path):
     original = commit(TableStore(spark, str(tmp_path / "original")), "append", [(1, "a")])
     copy = working_copy(spark, original, [NOTES], str(tmp_path / "copy"))
