@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bibliomart.analytics.relations import authorships, version_links
+from bibliomart.analytics.relations import authorships
 from bibliomart.operators.joins import lookup
 from bibliomart.operators.overlap import common_elements, overlapping_pairs
 from bibliomart.operators.sequences import block_of
@@ -57,11 +57,11 @@ def works_by_affiliation(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     institutions = tables["dim_institutions"].withColumnRenamed("display_name", "institution_name")
     return (
-        version_links(tables)
-        .distinct()
-        .join(institutions, "institution_id")
+        tables["bridge_work_authors"]
+        .join(tables["dim_authors"].join(institutions, "institution_id"), "author_key")
         .join(tables["fact_works"], "work_id")
         .select("author_id", "institution_id", "work_id", "institution_name", "title", "publication_year")
+        .distinct()
     )
 
 

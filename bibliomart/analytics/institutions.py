@@ -125,11 +125,11 @@ def country_collaboration(spark: SparkSession, source: Source) -> DataFrame:
     tables = open_tables(spark, source)
     located = tables["dim_institutions"].where(F.col("country_code").isNotNull())
     links = materialize(
-        version_links(tables)
-        .join(located, "institution_id")
+        tables["bridge_work_authors"]
+        .join(tables["dim_authors"].join(located, "institution_id"), "author_key")
+        .join(tables["fact_works"], "work_id")
         .select("work_id", "country_code")
         .distinct()
-        .join(tables["fact_works"].select("work_id"), "work_id")
     )
     pairs = with_set_sizes(overlapping_pairs(links, "country_code", "work_id", 1), links, "country_code")
     return pairs.select(

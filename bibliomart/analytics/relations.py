@@ -1,4 +1,7 @@
-"""The bridges as analyses see them: resolved to authors and fields, and without dangling links."""
+"""The bridges as analyses see them: resolved to authors and fields, and without dangling links.
+
+Repeats are dropped after the join with the works, whose partitioning saves that step a shuffle of its own.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +19,8 @@ def version_links(tables: Snapshot) -> DataFrame:
 
 def authorships(tables: Snapshot, *work_columns: str) -> DataFrame:
     """Each stored work once per author, however many of the author's versions it links."""
-    pairs = version_links(tables).select("work_id", "author_id").distinct()
-    return pairs.join(tables["fact_works"].select("work_id", *work_columns), "work_id")
+    pairs = version_links(tables).select("work_id", "author_id")
+    return pairs.join(tables["fact_works"].select("work_id", *work_columns), "work_id").distinct()
 
 
 def concept_links(tables: Snapshot, *work_columns: str) -> DataFrame:

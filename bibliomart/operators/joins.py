@@ -10,8 +10,8 @@ from bibliomart.operators.frames import union_all
 
 Key = str | Sequence[str]
 
-# The size of a Bloom filter in 64-bit words. With ten million keys it passes 1% of the other rows.
-FILTER_WORDS = 1 << 21
+# The size of a Bloom filter in 64-bit words. With five million keys it passes about 1% of the other rows.
+FILTER_WORDS = 1 << 20
 
 
 def key_columns(key: Key) -> list[str]:

@@ -15,6 +15,9 @@ RUNTIME_DEFAULTS = {
     # Join by hashing instead of sorting where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
+    # A landed page can take a megabyte. The usual thousands of rows per buffer would exhaust an executor.
+    "spark.sql.parquet.columnarReaderBatchSize": "256",
+    "parquet.page.size.row.check.max": "256",
     # Stream state grows with the input, so it belongs on disk rather than on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

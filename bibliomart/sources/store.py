@@ -21,7 +21,7 @@ from bibliomart.sources.commits import Commits
 class TableLimits:
     """A small table is simply joined and rewritten whole. The other limits say when a large one is tidied."""
 
-    small_table_bytes: int = 64 << 20
+    small_table_bytes: int = 16 << 20
     max_overlay_share: float = 0.1
     max_folders: int = 64
 
