@@ -220,10 +220,10 @@ FROM aged GROUP BY ALL"""
 
 FIELD_CITATION_FLOWS = f"""
 WITH {CITATION_EDGES}, {CONCEPT_LINKS},
+fields AS (SELECT work_id, concept_id, count(*) OVER (PARTITION BY work_id) AS n FROM links WHERE level = 0),
 parts AS (
-    SELECT a.concept_id AS citing_field_id, b.concept_id AS cited_field_id,
-           1 / count(*) OVER (PARTITION BY citing, cited) AS part
-    FROM edges JOIN links a ON a.work_id = citing AND a.level = 0 JOIN links b ON b.work_id = cited AND b.level = 0)
+    SELECT a.concept_id AS citing_field_id, b.concept_id AS cited_field_id, 1 / (a.n * b.n) AS part
+    FROM edges JOIN fields a ON a.work_id = citing JOIN fields b ON b.work_id = cited)
 SELECT citing_field_id, cited_field_id, count(*) AS citations, sum(part) AS weight,
        weight / sum(weight) OVER (PARTITION BY citing_field_id) AS share
 FROM parts GROUP BY citing_field_id, cited_field_id"""

@@ -84,17 +84,22 @@ def _fetching(parser: Parser) -> None:
     parser.add_argument("--connections", type=int, help="most calls under way at a time")
     parser.add_argument("--page-size", type=int, default=FetchPolicy.page_size)
     parser.add_argument("--max-calls", type=int, default=FetchPolicy.max_calls, help="calls per page before giving up")
-    parser.add_argument("--base-wait", type=int, default=FetchPolicy.base_wait_seconds, help="seconds before a retry")
+    parser.add_argument("--base-wait", type=float, default=FetchPolicy.base_wait_seconds, help="in seconds")
     parser.add_argument("--max-pages", type=int, help="pause each slice after this many pages")
 
 
+def _input(parser: Parser) -> None:
+    parser.add_argument("--input", required=True, help="the landing folder")
+    parser.add_argument("--format", choices=["parquet", "json"], default="parquet", help="of the landed files")
+
+
 def _landed_input(parser: Parser) -> None:
-    parser.add_argument("--input", required=True, help="folder of landed pages")
+    _input(parser)
     parser.add_argument("--decoded", action="store_true", help="the input holds decoded records instead of pages")
 
 
 def _streamed_input(parser: Parser) -> None:
-    parser.add_argument("--input", required=True, help="the landing folder to follow")
+    _input(parser)
     parser.add_argument("--interval", help="such as '5 minutes'; without it, stop when nothing is waiting")
 
 

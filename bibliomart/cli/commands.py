@@ -15,7 +15,7 @@ from bibliomart.plans.repair import repair_warehouse
 from bibliomart.plans.report import analysis_report
 from bibliomart.plans.sync import sync
 from bibliomart.quality.verification import verification_report
-from bibliomart.schemas import DELETE_REQUESTS, FETCH_ATTEMPTS, RAW_WORKS, WORK_PAGES
+from bibliomart.schemas import DELETE_REQUESTS, FETCH_ATTEMPTS, RAW_WORKS, WORK_PAGES, TableSpec
 from bibliomart.sources.documents import documents_folder, export_work_documents
 from bibliomart.sources.harvest import Harvester
 from bibliomart.sources.jdbc import Database, export_jdbc
@@ -70,7 +70,7 @@ def load(spark: SparkSession, arguments: Namespace) -> None:
 
 def follow(spark: SparkSession, arguments: Namespace) -> None:
     """Load pages as they land, as a stream."""
-    pages, store = stream_landed(spark, arguments.input, WORK_PAGES), TableStore(spark, arguments.warehouse)
+    pages, store = _stream(spark, arguments, WORK_PAGES), TableStore(spark, arguments.warehouse)
     start_ingest(pages, store, _load_options(arguments), arguments.interval).awaitTermination()
 
 
@@ -78,9 +78,9 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
     """Keep live tables over a folder of landed pages or, for fetch-health, over a call log."""
     start, options = STREAMS[arguments.stream], {"interval": arguments.interval}
     if start is start_fetch_health:
-        stream = stream_landed(spark, arguments.input, FETCH_ATTEMPTS)
+        stream = _stream(spark, arguments, FETCH_ATTEMPTS)
     else:
-        stream = accepted_records(stream_landed(spark, arguments.input, WORK_PAGES), arguments.id_prefix)
+        stream = accepted_records(_stream(spark, arguments, WORK_PAGES), arguments.id_prefix)
     if start is start_affiliation_changes and arguments.warehouse:
         options["versions"] = open_tables(spark, arguments.warehouse)["dim_authors"]
     start(stream, TableStore(spark, arguments.output), **options).awaitTermination()
@@ -174,7 +174,11 @@ def _slices(spark: SparkSession, arguments: Namespace) -> DataFrame:
 
 
 def _incoming(spark: SparkSession, arguments: Namespace) -> DataFrame:
-    return read_landed(spark, arguments.input, RAW_WORKS if arguments.decoded else WORK_PAGES)
+    return read_landed(spark, arguments.input, RAW_WORKS if arguments.decoded else WORK_PAGES, arguments.format)
+
+
+def _stream(spark: SparkSession, arguments: Namespace, spec: TableSpec) -> DataFrame:
+    return stream_landed(spark, arguments.input, spec, arguments.format)
 
 
 def _load_options(arguments: Namespace) -> LoadOptions:

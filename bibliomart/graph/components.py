@@ -29,11 +29,12 @@ def connected_components(edges: DataFrame, nodes: DataFrame, edges_in_memory: in
 
     ``edges`` has two columns of such nodes. Their direction, repeats and loops do not matter.
     """
-    edges, renamings = edges.toDF("a", "b"), []
+    edges, contracted, renamings = edges.toDF("a", "b"), [], []
     while True:
         seed = len(renamings)
         stars = _merge_within_tasks(edges.where(F.col("a") != F.col("b")), seed, edges_in_memory)
         stars, left = materialize_observed(stars, edges=F.count("*"))
+        contracted.append(stars)
         if not left["edges"]:
             break
         lower = F.least(*(F.struct(_rank(end, seed).alias("rank"), F.col(end).alias("name")) for end in "ab"))
@@ -47,7 +48,7 @@ def connected_components(edges: DataFrame, nodes: DataFrame, edges_in_memory: in
     for renaming in reversed([labels, *renamings]):
         composed = renaming if composed is None else _renamed(renaming, "label", composed)
     labels = materialize(composed)
-    discard(*renamings)
+    discard(*contracted, *renamings)
     return named_groups(labels)
 
 

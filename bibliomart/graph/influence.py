@@ -17,7 +17,7 @@ from bibliomart.sources.tables import Source, open_tables
 MAX_ORIGINS = 63
 
 # The generations found so far are merged when there are more, so a deep search keeps a narrow plan.
-_MAX_PARTS = 4
+_MAX_PARTS = 6
 
 
 def citation_pagerank(
@@ -113,5 +113,6 @@ def _search(graph: PinnedGraph, starts: DataFrame) -> DataFrame:
             break
         found.append(frontier)
         if len(found) > _MAX_PARTS:
-            found = [materialize(union_all(found).hint("rebalance"))]
+            older, found = found[:-1], [materialize(union_all(found[:-1]).hint("rebalance")), frontier]
+            discard(*older)
     return union_all(found)

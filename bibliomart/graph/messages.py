@@ -9,15 +9,17 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from bibliomart.operators.joins import each_shard, shard_of
 from bibliomart.scratch import materialize, materialize_observed
-from bibliomart.session import shuffle_partitions
 
 # A node with more edges than this is a hub, and is split into shards of about this size.
 SHARD_SIZE = 65_536
 
+EDGES_PER_PARTITION = 4_000_000
+
 
 @dataclass(frozen=True)
 class PinnedGraph:
@@ -30,8 +32,7 @@ class PinnedGraph:
 
     def send(self, messages: DataFrame) -> DataFrame:
         """One copy of each message per edge that leaves its ``node``, with the receiver as ``node``."""
-        shards = F.sequence(F.lit(0).cast("bigint"), F.coalesce("shards", F.lit(1)) - 1)
-        copies = messages.join(self.hubs, "node", "left").withColumn("shard", F.explode(shards))
+        copies = messages.join(self.hubs, "node", "left").withColumn("shard", each_shard(_shards()))
         delivered = self.sharded_edges.join(copies, ["node", "shard"])
         return delivered.drop("node", "shard", "shards").withColumnRenamed("neighbour", "node")
 
@@ -47,10 +48,11 @@ def pinned(edges: DataFrame) -> Iterator[PinnedGraph]:
     )
     hubs = degrees.where(degree > SHARD_SIZE).select("node", F.ceil(degree / SHARD_SIZE).alias("shards"))
     hubs = materialize(hubs) if seen["hubs"] else hubs.limit(0)
+    partitions = max(edges.sparkSession.sparkContext.defaultParallelism, seen["edges"] // EDGES_PER_PARTITION)
     sharded = (
         edges.join(hubs, "node", "left")
-        .select(*edges.columns, F.coalesce(F.pmod(F.xxhash64("neighbour"), "shards"), F.lit(0)).alias("shard"))
-        .repartition(shuffle_partitions(edges.sparkSession), "node", "shard")
+        .select(*edges.columns, shard_of(_shards(), "neighbour").alias("shard"))
+        .repartition(partitions, "node", "shard")
         .sortWithinPartitions("node", "shard")
         .persist()
     )
@@ -58,3 +60,7 @@ def pinned(edges: DataFrame) -> Iterator[PinnedGraph]:
         yield PinnedGraph(degrees, seen["edges"], hubs, sharded)
     finally:
         sharded.unpersist()
+
+
+def _shards() -> Column:
+    return F.coalesce("shards", F.lit(1))

@@ -7,7 +7,7 @@ average. No node or edge is left out, and a hub costs a walk no more than any ot
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomart.operators.joins import lookup
@@ -21,8 +21,8 @@ class WalkGraph:
     """A graph whose edges are numbered node by node.
 
     A node's number ``at`` is that of its first edge, so a step to its i-th neighbour is one lookup of the
-    edge ``at + i``. ``nodes`` has ``node``, ``at`` and ``degree``; ``steps`` has the ``at`` and ``degree``
-    that each ``edge`` leads to.
+    edge ``at + i``. ``nodes`` has ``node``, ``at`` and ``degree``. ``steps`` has the ``node`` that each
+    ``edge`` leaves, and the ``at`` and ``degree`` that it leads to.
     """
 
     nodes: DataFrame
@@ -33,14 +33,15 @@ class WalkGraph:
         """From ``node`` and ``neighbour`` rows that list every edge in both directions."""
         numbered = with_row_number(edges, ["node", "neighbour"], "edge")
         nodes = materialize(numbered.groupBy("node").agg(F.min("edge").alias("at"), F.count("*").alias("degree")))
-        steps = numbered.select("edge", F.col("neighbour").alias("node")).join(nodes, "node").drop("node")
+        steps = numbered.join(nodes.withColumnRenamed("node", "neighbour"), "neighbour").drop("neighbour")
         return cls(nodes, materialize(steps))
 
-    def start(self, nodes: DataFrame, walkers: int) -> DataFrame:
-        """A bundle of ``walkers`` on each of some of this graph's ``nodes``; it remembers its ``origin``."""
-        bundles = nodes.select(F.col("at").alias("origin"), "at", "degree", F.lit(float(walkers)).alias("walkers"))
+    def depart(self, origins: DataFrame, walkers: Column) -> DataFrame:
+        """Send a bundle of ``walkers`` along every edge that leaves ``origins``, some of this graph's nodes."""
+        bundles = origins.select("node", F.col("at").alias("origin"), walkers.cast("double").alias("walkers"))
+        departed = self.steps.join(bundles, "node").select("origin", "at", "degree", "walkers")
         # The rows multiply from here on, so they are spread over more tasks than their size would suggest.
-        return bundles.repartition(shuffle_partitions(nodes.sparkSession), "origin")
+        return departed.repartition(shuffle_partitions(origins.sparkSession), "origin", "at")
 
     def step(self, bundles: DataFrame, seed: int) -> DataFrame:
         """Move every walker along one edge."""

@@ -7,12 +7,13 @@ from bibliomart.analytics.relations import authorships
 from bibliomart.graph.walks import WalkGraph
 from bibliomart.models.evaluation import publish_predictions
 from bibliomart.operators.frames import union_all
-from bibliomart.operators.joins import lookup, matching
+from bibliomart.operators.joins import lookup, matching, salted_lookup
 from bibliomart.operators.overlap import common_elements
 from bibliomart.scratch import materialize, temporary_tables
 from bibliomart.sources.tables import Source, open_tables
 
 _PAIR = ["author_id", "candidate_id"]
+_SKETCH_BITS = 10
 
 
 def recommend_collaborators(
@@ -26,14 +27,15 @@ def recommend_collaborators(
     """Suggest up to ``limit`` new co-authors for each author, learning from works up to ``last_year``.
 
     Candidates are ranked by the chance that a random walk reaches them from the author by way of a work,
-    a co-author and one of that co-author's works. Later works only serve to measure the recall.
+    a co-author and one of that co-author's works. Walks set out through every work of every author: ``walkers``
+    for an only work, fewer each the more there are. Later works only serve to measure the recall.
     """
     with temporary_tables():
         bylines = materialize(authorships(open_tables(spark, source), "publication_year"))
         past = bylines.where(F.col("publication_year") <= last_year).drop("publication_year")
         joint_works = past.groupBy("work_id").count().where(F.col("count") > 1)
         past = materialize(lookup(past, joint_works, "work_id", "left_semi"))
-        future = matching(bylines.where(F.col("publication_year") > last_year), past, "author_id")
+        future = materialize(matching(bylines.where(F.col("publication_year") > last_year), past, "author_id"))
 
         candidates = materialize(_reached_authors(past, walkers))
         acquainted = common_elements(candidates.select(*_PAIR), past, "author_id", "work_id")
@@ -52,12 +54,13 @@ def mean_recall(suggestions: DataFrame, past: DataFrame, future: DataFrame) -> D
     """The mean share of an author's new partners in ``future`` that were suggested.
 
     New partners are counted by merging sketches of bylines, without listing pairs of authors. The count
-    is exact up to 4,096 partners, and an estimate within a few percent beyond that.
+    is exact for an author with up to 1,024 co-authors in each period, and a rough estimate for the others.
     """
 
     def circles(bylines: DataFrame, name: str) -> DataFrame:
-        sketches = bylines.groupBy("work_id").agg(F.theta_sketch_agg("author_id").alias("byline"))
-        return lookup(bylines, sketches, "work_id").groupBy("author_id").agg(F.theta_union_agg("byline").alias(name))
+        sketches = bylines.groupBy("work_id").agg(F.theta_sketch_agg("author_id", _SKETCH_BITS).alias("byline"))
+        signed = salted_lookup(bylines, sketches, "work_id")
+        return signed.groupBy("author_id").agg(F.theta_union_agg("byline", _SKETCH_BITS).alias(name))
 
     gained = F.theta_sketch_estimate(F.theta_difference("later", "earlier"))
     partners = circles(future, "later").join(circles(past, "earlier"), "author_id")
@@ -84,7 +87,7 @@ def _reached_authors(bylines: DataFrame, walkers: int) -> DataFrame:
     graph = WalkGraph.of(union_all([edges.toDF("node", "neighbour"), edges.toDF("neighbour", "node")]))
     authors = graph.nodes.where(F.col("node").startswith("a"))
     left_home = F.col("at") != F.col("origin")
-    coauthors = graph.step(graph.step(graph.start(authors, walkers), 1), 2).where(left_home)
+    coauthors = graph.step(graph.depart(authors, F.ceil(walkers / F.sqrt("degree"))), 2).where(left_home)
     further = graph.step(graph.step(coauthors, 3), 4).where(left_home)
 
     names = authors.select("at", F.expr("substring(node, 2)"))

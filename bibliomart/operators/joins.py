@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomart.operators.frames import union_all
+from bibliomart.session import shuffle_partitions
 
 Key = str | Sequence[str]
 
@@ -30,6 +31,30 @@ def lookup(rows: DataFrame, table: DataFrame, key: Key, how: str = "inner") -> D
     return rows.join(table.withColumns({name: F.greatest(name, name) for name in names}), names, how)
 
 
+def salted_lookup(rows: DataFrame, table: DataFrame, key: str, shard_size: int = 4096) -> DataFrame:
+    """An inner join whose output is far larger than ``rows``, which adaptive execution cannot foresee.
+
+    A hot key's rows are salted into shards of about ``shard_size``, and each shard gets a copy of that key's
+    part of ``table``. Other keys are not copied.
+    """
+    shards = rows.groupBy(key).agg(F.ceil(F.count("*") / shard_size).alias("_shards")).where("_shards > 1")
+    count = F.coalesce("_shards", F.lit(1))
+    salted = lookup(rows, shards, key, "left").select(*rows.columns, shard_of(count, *rows.columns).alias("_shard"))
+    copies = table.join(shards, key, "left").select(*table.columns, each_shard(count).alias("_shard"))
+    spread_out = salted.repartition(shuffle_partitions(rows.sparkSession), key, "_shard")
+    return spread_out.join(copies, [key, "_shard"]).drop("_shard")
+
+
+def shard_of(shards: Column, *columns: str) -> Column:
+    """A salt from 0 up to ``shards``. It depends only on the row, so a rerun task assigns the same one."""
+    return F.pmod(F.xxhash64(*columns), shards)
+
+
+def each_shard(shards: Column) -> Column:
+    """One copy of the row for every value of ``shard_of``."""
+    return F.explode(F.sequence(F.lit(0).cast("bigint"), shards - 1))
+
+
 def matching(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. Both sides may have hot keys."""
     return lookup(rows, others.select(*key_columns(key)).distinct(), key, "left_semi")

@@ -7,7 +7,7 @@ element that very many sets contain does not pair all of them up.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from bibliomart.operators.joins import lookup
+from bibliomart.operators.joins import each_shard, lookup, shard_of
 from bibliomart.scratch import materialize
 from bibliomart.session import shuffle_partitions
 
@@ -123,8 +123,8 @@ def _meetings(entries: DataFrame, order: Column, tile_size: int) -> DataFrame:
     copies = (
         lookup(entries, crowded, "element", "left")
         .fillna({"strips": 1})
-        .withColumn("own_strip", F.pmod(F.xxhash64("owner"), strips))
-        .withColumn("other_strip", F.explode(F.sequence(F.lit(0).cast("bigint"), strips - 1)))
+        .withColumn("own_strip", shard_of(strips, "owner"))
+        .withColumn("other_strip", each_shard(strips))
     )
     # The join's output is far larger than its input, so its partitions must not be merged by input size.
     partitions, key = shuffle_partitions(entries.sparkSession), ["element", "tile"]

@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from pyspark.sql import DataFrame
+
 # Limits on stored text, in code points.
 MAX_CODE_LENGTH = 255
 MAX_TITLE_LENGTH = 5000
@@ -32,6 +34,10 @@ class TableSpec:
     def ddl(self) -> str:
         return to_ddl(self.columns)
 
+    def conform(self, rows: DataFrame) -> DataFrame:
+        """Just this table's columns of ``rows``, in their declared order and types."""
+        return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in self.columns.items()))
+
 
 def to_ddl(columns: Mapping[str, str]) -> str:
     return ", ".join(f"{name} {data_type}" for name, data_type in columns.items())

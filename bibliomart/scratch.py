@@ -58,7 +58,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     return table
 
 
-def materialize_observed(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+def materialize_observed(rows: DataFrame, /, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """``materialize``, also returning aggregates that were taken during the write at no extra scan."""
     observation = Observation()
     table = materialize(rows.observe(observation, *(value.alias(name) for name, value in aggregates.items())))

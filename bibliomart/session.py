@@ -1,7 +1,8 @@
 """Session settings that the jobs rely on, and concurrent submission of independent jobs."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
 from typing import Any
 
@@ -49,6 +50,22 @@ def apply_defaults(spark: SparkSession) -> None:
             spark.conf.set(name, value)
 
 
+@contextmanager
+def overridden(spark: SparkSession, settings: Mapping[str, str | int]) -> Iterator[None]:
+    """Change settings for the length of a block. A stream that starts inside it keeps them."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def runs_on_one_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 

@@ -8,6 +8,8 @@ from bibliomart import files
 from bibliomart.operators.frames import literal_table
 from bibliomart.schemas import TableSpec
 
+_READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
+
 
 def land(rows: DataFrame, landing: str) -> None:
     """Add one delivery. It is written under a hidden name first, so readers never see a part of it."""
@@ -16,8 +18,9 @@ def land(rows: DataFrame, landing: str) -> None:
     files.reveal(rows.sparkSession, f"{landing}/_{name}", f"{landing}/{name}")
 
 
-def read_landed(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
-    return spark.read.schema(spec.ddl).option("recursiveFileLookup", True).parquet(landing)
+def read_landed(spark: SparkSession, landing: str, spec: TableSpec, file_format: str = "parquet") -> DataFrame:
+    """Everything delivered so far. Other tools may deliver JSON lines, in which a broken line is an error."""
+    return spark.read.load(landing, file_format, spec.ddl, **_READ_OPTIONS)
 
 
 def landed_so_far(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
@@ -25,11 +28,6 @@ def landed_so_far(spark: SparkSession, landing: str, spec: TableSpec) -> DataFra
     return read_landed(spark, landing, spec) if files.exists(spark, landing) else literal_table(spark, [], spec.ddl)
 
 
-def stream_landed(spark: SparkSession, landing: str, spec: TableSpec) -> DataFrame:
+def stream_landed(spark: SparkSession, landing: str, spec: TableSpec, file_format: str = "parquet") -> DataFrame:
     """The folder as a stream whose increments are whole deliveries, however old their files are."""
-    return (
-        spark.readStream.schema(spec.ddl)
-        .option("recursiveFileLookup", True)
-        .option("maxFileAge", "36500d")
-        .parquet(landing)
-    )
+    return spark.readStream.load(landing, file_format, spec.ddl, maxFileAge="36500d", **_READ_OPTIONS)

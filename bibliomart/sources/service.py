@@ -1,5 +1,6 @@
 """Calls to the cursor-paged catalog service. This module runs inside the tasks of a harvest."""
 
+import gzip
 import http.client
 import json
 import random
@@ -63,13 +64,15 @@ class HttpService:
             "mailto": self.contact,
         }
         encoded = urllib.parse.urlencode({name: value for name, value in query.items() if value})
-        call = urllib.request.Request(f"{self.url}?{encoded}", headers={"User-Agent": "bibliomart"})
+        headers = {"User-Agent": "bibliomart", "Accept-Encoding": "gzip"}
+        call = urllib.request.Request(f"{self.url}?{encoded}", headers=headers)
         try:
             with urllib.request.urlopen(call, timeout=request.timeout_seconds) as answer:
-                return Response(answer.status, answer.read().decode(errors="replace"))
+                content = gzip.open(answer) if answer.headers.get("Content-Encoding") == "gzip" else answer
+                return Response(answer.status, content.read().decode(errors="replace"))
         except urllib.error.HTTPError as refusal:
             return Response(refusal.code)
-        except (OSError, http.client.HTTPException) as error:
+        except (OSError, EOFError, http.client.HTTPException) as error:
             timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
             return Response(None, failure="timeout" if timed_out else "connection")
 
@@ -84,7 +87,7 @@ class FetchPolicy:
     page_size: int = MAX_PAGE_SIZE
     timeout_seconds: float = TIMEOUT_SECONDS
     max_calls: int = MAX_CALLS
-    base_wait_seconds: int = 1
+    base_wait_seconds: float = 1
     max_pages: int | None = None
     sleep: Callable[[float], None] = time.sleep
 
@@ -155,8 +158,8 @@ def _call_with_retries(service: Service, fetch: Fetch, policy: FetchPolicy) -> N
         if response.status is not None and response.status not in RETRYABLE_STATUSES:
             fetch.outcome = "http_error"
             return
-        wait = policy.base_wait_seconds << (call_no - 1)
-        fetch.backoff_seconds += wait
+        wait = policy.base_wait_seconds * 2 ** (call_no - 1)
+        fetch.backoff_seconds += round(wait)
         if call_no < policy.max_calls:
             policy.sleep(wait + random.random())
     fetch.outcome = "gave_up"

@@ -175,7 +175,7 @@ class Draft:
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
         """Add rows whose keys are new, and return them as written."""
-        folder = self.store.write_folder(spec.name, _conformed(rows, spec))
+        folder = self.store.write_folder(spec.name, spec.conform(rows))
         self._tables[spec.name] = replace(self._tables[spec.name], folders=[*self._with_room(spec), folder])
         return self.store.scan(spec.ddl, [folder])
 
@@ -186,13 +186,13 @@ class Draft:
         """
         table = self._tables[spec.name]
         if self.store.is_small(table):
-            self.put(spec.name, _revised(self.preview()[spec.name], _conformed(rows, spec), table.key))
+            self.put(spec.name, _revised(self.preview()[spec.name], spec.conform(rows), table.key))
             return
         if is_new is not None:
             self.append(spec, rows.where(is_new))
             rows = rows.where(~is_new)
         earlier = self.store.scan(table.ddl, [table.overlay] if table.overlay else [])
-        overlay = self.store.write_folder(spec.name, _revised(earlier, _conformed(rows, spec), table.key))
+        overlay = self.store.write_folder(spec.name, _revised(earlier, spec.conform(rows), table.key))
         table = self._tables[spec.name] = replace(self._tables[spec.name], overlay=overlay)
         size = self.store.commits.size_in_bytes
         if size(overlay) > self.store.limits.max_overlay_share * size(*table.folders):
@@ -221,9 +221,5 @@ class Draft:
         return [*largest_first[:kept], merged]
 
 
-def _conformed(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    return rows.selectExpr(*(f"CAST({name} AS {kind}) AS {name}" for name, kind in spec.columns.items()))
-
-
 def _revised(rows: DataFrame, revisions: DataFrame, key: list[str]) -> DataFrame:
     return rows.join(revisions, key, "left_anti").select(*rows.columns).unionByName(revisions)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bibliomart.operators.dedup import thinned
 from bibliomart.schemas import FETCH_ATTEMPTS, TableSpec
+from bibliomart.session import overridden
 from bibliomart.sources.service import MAX_CALLS, RETRYABLE_STATUSES
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
@@ -54,10 +55,18 @@ def hourly_health(attempts: DataFrame) -> DataFrame:
     )
 
 
-def start_fetch_health(attempts: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Keep ``fetch_health`` current. It has one row per hour, so every increment publishes it whole."""
+def start_fetch_health(
+    attempts: DataFrame, store: TableStore, interval: str | None = None, state_partitions: int | None = None
+) -> StreamingQuery:
+    """Keep ``fetch_health`` current. It has one row per hour, so every increment publishes it whole.
+
+    The first start fixes ``state_partitions`` for good. The default is one per core, because every increment
+    commits each of them, however few calls it brings.
+    """
     store.create([FETCH_HEALTH])
-    return start_stream(hourly_health(attempts), store, "fetch-health", partial(_publish, store), interval, "complete")
+    hours, partitions = hourly_health(attempts), state_partitions or store.spark.sparkContext.defaultParallelism
+    with overridden(attempts.sparkSession, {"spark.sql.shuffle.partitions": partitions}):
+        return start_stream(hours, store, "fetch-health", partial(_publish, store), interval, "complete")
 
 
 def stream_fetch_health(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:

@@ -1,13 +1,14 @@
 import os
 from collections.abc import Callable, Iterator
+from contextlib import ExitStack
 from itertools import count
 from pathlib import Path
 
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
-from bibliomart.session import build_session
+from bibliomart.session import build_session, overridden
 from tests.building import write_tables
 from tests.odd_corpus import odd_corpus
 
@@ -56,24 +57,22 @@ def tables(spark, tmp_path) -> Callable[..., str]:
 @pytest.fixture
 def plans_of(monkeypatch, capsys) -> Callable[[DataFrame], str]:
     """The physical plans of a result and of every table that was written on the way to it."""
-    write = ClassicDataFrame.write
-    monkeypatch.setattr(ClassicDataFrame, "write", property(lambda rows: rows.explain() or write.fget(rows)))
-    return lambda result: result.explain() or capsys.readouterr().out
+    plain_writer = ClassicDataFrame.write.fget
+
+    def explaining_writer(rows: DataFrame) -> DataFrameWriter:
+        rows.explain()
+        return plain_writer(rows)
+
+    def plans(result: DataFrame) -> str:
+        result.explain()
+        return capsys.readouterr().out
+
+    monkeypatch.setattr(ClassicDataFrame, "write", property(explaining_writer))
+    return plans
 
 
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[dict], None]]:
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(overridden(spark, settings))

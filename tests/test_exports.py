@@ -1,6 +1,7 @@
 """Exports come back exactly as they were stored. The database is an in-memory one inside Spark's process."""
 
 import json
+from datetime import date
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -55,6 +56,13 @@ def test_parents_go_first_and_a_table_that_arrived_twice_is_written_again(spark,
     assert written.index("dim_institutions") < written.index("dim_authors") < written.index("bridge_work_authors")
 
 
+def test_a_value_that_changes_on_the_way_fails_the_export(spark, tables):
+    """JDBC dates skip the ten days that the calendar reform dropped."""
+    source = tables(dim_authors=[(1, "A1", None, None, date(1582, 10, 10), None, True)])
+    with pytest.raises(jdbc.ExportError, match="changed some values of dim_authors"):
+        jdbc.export_jdbc(spark, source)
+
+
 def test_an_unreachable_database_fails_before_any_write(spark, tables, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: pytest.fail("nothing may be written"))
     with pytest.raises(jdbc.ExportError, match="cannot connect"):

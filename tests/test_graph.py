@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
 from bibliomart.analytics.authors import coauthor_pairs
 from bibliomart.graph import influence, messages, sql
@@ -53,9 +54,9 @@ def test_a_hub_does_not_merge_the_groups_it_touches(spark):
     assert [{found[node] for node in group} for group in groups] == [{group[0]} for group in groups]
 
 
-def test_research_communities_are_modular_and_stay_within_components(spark, supplied):
-    pairs = [row[:2] for row in coauthor_pairs(spark, supplied).collect()]
-    rows = rows_of(research_communities(spark, supplied))
+def test_research_communities_are_modular_and_stay_within_components(spark, any_tables, supplied):
+    pairs = [row[:2] for row in coauthor_pairs(spark, any_tables).collect()]
+    rows = rows_of(research_communities(spark, any_tables))
     community, members = {author: name for author, name, _ in rows}, defaultdict(set)
     for author, name in community.items():
         members[name].add(author)
@@ -66,7 +67,8 @@ def test_research_communities_are_modular_and_stay_within_components(spark, supp
 
     inside = sum(community[a] == community[b] for a, b in pairs)
     ends = Counter(community[author] for pair in pairs for author in pair)
-    assert inside / len(pairs) - sum((count / (2 * len(pairs))) ** 2 for count in ends.values()) >= 0.8
+    modularity = inside / len(pairs) - sum((count / (2 * len(pairs))) ** 2 for count in ends.values())
+    assert modularity >= (0.8 if any_tables == supplied else 0)
 
 
 def test_generations_follow_a_long_cycle_to_its_end(spark, tables):
@@ -96,7 +98,7 @@ def test_large_bundles_divide_exactly_and_small_ones_lose_no_walker(spark):
     leaves = graph.nodes.where("node > 0")
 
     def after_two_steps(walkers: int) -> list:
-        return graph.step(graph.step(graph.start(leaves, walkers), 1), 2).collect()
+        return graph.step(graph.depart(leaves, F.lit(walkers)), 2).collect()
 
     assert Counter(bundle.walkers for bundle in after_two_steps(80)) == {2.0: 40 * 40}
     thin = after_two_steps(10)

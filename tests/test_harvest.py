@@ -1,5 +1,6 @@
 """Fetching from a made-up service that answers in-process. No request leaves the tests."""
 
+import gzip
 import io
 import urllib.error
 import urllib.parse
@@ -81,12 +82,13 @@ def test_oversized_pages_are_not_requested():
         FetchPolicy(page_size=201)
 
 
-def test_a_live_call_asks_for_the_needed_fields_with_a_timeout(monkeypatch):
+@pytest.mark.parametrize(("headers", "encode"), [({}, bytes), ({"Content-Encoding": "gzip"}, gzip.compress)])
+def test_a_live_call_asks_for_the_needed_fields_with_a_timeout(monkeypatch, headers, encode):
     asked = {}
 
     def answer(call, timeout):
         asked.update(urllib.parse.parse_qsl(urllib.parse.urlparse(call.full_url).query), timeout=timeout)
-        return type("Answer", (io.BytesIO,), {"status": 200})("𝒳".encode())
+        return type("Answer", (io.BytesIO,), {"status": 200, "headers": headers})(encode("𝒳".encode()))
 
     monkeypatch.setattr(urllib.request, "urlopen", answer)
     service = HttpService("https://catalog.example/works", "team@example.org")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bibliomart.operators.dedup import first_rows, last_rows, thinned
 from bibliomart.operators.frames import count_each, literal_table
-from bibliomart.operators.joins import lookup, prefiltered
+from bibliomart.operators.joins import lookup, prefiltered, salted_lookup
 from bibliomart.operators.numbering import MAX_TOP_ROWS, nth_row, with_row_number, with_running_total
 from bibliomart.operators.overlap import common_elements, overlapping_pairs
 from bibliomart.operators.sequences import GroupOrder, fill_forward, with_neighbours
@@ -170,6 +170,15 @@ def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, how):
     assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
 
 
+def test_a_salted_join_equals_a_plain_one_and_shares_out_the_hot_key(spark):
+    rows = spark.range(3000).selectExpr("id", "if(id % 3 = 0, 0, id % 50) AS key")
+    table = spark.range(80).selectExpr("id % 40 AS key", "id AS value")
+    joined = salted_lookup(rows, table, "key", shard_size=20)
+    assert rows_of(joined) == rows_of(rows.join(table, "key"))
+    per_task = joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()
+    assert max(hot for _, hot in per_task) < sum(hot for _, hot in per_task) / 3
+
+
 @pytest.mark.parametrize(("words", "most_others"), [(1, 100_000), (256, 1_000)])
 def test_a_prefilter_loses_no_match_even_when_it_is_full(spark, words, most_others):
     rows = spark.range(100_000).selectExpr("id AS number", "CAST(id AS string) AS name", "id % 100 = 0 AS wanted")

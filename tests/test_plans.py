@@ -6,8 +6,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from bibliomart.analytics import estimates
 from bibliomart.analytics.concepts import top_works_per_concept
 from bibliomart.analytics.works import publication_trends, top_cited_works
+from bibliomart.graph import collaboration, influence
+from bibliomart.models import clusters, collaborators, identities, prediction
 from bibliomart.plans.load import load
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import open_tables
@@ -15,6 +18,20 @@ from bibliomart.staging.entities import extract_references
 from tests.building import as_sent, body, page, record
 from tests.comparing import assert_scalable
 
+JOBS_WITHOUT_SQL = [
+    estimates.approx_authors_per_concept,
+    estimates.approx_citation_quantiles,
+    estimates.approx_frequent_entities,
+    influence.approx_citation_reach,
+    collaboration.research_communities,
+    clusters.cluster_authors_by_field,
+    collaborators.recommend_collaborators,
+    identities.resolve_author_identities,
+    prediction.predict_citation_count,
+    prediction.predict_work_type,
+    prediction.tag_work_fields,
+]
+
 
 def test_unscalable_plans_are_recognised(spark, plans_of):
     numbers = spark.range(3)
@@ -23,6 +40,11 @@ def test_unscalable_plans_are_recognised(spark, plans_of):
             assert_scalable(plans_of(bad))
 
 
+@pytest.mark.parametrize("job", JOBS_WITHOUT_SQL, ids=lambda job: job.__name__)
+def test_estimates_and_models_have_scalable_plans(spark, odd, plans_of, job):
+    assert_scalable(plans_of(job(spark, odd)))
+
+
 def test_the_year_filter_reaches_a_scan_of_two_columns(spark, odd, plans_of):
     plan = plans_of(publication_trends(spark, odd))
     assert "GreaterThanOrEqual(publication_year,2006)" in plan
