@@ -111,6 +111,7 @@ def _merging(parser: Parser) -> None:
     _id_prefix(parser)
     parser.add_argument("--harvest", default="default", help="name of this series of page numbers")
     parser.add_argument("--citation-scope", choices=["warehouse", "batch"], default="warehouse")
+    parser.add_argument("--reject-overlong", action="store_true", help="quarantine over-long ids instead of failing")
 
 
 def _result(parser: Parser) -> None:

@@ -3,6 +3,7 @@
 import logging
 import os
 from argparse import Namespace
+from dataclasses import fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,8 @@ from pyspark.sql import functions as F
 from bibliomart.operators.frames import literal_table
 from bibliomart.plans.backfill import complete_citations
 from bibliomart.plans.deletion import REFUSED_REQUESTS, delete_rows
-from bibliomart.plans.load import LoadOptions, create_tables, load_in_commits
+from bibliomart.plans.intake import LoadOptions
+from bibliomart.plans.load import create_tables, load_in_commits
 from bibliomart.plans.repair import repair_warehouse
 from bibliomart.plans.report import analysis_report
 from bibliomart.plans.sync import sync
@@ -182,7 +184,7 @@ def _stream(spark: SparkSession, arguments: Namespace, spec: TableSpec) -> DataF
 
 
 def _load_options(arguments: Namespace) -> LoadOptions:
-    return LoadOptions(arguments.harvest, arguments.target, arguments.id_prefix, arguments.citation_scope)
+    return LoadOptions(**{option.name: getattr(arguments, option.name) for option in fields(LoadOptions)})
 
 
 def _report_load(loaded: int, consumed: int, works: int, target: int | None) -> None:

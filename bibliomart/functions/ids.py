@@ -1,20 +1,23 @@
 """Entity ids, which the service sends as URLs, short ids or something in between."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from bibliomart.functions.text import non_empty
+
 ID_PREFIX = "https://catalog.example/"
 
-# Every Unicode white-space character; the ideographic space is the last one.
-WHITESPACE = "".join(character for character in map(chr, range(0x3001)) if character.isspace())
+# Unicode white space, and the four separator controls that Python's ``str.strip`` removes as well.
+_BLANK = r"[\p{IsWhite_Space}\x1c-\x1f]"
 
 
 def clean_id(raw: Column, prefix: str = ID_PREFIX) -> Column:
     """The short id: trimmed, cut to the last path segment if it starts with ``prefix``, null if empty."""
-    trimmed = F.btrim(raw, F.lit(WHITESPACE))
-    short = F.when(trimmed.startswith(prefix), F.substring_index(trimmed, "/", -1)).otherwise(trimmed)
-    # Trimming by a character set is slow. Nearly all ids are URLs ending in plain ASCII and need none.
+    lead = rf"\A{_BLANK}*+(?:(?={re.escape(prefix)})(?s:.*)/)?"
+    trail = rf"(?<!{_BLANK}){_BLANK}++\z"
+    cleaned = non_empty(F.regexp_replace(raw, f"{lead}|{trail}", ""))
+    # The pattern is slow. Nearly all ids are URLs that end in plain ASCII and can do without it.
     ends_plainly = F.substring(raw.cast("binary"), -1, 1).between(F.lit(b"0"), F.lit(b"z"))
-    return F.when(raw.startswith(prefix) & ends_plainly, F.substring_index(raw, "/", -1)).otherwise(
-        F.nullif(short, F.lit(""))
-    )
+    return F.when(raw.startswith(prefix) & ends_plainly, F.substring_index(raw, "/", -1)).otherwise(cleaned)

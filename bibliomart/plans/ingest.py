@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from bibliomart.analytics.overview import row_counts
 from bibliomart.operators.frames import literal_table
 from bibliomart.operators.joins import with_counts
-from bibliomart.plans.load import LoadOptions, create_tables, load
+from bibliomart.plans.intake import LoadOptions
+from bibliomart.plans.load import create_tables, load
 from bibliomart.plans.summaries import table_changes
 from bibliomart.schemas import DIM_AUTHORS, FACT_WORKS, TARGET_WORKS, TRIAL_WORKS, WAREHOUSE_TABLES
 from bibliomart.sources.store import Snapshot

@@ -10,7 +10,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomart.plans.load import LoadOptions, load
+from bibliomart.plans.intake import LoadOptions
+from bibliomart.plans.load import load
 from bibliomart.schemas import TARGET_WORKS, WORK_PAGES
 from bibliomart.sources.harvest import Harvester
 from bibliomart.sources.landing import landed_so_far

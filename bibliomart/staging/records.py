@@ -16,7 +16,7 @@ from bibliomart.operators.dedup import last_rows
 from bibliomart.operators.frames import union_all
 from bibliomart.operators.numbering import nth_row
 from bibliomart.operators.splitting import spread, widening_ranges
-from bibliomart.schemas import COUNTRY_CODE_LENGTH, MAX_TITLE_LENGTH, TRIAL_WORKS, WORK_FIELDS
+from bibliomart.schemas import COUNTRY_CODE_LENGTH, MAX_CODE_LENGTH, MAX_TITLE_LENGTH, TRIAL_WORKS, WORK_FIELDS
 from bibliomart.session import concurrently
 from bibliomart.sources.pages import decode_pages
 from bibliomart.sources.tables import Source, open_tables, output_store
@@ -58,15 +58,19 @@ def with_verdict(raw: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
 
 
 def judged_records(incoming: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
-    """Landed pages or decoded records as records with a ``verdict`` and their JSON ``payload``.
+    """Landed pages or decoded records as records with a ``verdict``.
 
     A page without records keeps one row, whose verdict says why it has none.
     """
     if "body" in incoming.columns:
         judged = with_verdict(decode_pages(incoming), id_prefix)
         return judged.withColumn("verdict", F.coalesce("defect", "verdict"))
-    judged = with_verdict(spread(incoming, max_bytes_per_core=1 << 20), id_prefix)
-    return judged.withColumn("payload", F.to_json(F.struct(*WORK_FIELDS)))
+    return with_verdict(spread(incoming, max_bytes_per_core=1 << 20), id_prefix)
+
+
+def original_text(judged: DataFrame) -> Column:
+    """A judged record as JSON: the text that it was decoded from, or else its fields."""
+    return F.col("payload") if "payload" in judged.columns else F.to_json(F.struct(*WORK_FIELDS))
 
 
 def clean_columns(id_prefix: str = ID_PREFIX) -> list[Column]:
@@ -112,6 +116,15 @@ def clean_columns(id_prefix: str = ID_PREFIX) -> list[Column]:
     ]
 
 
+def has_overlong_code(record: Column) -> Column:
+    """Whether a struct of ``clean_columns`` has an id, a type or a registry code that is too long to store."""
+    own = F.array(record["work_id"], record["type"])
+    institutions = (record["authors"]["institution"][name] for name in ("institution_id", "ror", "type"))
+    lists = F.array(own, record["authors"]["author_id"], record["concepts"]["concept_id"], *institutions)
+    codes = F.flatten(F.array_compact(lists))
+    return F.exists(codes, lambda code: F.length(code) > MAX_CODE_LENGTH)
+
+
 def accepted_records(incoming: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
     """The clean form of every accepted record, from landed pages or decoded records."""
     judged = judged_records(incoming, id_prefix)

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from bibliomart.plans.load import LoadOptions, create_tables, load
+from bibliomart.plans.intake import LoadOptions
+from bibliomart.plans.load import create_tables, load
 from bibliomart.schemas import WORK_PAGES
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store

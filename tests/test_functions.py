@@ -32,6 +32,11 @@ def test_ids_are_trimmed_and_shortened(spark):
     assert evaluate(spark, clean_id, list(cases)) == list(cases.values())
 
 
+def test_every_kind_and_any_amount_of_white_space_is_trimmed_and_nothing_else(spark):
+    padded = [f"{chr(code)}W7{chr(code)}" for code in range(0x3100)] + ["W" + " " * 200_000 + "7 "]
+    assert evaluate(spark, clean_id, padded) == [raw.strip() for raw in padded]
+
+
 def test_the_id_prefix_is_a_parameter(spark):
     cleaned = evaluate(spark, lambda raw: clean_id(raw, "urn:x/"), ["urn:x/W1", f"{ID_PREFIX}W1"])
     assert cleaned == ["W1", f"{ID_PREFIX}W1"]

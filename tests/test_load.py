@@ -7,7 +7,8 @@ import pytest
 
 from bibliomart.plans import sql
 from bibliomart.plans.backfill import backfill_citations, complete_citations
-from bibliomart.plans.load import LoadOptions, create_tables, load, load_in_commits
+from bibliomart.plans.intake import LoadOptions
+from bibliomart.plans.load import create_tables, load, load_in_commits
 from bibliomart.plans.recovery import FailingStore, StorageOutage
 from bibliomart.quality.constraints import ConstraintViolation, check_constraints
 from bibliomart.schemas import RAW_WORKS, WAREHOUSE_TABLES, WORK_PAGES
@@ -173,6 +174,17 @@ def test_a_load_that_would_break_a_constraint_publishes_nothing(store):
     assert store.snapshot() == before
 
 
+def test_records_with_overlong_codes_can_be_quarantined_instead(store):
+    long, fitting = "x" * 256, "𝒳" * 255
+    faults = [{"id": long}, {"type": long}, {"authorships": [authorship(long)]}, {"concepts": [{"id": long}]}]
+    faults += [{"authorships": [{"institutions": [{"id": "I1", name: long}]}]} for name in ("id", "ror", "type")]
+    records = [record(0, seq, "W1") | fault for seq, fault in enumerate(faults)]
+    loaded = load_records(store, [*records, record(0, 9, fitting, referenced_works=[long])], reject_overlong=True)
+    assert rows_of(loaded.snapshot["fact_works"]) == [work(fitting, None)]
+    rejected = loaded.snapshot["quarantine"].collect()
+    assert [(row.reason, long in row.payload) for row in rejected] == [("overlong_code", True)] * len(faults)
+
+
 def test_stored_faults_do_not_block_a_load_but_new_values_are_judged(spark, tables, tmp_path):
     long_id = "W" * 256
     given = open_tables(spark, tables(fact_works=[work(long_id, kind="t" * 256)]))

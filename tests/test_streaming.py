@@ -7,7 +7,8 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from bibliomart.analytics.works import AS_OF_YEAR, recent_trends
-from bibliomart.plans.load import LoadOptions, load
+from bibliomart.plans.intake import LoadOptions
+from bibliomart.plans.load import load
 from bibliomart.schemas import FETCH_ATTEMPTS, RAW_WORKS, WORK_PAGES, TableSpec
 from bibliomart.sources.landing import land, stream_landed
 from bibliomart.sources.store import Draft, TableLimits, TableStore
