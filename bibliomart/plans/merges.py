@@ -55,17 +55,17 @@ def add_author_versions_and_links(draft: Draft, records: DataFrame) -> Changes:
     versions, linked = concurrently(
         records.sparkSession,
         lambda: _upsert(draft, DIM_AUTHORS, history.revisions()),
-        lambda: _append(draft, BRIDGE_WORK_AUTHORS, links),
+        lambda: _link(draft, BRIDGE_WORK_AUTHORS, links),
     )
     return versions | linked
 
 
 def add_concept_links(draft: Draft, records: DataFrame) -> Changes:
-    return _append(draft, BRIDGE_WORK_CONCEPTS, changes.new_concept_links(records, draft.base))
+    return _link(draft, BRIDGE_WORK_CONCEPTS, changes.new_concept_links(records, draft.base))
 
 
 def add_citations(draft: Draft, records: DataFrame, scope: changes.CitationScope = "warehouse") -> Changes:
-    return _append(draft, BRIDGE_WORK_CITATIONS, changes.new_citations(records, draft.base, scope))
+    return _link(draft, BRIDGE_WORK_CITATIONS, changes.new_citations(records, draft.base, scope))
 
 
 def merge_institutions(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
@@ -94,23 +94,23 @@ def scd2_authors(spark: SparkSession, source: Source) -> DataFrame:
 def link_work_authors(spark: SparkSession, source: Source) -> DataFrame:
     """``bridge_work_authors`` with each incoming work linked to the versions current after its page."""
     merged = _merge_into_copy(spark, source, None, _on_bylines(add_author_versions_and_links))
-    return _links(merged, BRIDGE_WORK_AUTHORS)
+    return _distinct_links(merged, BRIDGE_WORK_AUTHORS)
 
 
 def link_work_concepts(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``bridge_work_concepts`` with the concepts of the incoming works. No link is ever removed."""
-    return _links(_merge_into_copy(spark, source, destination, add_concept_links), BRIDGE_WORK_CONCEPTS)
+    return _distinct_links(_merge_into_copy(spark, source, destination, add_concept_links), BRIDGE_WORK_CONCEPTS)
 
 
 def bridge_citations_batch(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``bridge_work_citations`` with the incoming citations of works of the same page."""
     merged = _merge_into_copy(spark, source, destination, partial(add_citations, scope="batch"))
-    return _links(merged, BRIDGE_WORK_CITATIONS)
+    return _distinct_links(merged, BRIDGE_WORK_CITATIONS)
 
 
 def bridge_citations_warehouse(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``bridge_work_citations`` with the incoming citations of works stored by the end of their page."""
-    return _links(_merge_into_copy(spark, source, destination, add_citations), BRIDGE_WORK_CITATIONS)
+    return _distinct_links(_merge_into_copy(spark, source, destination, add_citations), BRIDGE_WORK_CITATIONS)
 
 
 def _merge_into_copy(spark: SparkSession, source: Source, destination: str | None, step: Step) -> Snapshot:
@@ -125,7 +125,7 @@ def _on_bylines(step: Step) -> Step:
     return lambda draft, records: step(draft, stage_bylines(records))
 
 
-def _links(tables: Snapshot, bridge: TableSpec) -> DataFrame:
+def _distinct_links(tables: Snapshot, bridge: TableSpec) -> DataFrame:
     """A merge never repairs stored rows, so a link that was stored twice is listed once only here."""
     return tables[bridge.name].distinct()
 
@@ -134,6 +134,11 @@ def _append(draft: Draft, spec: TableSpec, rows: DataFrame) -> Changes:
     return {spec.name: draft.append(spec, rows)}
 
 
+def _link(draft: Draft, bridge: TableSpec, links: DataFrame) -> Changes:
+    """A work's links are stored side by side, so they compress well and readers can count them per task."""
+    return _append(draft, bridge, links.hint("rebalance", bridge.key[0]).sortWithinPartitions(bridge.key[0]))
+
+
 def _upsert(draft: Draft, spec: TableSpec, rows: DataFrame) -> Changes:
     revisions = materialize(rows)
     draft.upsert(spec, revisions, is_new=F.isnull("stored"))
