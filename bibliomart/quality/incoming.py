@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomart.functions.numbers import percent_of
+from bibliomart.operators.frames import literal_table, union_all
 from bibliomart.operators.numbering import with_running_total
-from bibliomart.schemas import TARGET_WORKS
-from bibliomart.sources.pages import with_envelope
+from bibliomart.schemas import TARGET_WORKS, WORK_FIELDS
+from bibliomart.sources.pages import page_elements, with_envelope
 from bibliomart.sources.service import FIRST_CURSOR
 from bibliomart.sources.tables import Source, open_tables
 from bibliomart.staging.changes import first_arrivals, revised_works
@@ -55,6 +56,27 @@ def audit_cursor_chains(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def profile_page_fields(spark: SparkSession, source: Source) -> DataFrame:
+    """Count the landed records that have each top-level field, with the first and last page where it occurs.
+
+    A load ignores unknown fields and reads absent ones as null, so only this shows that the service has added,
+    renamed or dropped one. A field that ``is_loaded`` is listed even if no record has it.
+    """
+    elements = page_elements(open_tables(spark, source)["work_pages"])
+    records = elements.select("batch_id", "place", F.json_object_keys("text").alias("fields")).distinct()
+    present = records.select("batch_id", F.explode(F.array_distinct("fields")).alias("field"))
+    expected = literal_table(spark, [(name,) for name in WORK_FIELDS], "field string")
+    return (
+        union_all([present, expected])
+        .groupBy("field", F.col("field").isin(*WORK_FIELDS).alias("is_loaded"))
+        .agg(
+            F.count("batch_id").alias("records"),
+            F.min("batch_id").alias("first_batch_id"),
+            F.max("batch_id").alias("last_batch_id"),
+        )
+    )
+
+
 def load_progress(spark: SparkSession, source: Source, target: int = TARGET_WORKS) -> DataFrame:
     """Per page of ``raw_works``: records fetched, skipped and loaded, and how the warehouse nears ``target``."""
     tables = open_tables(spark, source)

@@ -1,8 +1,8 @@
 """The audits, stated in DuckDB SQL as an independent check."""
 
 from bibliomart.plans.sql import UPSERT_WORKS
-from bibliomart.schemas import WAREHOUSE_TABLES
-from bibliomart.sources.sql import READABLE_PAGES
+from bibliomart.schemas import WAREHOUSE_TABLES, WORK_FIELDS
+from bibliomart.sources.sql import DECODED_PAGES, READABLE_PAGES
 from bibliomart.staging.sql import STAGED_RECORDS
 
 _CONSTRAINT_COUNTS = [
@@ -120,3 +120,11 @@ SELECT work_id, s.cited_by_count AS stored_count, n.cited_by_count AS new_count,
        n.type AS new_type, new_count < stored_count AS count_fell
 FROM ({UPSERT_WORKS}) n JOIN fact_works s USING (work_id)
 WHERE new_count <> stored_count OR new_type IS DISTINCT FROM stored_type"""
+
+PROFILE_PAGE_FIELDS = f"""
+WITH {DECODED_PAGES},
+present AS (SELECT batch_id, unnest(list_distinct(json_keys(element))) AS field FROM elements),
+expected AS (SELECT unnest({list(WORK_FIELDS)}) AS field, true AS known)
+SELECT field, coalesce(known, false) AS is_loaded, count(batch_id) AS records, min(batch_id) AS first_batch_id,
+       max(batch_id) AS last_batch_id
+FROM present FULL JOIN expected USING (field) GROUP BY ALL"""

@@ -49,21 +49,28 @@ def with_envelope(pages: DataFrame) -> DataFrame:
     ).drop("_parsed")
 
 
-def decode_pages(pages: DataFrame) -> DataFrame:
-    """One row per record, shaped like ``raw_works``, with the place in the page as ``seq``.
+def page_elements(pages: DataFrame) -> DataFrame:
+    """The ``place`` and JSON ``text`` of each element of each page's results.
 
-    ``defect`` marks a malformed record, or the single row that stands for an empty or unreadable page.
-    Such a row has no field values. ``payload`` is the JSON text that the row came from.
+    A page without any keeps one row, with its ``body`` if it is not ``readable``.
     """
-    enveloped = with_envelope(pages)
-    items = enveloped.select(
+    listed = with_envelope(pages).select(
         "batch_id",
         "fetched_at",
         F.col("results").isNotNull().alias("readable"),
         F.when(F.col("results").isNull(), F.col("body")).alias("body"),
         _quoting_strings(F.col("results"), F.col("body")).alias("results"),
-    ).select("batch_id", "fetched_at", "readable", "body", F.posexplode_outer("results").alias("place", "text"))
-    typed = _evaluated_once(items, F.from_json("text", _RECORD, _STRICT_JSON), "record")
+    )
+    return listed.select("*", F.posexplode_outer("results").alias("place", "text")).drop("results")
+
+
+def decode_pages(pages: DataFrame) -> DataFrame:
+    """One row per record, shaped like ``raw_works``, with the place in the page as ``seq``.
+
+    ``defect`` marks a malformed record, or the single row that stands for an empty or unreadable page.
+    Such a row has no field values. ``payload`` is the JSON text that the row came from.
+    """
+    typed = _evaluated_once(page_elements(pages), F.from_json("text", _RECORD, _STRICT_JSON), "record")
 
     well_formed = F.col("text").startswith("{") & F.col("record._corrupt").isNull()
     defect = (
