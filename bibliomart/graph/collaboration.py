@@ -76,6 +76,7 @@ def communities(edges: DataFrame, min_gain: float = 0.002, max_passes: int = 30)
     neighbouring community to which it has the most links beyond those expected by chance, which keeps a hub
     from pulling everyone together. It stops when a pass gains less than ``min_gain`` in modularity.
     """
+    # Each edge knows its receiver's degree, which spares every pass a join.
     receivers = edges.groupBy("neighbour").agg(F.count("*").alias("degree"))
     with pinned(materialize(lookup(edges, receivers, "neighbour"))) as graph:
         labels = graph.degrees.withColumn("label", F.col("node"))

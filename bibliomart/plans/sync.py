@@ -2,7 +2,6 @@
 
 import logging
 from dataclasses import replace
-from fractions import Fraction
 from itertools import count
 from math import ceil
 from typing import NamedTuple
@@ -20,6 +19,9 @@ from bibliomart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
 
+# The most that a turn expects to fetch for each work that is still missing.
+MAX_RECORDS_PER_NEW_WORK = 1024
+
 
 class SyncResult(NamedTuple):
     """What one run did. ``failed_slices`` ended early; the next run tries them again unless they loop."""
@@ -37,8 +39,8 @@ def sync(store: TableStore, harvester: Harvester, slices: DataFrame, options: Lo
 
     Pages that an earlier run landed are loaded first, and nothing is fetched once the target is met. A turn
     asks for about as many records as are missing. Repeated and rejected records bring no new work, so each
-    further turn allows for twice as many of those. ``max_pages`` of the policy bounds a turn, and with it
-    the work that a failure can lose.
+    further turn asks for twice as many per missing work. ``max_pages`` of the policy bounds a turn, and
+    with it what a failure can lose.
     """
     options = options or LoadOptions()
     if options.target is None:
@@ -53,8 +55,8 @@ def sync(store: TableStore, harvester: Harvester, slices: DataFrame, options: Lo
         if works >= options.target or not waiting_count:
             break
 
-        wanted = (options.target - works) << turn
-        fetched = _sized_for(harvester, Fraction(wanted, waiting_count)).fetch(waiting)
+        wanted = (options.target - works) * min(2**turn, MAX_RECORDS_PER_NEW_WORK)
+        fetched = _sized_for(harvester, wanted / waiting_count).fetch(waiting)
         outcome = F.col("outcome")
         waiting = fetched.where(outcome == "paused")
         waiting_count, new_failures, new_pages = fetched.agg(
@@ -64,7 +66,7 @@ def sync(store: TableStore, harvester: Harvester, slices: DataFrame, options: Lo
     return SyncResult(pages, failed, consumed, loaded, works, works >= options.target)
 
 
-def _sized_for(harvester: Harvester, records_per_slice: Fraction) -> Harvester:
+def _sized_for(harvester: Harvester, records_per_slice: float) -> Harvester:
     policy = harvester.policy
     pages = ceil(records_per_slice / policy.page_size)
     return replace(harvester, policy=replace(policy, max_pages=min(pages, policy.max_pages or pages)))

@@ -54,29 +54,38 @@ def stream_resolve_citations(spark: SparkSession, source: Source, destination: s
 def _resolve(store: TableStore, increment: DataFrame) -> None:
     draft, records = store.begin(), materialize(increment)
     listed = listed_references(records, "fetched_at").withColumnRenamed("fetched_at", "referenced_at")
-    arriving = records.select("work_id", "fetched_at").toDF(*ARRIVALS.columns)
+    arrivals = materialize(_arrivals(records, listed, draft.base))
+    news = arrivals.where(~F.col("arrived_at").eqNullSafe(F.col("known_at")))
+
+    edges = _affected_citations(listed, news, draft.base)
+    resolved_at = F.when(F.col("arrived_at").isNotNull(), F.greatest("referenced_at", "arrived_at"))
+    revised = lookup(edges, arrivals, "cited_work_id", "left").select(*edges.columns, resolved_at.alias("resolved_at"))
+    concurrently(
+        store.spark,
+        lambda: draft.upsert(ARRIVALS, news, is_new=F.isnull("known_at")),
+        lambda: draft.upsert(CITATIONS, materialize(revised), is_new=F.isnull("stored")),
+    )
+    draft.publish()
+
 
-    known = draft.base.matching(ARRIVALS.name, union_all([arriving, listed]).select("cited_work_id"))
-    arrivals = materialize(
+def _arrivals(records: DataFrame, listed: DataFrame, state: Snapshot) -> DataFrame:
+    """When each work that an increment brings or cites first arrived, and the time ``known_at`` before it."""
+    arriving = records.select("work_id", "fetched_at").toDF(*ARRIVALS.columns)
+    known = state.matching(ARRIVALS.name, union_all([arriving, listed]).select("cited_work_id"))
+    return (
         union_all([arriving, known.withColumn("known_at", F.col("arrived_at"))])
         .groupBy("cited_work_id")
         .agg(F.min("arrived_at").alias("arrived_at"), F.min("known_at").alias("known_at"))
     )
-    news = arrivals.where(~F.col("arrived_at").eqNullSafe(F.col("known_at")))
 
-    listed_again = draft.base.matching(CITATIONS.name, listed.select(*EDGE))
-    of_new_targets = draft.base.matching(CITATIONS.name, news.select("cited_work_id"))
+
+def _affected_citations(listed: DataFrame, news: DataFrame, state: Snapshot) -> DataFrame:
+    """The citations that an increment lists, and the stored ones of works whose arrival time is ``news``."""
+    listed_again = state.matching(CITATIONS.name, listed.select(*EDGE))
+    of_new_targets = state.matching(CITATIONS.name, news.select("cited_work_id"))
     stored = listed_again.unionByName(of_new_targets).withColumn("stored", F.lit(True))
-    edges = (
+    return (
         union_all([listed, stored])
         .groupBy(*EDGE)
         .agg(F.min("referenced_at").alias("referenced_at"), F.max("stored").alias("stored"))
     )
-    resolved_at = F.when(F.col("arrived_at").isNotNull(), F.greatest("referenced_at", "arrived_at"))
-    revised = lookup(edges, arrivals, "cited_work_id", "left").select(*edges.columns, resolved_at.alias("resolved_at"))
-    concurrently(
-        store.spark,
-        lambda: draft.upsert(ARRIVALS, news, is_new=F.isnull("known_at")),
-        lambda: draft.upsert(CITATIONS, materialize(revised), is_new=F.isnull("stored")),
-    )
-    draft.publish()
