@@ -58,7 +58,7 @@ def approx_frequent_entities(spark: SparkSession, source: Source, min_share: flo
     """Spot the authors, institutions, concepts and cited works that dominate ``raw_works``.
 
     Every id with ``min_share`` of its kind's mentions is reported, and none with under half of that.
-    Frequent-item sketches count the mentions without shuffling them, to within a quarter of that share.
+    Frequent-item sketches count the mentions in bounded space, to within a quarter of that share.
     """
     id_lists = {
         "author": "authors.author_id",

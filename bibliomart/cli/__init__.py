@@ -9,7 +9,7 @@ from bibliomart.cli.arguments import build_parser
 from bibliomart.quality.constraints import ConstraintViolation
 from bibliomart.session import build_session
 from bibliomart.sources.commits import CommitConflict
-from bibliomart.sources.jdbc import ExportError
+from bibliomart.sources.database import DatabaseError
 
 log = logging.getLogger(__name__)
 
@@ -20,6 +20,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("bibliomart").setLevel(arguments.log_level)
     try:
         return arguments.command(SparkSession.getActiveSession() or build_session(), arguments) or 0
-    except (CommitConflict, ConstraintViolation, ExportError) as failure:
+    except (CommitConflict, ConstraintViolation, DatabaseError) as failure:
         log.error("%s: %s", type(failure).__name__, failure)
         return 1

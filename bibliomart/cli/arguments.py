@@ -8,7 +8,7 @@ from datetime import date
 from bibliomart.cli import commands
 from bibliomart.functions.ids import ID_PREFIX
 from bibliomart.schemas import TARGET_WORKS
-from bibliomart.sources.jdbc import Database
+from bibliomart.sources.database import Database
 from bibliomart.sources.service import FetchPolicy
 
 Parser = argparse.ArgumentParser
@@ -60,11 +60,8 @@ def build_parser() -> Parser:
     report.add_argument("--output", required=True)
     report.add_argument("--as-of-year", type=int, default=date.today().year)
 
-    to_database = command("export-jdbc", commands.export_to_database, _warehouse)
-    to_database.add_argument("--url", required=True)
-    to_database.add_argument("--user", help=f"the password is taken from ${commands.PASSWORD_VARIABLE}")
-    to_database.add_argument("--connections", type=int, default=Database.connections)
-
+    command("import-jdbc", commands.import_from_database, _warehouse, _database)
+    command("export-jdbc", commands.export_to_database, _warehouse, _database)
     command("export-documents", commands.export_documents, _warehouse).add_argument("--output", required=True)
     command("run", commands.run_job, _warehouse, _result).add_argument("job", type=_job)
     command("sql", commands.run_sql, _warehouse, _result).add_argument("statement")
@@ -114,6 +111,12 @@ def _merging(parser: Parser) -> None:
     parser.add_argument("--reject-overlong", action="store_true", help="quarantine over-long ids instead of failing")
 
 
+def _database(parser: Parser) -> None:
+    parser.add_argument("--url", required=True, help="the database's JDBC address")
+    parser.add_argument("--user", help=f"the password is taken from ${commands.PASSWORD_VARIABLE}")
+    parser.add_argument("--connections", type=int, default=Database.connections)
+
+
 def _result(parser: Parser) -> None:
     parser.add_argument("--output", help="new Parquet folder for the result; without it, the first rows are shown")
 

@@ -8,6 +8,7 @@ from dataclasses import fields
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibliomart.analytics.overview import table_row_counts
 from bibliomart.operators.frames import literal_table
 from bibliomart.plans.backfill import complete_citations
 from bibliomart.plans.deletion import REFUSED_REQUESTS, delete_rows
@@ -18,9 +19,10 @@ from bibliomart.plans.report import analysis_report
 from bibliomart.plans.sync import sync
 from bibliomart.quality.verification import verification_report
 from bibliomart.schemas import DELETE_REQUESTS, FETCH_ATTEMPTS, RAW_WORKS, WORK_PAGES, TableSpec
+from bibliomart.sources.database import Database
 from bibliomart.sources.documents import documents_folder, export_work_documents
 from bibliomart.sources.harvest import Harvester
-from bibliomart.sources.jdbc import Database, export_jdbc
+from bibliomart.sources.jdbc import export_jdbc, import_tables
 from bibliomart.sources.landing import read_landed, stream_landed
 from bibliomart.sources.service import SOUND_OUTCOMES, FetchPolicy, HttpService
 from bibliomart.sources.store import TableStore
@@ -128,11 +130,14 @@ def report(spark: SparkSession, arguments: Namespace) -> None:
     _show(analysis_report(spark, arguments.warehouse, arguments.output, arguments.as_of_year))
 
 
+def import_from_database(spark: SparkSession, arguments: Namespace) -> None:
+    """Start a warehouse from the seven tables of a relational database."""
+    _show(table_row_counts(spark, import_tables(_database(arguments), TableStore(spark, arguments.warehouse))))
+
+
 def export_to_database(spark: SparkSession, arguments: Namespace) -> None:
     """Copy the seven tables to a relational database."""
-    login = {"user": arguments.user, "password": os.environ.get(PASSWORD_VARIABLE)}
-    properties = {name: value for name, value in login.items() if value}
-    _show(export_jdbc(spark, arguments.warehouse, Database(arguments.url, properties, arguments.connections)))
+    _show(export_jdbc(spark, arguments.warehouse, _database(arguments)))
 
 
 def export_documents(spark: SparkSession, arguments: Namespace) -> None:
@@ -158,6 +163,11 @@ def _warehouse(spark: SparkSession, arguments: Namespace) -> TableStore:
     return store
 
 
+def _database(arguments: Namespace) -> Database:
+    login = {"user": arguments.user, "password": os.environ.get(PASSWORD_VARIABLE)}
+    return Database(arguments.url, {name: value for name, value in login.items() if value}, arguments.connections)
+
+
 def _harvester(arguments: Namespace) -> Harvester:
     policy = FetchPolicy(
         page_size=arguments.page_size,

@@ -8,8 +8,12 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from bibliomart.cli import main
 from bibliomart.sources import jdbc
+from bibliomart.sources.commits import CommitConflict
+from bibliomart.sources.database import Database, DatabaseError, rehearsal_database
 from bibliomart.sources.documents import documents_folder, export_work_documents
+from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import open_tables
 from tests.building import work
 from tests.comparing import contents, rows_of
@@ -30,15 +34,27 @@ def test_documents_lie_in_one_folder_per_year_and_replace_earlier_ones(spark, ta
 
 
 def test_tables_survive_two_exports_and_parallel_reads(spark, odd, monkeypatch):
-    monkeypatch.setattr(jdbc, "ROWS_PER_CONNECTION", 20)
+    monkeypatch.setattr("bibliomart.sources.database.ROWS_PER_CONNECTION", 20)
     stored = open_tables(spark, odd)
-    with jdbc.rehearsal_database(spark) as database:
+    with rehearsal_database(spark) as database:
         jdbc.export_tables(spark, stored, database)
         exported = jdbc.export_tables(spark, stored, database)
         assert exported["bridge_work_citations"].rdd.getNumPartitions() > 1
         assert contents(exported) == contents(stored)
 
 
+def test_a_warehouse_can_be_started_from_a_database_but_not_replaced_by_one(spark, odd, monkeypatch, tmp_path):
+    monkeypatch.setattr("bibliomart.sources.database.ROWS_PER_CONNECTION", 40)
+    with rehearsal_database(spark) as database:
+        assert main(["export-jdbc", "--url", database.url, "--warehouse", odd]) == 0
+        assert main(["import-jdbc", "--url", database.url, "--warehouse", str(tmp_path)]) == 0
+        with pytest.raises(CommitConflict, match="already holds"):
+            jdbc.import_tables(database, TableStore(spark, str(tmp_path)))
+    imported = open_tables(spark, tmp_path)
+    assert len(imported["bridge_work_citations"].inputFiles()) > 1
+    assert contents(imported) == contents(open_tables(spark, odd))
+
+
 def test_parents_go_first_and_a_table_that_arrived_twice_is_written_again(spark, tables, monkeypatch):
     write, written = DataFrameWriter.jdbc, []
 
@@ -49,7 +65,7 @@ def test_parents_go_first_and_a_table_that_arrived_twice_is_written_again(spark,
         written.append(table)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_a_repeated_task)
-    with jdbc.rehearsal_database(spark) as database:
+    with rehearsal_database(spark) as database:
         exported = jdbc.export_tables(spark, open_tables(spark, tables(fact_works=[work("W1")])), database)
         assert rows_of(exported["fact_works"]) == [work("W1")]
     assert written.count("fact_works") == 2
@@ -59,11 +75,11 @@ def test_parents_go_first_and_a_table_that_arrived_twice_is_written_again(spark,
 def test_a_value_that_changes_on_the_way_fails_the_export(spark, tables):
     """JDBC dates skip the ten days that the calendar reform dropped."""
     source = tables(dim_authors=[(1, "A1", None, None, date(1582, 10, 10), None, True)])
-    with pytest.raises(jdbc.ExportError, match="changed some values of dim_authors"):
+    with pytest.raises(DatabaseError, match="changed some values of dim_authors"):
         jdbc.export_jdbc(spark, source)
 
 
 def test_an_unreachable_database_fails_before_any_write(spark, tables, monkeypatch):
     monkeypatch.setattr(DataFrameWriter, "jdbc", lambda *arguments: pytest.fail("nothing may be written"))
-    with pytest.raises(jdbc.ExportError, match="cannot connect"):
-        jdbc.export_jdbc(spark, tables(), jdbc.Database("jdbc:derby:memory:never-created"))
+    with pytest.raises(DatabaseError, match="cannot connect"):
+        jdbc.export_jdbc(spark, tables(), Database("jdbc:derby:memory:never-created"))
