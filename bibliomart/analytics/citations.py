@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from bibliomart.analytics.relations import citation_edges, field_links
+from bibliomart.analytics.relations import citations_of_others, field_links, numbered_citations
 from bibliomart.functions.dates import is_calendar_year
-from bibliomart.operators.joins import lookup
-from bibliomart.operators.overlap import common_elements, cosine_similarity, overlapping_pairs, with_set_sizes
+from bibliomart.operators.joins import count_by_key, lookup
+from bibliomart.operators.overlap import common_elements, cosine_similarity, overlapping_pairs
 from bibliomart.scratch import materialize
 from bibliomart.sources.store import Snapshot
 from bibliomart.sources.tables import Source, open_tables
@@ -23,7 +23,7 @@ def citation_age_profile(spark: SparkSession, source: Source) -> DataFrame:
     years = tables["fact_works"].select("work_id", "publication_year")
     years = years.where(is_calendar_year(F.col("publication_year")))
     received = (
-        _between_different_works(tables)
+        citations_of_others(tables)
         .join(years.toDF("citing_work_id", "citing_year"), "citing_work_id")
         .groupBy("cited_work_id", "citing_year")
         .count()
@@ -62,7 +62,7 @@ def field_citation_flows(spark: SparkSession, source: Source) -> DataFrame:
     )
     citing = fields.toDF("citing_work_id", "citing_field_id", "part")
     received = (
-        lookup(_between_different_works(tables), citing, "citing_work_id")
+        lookup(citations_of_others(tables), citing, "citing_work_id")
         .groupBy("cited_work_id", "citing_field_id")
         .agg(F.count("*").alias("citations"), F.sum("part").alias("weight"))
     )
@@ -77,44 +77,29 @@ def field_citation_flows(spark: SparkSession, source: Source) -> DataFrame:
 
 def cocitation_pairs(spark: SparkSession, source: Source, min_citers: int = 3) -> DataFrame:
     """Pairs of works that are cited together, with the cosine similarity of their sets of citers."""
-    edges = _reference_sets(open_tables(spark, source))
-    pairs = overlapping_pairs(edges, "cited_work_id", "citing_work_id", min_citers)
-    return with_set_sizes(pairs, edges, "cited_work_id").select(
-        F.col("a").alias("work_a"),
-        F.col("b").alias("work_b"),
-        F.col("shared").alias("cocitations"),
-        cosine_similarity().alias("similarity"),
-    )
+    pairs = _related_works(open_tables(spark, source), "cited", "citing", min_citers)
+    similarity = cosine_similarity().alias("similarity")
+    return pairs.select("work_a", "work_b", F.col("shared").alias("cocitations"), similarity)
 
 
 def bibliographic_coupling(spark: SparkSession, source: Source, min_references: int = 3) -> DataFrame:
     """Pairs of works that cite the same works, with the Jaccard similarity of their reference lists."""
-    edges = _reference_sets(open_tables(spark, source))
-    pairs = overlapping_pairs(edges, "citing_work_id", "cited_work_id", min_references)
-    either = F.col("size_a") + F.col("size_b") - F.col("shared")
-    return with_set_sizes(pairs, edges, "citing_work_id").select(
-        F.col("a").alias("work_a"),
-        F.col("b").alias("work_b"),
-        F.col("shared").alias("shared_references"),
-        (F.col("shared") / either).alias("similarity"),
-    )
+    pairs = _related_works(open_tables(spark, source), "citing", "cited", min_references)
+    similarity = (F.col("shared") / (F.col("size_a") + F.col("size_b") - F.col("shared"))).alias("similarity")
+    return pairs.select("work_a", "work_b", F.col("shared").alias("shared_references"), similarity)
 
 
 def disruption_index(spark: SparkSession, source: Source) -> DataFrame:
     """Whether a work's citers leave its sources behind (1) or keep citing them alongside it (-1)."""
-    edges = _reference_sets(open_tables(spark, source))
-    references = edges.toDF("work_id", "source_id")
-    consolidating = (
-        common_elements(edges, references, "work_id", "source_id")
-        .groupBy(F.col("cited_work_id").alias("work_id"))
-        .agg(F.count_distinct("citing_work_id").alias("consolidating"))
-    )
-    citers = edges.groupBy(F.col("cited_work_id").alias("work_id")).agg(F.count("*").alias("citers"))
+    works, citations = numbered_citations(open_tables(spark, source))
+    edges = materialize(citations.distinct()).toDF("citer", "node")
+    references = edges.toDF("node", "source")
+    with_common_source = common_elements(edges, references, "node", "source").select("citer", "node").distinct()
+    counts = count_by_key({"citers": edges, "sources": references, "consolidating": with_common_source}, "node")
     disrupting = F.col("citers") - F.col("consolidating")
     return (
-        citers.join(references.select("work_id").distinct(), "work_id")
-        .join(consolidating, "work_id", "left")
-        .fillna({"consolidating": 0})
+        counts.where("citers > 0 AND sources > 0")
+        .join(works, "node")
         .select(
             "work_id",
             disrupting.alias("disrupting"),
@@ -124,9 +109,12 @@ def disruption_index(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
-def _reference_sets(tables: Snapshot) -> DataFrame:
-    return materialize(citation_edges(tables).distinct())
-
-
-def _between_different_works(tables: Snapshot) -> DataFrame:
-    return tables["bridge_work_citations"].where(F.col("citing_work_id") != F.col("cited_work_id"))
+def _related_works(tables: Snapshot, own_end: str, other_end: str, min_shared: int) -> DataFrame:
+    """Works ``work_a < work_b`` at one end of citations that have ``shared`` works at the other, with set sizes."""
+    works, citations = numbered_citations(tables)
+    edges = materialize(citations.distinct())
+    sizes = edges.groupBy(F.col(own_end).alias("node")).count().join(works, "node")
+    pairs = overlapping_pairs(edges, own_end, other_end, min_shared)
+    for side in ("a", "b"):
+        pairs = lookup(pairs, sizes.toDF(side, f"size_{side}", f"id_{side}"), side)
+    return pairs.withColumns({"work_a": F.least("id_a", "id_b"), "work_b": F.greatest("id_a", "id_b")})

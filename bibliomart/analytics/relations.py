@@ -6,6 +6,7 @@ Repeats are dropped after the join with the works, whose partitioning saves that
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliomart.scratch import materialize
 from bibliomart.sources.store import Snapshot
 
 FIELD_LEVEL = 0
@@ -36,9 +37,26 @@ def field_links(tables: Snapshot) -> DataFrame:
     return links.select("work_id", F.col("concept_id").alias("field_id")).distinct()
 
 
+def citations_of_others(tables: Snapshot) -> DataFrame:
+    """The citations between two different works, stored or not."""
+    return tables["bridge_work_citations"].where(F.col("citing_work_id") != F.col("cited_work_id"))
+
+
 def citation_edges(tables: Snapshot) -> DataFrame:
     """The citations between two different stored works."""
-    edges = tables["bridge_work_citations"].where(F.col("citing_work_id") != F.col("cited_work_id"))
+    edges = citations_of_others(tables)
     for end in ("cited_work_id", "citing_work_id"):
         edges = edges.join(tables["fact_works"].select(F.col("work_id").alias(end)), end, "left_semi")
     return edges.select("citing_work_id", "cited_work_id")
+
+
+def numbered_citations(tables: Snapshot) -> tuple[DataFrame, DataFrame]:
+    """Each ``work_id`` with an arbitrary number ``node``, and ``citation_edges`` as ``citing`` and ``cited`` numbers.
+
+    The joins that drop dangling citations swap in the numbers, which are much cheaper to shuffle than ids.
+    """
+    works = materialize(tables["fact_works"].select("work_id", F.monotonically_increasing_id().alias("node")))
+    edges = citations_of_others(tables)
+    for end in ("cited", "citing"):
+        edges = edges.join(works.toDF(f"{end}_work_id", end), f"{end}_work_id")
+    return works, edges.select("citing", "cited")

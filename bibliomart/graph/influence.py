@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomart.analytics.relations import citation_edges
+from bibliomart.analytics.relations import citation_edges, numbered_citations
 from bibliomart.analytics.works import top_cited_works
 from bibliomart.graph.messages import PinnedGraph, pinned
 from bibliomart.operators.frames import literal_table, union_all
@@ -29,10 +29,10 @@ def citation_pagerank(
     add up to the number of works, the base follows from the total inflow, which is observed while an
     iteration is written.
     """
-    tables = open_tables(spark, source)
-    with pinned(materialize(citation_edges(tables).toDF("node", "neighbour"))) as graph:
-        works = tables["fact_works"].select(F.col("work_id").alias("node"), F.lit(0.0).alias("inflow"))
-        state, seen = materialize_observed(works.join(graph.degrees, "node", "left"), works=F.count("*"))
+    works, citations = numbered_citations(open_tables(spark, source))
+    with pinned(materialize(citations).toDF("node", "neighbour")) as graph:
+        start = works.select("node", F.lit(0.0).alias("inflow")).join(graph.degrees, "node", "left")
+        state, seen = materialize_observed(start, works=F.count("*"))
         base = 1.0
         for _ in range(iterations if seen["works"] else 0):
             share = (base + damping * F.col("inflow")) / F.col("degree")
@@ -45,7 +45,7 @@ def citation_pagerank(
             previous, (state, passed_on) = state, materialize_observed(totals, inflow=F.sum("inflow"))
             base = 1 - damping * passed_on["inflow"] / seen["works"]
             discard(previous)
-    return state.select(F.col("node").alias("work_id"), (base + damping * F.col("inflow")).alias("score"))
+    return state.join(works, "node").select("work_id", (base + damping * F.col("inflow")).alias("score"))
 
 
 def citation_generations(spark: SparkSession, source: Source, origins: int = 10) -> DataFrame:
@@ -58,13 +58,13 @@ def citation_generations(spark: SparkSession, source: Source, origins: int = 10)
         raise ValueError(f"one trace follows at most {MAX_ORIGINS} origins")
     tables = open_tables(spark, source)
     names = [row.work_id for row in top_cited_works(spark, tables, origins).select("work_id").collect()]
-    starts = literal_table(spark, [(name, 1 << bit) for bit, name in enumerate(names)], "node string, origins bigint")
-    to_citers = citation_edges(tables).toDF("neighbour", "node")
-    with pinned(materialize(to_citers)) as graph:
-        found = _search(graph, starts)
+    bits = literal_table(spark, [(name, 1 << bit) for bit, name in enumerate(names)], "work_id string, origins bigint")
+    works, citations = numbered_citations(tables)
+    with pinned(materialize(citations).toDF("neighbour", "node")) as graph:
+        found = _search(graph, materialize(works.join(bits, "work_id").drop("work_id")))
     origin_ids = F.posexplode(F.lit(names).cast("array<string>")).alias("bit", "origin_id")
-    traced = found.select("*", origin_ids).where(F.getbit("origins", "bit") == 1)
-    return traced.select("origin_id", F.col("node").alias("work_id"), "generation")
+    traced = found.join(works, "node").select("*", origin_ids).where(F.getbit("origins", "bit") == 1)
+    return traced.select("origin_id", "work_id", "generation")
 
 
 def approx_citation_reach(

@@ -9,7 +9,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomart.analytics.relations import field_links
+from bibliomart.analytics.relations import citations_of_others, field_links
 from bibliomart.analytics.works import AS_OF_YEAR
 from bibliomart.functions.text import non_empty, words
 from bibliomart.models.evaluation import is_held_out, publish_predictions
@@ -63,7 +63,7 @@ def tag_work_fields(spark: SparkSession, source: Source, destination: str | None
     tables = open_tables(spark, source)
     fields = field_links(tables).join(tables["fact_works"], "work_id", "left_semi")
     taught = fields.where(~is_held_out()).toDF("work_id", "label")
-    edges = tables["bridge_work_citations"].where(F.col("citing_work_id") != F.col("cited_work_id"))
+    edges = citations_of_others(tables)
     neighbours = union_all([edges.toDF("work_id", "neighbour"), edges.toDF("neighbour", "work_id")])
     # A field is repeated once per doubling of its neighbours, which keeps a much-cited work's list short.
     repeated = F.array_repeat(F.concat(F.lit("near="), "label"), (F.log2("count") + 1).cast("int"))
