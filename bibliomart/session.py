@@ -1,5 +1,6 @@
 """Session settings that the jobs rely on, and concurrent submission of independent jobs."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -29,6 +30,8 @@ RUNTIME_DEFAULTS = {
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    # Takes effect only without spark-submit, when one process runs a task on every core.
+    "spark.driver.memory": f"{max(os.cpu_count() or 1, 4)}g",
     # One load compiles more classes than the default cache holds; a stream would recompile them all.
     "spark.sql.codegen.cache.maxEntries": "4000",
     # Recording the call site of every column expression dominates the time spent building a plan.
