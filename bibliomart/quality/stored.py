@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomart.functions.text import match_key
+from bibliomart.functions.text import match_key, non_empty
 from bibliomart.operators.joins import lookup
 from bibliomart.operators.sequences import GroupOrder, with_neighbours
 from bibliomart.scratch import materialize
@@ -35,10 +35,9 @@ def duplicate_works(spark: SparkSession, source: Source) -> DataFrame:
     even a title that a third of all works carry forms no pairs.
     """
     tables = open_tables(spark, source)
-    keyed = tables["fact_works"].select("work_id", match_key(F.col("title")).alias("title_key"))
     # A digest stands in for titles of up to 5,000 characters in the shuffles.
-    digest = F.unhex(F.sha2("title_key", 256))
-    titles = materialize(keyed.where(F.col("title_key") != "").select("work_id", digest.alias("title")))
+    digest = F.unhex(F.sha2(non_empty(match_key(F.col("title"))), 256))
+    titles = materialize(tables["fact_works"].select("work_id", digest.alias("title"))).dropna()
     shared_titles = titles.groupBy("title").count().where(F.col("count") > 1)
     signed = (
         lookup(titles, shared_titles, "title", "left_semi")

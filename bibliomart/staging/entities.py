@@ -1,6 +1,7 @@
 """Flattening clean records into sightings of institutions, authors, concepts and cited works.
 
-Each list is exploded in a branch of its own, so long lists add up instead of multiplying.
+Each list is exploded in a branch of its own, so long lists add up instead of multiplying. The explodes
+are outer ones, because from a plain one Spark infers a filter that would clean the whole list twice more.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,13 +17,13 @@ SIGHTING_ORDER = (*ARRIVAL, "pos")
 
 def institution_sightings(records: DataFrame) -> DataFrame:
     """The first institution of every authorship, with or without an author."""
-    listed = records.select(*ARRIVAL, "work_id", F.posexplode("authors.institution").alias("pos", "entry"))
+    listed = records.select(*ARRIVAL, "work_id", F.posexplode_outer("authors.institution").alias("pos", "entry"))
     return listed.select(*SIGHTING_ORDER, "work_id", "entry.*").where(F.col("institution_id").isNotNull())
 
 
 def author_sightings(records: DataFrame) -> DataFrame:
     """Every identified author of every record, with their affiliation and the record's date."""
-    listed = records.select(*ARRIVAL, "work_id", "pub_date", F.posexplode("authors").alias("pos", "entry"))
+    listed = records.select(*ARRIVAL, "work_id", "pub_date", F.posexplode_outer("authors").alias("pos", "entry"))
     return listed.select(
         *SIGHTING_ORDER,
         "work_id",
@@ -34,15 +35,14 @@ def author_sightings(records: DataFrame) -> DataFrame:
 
 
 def concept_sightings(records: DataFrame) -> DataFrame:
-    listed = records.select(*ARRIVAL, "work_id", F.posexplode("concepts").alias("pos", "entry"))
+    listed = records.select(*ARRIVAL, "work_id", F.posexplode_outer("concepts").alias("pos", "entry"))
     return listed.select(*SIGHTING_ORDER, "work_id", "entry.*").where(F.col("concept_id").isNotNull())
 
 
 def listed_references(records: DataFrame, *columns: str) -> DataFrame:
     """One row per record and work that it cites, with ``columns`` of the record."""
-    return records.select(
-        *columns, F.col("work_id").alias("citing_work_id"), F.explode("cited_work_ids").alias("cited_work_id")
-    ).where(F.col("cited_work_id").isNotNull())
+    citing, cited = F.col("work_id").alias("citing_work_id"), F.explode_outer("cited_work_ids").alias("cited_work_id")
+    return records.select(*columns, citing, cited).where(F.col("cited_work_id").isNotNull())
 
 
 def extract_institutions(spark: SparkSession, source: Source) -> DataFrame:

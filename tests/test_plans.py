@@ -14,7 +14,7 @@ from bibliomart.models import clusters, collaborators, identities, prediction
 from bibliomart.plans.load import load
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import open_tables
-from bibliomart.staging.entities import extract_references
+from bibliomart.staging.entities import extract_authors, extract_concepts, extract_institutions, extract_references
 from tests.building import as_sent, body, page, record
 from tests.comparing import assert_scalable
 
@@ -61,6 +61,11 @@ def test_references_are_staged_without_dates_or_payloads(spark, odd, plans_of):
     assert "publication_date" not in plan and "to_json" not in plan
 
 
+@pytest.mark.parametrize("extract", [extract_authors, extract_concepts, extract_institutions, extract_references])
+def test_a_list_is_cleaned_once(spark, odd, plans_of, extract):
+    assert plans_of(extract(spark, odd)).count("transform(") == 1
+
+
 def test_a_resumed_load_parses_each_new_page_once_and_no_old_one(spark, tables, tmp_path, plans_of):
     pages = [page(number, body([as_sent(record(number, 0, f"W{number}"))])) for number in (6, 7, 8)]
     landed, store = open_tables(spark, tables(work_pages=pages))["work_pages"], TableStore(spark, str(tmp_path))
