@@ -52,24 +52,32 @@ def citation_age_profile(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def field_citation_flows(spark: SparkSession, source: Source) -> DataFrame:
-    """How much each field cites every other. A citation's weight of 1 is shared among its field pairs."""
+    """How much each field cites every other. A citation's weight of 1 is shared among its field pairs.
+
+    Citations are counted by the sets of fields at their ends first, so only those few counts are multiplied out.
+    """
     tables = open_tables(spark, source)
-    # A work has at most one row per field, so this window is bounded by the top level of the taxonomy.
+    # A work has at most one row per field, so the top level of the taxonomy bounds these lists.
     fields = (
         field_links(tables)
         .join(tables["fact_works"], "work_id", "left_semi")
-        .withColumn("part", 1.0 / F.count("*").over(Window.partitionBy("work_id")))
+        .groupBy("work_id")
+        .agg(F.sort_array(F.collect_list("field_id")))
     )
-    citing = fields.toDF("citing_work_id", "citing_field_id", "part")
     received = (
-        lookup(citations_of_others(tables), citing, "citing_work_id")
-        .groupBy("cited_work_id", "citing_field_id")
-        .agg(F.count("*").alias("citations"), F.sum("part").alias("weight"))
+        lookup(citations_of_others(tables), fields.toDF("citing_work_id", "citing_fields"), "citing_work_id")
+        .groupBy("cited_work_id", "citing_fields")
+        .count()
     )
+    weight = F.col("count") / F.array_size("citing_fields") / F.array_size("cited_fields")
     flows = (
-        lookup(received, fields.toDF("cited_work_id", "cited_field_id", "part"), "cited_work_id")
+        lookup(received, fields.toDF("cited_work_id", "cited_fields"), "cited_work_id")
+        .groupBy("citing_fields", "cited_fields")
+        .agg(F.sum("count").alias("count"))
+        .withColumn("citing_field_id", F.explode("citing_fields"))
+        .withColumn("cited_field_id", F.explode("cited_fields"))
         .groupBy("citing_field_id", "cited_field_id")
-        .agg(F.sum("citations").alias("citations"), F.sum(F.col("weight") * F.col("part")).alias("weight"))
+        .agg(F.sum("count").alias("citations"), F.sum(weight).alias("weight"))
     )
     outgoing = F.sum("weight").over(Window.partitionBy("citing_field_id"))
     return flows.withColumn("share", F.col("weight") / outgoing)

@@ -6,6 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from bibliomart.cli.arguments import build_parser
+from bibliomart.plans.sync import LandingMismatch
 from bibliomart.quality.constraints import ConstraintViolation
 from bibliomart.session import build_session
 from bibliomart.sources.commits import CommitConflict
@@ -20,6 +21,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.getLogger("bibliomart").setLevel(arguments.log_level)
     try:
         return arguments.command(SparkSession.getActiveSession() or build_session(), arguments) or 0
-    except (CommitConflict, ConstraintViolation, DatabaseError) as failure:
+    except (CommitConflict, ConstraintViolation, DatabaseError, LandingMismatch) as failure:
         log.error("%s: %s", type(failure).__name__, failure)
         return 1

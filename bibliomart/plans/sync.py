@@ -16,6 +16,7 @@ from bibliomart.sources.harvest import Harvester
 from bibliomart.sources.landing import landed_so_far
 from bibliomart.sources.service import SOUND_OUTCOMES
 from bibliomart.sources.store import TableStore
+from bibliomart.staging.records import Position
 
 log = logging.getLogger(__name__)
 
@@ -23,6 +24,10 @@ log = logging.getLogger(__name__)
 MAX_RECORDS_PER_NEW_WORK = 1024
 
 
+class LandingMismatch(ValueError):
+    """A landing folder would hand out page numbers again that the warehouse has already loaded."""
+
+
 class SyncResult(NamedTuple):
     """What one run did. ``failed_slices`` ended early; the next run tries them again unless they loop."""
 
@@ -45,6 +50,7 @@ def sync(store: TableStore, harvester: Harvester, slices: DataFrame, options: Lo
     options = options or LoadOptions()
     if options.target is None:
         options = replace(options, target=TARGET_WORKS)
+    _require_same_series(store, harvester.landing, options.harvest)
     waiting, waiting_count = slices, harvester.unfinished(slices).count()
     pages = failed = consumed = loaded = 0
     for turn in count():
@@ -66,6 +72,14 @@ def sync(store: TableStore, harvester: Harvester, slices: DataFrame, options: Lo
     return SyncResult(pages, failed, consumed, loaded, works, works >= options.target)
 
 
+def _require_same_series(store: TableStore, landing: str, harvest: str) -> None:
+    """New pages under used numbers would be taken for redeliveries and skipped."""
+    if position := store.snapshot().progress.get(harvest):
+        last_page = Position(*position).batch_id
+        if landed_so_far(store.spark, landing, WORK_PAGES).where(F.col("batch_id") >= last_page).isEmpty():
+            raise LandingMismatch(f"{landing} lacks page {last_page} of the harvest {harvest!r}; name a new harvest")
+
+
 def _sized_for(harvester: Harvester, records_per_slice: float) -> Harvester:
     policy = harvester.policy
     pages = ceil(records_per_slice / policy.page_size)

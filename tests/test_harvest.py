@@ -10,15 +10,16 @@ from itertools import pairwise
 import pytest
 
 from bibliomart.operators.frames import literal_table
-from bibliomart.plans.load import LoadOptions
-from bibliomart.plans.sync import SyncResult, sync
+from bibliomart.plans.intake import LoadOptions
+from bibliomart.plans.load import load
+from bibliomart.plans.sync import LandingMismatch, SyncResult, sync
 from bibliomart.quality.incoming import audit_cursor_chains
 from bibliomart.schemas import FETCH_ATTEMPTS, WORK_FIELDS, WORK_PAGES
 from bibliomart.sources.harvest import Harvester
 from bibliomart.sources.landing import read_landed
 from bibliomart.sources.service import FetchPolicy, HttpService, Request, Response, Service, follow_chain
 from bibliomart.sources.store import TableStore
-from tests.building import body
+from tests.building import body, frame, page
 from tests.comparing import rows_of
 
 
@@ -155,3 +156,12 @@ def test_a_sync_fetches_just_enough_and_goes_on_after_a_failure(spark, tmp_path)
     rest = run(100, answers)
     assert (rest.pages_fetched, rest.failed_slices, rest.works_after, rest.target_met) == (5, 0, 9, False)
     assert trial.records_loaded + rest.records_loaded == 16
+
+
+def test_a_new_landing_folder_needs_a_new_harvest_name(spark, tmp_path):
+    store, slices = TableStore(spark, str(tmp_path / "warehouse")), literal_table(spark, "a", "slice_name string")
+    load(store, frame(spark, WORK_PAGES, [page(0, body([{"id": "W0", "title": "Landed elsewhere"}]))]))
+    harvester = Harvester(answering(catalog({"a": ["*"]})), str(tmp_path / "pages"), impatient())
+    with pytest.raises(LandingMismatch, match="name a new harvest"):
+        sync(store, harvester, slices)
+    assert sync(store, harvester, slices, LoadOptions(harvest="second")).works_after == 3
