@@ -5,6 +5,7 @@ between equal names vanish. The graph shrinks by a constant factor whatever its
 takes logarithmically many passes. Between passes each task also merges what it can connect on its own.
 """
 
+import math
 import sys
 from collections.abc import Iterator
 
@@ -29,14 +30,15 @@ def connected_components(edges: DataFrame, nodes: DataFrame, edges_in_memory: in
 
     ``edges`` has two columns of such nodes. Their direction, repeats and loops do not matter.
     """
-    edges, contracted, renamings = edges.toDF("a", "b"), [], []
+    edges, contracted, renamings, tasks = edges.toDF("a", "b"), [], [], None
     while True:
         seed = len(renamings)
-        stars = _merge_within_tasks(edges.where(F.col("a") != F.col("b")), seed, edges_in_memory)
+        stars = _merge_within_tasks(edges.where(F.col("a") != F.col("b")), seed, edges_in_memory, tasks)
         stars, left = materialize_observed(stars, edges=F.count("*"))
         contracted.append(stars)
         if not left["edges"]:
             break
+        tasks = math.ceil(left["edges"] / edges_in_memory)
         lower = F.least(*(F.struct(_rank(end, seed).alias("rank"), F.col(end).alias("name")) for end in "ab"))
         ends = stars.select(F.explode(F.array("a", "b")).alias("node"), lower.alias("lower"))
         renamings.append(materialize(ends.groupBy("node").agg(F.min("lower")["name"].alias("label"))))
@@ -58,6 +60,16 @@ def named_groups(labels: DataFrame) -> DataFrame:
     return lookup(labels, groups, "label").select("node", "component", "size")
 
 
+def merged_roots(root: np.ndarray, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """The lowest member of each number's group, once the groups in ``root`` are joined by edges ``a`` to ``b``."""
+    root = root.copy()
+    while (root[a] != root[b]).any():
+        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _rank(node: str, seed: int) -> Column:
     return F.xxhash64(F.lit(seed), node)
 
@@ -67,8 +79,8 @@ def _renamed(rows: DataFrame, column: str, renaming: DataFrame) -> DataFrame:
     return named.withColumn(column, F.coalesce("_new", column)).select(*rows.columns)
 
 
-def _merge_within_tasks(edges: DataFrame, seed: int, edges_in_memory: int) -> DataFrame:
-    """Replace the edges of each task by stars that connect the same nodes."""
+def _merge_within_tasks(edges: DataFrame, seed: int, edges_in_memory: int, tasks: int | None) -> DataFrame:
+    """Replace the edges of each task by stars that connect the same nodes. Fuller tasks connect more."""
 
     def merge(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, count = [], 0
@@ -82,6 +94,7 @@ def _merge_within_tasks(edges: DataFrame, seed: int, edges_in_memory: int) -> Da
             yield _stars(pd.concat(held))
 
     gathered = edges.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).hint("rebalance", "a")
+    gathered = gathered.coalesce(tasks) if tasks else gathered
     ranked = gathered.withColumns({"rank_a": _rank("a", seed), "rank_b": _rank("b", seed)})
     return ranked.mapInPandas(merge, gathered.schema)
 
@@ -94,10 +107,6 @@ def _stars(edges: pd.DataFrame) -> pd.DataFrame:
     numbers[by_rank], nodes = pd.factorize(ends[by_rank])
     a, b = np.split(numbers, 2)
 
-    root = np.arange(len(nodes))
-    while (root[a] != root[b]).any():
-        np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
-        while (root[root] != root).any():
-            root = root[root]
+    root = merged_roots(np.arange(len(nodes)), a, b)
     is_leaf = root != np.arange(len(nodes))
     return pd.DataFrame({"a": nodes[root[is_leaf]], "b": nodes[is_leaf]})
