@@ -8,11 +8,20 @@ outputs by their SHA-256, so that two runs can be compared cheaply.
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibliomart.llm.bpe.codec import round_trip
+from bibliomart.llm.bpe.vocabulary import load_vocabulary
+from bibliomart.llm.decontamination import find_contamination
 from bibliomart.llm.dedup.simhash import near_duplicate_groups
 from bibliomart.llm.dedup.substrings import remove_repeated_passages
 from bibliomart.llm.dedup.suffix_array import remove_repeated_bytes
+from bibliomart.llm.html.extraction import extract_main_text, train_extractor
+from bibliomart.llm.language.identification import identify_languages, train_language_model
+from bibliomart.llm.quality.compression import score_quality, train_quality_classifier
+from bibliomart.llm.quality.rules import judge_quality
 from bibliomart.llm.tables import read_table
 
+GOOD_SCORE = 0.3
+
 
 def suffix_array_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What remains of each document without the strings of 400 bytes that the corpus has twice."""
@@ -34,5 +43,59 @@ def simhash_near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
 
 
+def language_id(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of each document, by a model that has not seen the quarter marked ``held_out``."""
+    docs = read_table(spark, folder, "documents").withColumn("held_out", _fold(4) == 2)
+    model = train_language_model(docs.where(~F.col("held_out")))
+    return identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
+
+
+def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """The counts of each document, and whether it is within the thresholds of its language and source."""
+    judged = judge_quality(read_table(spark, folder, "documents"))
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return judged.select("doc_id", *counts, "base_failed", "kept", F.array_join("violates", ",").alias("violates"))
+
+
+def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
+    """The probability that each document is good, learned without the labels of the fifth marked ``held_out``."""
+    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), _fold(5) == 0
+    labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
+    scored = score_quality(docs, train_quality_classifier(docs.join(labels, "doc_id")))
+    predicted = (F.col("score") >= GOOD_SCORE).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
+    """The tokens of each document, and the text that they decode to."""
+    coded = round_trip(read_table(spark, folder, "documents"), load_vocabulary(tokenizer_file))
+    return coded.select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        _sha256(F.concat_ws(",", F.col("token_ids").cast("array<string>"))).alias("ids_sha256"),
+        _sha256("decoded").alias("decoded_sha256"),
+    )
+
+
+def html_extraction(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of each page."""
+    pages = read_table(spark, folder, "pages")
+    extracted = extract_main_text(pages, train_extractor(pages))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_decontamination(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each document contains test items, how many, and the fewest edits to any of them."""
+    docs = read_table(spark, folder, "documents")
+    leaks = find_contamination(docs, read_table(spark, folder, "benchmark"))
+    summary = leaks.groupBy("doc_id").agg(F.count("*").alias("n_items"), F.min("distance").alias("distance"))
+    marked = docs.select("doc_id").join(summary, "doc_id", "left").fillna(0, ["n_items"])
+    return marked.select("doc_id", (F.col("n_items") > 0).alias("contaminated"), "n_items", "distance")
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string")) % folds
+
+
 def _sha256(value: Column | str) -> Column:
     return F.sha2(value, 256)

@@ -4,6 +4,7 @@ import random
 import re
 from collections.abc import Iterable, Sequence
 
+import duckdb
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliomart.operators.frames import literal_table
@@ -31,3 +32,9 @@ def by_id(result: DataFrame, key: str = "doc_id") -> dict:
     rows = result.collect()
     assert len({row[key] for row in rows}) == len(rows)
     return {row[key]: row for row in rows}
+
+
+def in_duckdb(statement: str, docs: DataFrame) -> tuple[list[str], list[tuple]]:
+    """The column names and the sorted rows of a statement over ``docs`` as the table ``documents``."""
+    result = duckdb.connect().register("documents", docs.toArrow()).sql(statement)
+    return result.columns, sorted(result.fetchall())
