@@ -135,7 +135,7 @@ class _TreeBuilder:
 
     def add_page(self, page: str) -> None:
         self._push(_Open("", self._add_node("", len(self.nodes), 0, Role.PAGE), 0))
-        for _, slash, tag, attributes, text in batched([None] * 4 + _MARKUP.split(page.lstrip("﻿")), 5):
+        for _, slash, tag, attributes, text in batched([None] * 4 + _MARKUP.split(page.lstrip("\ufeff")), 5):
             if slash:
                 self._end_tag(tag.lower())
             elif tag:

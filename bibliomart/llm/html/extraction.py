@@ -36,7 +36,8 @@ def train_extractor(
     """
     html = text_of(html_column)
     usable = pages.where((F.length(html) <= max_chars) & html.contains("<article"))
-    sample = excerpts_by_label(usable.select(html.alias("html"), F.lit("").alias("all")), "html", "all", max_pages, max_chars)
+    unlabelled = usable.select(html.alias("html"), F.lit("").alias("label"))
+    sample = excerpts_by_label(unlabelled, "html", "label", max_pages, max_chars)
     return fit_extractor(sample.excerpts.get("", []))
 
 

@@ -53,7 +53,7 @@ class _Composer:
             title = self.box("header", "header", title)
         if self.flip(0.35):
             body = self.box("div", "content", body)
-        extras = self.some(0.15, self.link_line) + self.some(0.1, self.declared(self.comments), self.declared(self.footer))
+        extras = self.some(0.15, self.link_line) + self.some(0.1, *map(self.declared, (self.comments, self.footer)))
         return self.box("article", self.chance.choice(CONTENT_TOKENS.split()), title + body + extras)
 
     def prose(self) -> str:
@@ -74,9 +74,12 @@ class _Composer:
             lambda: f"<ul>{self.several(2, 5, lambda: f'<li>{self.main(1, 12)[:-1]}</li>')}</ul>",
             lambda: f"<blockquote><p>{self.main(5, 40)}</p></blockquote>",
             lambda: self.chance.choice(["<pre>{}</pre>", "<figure><figcaption>{}</figure>"]).format(self.main(3, 20)),
-            lambda: f"<table>{self.several(2, 3, lambda: f'<tr><td>{self.main(1, 3)[:-1]}<td>{self.main(1, 3)}')}</table>",
+            lambda: f"<table>{self.several(2, 3, self.table_row)}</table>",
         )
 
+    def table_row(self) -> str:
+        return f"<tr><td>{self.main(1, 3)[:-1]}<td>{self.main(1, 3)}"
+
     def title(self) -> str:
         text = self.main(1, 12)[: self.chance.choice([-1, None])]
         return f"<h1><a>{text}</a></h1>" if self.flip(0.05) else f"<h1>{text}</h1>"

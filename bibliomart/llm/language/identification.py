@@ -60,7 +60,8 @@ def filter_by_language(
     """The rows that ``identify_languages`` gives one of ``languages``, by default any, with at least ``min_score``."""
     language, score = unused_name(docs, "language"), unused_name(docs, "score")
     schema = f"{language} string, {score} double"
-    judged = annotate(docs, lambda texts: label_texts(model, texts)[:2], [text_of(text_column)], schema, _batch_bytes(model))
+    inputs = [text_of(text_column)]
+    judged = annotate(docs, lambda texts: label_texts(model, texts)[:2], inputs, schema, _batch_bytes(model))
     wanted = F.col(language).isin(list(model.languages if languages is None else languages))
     return judged.where(wanted & (F.col(score) >= min_score)).drop(language, score)
 

@@ -26,14 +26,16 @@ def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     candidate = F.struct(projection.alias("projection"), F.col("template.license").alias("license"), "evidence")
     best = products.groupBy("passage").agg(F.max(candidate).alias("best")).join(norms, "passage")
     similarity = F.round(F.col("best.projection") / F.col("norm"), 6)
-    return best.select("passage", "best.license", similarity.alias("similarity"), F.round("best.evidence", 6).alias("evidence"))
+    evidence = F.round("best.evidence", 6)
+    return best.select("passage", "best.license", similarity.alias("similarity"), evidence.alias("evidence"))
 
 
 def _inverted_index(templates: DataFrame, licenses: int) -> DataFrame:
     """Each ``term``, its ``rarity`` and its ``postings``: the templates that have it, with weight and norm."""
     named = templates.select(F.struct("license", F.xxhash64("text").alias("wording")).alias("template"), "text")
     terms = _term_frequencies(named.distinct(), "template")
-    rarities = terms.groupBy("term").agg(F.ln((licenses + 1) / F.size(F.collect_set("template.license"))).alias("rarity"))
+    users = F.size(F.collect_set("template.license"))
+    rarities = terms.groupBy("term").agg(F.ln((licenses + 1) / users).alias("rarity"))
     weighted = terms.join(rarities, "term").withColumn("template_weight", F.col("frequency") * F.col("rarity"))
     norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("template_weight") ** 2)).alias("template_norm"))
     posting = F.struct("template", "template_weight", "template_norm")

@@ -48,7 +48,7 @@ def scan_licenses(
     gives an empty result.
     """
     templates = builtin_templates(files.sparkSession) if templates is None else templates.dropna(subset="license")
-    named = files.select(F.col(id_column).alias("id"), F.col(path_column).alias("path"), text_of(text_column).alias("text"))
+    named = files.select(id_column, path_column, text_of(text_column)).toDF("id", "path", "text")
     scanned = materialize(_with_passages(named))
 
     own = lookup(scanned.drop("passages"), _recognised(scanned, templates, min_similarity), "notice", "left")
@@ -94,7 +94,8 @@ def _recognised(scanned: DataFrame, templates: DataFrame, min_similarity: float)
 
 def _inherited(files: DataFrame) -> DataFrame:
     """For each ``directory`` that holds a file, the finding of the nearest licence file in or above it."""
-    declared = files.where("is_license_file").groupBy(F.col("directory").alias("ancestor")).agg(F.max("own").alias("own"))
+    license_files = files.where("is_license_file").withColumnRenamed("directory", "ancestor")
+    declared = license_files.groupBy("ancestor").agg(F.max("own").alias("own"))
     directories = files.select("directory").dropna().distinct()
     depths = directories.withColumn("depth", F.explode(F.sequence(F.lit(1), F.size(F.split("directory", "/")))))
     ancestry = depths.withColumn("ancestor", F.expr("substring_index(directory, '/', depth)"))

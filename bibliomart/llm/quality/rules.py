@@ -60,7 +60,7 @@ def judge_quality(
     value like any other. A value on a threshold passes, so a group of ties stays whole. A repeated row counts,
     and comes out, twice. Other columns are ignored, and an empty table gives an empty result.
     """
-    narrow = docs.select(F.col(id_column).alias("id"), F.struct(*groups).alias("group"), F.col(text_column).alias("text"))
+    narrow = docs.select(id_column, F.struct(*groups), text_column).toDF("id", "group", "text")
     measures = materialize(with_measures(narrow).drop("text"))
     limits = thresholds(materialize(signal_sketches(measures)), min_group_size, fence_width)
 

@@ -3,7 +3,8 @@
 QUALITY_COUNTS = r"""
 WITH split AS (
     SELECT doc_id, coalesce(text, '') AS text, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words,
-           list_filter(string_split(coalesce(text, ''), chr(10)), lambda l: regexp_matches(l, '[^\x20\x09-\x0D]')) AS lines
+           list_filter(string_split(coalesce(text, ''), chr(10)),
+                       lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')) AS lines
     FROM documents
 ), windows AS (
     SELECT doc_id, unnest(range(1, len(words) - 3)) AS start,

@@ -5,10 +5,8 @@ from os import PathLike, fspath
 from pyspark.sql import DataFrame, SparkSession
 
 from bibliomart.operators.splitting import spread
-from bibliomart.session import apply_defaults
 
 
 def read_table(spark: SparkSession, folder: str | PathLike, name: str) -> DataFrame:
     """All of ``<folder>/<name>.parquet``, in enough partitions to keep the cores busy."""
-    apply_defaults(spark)
     return spread(spark.read.parquet(f"{fspath(folder).rstrip('/')}/{name}.parquet"), max_bytes_per_core=16 << 20)

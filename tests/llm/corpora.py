@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bibliomart.operators.frames import literal_table
 
-ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "é", "  ", "\x00\x00 \x00", "𝔘𝔫𝔦 漢字 🙂", " padded\r\n"]
+ODD_TEXTS = [None, "", " \t\n", "x", "12 34", "é", "\u00a0\u2003", "\x00\x00 \x00", "𝔘𝔫𝔦 漢字 🙂", " padded\r\n"]
 
 
 def words_of(text: str | None) -> list[str]:

@@ -23,11 +23,13 @@ TITLE = "Ferry service returns to the lake"
 BODY = [
     "After a pause of six years, the ferry between the two shores is running again, and the town is glad of it.",
     "Yes, really.",
-    "The crossing takes twenty minutes. Bicycles travel free, as do children, dogs and anyone who helps with the ropes.",
+    "The crossing takes twenty minutes. Bicycles travel free, as do children, dogs and anyone who helps "
+    "with the ropes.",
 ]
 ARTICLE = f"<h1>{TITLE}</h1>" + "".join(f"<p>{text}</p>" for text in BODY)
 LINKS = "<ul><li><a href='/'>Home</a><li><a href='/news'>Local news</a><li><a href='/about'>About us</a></ul>"
-REMARK = "<p>I took it on Sunday, and I must say that it was cold, wet, slow and altogether the best part of my week.</p>"
+REMARK = """<p>I took it on Sunday, and I must say that it was cold, wet, slow and altogether
+    the best part of my week.</p>"""
 LEGAL = "<p>&copy; 2020 Lakeside Herald. No part of this site may be copied.</p>"
 
 LAYOUTS = {
@@ -37,9 +39,11 @@ LAYOUTS = {
         <aside><h3>Popular</h3>{LINKS}</aside><footer>{LEGAL}</footer>""",
     "named": f"""<div class="cookieNotice"><p>We use cookies to count our visitors, and for nothing else.</p></div>
         <div id="top-menu">{LINKS}</div><div class="wrap"><div class="sidebar">{REMARK}{LINKS}</div><div class="post">
-        {ARTICLE}<div class="ad-slot">Buy a boat today, and pay for it next spring.</div></div><div class="comment-list">
+        {ARTICLE}<div class="ad-slot">Buy a boat today, and pay for it next spring.</div></div>
+        <div class="comment-list">
         {REMARK * 6}</div></div><div class="site-footer">{LEGAL}</div>""",
-    "anonymous": f"<div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{LINKS}</div></div><div>{LINKS}{LEGAL}</div>",
+    "anonymous": f"""<div>{LINKS}</div><div><div>{ARTICLE}</div><div><h3>More</h3>{LINKS}</div></div>
+        <div>{LINKS}{LEGAL}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}</table><div>{LINKS}{LEGAL}</div>",
     "inside a form": f"<body class='no-sidebar'><form><nav>{LINKS}</nav><div>{ARTICLE}</div><footer>{LEGAL}</footer>",
     "bare": ARTICLE,

@@ -52,7 +52,7 @@ def test_a_switch_of_language_is_found_and_a_shared_word_follows_its_neighbours(
 
 
 def test_odd_rows_and_the_whole_of_a_long_text(spark, model):
-    texts = [None, "", " \n", "12 + 3 … 🙂", "́", f"{spoken('aa', 2000)} {spoken('bb', 300_000)}", "ka" * 100_000]
+    texts = [None, "", " \n", "12 + 3 … 🙂", "\u0301", f"{spoken('aa', 2000)} {spoken('bb', 300_000)}", "ka" * 100_000]
     found = by_id(identify_languages(documents(spark, texts).withColumn("Score", F.lit("mine")), model))
     assert [found[n].lang_pred for n in range(7)] == ["und"] * 5 + ["bb", "aa"]
     assert all((found[n].score, found[n].lang_spans) == (0, []) for n in range(5))

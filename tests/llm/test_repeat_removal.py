@@ -58,7 +58,8 @@ def tangled_texts() -> list[str | None]:
     framed = [f"{prose(100 + n, n % 9)}\n{prose(2, 14)} \t{prose(200 + n, n % 7)}" for n in range(40)]
     binary = [" ".join(chance.choices("ab", k=150)) for _ in range(4)]
     periodic = ["a" * 300, "ab " * 70, f"{prose(3, 20)} " * 3]
-    texts = [*edited, *framed, *binary, *periodic, *ODD_TEXTS, *[prose(4, 60)] * 5, *(prose(n, 80) for n in range(5, 9))]
+    copies, clean = [prose(4, 60)] * 5, [prose(n, 80) for n in range(5, 9)]
+    texts = [*edited, *framed, *binary, *periodic, *ODD_TEXTS, *copies, *clean]
     chance.shuffle(texts)
     return texts
 
@@ -119,7 +120,8 @@ def odd_rows(spark):
 def test_odd_rows_lose_their_repeated_bytes(spark):
     docs, twice, tail = odd_rows(spark)
     rows = remove_repeated_bytes(docs).collect()
-    assert Counter((row.doc_id, row.n_removed) for row in rows) == {(1, tail): 1, (2, twice): 2, (3, 0): 2, (None, tail): 1}
+    expected = {(1, tail): 1, (2, twice): 2, (3, 0): 2, (None, tail): 1}
+    assert Counter((row.doc_id, row.n_removed) for row in rows) == expected
     assert {row[name] for row in rows for name in ("text_id", "runs", "result", "content", "a.b")} == {"mine"}
 
 

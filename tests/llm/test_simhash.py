@@ -65,7 +65,8 @@ def test_groups_match_brute_force_on_the_supplied_documents(spark, supplied, pla
 
 def test_odd_rows_are_grouped_and_one_of_each_group_stays(spark):
     text, other = prose(1, 2000), prose(2, 50)
-    texts, ids = [None, " ", text, f"{text} more", other, other, text.upper().replace("É", "é")], [5, 4, 7, 6, 8, 8, None]
+    texts = [None, " ", text, f"{text} more", other, other, text.upper().replace("É", "é")]
+    ids = [5, 4, 7, 6, 8, 8, None]
     docs = documents(spark, texts, ids).withColumns({name: F.lit("mine") for name in ("fingerprint", "row", "a.b")})
     groups = rows_of(near_duplicate_groups(docs).drop("fingerprint"))
     assert groups == [(None, 6), (4, 4), (5, 4), (6, 6), (7, 6), (8, 8), (8, 8)]

@@ -23,7 +23,7 @@ def flat(sequences: list[list[int]]) -> tuple[np.ndarray, np.ndarray]:
 
 
 @settings(deadline=None)
-@given(st.lists(st.none() | st.text("ab é\t\n\x0b\x1c ", max_size=9), max_size=6))
+@given(st.lists(st.none() | st.text("ab é\t\n\x0b\x1c\u00a0", max_size=9), max_size=6))
 def test_words_are_split_at_ascii_white_space(texts):
     words = as_words(pa.array(["skipped", *texts], pa.string())[1:])
     expected = [word for text in texts for word in words_of(text)]
@@ -66,7 +66,7 @@ def test_matching_statistics_see_only_older_passages(passages, queries, before):
     passages = [*passages, [3]]
     older = [bytes(passage) for passage in passages[:before]]
     expected = [
-        max(size for size in range(len(query) - at + 1) if not size or any(bytes(query[at : at + size]) in p for p in older))
+        sum(any(bytes(query[at:end]) in passage for passage in older) for end in range(at + 1, len(query) + 1))
         for query in queries
         for at in range(len(query))
     ]
