@@ -1,6 +1,7 @@
 """The structure of the co-authorship network: components, the dense core and communities."""
 
 import logging
+from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,19 +70,22 @@ def k_core(edges: DataFrame, k: int) -> DataFrame:
     return nodes
 
 
-def communities(edges: DataFrame, min_gain: float = 0.002, max_passes: int = 30) -> DataFrame:
+def communities(edges: DataFrame, min_gain: float = 0.002) -> DataFrame:
     """``node``, ``component`` and ``size`` of a division with high modularity.
 
     This is label propagation under a modularity objective (Barber and Clark, 2009). A node joins the
     neighbouring community to which it has the most links beyond those expected by chance, which keeps a hub
-    from pulling everyone together. It stops when a pass gains less than ``min_gain`` in modularity.
+    from pulling everyone together. It stops when a pass gains less than ``min_gain`` in modularity, which
+    must happen because modularity never exceeds 1.
     """
+    if min_gain <= 0:
+        raise ValueError("min_gain must be positive")
     # Each edge knows its receiver's degree, which spares every pass a join.
     receivers = edges.groupBy("neighbour").agg(F.count("*").alias("degree"))
     with pinned(materialize(lookup(edges, receivers, "neighbour"))) as graph:
         labels = graph.degrees.withColumn("label", F.col("node"))
         best, best_modularity = labels, -1.0
-        for number in range(max_passes if graph.edge_count else 0):
+        for number in count() if graph.edge_count else ():
             moved, measured = materialize_observed(_moved(graph, labels), modularity=F.sum("modularity_before"))
             gain = measured["modularity"] - best_modularity
             log.info("modularity after %d passes: %.4f", number, measured["modularity"])

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from bibliomart.analytics.relations import FIELD_LEVEL, authorships, field_links
 from bibliomart.operators.frames import literal_table
+from bibliomart.operators.joins import salted_lookup
 from bibliomart.scratch import materialize, materialize_observed
 from bibliomart.sources.store import Snapshot
 from bibliomart.sources.tables import Source, open_tables
@@ -17,19 +18,22 @@ MAX_FIELDS = 10_000
 
 
 def cluster_authors_by_field(
-    spark: SparkSession, source: Source, clusters: int = 16, seed: int = 7
+    spark: SparkSession, source: Source, clusters: int = 16, seed: int = 7, max_passes: int = 10_000
 ) -> DataFrame:
     """Each author's k-means cluster, and the squared distance of their profile from the cluster's mean.
 
     Very many authors have the same profile, so the iterations run over distinct profiles with weights.
+    They end when no centre moves any more; reaching ``max_passes`` first is an error.
     """
     profiles, seen = materialize_observed(field_profiles(open_tables(spark, source)), authors=F.count("*"))
     if not seen["authors"]:
         return literal_table(spark, [], "author_id string, cluster_no int, distance double")
     features = array_to_vector(F.col("profile"))
     distinct = materialize(profiles.groupBy("profile").count()).withColumn("features", features)
-    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", maxIter=100, tol=1e-3, seed=seed)
+    kmeans = KMeans(k=clusters, weightCol="count", predictionCol="cluster_no", maxIter=max_passes, tol=1e-3, seed=seed)
     model = kmeans.fit(distinct)
+    if model.summary.numIter >= max_passes:
+        raise RuntimeError(f"the clusters have not settled in {max_passes} passes")
 
     mean = vector_to_array(Summarizer.mean(F.col("features"), F.col("count").cast("double")))
     means = model.transform(distinct).groupBy("cluster_no").agg(mean.alias("mean"))
@@ -52,8 +56,7 @@ def field_profiles(tables: Snapshot) -> DataFrame:
         lambda field: F.coalesce(F.try_element_at("works", field), F.lit(0)),
     )
     return (
-        authorships(tables)
-        .join(field_links(tables), "work_id")
+        salted_lookup(materialize(authorships(tables)), field_links(tables), "work_id")
         .groupBy("author_id", "field_id")
         .count()
         .groupBy("author_id")

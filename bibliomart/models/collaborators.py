@@ -4,97 +4,80 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bibliomart.analytics.relations import authorships
-from bibliomart.graph.walks import WalkGraph
 from bibliomart.models.evaluation import publish_predictions
 from bibliomart.operators.frames import union_all
-from bibliomart.operators.joins import lookup, matching, salted_lookup
-from bibliomart.operators.overlap import common_elements
+from bibliomart.operators.joins import lookup, matching
+from bibliomart.operators.numbering import with_row_number
+from bibliomart.operators.overlap import weighted_pairs
 from bibliomart.scratch import materialize, temporary_tables
+from bibliomart.session import shuffle_partitions
 from bibliomart.sources.tables import Source, open_tables
 
 _PAIR = ["author_id", "candidate_id"]
-_SKETCH_BITS = 10
 
 
 def recommend_collaborators(
-    spark: SparkSession,
-    source: Source,
-    destination: str | None = None,
-    last_year: int = 2020,
-    limit: int = 10,
-    walkers: int = 100,
+    spark: SparkSession, source: Source, destination: str | None = None, last_year: int = 2020, limit: int = 10
 ) -> DataFrame:
     """Suggest up to ``limit`` new co-authors for each author, learning from works up to ``last_year``.
 
-    Candidates are ranked by the chance that a random walk reaches them from the author by way of a work,
-    a co-author and one of that co-author's works. Walks set out through every work of every author: ``walkers``
-    for an only work, fewer each the more there are. Later works only serve to measure the recall.
+    A work adds ``1 / (authors - 1)`` to the tie between any two of its authors. A candidate is scored by the best
+    introduction: the author's tie to a co-author, times the candidate's share of all that co-author's ties. A hub
+    thus counts little by weight, and nothing is sampled. Later works only serve to measure the recall.
     """
     with temporary_tables():
         bylines = materialize(authorships(open_tables(spark, source), "publication_year"))
-        past = bylines.where(F.col("publication_year") <= last_year).drop("publication_year")
-        joint_works = past.groupBy("work_id").count().where(F.col("count") > 1)
-        past = materialize(lookup(past, joint_works, "work_id", "left_semi"))
-        future = materialize(matching(bylines.where(F.col("publication_year") > last_year), past, "author_id"))
+        past = materialize(coauthor_ties(bylines.where(F.col("publication_year") <= last_year)))
+        later = matching(bylines.where(F.col("publication_year") > last_year), past, "author_id")
+        new_partners = coauthor_ties(materialize(later)).join(past, _PAIR, "left_anti")
 
-        candidates = materialize(_reached_authors(past, walkers))
-        acquainted = common_elements(candidates.select(*_PAIR), past, "author_id", "work_id")
         best_first = Window.partitionBy("author_id").orderBy(F.desc("score"), "candidate_id")
         suggestions = (
-            candidates.join(acquainted.select(*_PAIR).distinct(), _PAIR, "left_anti")
+            _introductions(past, limit)
+            .join(past, _PAIR, "left_anti")
             .select("author_id", F.row_number().over(best_first).alias("place"), "candidate_id")
             .where(F.col("place") <= limit)
         )
         return publish_predictions(
-            "collaborators", suggestions, lambda published: mean_recall(published, past, future), destination
+            "collaborators", suggestions, lambda published: mean_recall(published, new_partners), destination
         )
 
 
-def mean_recall(suggestions: DataFrame, past: DataFrame, future: DataFrame) -> DataFrame:
-    """The mean share of an author's new partners in ``future`` that were suggested.
+def coauthor_ties(bylines: DataFrame) -> DataFrame:
+    """Every ``author_id`` with each co-author as ``candidate_id``, and the ``weight`` of their tie."""
+    shares = bylines.groupBy("work_id").count().where("count > 1").selectExpr("work_id", "1 / (count - 1) AS share")
+    pairs = weighted_pairs(materialize(lookup(bylines, shares, "work_id")), "author_id", "work_id", "share")
+    # Equal ties must be equal however their sums were ordered.
+    pairs = pairs.withColumn("weight", F.round("weight", 12))
+    return union_all(pairs.select(*ends, "weight").toDF(*_PAIR, "weight") for ends in ("ab", "ba"))
 
-    New partners are counted by merging sketches of bylines, without listing pairs of authors. The count
-    is exact for an author with up to 1,024 co-authors in each period, and a rough estimate for the others.
-    """
 
-    def circles(bylines: DataFrame, name: str) -> DataFrame:
-        sketches = bylines.groupBy("work_id").agg(F.theta_sketch_agg("author_id", _SKETCH_BITS).alias("byline"))
-        signed = salted_lookup(bylines, sketches, "work_id")
-        return signed.groupBy("author_id").agg(F.theta_union_agg("byline", _SKETCH_BITS).alias(name))
+def mean_recall(suggestions: DataFrame, new_partners: DataFrame) -> DataFrame:
+    """The mean share of an author's ``new_partners`` that were suggested."""
+    judged = new_partners.join(suggestions, _PAIR, "left").groupBy("author_id")
+    recalls = judged.agg((F.count("place") / F.count("*")).alias("recall"))
+    return recalls.agg(F.count("*").alias("authors_with_new_partners"), F.avg("recall").alias("mean_recall"))
 
-    gained = F.theta_sketch_estimate(F.theta_difference("later", "earlier"))
-    partners = circles(future, "later").join(circles(past, "earlier"), "author_id")
-    hits = (
-        common_elements(suggestions.select(*_PAIR), future, "author_id", "work_id")
-        .groupBy("author_id")
-        .agg(F.count_distinct("candidate_id").alias("hits"))
-    )
-    return (
-        partners.select("author_id", gained.alias("gained"))
-        .where(F.col("gained") > 0)
-        .join(hits, "author_id", "left")
-        .agg(
-            F.count("*").alias("authors_with_new_partners"),
-            F.avg(F.coalesce("hits", F.lit(0)) / F.col("gained")).alias("mean_recall"),
-        )
-    )
 
+def _introductions(ties: DataFrame, limit: int) -> DataFrame:
+    """The ``score`` of at least the best ``limit`` strangers of every author, without pairing up a hub's co-authors.
 
-def _reached_authors(bylines: DataFrame, walkers: int) -> DataFrame:
-    """The authors that walks reach after four steps but did not meet after two, with a ``score``."""
-    # The first character keeps an author and a work apart even if their ids are equal.
-    edges = bylines.select(F.concat(F.lit("a"), "author_id"), F.concat(F.lit("w"), "work_id"))
-    graph = WalkGraph.of(union_all([edges.toDF("node", "neighbour"), edges.toDF("neighbour", "node")]))
-    authors = graph.nodes.where(F.col("node").startswith("a"))
-    left_home = F.col("at") != F.col("origin")
-    coauthors = graph.step(graph.depart(authors, F.ceil(walkers / F.sqrt("degree"))), 2).where(left_home)
-    further = graph.step(graph.step(coauthors, 3), 4).where(left_home)
+    An author knows at most ``degree`` of a co-author's ties. Any tie after the strongest ``degree + limit`` is
+    therefore beaten by ``limit`` strangers of that same co-author, and cannot decide a suggestion.
+    """
+    ranked = with_row_number(ties.withColumn("rank", -F.col("weight")), ["author_id", "rank", "candidate_id"], "tie_no")
+    authors = ranked.groupBy("author_id").agg(F.min("tie_no"), F.count("*"), F.round(F.sum("weight"), 6))
+    authors = materialize(authors.toDF("author_id", "strongest", "degree", "strength"))
+    introducers = authors.withColumnsRenamed({"author_id": "candidate_id", "degree": "offered"})
+    asked = lookup(lookup(ties, authors.select("author_id", "degree"), "author_id"), introducers, "candidate_id")
 
-    names = authors.select("at", F.expr("substring(node, 2)"))
-    return (
-        further.join(coauthors, ["origin", "at"], "left_anti")
-        .join(names.toDF("origin", "author_id"), "origin")
-        .join(names.toDF("at", "candidate_id"), "at")
-        # Equal scores must tie however their sums were ordered.
-        .select(*_PAIR, F.round("walkers", 9).alias("score"))
+    # The rows multiply from here on, so they are spread over more tasks than their size would suggest.
+    last = F.col("strongest") + F.least("offered", F.col("degree") + limit) - 1
+    paths = asked.repartition(shuffle_partitions(ties.sparkSession), *_PAIR).select(
+        "author_id",
+        (F.col("weight") / F.col("strength")).alias("reach"),
+        F.explode(F.sequence("strongest", last)).alias("tie_no"),
     )
+    offered = lookup(paths, ranked.select("tie_no", "candidate_id", "weight"), "tie_no")
+    offers = offered.where(F.col("author_id") != F.col("candidate_id"))
+    return offers.groupBy(*_PAIR).agg(F.max(F.col("reach") * F.col("weight")).alias("score"))

@@ -1,26 +1,26 @@
 """Finding author ids that belong to one person.
 
-A name alone proves nothing, so ids are compared only where they share a name and a trait: an institution,
-a leading co-author or a topic. Within such a block every id is compared with the block's best established
-id alone, which keeps the work linear even for the commonest name at the largest institution.
+A name alone proves nothing, so namesakes are judged by their traits: every institution, co-author and topic
+that they have. Only traits rare enough to carry a match propose pairs, which loses none and keeps the commonest
+name at the largest institution from pairing up all its bearers.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomart.analytics.relations import version_links
 from bibliomart.functions.text import words
 from bibliomart.graph.components import connected_components
-from bibliomart.operators.dedup import last_rows
 from bibliomart.operators.frames import union_all
-from bibliomart.operators.joins import lookup, with_counts
+from bibliomart.operators.joins import lookup, salted_lookup, with_counts
+from bibliomart.operators.overlap import common_elements, overlapping_pairs
 from bibliomart.scratch import materialize, materialize_observed
 from bibliomart.sources.store import Snapshot
 from bibliomart.sources.tables import Source, open_tables
 
-# What characterises a work: this many of its most prolific authors, and of its rarest concepts.
-LEADING_AUTHORS = 2
-SPECIFIC_TOPICS = 2
+_KINDS_OF_TRAIT = 3
+_TRAIT = ["author_id", "trait"]
+_PAIR = ["author_id", "matched_author_id"]
 
 
 def resolve_author_identities(spark: SparkSession, source: Source, min_score: float = 6.0) -> DataFrame:
@@ -28,15 +28,18 @@ def resolve_author_identities(spark: SparkSession, source: Source, min_score: fl
 
     Two ids match if their names are equal, or one abbreviates the other's given name, and they share traits
     of at least two kinds. ``score`` is the log-odds against chance: how rare the shared traits are, less how
-    common the name is. An id with a match shows it as ``matched_author_id``, with the kinds of ``evidence``.
+    common the name is. Two ids on one byline are two people, and an abbreviated name that fits two different
+    names stays alone. An id with a match shows it as ``matched_author_id``, with the kinds of ``evidence``.
     """
     tables = open_tables(spark, source)
     bylines = materialize(version_links(tables).select("work_id", "author_id").distinct())
     authors, seen = materialize_observed(_named_authors(tables, bylines), authors=F.count("*"))
-    traits = materialize(_traits(tables, bylines, authors))
-    scored = _scored_matches(authors, traits, seen["authors"]).where(F.col("score") >= min_score)
-    # One match per id, so that an abbreviated name can never tie two different people together.
-    matches = materialize(last_rows(scored, "author_id", ["score", "matched_author_id"]))
+    traits = materialize(_traits(tables, bylines))
+    rarity = materialize(traits.groupBy("trait").agg(F.log(seen["authors"] / F.count("*")).alias("rarity")))
+    candidates = materialize(_candidates(authors, traits, rarity, min_score))
+    scored = materialize(_scored(candidates, traits, rarity).where(F.col("score") >= min_score))
+    together = common_elements(scored.select(*_PAIR), bylines, "author_id", "work_id")
+    matches = materialize(_best_matches(scored.join(together, _PAIR, "left_anti")))
     people = connected_components(matches.select("author_id", "matched_author_id"), authors.select("author_id"))
     return people.toDF("author_id", "person_id", "ids").join(matches, "author_id", "left")
 
@@ -57,56 +60,60 @@ def _named_authors(tables: Snapshot, bylines: DataFrame) -> DataFrame:
     )
 
 
-def _traits(tables: Snapshot, bylines: DataFrame, authors: DataFrame) -> DataFrame:
-    def foremost(links: DataFrame, count: int, *order) -> DataFrame:
-        place = F.row_number().over(Window.partitionBy("work_id").orderBy(*order, "trait"))
-        return links.withColumn("place", place).where(F.col("place") <= count).select("work_id", "kind", "trait")
+def _traits(tables: Snapshot, bylines: DataFrame) -> DataFrame:
+    """Each ``author_id`` with each ``trait``, a struct of a kind and an id."""
 
-    coauthors = bylines.join(authors, "author_id").selectExpr(
-        "work_id", "'coauthor' AS kind", "author_id AS trait", "works"
-    )
-    tags = tables["bridge_work_concepts"].selectExpr("work_id", "'topic' AS kind", "concept_id AS trait")
-    of_works = union_all(
-        [
-            foremost(coauthors, LEADING_AUTHORS, F.desc("works")),
-            foremost(lookup(tags, tags.groupBy("trait").count(), "trait"), SPECIFIC_TOPICS, "count"),
-        ]
-    )
-    through_works = lookup(bylines, of_works, "work_id").where("kind != 'coauthor' OR trait != author_id")
-    employers = tables["dim_authors"].selectExpr("author_id", "'institution' AS kind", "institution_id AS trait")
-    return union_all([employers.dropna(), through_works.drop("work_id")]).distinct()
+    def trait(kind: str, column: str) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id")).alias("trait")
+
+    partners = overlapping_pairs(bylines, "author_id", "work_id", min_shared=1)
+    coauthors = (partners.select(one, trait("coauthor", other)).toDF(*_TRAIT) for one, other in ("ab", "ba"))
+    tagged = salted_lookup(bylines, tables["bridge_work_concepts"], "work_id")
+    topics = tagged.select("author_id", trait("topic", "concept_id"))
+    employed = tables["dim_authors"].dropna(subset="institution_id")
+    employers = employed.select("author_id", trait("institution", "institution_id"))
+    return union_all([*coauthors, topics, employers]).distinct()
 
 
-def _scored_matches(authors: DataFrame, traits: DataFrame, population: int) -> DataFrame:
+def _candidates(authors: DataFrame, traits: DataFrame, rarity: DataFrame, min_score: float) -> DataFrame:
+    """The pairs of compatible names that could reach ``min_score``, the better established id second.
+
+    The score adds one trait of each kind, so at least one of them must supply its share of it.
+    """
     namesakes = authors.groupBy("short_name").agg(F.count("*").alias("namesakes")).where("namesakes > 1")
-    established = F.struct(F.col("full_name").isNotNull().alias("in_full"), "works", "author_id")
-    members = traits.join(lookup(authors, namesakes, "short_name"), "author_id").withColumn("standing", established)
-
-    # An id with a full name belongs to the block of that name and to the block of its short form.
-    blocks = (
-        members.withColumn("name", F.explode(F.array_compact(F.array("short_name", "full_name"))))
-        .groupBy("name", "kind", "trait")
-        .agg(
-            F.max("standing")["author_id"].alias("matched_author_id"),
-            F.min("full_name").eqNullSafe(F.max("full_name")).alias("unambiguous"),
-        )
-        .where("unambiguous")
+    members = materialize(lookup(authors, namesakes, "short_name"))
+    telling = lookup(traits.join(members, "author_id"), rarity, "trait").where(
+        _KINDS_OF_TRAIT * F.col("rarity") - F.log("namesakes") >= min_score
     )
-    own_name = members.withColumn("name", F.coalesce("full_name", "short_name"))
-    shared = lookup(own_name, blocks, ["name", "kind", "trait"]).where("author_id != matched_author_id")
-    rarity = traits.groupBy("kind", "trait").agg(F.log(population / F.count("*")).alias("rarity"))
-    pair = ["author_id", "matched_author_id", "namesakes"]
-    return (
-        lookup(shared, rarity, ["kind", "trait"])
-        .groupBy(*pair, "kind")
-        .agg(F.max("rarity").alias("rarity"))
-        .groupBy(*pair)
-        .agg(F.sort_array(F.collect_list("kind")).alias("kinds"), F.sum("rarity").alias("rarity"))
-        .where(F.array_size("kinds") > 1)
-        .select(
-            "author_id",
-            "matched_author_id",
-            F.array_join("kinds", "+").alias("evidence"),
-            F.round(F.col("rarity") - F.log("namesakes"), 6).alias("score"),
-        )
+    blocks = materialize(telling.select("author_id", F.struct("short_name", "trait").alias("block")))
+    pairs = overlapping_pairs(blocks, "author_id", "block", min_shared=1)
+
+    standing = F.struct(F.isnotnull("full_name").alias("in_full"), "works", "author_id", "full_name", "namesakes")
+    for end in "ab":
+        pairs = lookup(pairs, members.select(F.col("author_id").alias(end), standing.alias(f"standing_{end}")), end)
+    lesser, greater = F.least("standing_a", "standing_b"), F.greatest("standing_a", "standing_b")
+    compatible = pairs.where(~lesser["in_full"] | (lesser["full_name"] == greater["full_name"]))
+    described = compatible.select(lesser["author_id"], greater["author_id"], greater["full_name"], greater["namesakes"])
+    return described.toDF(*_PAIR, "matched_name", "namesakes")
+
+
+def _scored(candidates: DataFrame, traits: DataFrame, rarity: DataFrame) -> DataFrame:
+    """The candidates that share traits of two kinds or more, judged by the rarest shared trait of each kind."""
+    shared = lookup(common_elements(candidates.select(*_PAIR), traits, "author_id", "trait"), rarity, "trait")
+    rarest = shared.groupBy(*_PAIR, "trait.kind").agg(F.max("rarity").alias("rarity"))
+    kinds = F.sort_array(F.collect_list("kind"))
+    totals = rarest.groupBy(*_PAIR).agg(kinds.alias("kinds"), F.sum("rarity").alias("rarity"))
+    return totals.where(F.array_size("kinds") > 1).join(candidates, _PAIR).select(
+        *_PAIR,
+        "matched_name",
+        F.array_join("kinds", "+").alias("evidence"),
+        F.round(F.col("rarity") - F.log("namesakes"), 6).alias("score"),
     )
+
+
+def _best_matches(scored: DataFrame) -> DataFrame:
+    """One match per id, so that an abbreviated name can never tie two different people together."""
+    best = F.max(F.struct("score", "matched_author_id", "evidence")).alias("best")
+    unambiguous = F.min("matched_name").eqNullSafe(F.max("matched_name")).alias("unambiguous")
+    chosen = scored.groupBy("author_id").agg(best, unambiguous).where("unambiguous")
+    return chosen.select("author_id", "best.matched_author_id", "best.evidence", "best.score")

@@ -1,10 +1,8 @@
 """Predicting a work's type, field and citation count. Each model is judged on held-out works."""
 
 from collections.abc import Mapping
-from math import ceil
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, FeatureHasher, VectorAssembler
+from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,18 +11,17 @@ from bibliomart.analytics.relations import citations_of_others, field_links
 from bibliomart.analytics.works import AS_OF_YEAR
 from bibliomart.functions.text import non_empty, words
 from bibliomart.models.evaluation import is_held_out, publish_predictions
-from bibliomart.operators.frames import union_all
-from bibliomart.operators.joins import with_counts
+from bibliomart.operators.frames import literal_table, union_all
+from bibliomart.operators.joins import lookup, with_counts
 from bibliomart.scratch import materialize, materialize_observed, temporary_tables
 from bibliomart.sources.store import Snapshot
 from bibliomart.sources.tables import Source, open_tables
 
-# A classifier has one weight per class and known word. Their number, and so its size, is bounded.
-MAX_WEIGHTS = 1 << 22
+# Every task gets each class with its prior, so their number is bounded.
 MAX_CLASSES = 1 << 14
 
-# A word in fewer training works than this is more noise than evidence.
-MIN_WORKS_PER_WORD = 20
+# A word counts as if it had this many more occurrences of no particular class, so a rare one says little.
+PRIOR_OCCURRENCES = 20
 
 # Each count of links: the bridge, and its column that names the work.
 _AUTHORS_AND_CITATIONS = {
@@ -147,30 +144,30 @@ def _size_token(count: str) -> Column:
 
 
 def _classify(training: DataFrame, examples: DataFrame) -> tuple[DataFrame, str | None]:
-    """Learn ``label`` from ``tokens`` by naive Bayes, in one pass.
+    """Learn ``label`` from ``tokens`` by naive Bayes. The model is a table of counts, so it holds every word.
 
     Returns ``examples`` with their ``predicted`` label, and the commonest training label as a baseline.
     """
-    frequencies = training.groupBy("label").count().orderBy(F.desc("count"), "label")
-    sizes = dict(frequencies.limit(MAX_CLASSES + 1).collect())
-    labels = list(sizes)
-    if len(labels) > MAX_CLASSES:
+    sizes = training.groupBy("label").agg(F.count("*").alias("works"), F.sum(F.size("tokens")).alias("tokens"))
+    classes = sizes.orderBy(F.desc("works"), "label").take(MAX_CLASSES + 1)
+    if len(classes) > MAX_CLASSES:
         raise ValueError(f"over {MAX_CLASSES} different labels are free text, not classes")
-    commonest = labels[0] if labels else None
-    vocabulary = CountVectorizer(
-        inputCol="tokens",
-        outputCol="features",
-        minDF=min(MIN_WORKS_PER_WORD, ceil(sizes.get(commonest, 1) / 4)),
-        vocabSize=MAX_WEIGHTS // max(len(labels), 1),
-    ).fit(training)
-    if len(labels) < 2 or not vocabulary.transform(training).first().features.size:
-        return examples.withColumn("predicted", F.lit(commonest).cast("string")), commonest
-
-    names = F.lit(labels)
-    numbered = training.withColumn("class_no", F.array_position(names, F.col("label")) - 1)
-    model = NaiveBayes(labelCol="class_no").fit(vocabulary.transform(numbered))
-    scored = model.transform(vocabulary.transform(examples))
-    return scored.withColumn("predicted", F.get(names, F.col("prediction").cast("int"))), commonest
+    commonest, total = classes[0].label if classes else None, sum(row.tokens for row in classes)
+    priors = F.broadcast(literal_table(training.sparkSession, classes, "label string, works long, tokens long"))
+
+    # Relative to a class that lacks the word, which keeps the table sparse.
+    counts = training.select(F.explode("tokens").alias("token"), "label").groupBy("token", "label").count()
+    weight = F.log1p(F.col("count") * float(total) / (PRIOR_OCCURRENCES * F.col("tokens")))
+    weights = counts.join(priors, "label").groupBy("token")
+    weights = weights.agg(F.collect_list(F.struct("label", weight.alias("weight"))).alias("weights"))
+
+    # A class that none of a work's words speak for can win only if it is the commonest.
+    votes = lookup(examples.select("work_id", F.explode("tokens").alias("token")), weights, "token")
+    fallback = examples.select("work_id", F.lit(commonest).cast("string").alias("label"), F.lit(0.0).alias("weight"))
+    scores = union_all([votes.select("work_id", F.inline("weights")), fallback]).groupBy("work_id", "label")
+    scored = scores.agg(F.sum("weight").alias("weight")).join(priors, "label")
+    best = F.min_by("label", F.struct(-F.round(F.col("weight") + F.ln("works"), 9), "label"))
+    return examples.join(scored.groupBy("work_id").agg(best.alias("predicted")), "work_id", "left"), commonest
 
 
 def _hit_rates(judged: DataFrame, hit: Column, baseline_hit: Column) -> DataFrame:

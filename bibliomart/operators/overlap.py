@@ -59,6 +59,13 @@ def overlapping_pairs(
     )
 
 
+def weighted_pairs(sets: DataFrame, owner: str, element: str, weight: str) -> DataFrame:
+    """All owners ``a < b`` with a common element, and the total ``weight`` of those elements."""
+    entries = sets.select(owner, element, weight).toDF("owner", "element", "value")
+    meetings = _meetings(entries, F.col("owner"), TILE_SIZE)
+    return meetings.groupBy("owner", "partner_owner").agg(F.sum("value")).toDF("a", "b", "weight")
+
+
 def with_set_sizes(pairs: DataFrame, sets: DataFrame, owner: str) -> DataFrame:
     """Add ``size_a`` and ``size_b``, the numbers of elements of the owners ``a`` and ``b``."""
     sizes = sets.groupBy(owner).count()

@@ -5,13 +5,11 @@ from collections import Counter, defaultdict
 from itertools import combinations, pairwise
 
 import pytest
-from pyspark.sql import functions as F
 
 from bibliomart.analytics.authors import coauthor_pairs
 from bibliomart.graph import influence, messages, sql
 from bibliomart.graph.collaboration import both_directions, coauthor_core, communities, k_core, research_communities
 from bibliomart.graph.components import connected_components
-from bibliomart.graph.walks import WalkGraph
 from bibliomart.operators.frames import literal_table
 from tests.building import work
 from tests.comparing import assert_matches_sql, rows_of
@@ -91,16 +89,3 @@ def test_generations_follow_a_long_cycle_to_its_end(spark, tables):
 def test_results_are_the_same_when_hubs_are_sharded(spark, odd, monkeypatch, job, statement):
     monkeypatch.setattr(messages, "SHARD_SIZE", 3)
     assert_matches_sql(job(spark, odd), statement, odd)
-
-
-def test_large_bundles_divide_exactly_and_small_ones_lose_no_walker(spark):
-    graph = WalkGraph.of(undirected(spark, [(0, leaf) for leaf in range(1, 41)]))
-    leaves = graph.nodes.where("node > 0")
-
-    def after_two_steps(walkers: int) -> list:
-        return graph.step(graph.depart(leaves, F.lit(walkers)), 2).collect()
-
-    assert Counter(bundle.walkers for bundle in after_two_steps(80)) == {2.0: 40 * 40}
-    thin = after_two_steps(10)
-    assert Counter(bundle.walkers for bundle in thin) == {1.0: 40 * 10}
-    assert len({bundle.at for bundle in thin}) == 40

@@ -1,7 +1,9 @@
 """Models beat their baselines on held-out data, never learn from it, and cope with odd rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
+from itertools import permutations
 from pathlib import Path
 from statistics import fmean
 
@@ -136,6 +138,57 @@ def test_suggestions_are_new_eligible_and_often_come_true(spark, any_tables, sup
     assert any_tables != supplied or fmean(recalls) >= 0.2
 
 
+def test_suggestions_are_the_best_of_all_introductions(spark, tables):
+    chance = random.Random(5)
+    people = [f"A{number:02}" for number in range(40)]
+    teams = [chance.sample(people, chance.choice([2, 3, 5])) for _ in range(40)] + [["Hub", name] for name in people]
+    ties = defaultdict(Counter)
+    for team in teams:
+        for one, other in permutations(team, 2):
+            ties[one][other] += 1 / (len(team) - 1)
+
+    def score(author: str, candidate: str) -> float:
+        return max(tie / ties[friend].total() * ties[friend][candidate] for friend, tie in ties[author].items())
+
+    expected = []
+    for author in people:
+        strangers = sorted((-score(author, name), name) for name in people if name not in {author, *ties[author]})
+        expected += [(author, place, name) for place, (_, name) in enumerate(strangers[:3], 1)]
+    source = tables(**bylines({f"W{number}": team for number, team in enumerate(teams)}))
+    assert rows_of(recommend_collaborators(spark, source, limit=3)) == expected
+
+
+def test_recall_is_exact_for_an_author_with_thousands_of_coauthors(spark, tables, tmp_path):
+    teams = {f"W{number}": ["Hub", f"A{number:04}"] for number in range(3000)}
+    teams |= {"near": ["A0007", "Near"], "far": ["Far", "Away"], "hit": ["Hub", "Near"], "miss": ["Hub", "Far"]}
+    recommend_collaborators(spark, tables(**bylines(teams, {"hit": 2021, "miss": 2022})), str(tmp_path / "model"))
+    (reported,) = open_tables(spark, tmp_path / "model").progress.values()
+    assert reported == {"authors_with_new_partners": 3, "mean_recall": (0.5 + 1 + 0) / 3}
+
+
+def test_a_word_counts_however_rare_it_is(spark, tables):
+    works = [work(f"W{n}1", title=f"word{n}", kind="book" if n % 2 else "map") for n in range(200)]
+    asked = [work("W0", title="word7"), work("W5", title="word8")]
+    predicted = predict_work_type(spark, tables(fact_works=works + asked))
+    assert rows_of(predicted.where("held_out")) == [("W0", True, "book"), ("W5", True, "map")]
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark, supplied):
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_authors_by_field(spark, supplied, max_passes=1)
+
+
+def test_the_least_prolific_coauthor_of_a_byline_can_decide_a_match(spark, tables):
+    teams = {"W1": ["A1", "P1", "P2", "shy"], "W2": ["A2", "P3", "P4", "shy"], "W3": ["A3", "A4", "P5"]}
+    rows = bylines(teams | {f"solo {name} {n}": [name] for name in ("P1", "P2", "P3", "P4") for n in range(3)})
+    rows["dim_authors"] = [
+        version(key, name, "I1", "Ana Ito") if name.startswith("A") else version(key, name)
+        for key, name, *_ in rows["dim_authors"]
+    ] + [version(key, f"B{key}") for key in range(100, 500)]
+    matched = resolve_author_identities(spark, tables(**rows)).dropna()
+    assert [row[:5] for row in rows_of(matched)] == [("A1", "A1", 2, "A2", "coauthor+institution")]
+
+
 def test_an_abbreviated_name_joins_its_person_but_namesakes_stay_apart(spark, tables):
     people = {
         "A1": ("Ana Ito", "I1", "mentor"),
