@@ -18,6 +18,7 @@ from bibliomart.scratch import materialize
 from bibliomart.sources.tables import Source, open_tables
 
 _PRECEDENCE = ["start_date", "author_key"]
+_AUTHOR_YEAR = ["author_id", "publication_year"]
 
 
 def affiliations_as_of(spark: SparkSession, source: Source, day: date = date(AS_OF_YEAR, 1, 1)) -> DataFrame:
@@ -35,40 +36,38 @@ def affiliations_as_of(spark: SparkSession, source: Source, day: date = date(AS_
 def misattributed_works(spark: SparkSession, source: Source) -> DataFrame:
     """Author links that credit a work to an institution where the author was not in the work's year.
 
-    A load links a work to the version that is current when the work arrives. Such a link is listed if its
-    version did not start in the work's year, and the version in force at that year's end is at another
-    institution, ``institution_id_then``.
+    A load links a work to the version that is current when the work arrives. A link to a version with an
+    institution is listed if the author had versions in force during the work's year, but none at that
+    institution on any day of it. ``institution_id_then`` is where they were at the year's end.
     """
     tables = open_tables(spark, source)
-    year = F.col("publication_year")
     links = materialize(
         tables["bridge_work_authors"]
-        .join(tables["fact_works"].where(is_calendar_year(year)), "work_id")
-        .join(tables["dim_authors"], "author_key")
-        .where(F.year("start_date") != year)
-        .select("work_id", "author_key", "author_id", "publication_year", "institution_id")
+        .join(tables["fact_works"].where(is_calendar_year(F.col("publication_year"))), "work_id")
+        .join(tables["dim_authors"].dropna(subset="institution_id"), "author_key")
+        .select("work_id", "author_key", *_AUTHOR_YEAR, "institution_id")
     )
+    versions = tables["dim_authors"].select("author_id", *_PRECEDENCE, "institution_id")
+    effective = last_rows(versions, ["author_id", "start_date"], "author_key")
+    starts = materialize(effective.withColumn("publication_year", F.year("start_date")))
     return (
-        lookup(links, _versions_at_year_end(tables["dim_authors"], links), ["author_id", "publication_year"])
-        .where(~F.equal_null("institution_id", "version.institution_id"))
-        .select(*links.columns, F.col("version.institution_id").alias("institution_id_then"))
+        lookup(links.join(starts, [*_AUTHOR_YEAR, "institution_id"], "left_anti"), _years(starts, links), _AUTHOR_YEAR)
+        .where(~F.equal_null("institution_id", "carried_over.institution_id"))
+        .select(*links.columns, F.col("at_end.institution_id").alias("institution_id_then"))
     )
 
 
-def _versions_at_year_end(versions: DataFrame, asked: DataFrame) -> DataFrame:
-    """The ``version`` in force, if any, for at least each ``author_id`` and ``publication_year`` asked for.
+def _years(starts: DataFrame, asked: DataFrame) -> DataFrame:
+    """For at least each author and year asked for that has one, the version in force ``at_end`` of the year.
 
-    This is an as-of join. Both sides shrink to one row per author and year first, which bounds the window.
+    ``carried_over`` is the version from an earlier year that was still in force on 1 January. This is an as-of
+    join. Both sides shrink to one row per author and year first, which bounds the window.
     """
-    starts = versions.select(
-        "author_id",
-        F.year("start_date").alias("publication_year"),
-        F.struct(*_PRECEDENCE, "institution_id").alias("version"),
-    )
-    return (
-        union_all([starts, asked.select("author_id", "publication_year")])
-        .groupBy("author_id", "publication_year")
-        .agg(F.max("version").alias("version"))
-        .withColumn("version", F.max("version").over(Window.partitionBy("author_id").orderBy("publication_year")))
-        .where(F.col("version").isNotNull())
-    )
+    versions = starts.select(*_AUTHOR_YEAR, F.struct("start_date", "institution_id").alias("version"))
+    yearly = union_all([versions, asked.select(*_AUTHOR_YEAR)]).groupBy(*_AUTHOR_YEAR)
+    years = yearly.agg(F.max("version").alias("last"), F.min(F.dayofyear("version.start_date")).alias("first_day"))
+    in_order = Window.partitionBy("author_id").orderBy("publication_year")
+    before = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    carried_over = F.when(~F.col("first_day").eqNullSafe(1), before).alias("carried_over")
+    at_end = F.max("last").over(in_order).alias("at_end")
+    return years.select(*_AUTHOR_YEAR, carried_over, at_end).dropna(subset="at_end")

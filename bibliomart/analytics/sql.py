@@ -264,10 +264,14 @@ FROM dim_authors a LEFT JOIN dim_institutions i USING (institution_id) WHERE sta
 QUALIFY row_number() OVER (PARTITION BY author_id ORDER BY start_date DESC, author_key DESC) = 1"""
 
 MISATTRIBUTED_WORKS = """
-SELECT work_id, linked.author_key, linked.author_id, publication_year, linked.institution_id,
-       past.institution_id AS institution_id_then
-FROM bridge_work_authors JOIN fact_works USING (work_id) JOIN dim_authors linked USING (author_key)
-JOIN dim_authors past ON past.author_id = linked.author_id AND year(past.start_date) <= publication_year
-WHERE publication_year BETWEEN 1 AND 9999 AND year(linked.start_date) <> publication_year
-QUALIFY rank() OVER (PARTITION BY work_id, linked.author_key ORDER BY past.start_date DESC, past.author_key DESC) = 1
-    AND linked.institution_id IS DISTINCT FROM past.institution_id"""
+WITH periods AS (
+    SELECT *, lead(start_date) OVER (PARTITION BY author_id ORDER BY start_date, author_key) - 1 AS last_day
+    FROM dim_authors QUALIFY last_day IS NULL OR last_day >= start_date)
+SELECT work_id, linked.author_key, linked.author_id, publication_year, linked.institution_id, institution_id_then
+FROM bridge_work_authors JOIN fact_works USING (work_id) JOIN dim_authors linked USING (author_key),
+LATERAL (
+    SELECT last(p.institution_id ORDER BY p.start_date) AS institution_id_then,
+           bool_and(p.institution_id IS DISTINCT FROM linked.institution_id) AS always_elsewhere
+    FROM periods p WHERE p.author_id = linked.author_id
+        AND publication_year BETWEEN year(p.start_date) AND coalesce(year(p.last_day), 9999))
+WHERE publication_year BETWEEN 1 AND 9999 AND linked.institution_id IS NOT NULL AND always_elsewhere"""

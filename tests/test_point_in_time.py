@@ -40,3 +40,20 @@ def test_only_links_that_the_history_contradicts_are_listed(spark, tables):
         ("elsewhere", 2, "A1", 2016, "I2", "I1"),
         ("unaffiliated", 2, "A1", 2012, "I2", None),
     ]
+
+
+def test_any_day_of_the_year_at_an_institution_justifies_a_link_and_no_institution_needs_none(spark, tables):
+    starts = [("I1", date(2018, 3, 1)), ("I2", date(2020, 12, 31)), (None, date(2022, 1, 1)), ("I3", date(2023, 5, 1))]
+    starts += [("I1", date(2023, 5, 1))]
+    source = tables(
+        dim_authors=[(key, "A1", None, place, start, None, False) for key, (place, start) in enumerate(starts, 1)],
+        fact_works=[work(f"W{year}", year) for year in range(2020, 2024)],
+        bridge_work_authors=[(f"W{year}", key) for year in range(2020, 2024) for key in (1, 2, 3)] + [("W2023", 4)],
+    )
+    assert rows_of(misattributed_works(spark, source).select("work_id", "institution_id", "institution_id_then")) == [
+        ("W2021", "I1", "I2"),
+        ("W2022", "I1", None),
+        ("W2022", "I2", None),
+        ("W2023", "I2", "I1"),
+        ("W2023", "I3", "I1"),
+    ]
