@@ -9,6 +9,7 @@ from bibliomart.cli import commands
 from bibliomart.functions.ids import ID_PREFIX
 from bibliomart.schemas import TARGET_WORKS
 from bibliomart.sources.database import Database
+from bibliomart.sources.harvest import PAGES_PER_ROUND
 from bibliomart.sources.service import FetchPolicy
 
 Parser = argparse.ArgumentParser
@@ -45,14 +46,12 @@ def build_parser() -> Parser:
 
     command("backfill", commands.backfill, _warehouse, _landed_input, _id_prefix)
     command("repair", commands.repair_faults, _warehouse)
+    command("merge-duplicates", commands.merge_duplicates, _warehouse)
     command("compact", commands.compact, _warehouse)
 
     delete = command("delete", commands.delete, _warehouse)
     delete.add_argument("--requests", required=True, help="Parquet table of delete requests")
 
-    unused = command("unused", commands.unused, _warehouse)
-    unused.add_argument("--keep-versions", type=int, default=2)
-
     verify = command("verify", commands.verify, _warehouse)
     verify.add_argument("--target", type=int, default=TARGET_WORKS)
 
@@ -61,7 +60,10 @@ def build_parser() -> Parser:
     report.add_argument("--as-of-year", type=int, default=date.today().year)
 
     command("import-jdbc", commands.import_from_database, _warehouse, _database)
-    command("export-jdbc", commands.export_to_database, _warehouse, _database)
+    export = command("export-jdbc", commands.export_to_database, _warehouse, _database)
+    export.add_argument("--keys", action="store_true", help="give new tables primary keys and required columns")
+    command("refresh-jdbc", commands.refresh_in_database, _landed_input, _merging, _database).set_defaults(target=None)
+
     command("export-documents", commands.export_documents, _warehouse).add_argument("--output", required=True)
     command("run", commands.run_job, _warehouse, _result).add_argument("job", type=_job)
     command("sql", commands.run_sql, _warehouse, _result).add_argument("statement")
@@ -83,6 +85,7 @@ def _fetching(parser: Parser) -> None:
     parser.add_argument("--max-calls", type=int, default=FetchPolicy.max_calls, help="calls per page before giving up")
     parser.add_argument("--base-wait", type=float, default=FetchPolicy.base_wait_seconds, help="in seconds")
     parser.add_argument("--max-pages", type=int, help="pause each slice after this many pages")
+    parser.add_argument("--round", type=int, default=PAGES_PER_ROUND, help="pages per slice between two landings")
 
 
 def _input(parser: Parser) -> None:
@@ -109,6 +112,7 @@ def _merging(parser: Parser) -> None:
     parser.add_argument("--harvest", default="default", help="name of this series of page numbers")
     parser.add_argument("--citation-scope", choices=["warehouse", "batch"], default="warehouse")
     parser.add_argument("--reject-overlong", action="store_true", help="quarantine over-long ids instead of failing")
+    parser.add_argument("--trust-page-numbers", action="store_true", help="skip loaded pages without comparing them")
 
 
 def _database(parser: Parser) -> None:

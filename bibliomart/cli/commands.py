@@ -10,10 +10,12 @@ from pyspark.sql import functions as F
 
 from bibliomart.analytics.overview import table_row_counts
 from bibliomart.operators.frames import literal_table
-from bibliomart.plans.backfill import complete_citations
+from bibliomart.plans.backfill import complete_after_load
+from bibliomart.plans.consolidation import MERGED_WORKS, merge_twins
 from bibliomart.plans.deletion import REFUSED_REQUESTS, delete_rows
 from bibliomart.plans.intake import LoadOptions
 from bibliomart.plans.load import create_tables, load_in_commits
+from bibliomart.plans.refresh import refresh
 from bibliomart.plans.repair import repair_warehouse
 from bibliomart.plans.report import analysis_report
 from bibliomart.plans.sync import sync
@@ -92,7 +94,7 @@ def watch(spark: SparkSession, arguments: Namespace) -> None:
 
 def backfill(spark: SparkSession, arguments: Namespace) -> None:
     """Add the citations of loaded pages whose targets have arrived since."""
-    added = complete_citations(_warehouse(spark, arguments), _incoming(spark, arguments), arguments.id_prefix)
+    added = complete_after_load(_warehouse(spark, arguments), _incoming(spark, arguments), arguments.id_prefix)
     print(f"{added.count()} citations added")
 
 
@@ -107,14 +109,17 @@ def delete(spark: SparkSession, arguments: Namespace) -> None:
     print(f"{published[REFUSED_REQUESTS].count()} requests refused")
 
 
-def compact(spark: SparkSession, arguments: Namespace) -> None:
-    """Fold recent revisions into the large tables, ahead of heavy reading."""
-    print(f"version {TableStore(spark, arguments.warehouse).compact().version} is compact")
+def merge_duplicates(spark: SparkSession, arguments: Namespace) -> None:
+    """Merge the works that are stored under several ids."""
+    print(f"{merge_twins(_warehouse(spark, arguments))[MERGED_WORKS.name].count()} works merged so far")
 
 
-def unused(spark: SparkSession, arguments: Namespace) -> None:
-    """List the data folders that recent versions no longer need."""
-    print(*TableStore(spark, arguments.warehouse).unused_folders(arguments.keep_versions), sep="\n")
+def compact(spark: SparkSession, arguments: Namespace) -> None:
+    """Write every table again as one folder, after many small loads."""
+    draft = TableStore(spark, arguments.warehouse).begin()
+    for name in draft.base.tables:
+        draft.put(name, draft.base[name])
+    print(f"version {draft.publish().version} is compact")
 
 
 def verify(spark: SparkSession, arguments: Namespace) -> int:
@@ -137,7 +142,12 @@ def import_from_database(spark: SparkSession, arguments: Namespace) -> None:
 
 def export_to_database(spark: SparkSession, arguments: Namespace) -> None:
     """Copy the seven tables to a relational database."""
-    _show(export_jdbc(spark, arguments.warehouse, _database(arguments)))
+    _show(export_jdbc(spark, arguments.warehouse, _database(arguments), arguments.keys))
+
+
+def refresh_in_database(spark: SparkSession, arguments: Namespace) -> None:
+    """Load landed pages into the tables of a relational database, in place."""
+    print(f"{refresh(_database(arguments), _incoming(spark, arguments), _load_options(arguments))} records loaded")
 
 
 def export_documents(spark: SparkSession, arguments: Namespace) -> None:
@@ -176,7 +186,7 @@ def _harvester(arguments: Namespace) -> Harvester:
         max_pages=arguments.max_pages,
     )
     service = HttpService(arguments.url, arguments.contact)
-    return Harvester(service, arguments.landing, policy, arguments.connections, arguments.call_log)
+    return Harvester(service, arguments.landing, policy, arguments.connections, arguments.call_log, arguments.round)
 
 
 def _slices(spark: SparkSession, arguments: Namespace) -> DataFrame:

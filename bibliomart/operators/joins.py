@@ -1,18 +1,19 @@
 """Joins whose large side may have hot keys, or may be too large to shuffle for the sake of a few matches."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomart.operators.frames import union_all
+from bibliomart.scratch import materialize_observed
 from bibliomart.session import shuffle_partitions
 
 Key = str | Sequence[str]
 
-# The size of a Bloom filter in 64-bit words. With five million keys it passes about 1% of the other rows.
-FILTER_WORDS = 1 << 20
+MAX_BROADCAST_BYTES = 128 << 20
+_BYTES_PER_BROADCAST_ROW = 64
 
 
 def key_columns(key: Key) -> list[str]:
@@ -60,19 +61,16 @@ def matching(rows: DataFrame, others: DataFrame, key: Key) -> DataFrame:
     return lookup(rows, others.select(*key_columns(key)).distinct(), key, "left_semi")
 
 
-def prefiltered(rows: DataFrame, keys: DataFrame, words: int = FILTER_WORDS) -> DataFrame:
-    """All ``rows`` that agree with some row of ``keys`` in its columns, and a few that do not.
+def key_table(rows: DataFrame, key: Key | None = None, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """The ``key`` of the distinct ``rows``, by default all their columns, stored for a join with a large table.
 
-    The keys become a blocked Bloom filter (Putze, Sanders and Singler, 2007), so ``rows`` is scanned but
-    not shuffled. What is broadcast never exceeds ``words`` pairs of numbers, however many keys there are.
+    The keys are measured as they are written, along with any ``aggregates``. Up to ``MAX_BROADCAST_BYTES`` they
+    are broadcast, which spares the large table its shuffle. Beyond that Spark chooses the join.
     """
-    digest = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in keys.columns))
-    word = F.pmod(F.shiftright(digest, 24), words)
-    bits = (_single_bit(F.shiftright(digest, shift)) for shift in (0, 6, 12, 18))
-    mask = reduce(lambda left, right: left.bitwiseOR(right), bits)
-    bloom = keys.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
-    may_match = (word == F.col("_word")) & (mask.bitwiseOR(F.col("_bits")) == F.col("_bits"))
-    return rows.join(F.broadcast(bloom), may_match, "left_semi")
+    names = key_columns(key or rows.columns)
+    size = F.octet_length(F.concat_ws("", *names)) + _BYTES_PER_BROADCAST_ROW
+    keys, seen = materialize_observed(rows.distinct(), key_bytes=F.coalesce(F.sum(size), F.lit(0)), **aggregates)
+    return F.broadcast(keys.select(*names)) if seen["key_bytes"] <= MAX_BROADCAST_BYTES else keys.select(*names), seen
 
 
 def count_by_key(frames: Mapping[str, DataFrame], key: Key) -> DataFrame:
@@ -85,8 +83,3 @@ def count_by_key(frames: Mapping[str, DataFrame], key: Key) -> DataFrame:
 def with_counts(rows: DataFrame, linked: Mapping[str, DataFrame], key: str) -> DataFrame:
     """Add a column per named frame with its number of rows of the same ``key``, using a single join."""
     return rows.join(count_by_key(linked, key), key, "left").fillna(0, list(linked))
-
-
-def _single_bit(number: Column) -> Column:
-    """A 64-bit word in which only the bit ``number`` modulo 64 is set."""
-    return F.call_function("shiftleft", F.lit(1).cast("bigint"), F.pmod(number, 64).cast("int"))

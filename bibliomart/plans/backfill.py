@@ -1,16 +1,32 @@
-"""Recovering the citations that a load drops because the cited work arrives in a later page."""
+"""Recovering the citations that a load drops because the cited work arrives later."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomart.functions.ids import ID_PREFIX
-from bibliomart.schemas import BRIDGE_WORK_CITATIONS, WAREHOUSE_TABLES
-from bibliomart.scratch import materialize_observed
-from bibliomart.sources.store import Draft, TableStore
+from bibliomart.operators.dedup import first_rows
+from bibliomart.operators.frames import union_all
+from bibliomart.operators.joins import lookup
+from bibliomart.plans.intake import LoadOptions
+from bibliomart.plans.load import load
+from bibliomart.schemas import BRIDGE_WORK_CITATIONS, FACT_WORKS, RAW_WORKS, WAREHOUSE_TABLES, WORK_PAGES, TableSpec
+from bibliomart.scratch import materialize, temporary_tables
+from bibliomart.session import concurrently
+from bibliomart.sources.pages import read_now
+from bibliomart.sources.store import FILE, Snapshot, TableStore
 from bibliomart.sources.tables import Source, open_tables, working_copy
-from bibliomart.staging.changes import late_citations, missing_citations
+from bibliomart.staging.changes import EDGE, late_citations, page_edges
 from bibliomart.staging.records import accepted_records, read_accepted
 
+_LISTING = {**BRIDGE_WORK_CITATIONS.columns, "listed_load": "int", "listed_batch_id": "bigint"}
+
+PENDING_CITATIONS = TableSpec("pending_citations", _LISTING, key=tuple(EDGE))
+COMPLETED_CITATIONS = TableSpec(
+    "completed_citations", {**_LISTING, "resolved_load": "int", "resolved_batch_id": "bigint"}, key=tuple(EDGE)
+)
+
+_COMPLETIONS = "completed loads"
+
 
 def backfill_citations(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Add the citations that a load of ``raw_works`` would drop to a copy of the bridge, and return them.
@@ -20,18 +36,66 @@ def backfill_citations(spark: SparkSession, source: Source, destination: str | N
     """
     tables = open_tables(spark, source)
     draft = working_copy(spark, tables, WAREHOUSE_TABLES, destination).begin()
-    return _add(draft, late_citations(read_accepted(spark, tables), tables, draft.base))
+    recovered = materialize(late_citations(read_accepted(spark, tables), tables, draft.base))
+    if not recovered.isEmpty():
+        draft.append(BRIDGE_WORK_CITATIONS, recovered)
+        draft.publish()
+    return recovered
+
+
+def complete_citations(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+    """Load ``work_pages`` and then ``raw_works`` into a copy of the warehouse, completing the citations after each.
+
+    Returns every citation that a completion added, with the load and page that first listed it and those that
+    brought its target.
+    """
+    tables = open_tables(spark, source)
+    store = working_copy(spark, tables, WAREHOUSE_TABLES, destination)
+    for harvest in (WORK_PAGES.name, RAW_WORKS.name):
+        load(store, tables[harvest], LoadOptions(harvest))
+        complete_after_load(store, tables[harvest])
+    return store.snapshot()[COMPLETED_CITATIONS.name]
 
 
-def complete_citations(store: TableStore, loaded: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
-    """Add the citations of already ``loaded`` pages whose targets have arrived since, and return them."""
+def complete_after_load(store: TableStore, loaded: DataFrame, id_prefix: str = ID_PREFIX) -> DataFrame:
+    """Add the citations that the pages just ``loaded`` have made possible, in one commit, and return them.
+
+    A citation whose target is still missing waits in ``pending_citations``, so each call needs only the pages
+    since the last one. The calls are numbered as loads from 1, and ``completed_citations`` keeps what they
+    added. Repeating a call adds nothing.
+    """
     draft = store.begin()
-    return _add(draft, missing_citations(accepted_records(loaded, id_prefix), draft.base))
+    draft.create([PENDING_CITATIONS, COMPLETED_CITATIONS])
+    base, number = draft.preview(), draft.base.progress.get(_COMPLETIONS, 0) + 1
+    with temporary_tables():
+        records = read_now(accepted_records(loaded, id_prefix).select("batch_id", "seq", "work_id", "cited_work_ids"))
+        edges = materialize(_open_citations(records, base, number))
+        resolved, waited = F.col("resolved_load").isNotNull(), F.col(FILE).isNotNull()
+        added = draft.append(COMPLETED_CITATIONS, edges.where(resolved & F.col("missing")))
 
+        def update_pending() -> None:
+            draft.append(PENDING_CITATIONS, edges.where(~resolved & ~waited & F.col("missing")))
+            draft.remove(PENDING_CITATIONS, edges.where(resolved & waited))
 
-def _add(draft: Draft, edges: DataFrame) -> DataFrame:
-    recovered, seen = materialize_observed(edges, edges=F.count("*"))
-    if seen["edges"]:
-        draft.append(BRIDGE_WORK_CITATIONS, recovered)
-        draft.publish()
-    return recovered
+        concurrently(store.spark, update_pending, lambda: draft.append(BRIDGE_WORK_CITATIONS, added))
+    draft.publish({_COMPLETIONS: number})
+    return added
+
+
+def _open_citations(records: DataFrame, base: Snapshot, number: int) -> DataFrame:
+    """The waiting and the newly listed citations, each with its first listing.
+
+    ``resolved_load`` is null unless the target is stored. A citation is ``missing`` if its citing work is stored
+    and the bridge lacks it.
+    """
+    listed = page_edges(records).select(*EDGE, F.lit(number), "batch_id").toDF(*_LISTING)
+    edges = first_rows(union_all([base.located(PENDING_CITATIONS.name), listed]), EDGE, list(_LISTING)[2:])
+
+    works = base[FACT_WORKS.name].select("work_id", F.lit(number).alias("resolved_load"))
+    arrivals = records.groupBy("work_id").agg(F.min("batch_id").alias("resolved_batch_id"))
+    targets = works.join(arrivals, "work_id", "left").withColumnRenamed("work_id", "cited_work_id")
+    held = base[BRIDGE_WORK_CITATIONS.name].distinct().withColumn("held", F.lit(True))
+    citers = works.toDF("citing_work_id", "citing_load")
+    marked = lookup(edges.join(held, EDGE, "left"), citers, "citing_work_id", "left")
+    missing = F.isnull("held") & F.isnotnull("citing_load")
+    return lookup(marked.select(*edges.columns, missing.alias("missing")), targets, "cited_work_id", "left")

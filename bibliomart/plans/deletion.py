@@ -5,6 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bibliomart.operators.frames import union_all
+from bibliomart.operators.joins import key_table, matching
 from bibliomart.plans.summaries import table_changes
 from bibliomart.schemas import (
     DIM_AUTHORS,
@@ -14,7 +16,7 @@ from bibliomart.schemas import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
-from bibliomart.scratch import materialize_observed, temporary_tables
+from bibliomart.scratch import temporary_tables
 from bibliomart.session import concurrently
 from bibliomart.sources.store import Draft, Snapshot, TableStore
 from bibliomart.sources.tables import Source, open_tables, working_copy
@@ -34,8 +36,8 @@ def delete_rows(store: TableStore, requests: DataFrame) -> Snapshot:
     """Apply all ``requests`` in one commit.
 
     Works, concepts and author versions take their links with them. An institution that a remaining
-    version refers to stays, and its requests are listed in the table ``refused_requests``. Tables that
-    no deletion can reach are not rewritten.
+    version refers to stays, and its requests are listed in the table ``refused_requests``. Only the
+    folders that hold a deleted row are written again.
     """
     draft = store.begin()
     base = draft.base
@@ -43,7 +45,7 @@ def delete_rows(store: TableStore, requests: DataFrame) -> Snapshot:
     def requested(spec: TableSpec) -> DataFrame:
         kind, column = _REQUEST_KINDS[spec.name]
         named = requests.where(F.col("entity_kind") == kind).select(F.col(column).alias(spec.key[0]))
-        return base.matching(spec.name, named).select(*spec.key)
+        return matching(base[spec.name].select(*spec.key), named, spec.key)
 
     remaining_versions = base[DIM_AUTHORS.name].join(requested(DIM_AUTHORS), "author_key", "left_anti")
     in_use = remaining_versions.select("institution_id").distinct()
@@ -51,9 +53,7 @@ def delete_rows(store: TableStore, requests: DataFrame) -> Snapshot:
     targets[DIM_INSTITUTIONS.name] = requested(DIM_INSTITUTIONS).join(in_use, "institution_id", "left_anti")
 
     with temporary_tables():
-        found = concurrently(
-            store.spark, *(partial(materialize_observed, keys, keys=F.count("*")) for keys in targets.values())
-        )
+        found = concurrently(store.spark, *(partial(key_table, keys, keys=F.count("*")) for keys in targets.values()))
         doomed = {name: keys for name, (keys, seen) in zip(targets, found, strict=True) if seen["keys"]}
         concurrently(store.spark, *(partial(_remove, draft, spec, doomed) for spec in WAREHOUSE_TABLES))
     survivors = draft.preview()[DIM_INSTITUTIONS.name].select(F.col("institution_id").alias("entity_id"))
@@ -79,12 +79,13 @@ def cascade_delete(spark: SparkSession, source: Source, destination: str | None
 
 
 def _remove(draft: Draft, spec: TableSpec, doomed: dict[str, DataFrame]) -> None:
-    """Rewrite a table without its doomed rows; a bridge, without the links to doomed rows."""
+    """Take a table's doomed rows out of it; out of a bridge, the links to doomed rows."""
     owners = {spec.key[0]: spec} if spec.name in _REQUEST_KINDS else spec.references
-    reached = {column: doomed[owner.name] for column, owner in owners.items() if owner.name in doomed}
-    if not reached:
-        return
-    rows = draft.base[spec.name]
-    for column, keys in reached.items():
-        rows = rows.join(keys.toDF(column), column, "left_anti")
-    draft.put(spec.name, rows.select(*spec.columns))
+    rows = draft.base.located(spec.name)
+    reached = [
+        rows.join(doomed[owner.name].toDF(column), column, "left_semi")
+        for column, owner in owners.items()
+        if owner.name in doomed
+    ]
+    if reached:
+        draft.remove(spec, union_all(reached))

@@ -1,4 +1,8 @@
-"""Whole loads of the incoming tables, each returning an account read back from what it published."""
+"""Whole loads of the incoming tables, each returning an account read back from what it published.
+
+``harvest`` names the series of page numbers. It is the table's name unless given, so that both tables can be
+loaded into one warehouse. Give a new name to every further harvest that starts counting anew.
+"""
 
 import logging
 from collections.abc import Sequence
@@ -12,7 +16,7 @@ from bibliomart.operators.joins import with_counts
 from bibliomart.plans.intake import LoadOptions
 from bibliomart.plans.load import create_tables, load
 from bibliomart.plans.summaries import table_changes
-from bibliomart.schemas import DIM_AUTHORS, FACT_WORKS, TARGET_WORKS, TRIAL_WORKS, WAREHOUSE_TABLES
+from bibliomart.schemas import RAW_WORKS, TARGET_WORKS, TRIAL_WORKS, WAREHOUSE_TABLES, WORK_PAGES
 from bibliomart.sources.store import Snapshot
 from bibliomart.sources.tables import Source, open_tables, output_store, working_copy
 
@@ -20,23 +24,29 @@ log = logging.getLogger(__name__)
 
 
 def create_warehouse(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
-    """Start a versioned warehouse from the stored tables without copying them, and list its table sizes."""
-    store = working_copy(spark, open_tables(spark, source), WAREHOUSE_TABLES, destination)
-    return row_counts(create_tables(store))
+    """Start a versioned warehouse and list its table sizes. A second call changes nothing.
+
+    The tables that ``source`` has are taken over without a copy, and the others start empty.
+    """
+    return row_counts(create_tables(output_store(spark, destination), source))
 
 
-def ingest_work_pages(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def ingest_work_pages(
+    spark: SparkSession, source: Source, destination: str | None = None, harvest: str = WORK_PAGES.name
+) -> DataFrame:
     """Build a warehouse from the landed ``work_pages`` and return each work with its numbers of links."""
     pages = open_tables(spark, source)["work_pages"]
-    return work_link_counts(load(output_store(spark, destination), pages).snapshot)
+    return work_link_counts(load(output_store(spark, destination), pages, LoadOptions(harvest)).snapshot)
 
 
-def load_batch(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
+def load_batch(
+    spark: SparkSession, source: Source, destination: str | None = None, harvest: str = RAW_WORKS.name
+) -> DataFrame:
     """Merge ``raw_works`` into a copy of the stored warehouse and say how each table changed."""
     tables = open_tables(spark, source)
     store = working_copy(spark, tables, WAREHOUSE_TABLES, destination)
-    before = store.snapshot()
-    changes = table_changes(before, load(store, tables["raw_works"]).snapshot, revisable=[DIM_AUTHORS, FACT_WORKS])
+    before, loaded = store.snapshot(), load(store, tables["raw_works"], LoadOptions(harvest))
+    changes = table_changes(before, loaded.snapshot, loaded.written)
     inserted = F.col("rows_after") - F.col("rows_before")
     return changes.select("table_name", "rows_before", inserted.alias("rows_inserted"), "rows_updated", "rows_after")
 
@@ -46,6 +56,7 @@ def run_to_target(
     source: Source,
     destination: str | None = None,
     targets: Sequence[int] = (TRIAL_WORKS, TRIAL_WORKS, TARGET_WORKS),
+    harvest: str = RAW_WORKS.name,
 ) -> DataFrame:
     """Load ``raw_works`` up to each target in turn, every run going on where the one before it stopped.
 
@@ -55,7 +66,7 @@ def run_to_target(
     store = output_store(spark, destination)
     runs = []
     for run_no, target in enumerate(targets, start=1):
-        result = load(store, raw, LoadOptions(target=target))
+        result = load(store, raw, LoadOptions(harvest, target))
         works, citations = result.snapshot["fact_works"].agg(F.count("*"), F.sum("cited_by_count")).first()
         if works < target:
             log.warning("the input ended at %d of %d works", works, target)

@@ -8,7 +8,6 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from bibliomart.schemas import (
     BRIDGE_WORK_AUTHORS,
@@ -21,51 +20,53 @@ from bibliomart.schemas import (
     WAREHOUSE_TABLES,
     TableSpec,
 )
-from bibliomart.scratch import materialize, temporary_tables
+from bibliomart.scratch import temporary_tables
 from bibliomart.session import concurrently
 from bibliomart.sources.store import Draft, Snapshot
 from bibliomart.sources.tables import Source, open_tables, working_copy
 from bibliomart.staging import changes
 from bibliomart.staging.history import extend_history, stage_bylines
 from bibliomart.staging.records import read_accepted
+from bibliomart.staging.stored import StoredPart
 
 Changes = dict[str, DataFrame]
-Step = Callable[[Draft, DataFrame], Changes]
+Step = Callable[[Draft, DataFrame, StoredPart], Changes]
 
 
-def add_institutions(draft: Draft, records: DataFrame) -> Changes:
-    return _append(draft, DIM_INSTITUTIONS, changes.new_institutions(records, draft.base))
+def add_institutions(draft: Draft, records: DataFrame, stored: StoredPart) -> Changes:
+    return _append(draft, DIM_INSTITUTIONS, changes.new_institutions(records, stored))
 
 
-def add_concepts(draft: Draft, records: DataFrame) -> Changes:
-    return _append(draft, DIM_CONCEPTS, changes.new_concepts(records, draft.base))
+def add_concepts(draft: Draft, records: DataFrame, stored: StoredPart) -> Changes:
+    return _append(draft, DIM_CONCEPTS, changes.new_concepts(records, stored))
 
 
-def add_works(draft: Draft, records: DataFrame) -> Changes:
-    return _upsert(draft, FACT_WORKS, changes.revised_works(records, draft.base))
+def add_works(draft: Draft, records: DataFrame, stored: StoredPart) -> Changes:
+    return _upsert(draft, FACT_WORKS, changes.revised_works(records, stored), stored)
 
 
-def add_author_versions(draft: Draft, records: DataFrame) -> Changes:
-    return _upsert(draft, DIM_AUTHORS, extend_history(records, draft.base).revisions())
+def add_author_versions(draft: Draft, records: DataFrame, stored: StoredPart) -> Changes:
+    return _upsert(draft, DIM_AUTHORS, extend_history(records, stored).revisions(), stored)
 
 
-def add_author_versions_and_links(draft: Draft, records: DataFrame) -> Changes:
-    history = extend_history(records, draft.base)
-    links = changes.new_author_links(records, history.page_keys(), draft.base)
+def add_author_versions_and_links(draft: Draft, records: DataFrame, stored: StoredPart) -> Changes:
+    history = extend_history(records, stored)
     versions, linked = concurrently(
         records.sparkSession,
-        lambda: _upsert(draft, DIM_AUTHORS, history.revisions()),
-        lambda: _link(draft, BRIDGE_WORK_AUTHORS, links),
+        lambda: _upsert(draft, DIM_AUTHORS, history.revisions(), stored),
+        lambda: _link(draft, BRIDGE_WORK_AUTHORS, changes.new_author_links(records, history.page_keys(), stored)),
     )
     return versions | linked
 
 
-def add_concept_links(draft: Draft, records: DataFrame) -> Changes:
-    return _link(draft, BRIDGE_WORK_CONCEPTS, changes.new_concept_links(records, draft.base))
+def add_concept_links(draft: Draft, records: DataFrame, stored: StoredPart) -> Changes:
+    return _link(draft, BRIDGE_WORK_CONCEPTS, changes.new_concept_links(records, stored))
 
 
-def add_citations(draft: Draft, records: DataFrame, scope: changes.CitationScope = "warehouse") -> Changes:
-    return _link(draft, BRIDGE_WORK_CITATIONS, changes.new_citations(records, draft.base, scope))
+def add_citations(
+    draft: Draft, records: DataFrame, stored: StoredPart, scope: changes.CitationScope = "warehouse"
+) -> Changes:
+    return _link(draft, BRIDGE_WORK_CITATIONS, changes.new_citations(records, stored, scope))
 
 
 def merge_institutions(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
@@ -88,12 +89,12 @@ def scd2_authors(spark: SparkSession, source: Source) -> DataFrame:
 
     The copy is always a throwaway one: without a load's resume position, a rerun would open versions again.
     """
-    return _merge_into_copy(spark, source, None, _on_bylines(add_author_versions))["dim_authors"]
+    return _merge_into_copy(spark, source, None, add_author_versions, stage_bylines)["dim_authors"]
 
 
 def link_work_authors(spark: SparkSession, source: Source) -> DataFrame:
     """``bridge_work_authors`` with each incoming work linked to the versions current after its page."""
-    merged = _merge_into_copy(spark, source, None, _on_bylines(add_author_versions_and_links))
+    merged = _merge_into_copy(spark, source, None, add_author_versions_and_links, stage_bylines)
     return _distinct_links(merged, BRIDGE_WORK_AUTHORS)
 
 
@@ -113,18 +114,21 @@ def bridge_citations_warehouse(spark: SparkSession, source: Source, destination:
     return _distinct_links(_merge_into_copy(spark, source, destination, add_citations), BRIDGE_WORK_CITATIONS)
 
 
-def _merge_into_copy(spark: SparkSession, source: Source, destination: str | None, step: Step) -> Snapshot:
+def _merge_into_copy(
+    spark: SparkSession,
+    source: Source,
+    destination: str | None,
+    step: Step,
+    stage: Callable[[DataFrame], DataFrame] = lambda records: records,
+) -> Snapshot:
     tables = open_tables(spark, source)
     draft = working_copy(spark, tables, WAREHOUSE_TABLES, destination).begin()
     with temporary_tables():
-        step(draft, read_accepted(spark, tables))
+        records = stage(read_accepted(spark, tables))
+        step(draft, records, StoredPart(draft.base, records))
     return draft.publish()
 
 
-def _on_bylines(step: Step) -> Step:
-    return lambda draft, records: step(draft, stage_bylines(records))
-
-
 def _distinct_links(tables: Snapshot, bridge: TableSpec) -> DataFrame:
     """A merge never repairs stored rows, so a link that was stored twice is listed once only here."""
     return tables[bridge.name].distinct()
@@ -139,7 +143,7 @@ def _link(draft: Draft, bridge: TableSpec, links: DataFrame) -> Changes:
     return _append(draft, bridge, links.hint("rebalance", bridge.key[0]).sortWithinPartitions(bridge.key[0]))
 
 
-def _upsert(draft: Draft, spec: TableSpec, rows: DataFrame) -> Changes:
-    revisions = materialize(rows)
-    draft.upsert(spec, revisions, is_new=F.isnull("stored"))
-    return {spec.name: revisions}
+def _upsert(draft: Draft, spec: TableSpec, rows: DataFrame, stored: StoredPart) -> Changes:
+    written = draft.append(spec, rows)
+    draft.remove(spec, stored[spec.name].join(written, list(spec.key), "left_semi"))
+    return {spec.name: written}

@@ -38,8 +38,8 @@ def repair(store: TableStore) -> Snapshot:
 def repair_warehouse(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Repair a copy of the warehouse and say how each table changed."""
     store = working_copy(spark, open_tables(spark, source), WAREHOUSE_TABLES, destination)
-    before = store.snapshot()
-    return table_changes(before, repair(store), revisable=[DIM_AUTHORS])
+    before, after = store.snapshot(), repair(store)
+    return table_changes(before, after, {DIM_AUTHORS.name: after[DIM_AUTHORS.name]})
 
 
 def _missing_institutions(tables: Snapshot) -> DataFrame:

@@ -73,6 +73,46 @@ SELECT citing_work_id, cited_work_id, citing_batch_id, resolved_batch_id
 FROM edges JOIN targets USING (cited_work_id) ANTI JOIN bridge_work_citations USING (citing_work_id, cited_work_id)
 WHERE resolved_batch_id > citing_batch_id AND cited_work_id NOT IN (SELECT work_id FROM fact_works)"""
 
+_LISTED_AND_ARRIVED = """
+    SELECT batch_id, citing_work_id, cited_work_id FROM listed WHERE is_last_copy
+    UNION ALL SELECT batch_id, NULL, work_id FROM accepted"""
+
+COMPLETE_CITATIONS = f"""
+WITH events AS (
+    SELECT [1, batch_id] AS page, * FROM (WITH {STAGED_PAGES} {_LISTED_AND_ARRIVED})
+    UNION ALL SELECT [2, batch_id], * FROM (WITH {STAGED_RECORDS} {_LISTED_AND_ARRIVED})),
+targets AS (SELECT cited_work_id, min(page) AS arrival FROM events WHERE citing_work_id IS NULL GROUP BY ALL)
+SELECT citing_work_id, cited_work_id, min(page)[1]::INT AS listed_load, min(page)[2] AS listed_batch_id,
+       arrival[1]::INT AS resolved_load, arrival[2] AS resolved_batch_id
+FROM events JOIN targets USING (cited_work_id) ANTI JOIN bridge_work_citations USING (citing_work_id, cited_work_id)
+WHERE citing_work_id IS NOT NULL AND cited_work_id NOT IN (SELECT work_id FROM fact_works)
+GROUP BY citing_work_id, cited_work_id, arrival HAVING max(page) FILTER (page[1] <= arrival[1]) < arrival"""
+
+MERGE_DUPLICATE_WORKS = r"""
+WITH RECURSIVE signed AS (
+    SELECT work_id, author_id, trim(regexp_replace(lower(title), '[^\pL\p{Nd}]+', ' ', 'g')) AS title_key
+    FROM fact_works JOIN bridge_work_authors USING (work_id) JOIN dim_authors USING (author_key)),
+twins AS (
+    SELECT DISTINCT a.work_id, b.work_id AS twin FROM signed a JOIN signed b USING (title_key, author_id)
+    WHERE title_key <> ''),
+reached(work_id, twin) AS (
+    SELECT work_id, work_id FROM fact_works
+    UNION SELECT r.work_id, t.twin FROM reached r JOIN twins t ON t.work_id = r.twin),
+survivors AS (SELECT work_id, min(twin) AS survivor FROM reached GROUP BY ALL),
+citations AS (
+    SELECT DISTINCT coalesce(a.survivor, citing_work_id) AS citing, coalesce(b.survivor, cited_work_id) AS cited
+    FROM bridge_work_citations
+    LEFT JOIN survivors a ON a.work_id = citing_work_id LEFT JOIN survivors b ON b.work_id = cited_work_id
+    WHERE citing <> cited OR citing_work_id = cited_work_id)
+SELECT kept AS work_id, merged_works,
+       (SELECT count(DISTINCT author_key) FROM bridge_work_authors JOIN survivors USING (work_id)
+        WHERE survivor = kept) AS author_links,
+       (SELECT count(DISTINCT concept_id) FROM bridge_work_concepts JOIN survivors USING (work_id)
+        WHERE survivor = kept) AS concept_links,
+       (SELECT count(*) FROM citations WHERE citing = kept) AS reference_count,
+       (SELECT count(*) FROM citations WHERE cited = kept) AS inbound_count
+FROM (SELECT survivor AS kept, count(*) AS merged_works FROM survivors GROUP BY ALL)"""
+
 CREATE_WAREHOUSE = analytics.TABLE_ROW_COUNTS
 
 LOAD_BATCH = _LOADING + "\nUNION ALL".join(
@@ -84,6 +124,23 @@ LOAD_BATCH = _LOADING + "\nUNION ALL".join(
     for spec in WAREHOUSE_TABLES
 )
 
+_CONTROL_TOTALS = {"fact_works": "coalesce(sum(m.cited_by_count), 0)", "dim_authors": "count(*) FILTER (m.is_current)"}
+
+_REFRESHED = "\nUNION ALL".join(
+    f"""
+    SELECT '{spec.name}' AS table_name, count(*) - count(s.{spec.key[0]}) AS inserted,
+           count(s.{spec.key[0]}) FILTER (s IS DISTINCT FROM m) AS updated, count(*) AS row_count,
+           ({_CONTROL_TOTALS.get(spec.name, "NULL")})::BIGINT AS control_total, '{",".join(spec.key)}' AS key_columns
+    FROM (SELECT DISTINCT * FROM ({_MERGED[spec.name]})) m
+    LEFT JOIN (SELECT DISTINCT * FROM {spec.name}) s USING ({", ".join(spec.key)})"""
+    for spec in WAREHOUSE_TABLES
+)
+
+REFRESH_DATABASE = f"""{_LOADING}
+SELECT run_no, table_name, if(run_no = 1, inserted, 0) AS rows_inserted, if(run_no = 1, updated, 0) AS rows_updated,
+       row_count, control_total, key_columns
+FROM (SELECT unnest([1, 2]) AS run_no, * FROM ({_REFRESHED}))"""
+
 _FIRST_HALF = """
     SELECT DISTINCT * FROM raw_works
     QUALIFY dense_rank() OVER (ORDER BY batch_id) <= ceil(count(DISTINCT batch_id) OVER () / 2)"""

@@ -44,8 +44,7 @@ def sync(store: TableStore, harvester: Harvester, slices: DataFrame, options: Lo
 
     Pages that an earlier run landed are loaded first, and nothing is fetched once the target is met. A turn
     asks for about as many records as are missing. Repeated and rejected records bring no new work, so each
-    further turn asks for twice as many per missing work. ``max_pages`` of the policy bounds a turn, and
-    with it what a failure can lose.
+    further turn asks for twice as many per missing work. ``max_pages`` of the policy bounds a turn.
     """
     options = options or LoadOptions()
     if options.target is None:
@@ -55,6 +54,8 @@ def sync(store: TableStore, harvester: Harvester, slices: DataFrame, options: Lo
     pages = failed = consumed = loaded = 0
     for turn in count():
         result = load(store, landed_so_far(store.spark, harvester.landing, WORK_PAGES), options)
+        # The first turn has compared the pages that were loaded before, and this run lands all later ones.
+        options = replace(options, trust_page_numbers=True)
         consumed, loaded = consumed + result.records_consumed, loaded + result.records_loaded
         works = result.snapshot["fact_works"].count()
         log.info("%d of %d works stored, %d slices to go", works, options.target, waiting_count)

@@ -7,7 +7,7 @@ from bibliomart.functions.numbers import percent_of
 from bibliomart.operators.frames import literal_table, union_all
 from bibliomart.operators.numbering import with_running_total
 from bibliomart.schemas import TARGET_WORKS, WORK_FIELDS
-from bibliomart.sources.pages import page_elements, with_envelope
+from bibliomart.sources.pages import page_elements, read_now, with_envelope
 from bibliomart.sources.service import FIRST_CURSOR
 from bibliomart.sources.tables import Source, open_tables
 from bibliomart.staging.changes import first_arrivals, revised_works
@@ -31,7 +31,7 @@ def audit_cursor_chains(spark: SparkSession, source: Source) -> DataFrame:
         size.isNotNull().alias("readable"),
         F.when(size > 0, F.col("next_cursor")).alias("next_cursor"),
     )
-    ends = pages.distinct().select(
+    ends = read_now(pages.distinct()).select(
         "*", F.posexplode(F.array("request_cursor", "next_cursor")).alias("end", "cursor")
     )
     is_page = F.col("end") == 0
@@ -66,7 +66,7 @@ def profile_page_fields(spark: SparkSession, source: Source) -> DataFrame:
     records = elements.select("batch_id", "place", F.json_object_keys("text").alias("fields")).distinct()
     present = records.select("batch_id", F.explode(F.array_distinct("fields")).alias("field"))
     expected = literal_table(spark, [(name,) for name in WORK_FIELDS], "field string")
-    return (
+    return read_now(
         union_all([present, expected])
         .groupBy("field", F.col("field").isin(*WORK_FIELDS).alias("is_loaded"))
         .agg(

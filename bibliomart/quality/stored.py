@@ -7,6 +7,7 @@ from bibliomart.functions.text import match_key, non_empty
 from bibliomart.operators.joins import lookup
 from bibliomart.operators.sequences import GroupOrder, with_neighbours
 from bibliomart.scratch import materialize
+from bibliomart.sources.store import Snapshot
 from bibliomart.sources.tables import Source, open_tables
 
 
@@ -31,10 +32,16 @@ def check_history_intervals(spark: SparkSession, source: Source) -> DataFrame:
 def duplicate_works(spark: SparkSession, source: Source) -> DataFrame:
     """Find works stored under several ids: the same title, ignoring case and punctuation, and a shared author.
 
-    Each work is matched to the lowest id among its twins. That id is a minimum per title and author, so
-    even a title that a third of all works carry forms no pairs.
+    Each work is matched to the lowest id among its twins.
+    """
+    return twin_links(open_tables(spark, source)).groupBy("work_id").agg(F.min("original").alias("duplicate_of"))
+
+
+def twin_links(tables: Snapshot) -> DataFrame:
+    """Each ``work_id`` with the ``original``, the lowest other id that has its title, once per shared author.
+
+    That id is a minimum per title and author, so even a title that a third of all works carry forms no pairs.
     """
-    tables = open_tables(spark, source)
     # A digest stands in for titles of up to 5,000 characters in the shuffles.
     digest = F.unhex(F.sha2(non_empty(match_key(F.col("title"))), 256))
     titles = materialize(tables["fact_works"].select("work_id", digest.alias("title"))).dropna()
@@ -46,9 +53,5 @@ def duplicate_works(spark: SparkSession, source: Source) -> DataFrame:
         .select("title", "author_id", "work_id")
     )
     originals = signed.groupBy("title", "author_id").agg(F.min("work_id").alias("original"))
-    return (
-        lookup(signed, originals, ["title", "author_id"])
-        .where(F.col("original") < F.col("work_id"))
-        .groupBy("work_id")
-        .agg(F.min("original").alias("duplicate_of"))
-    )
+    twins = lookup(signed, originals, ["title", "author_id"]).where(F.col("original") < F.col("work_id"))
+    return twins.select("work_id", "original")

@@ -174,6 +174,9 @@ BRIDGE_WORK_CITATIONS = TableSpec(
 INCOMING_TABLES = (WORK_PAGES, RAW_WORKS, FETCH_ATTEMPTS, DELETE_REQUESTS)
 BRIDGES = (BRIDGE_WORK_AUTHORS, BRIDGE_WORK_CONCEPTS, BRIDGE_WORK_CITATIONS)
 
+# The tables in which a load can change a stored row. To all others it only adds.
+REVISABLE_TABLES = (DIM_AUTHORS, FACT_WORKS)
+
 # Every table comes after the tables that it refers to.
 WAREHOUSE_TABLES = (DIM_INSTITUTIONS, DIM_AUTHORS, DIM_CONCEPTS, FACT_WORKS, *BRIDGES)
 
@@ -183,5 +186,6 @@ QUARANTINE = TableSpec(
     {"harvest": "string", "batch_id": "bigint", "seq": "bigint", "reason": "string", "payload": "string"},
 )
 LOAD_LOG = TableSpec(
-    "load_log", {"harvest": "string", "batch_id": "bigint", "fetched": "bigint", "loaded": "bigint"}
+    "load_log",
+    {"harvest": "string", "batch_id": "bigint", "fetched": "bigint", "loaded": "bigint", "digest": "bigint"},
 )

@@ -16,7 +16,7 @@ from weakref import WeakKeyDictionary
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 
 from bibliomart import files
-from bibliomart.session import runs_on_one_machine
+from bibliomart.session import job_defaults, runs_on_one_machine
 
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _temporary: ContextVar[list[DataFrame] | None] = ContextVar("temporary_tables", default=None)
@@ -50,7 +50,8 @@ def new_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once and return a frame that reads the result."""
     folder = new_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
+    with job_defaults(rows.sparkSession):
+        rows.write.parquet(folder)
     table = rows.sparkSession.read.schema(rows.schema).parquet(folder)
     _folders[table] = folder
     if (temporary := _temporary.get()) is not None:

@@ -1,26 +1,32 @@
 """Session settings that the jobs rely on, and concurrent submission of independent jobs."""
 
 import os
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
-# Applied to any session that has not chosen a value of its own.
-RUNTIME_DEFAULTS = {
+# These three groups hold only while a job runs, and only where the session has no value of its own.
+JOIN_SETTINGS = {
     # Split a hot join key even where that costs the next operator a shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting where every partition of one side is measured to be this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "32m",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "32m",
-    # A landed page can take a megabyte. The usual thousands of rows per buffer would exhaust an executor.
-    "spark.sql.parquet.columnarReaderBatchSize": "256",
-    "parquet.page.size.row.check.max": "256",
-    # Stream state grows with the input, so it belongs on disk rather than on the heap.
+}
+
+# A landed page can take a megabyte. The usual thousands of rows per buffer would exhaust an executor.
+PAGE_SETTINGS = {"spark.sql.parquet.columnarReaderBatchSize": "256", "parquet.page.size.row.check.max": "256"}
+
+# Stream state grows with the input, so it belongs on disk rather than on the heap.
+STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -38,19 +44,36 @@ STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_borrowed: WeakKeyDictionary[SparkSession, Counter] = WeakKeyDictionary()
+_borrowing = Lock()
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session for the warehouse jobs. Leave ``master`` out under ``spark-submit``."""
     builder = SparkSession.builder.appName("bibliomart").config(map={**STARTUP_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
-    apply_defaults(spark)
+    for name, value in JOIN_SETTINGS.items():
+        spark.conf.set(name, spark.conf.get(name, value))
     return spark
 
 
-def apply_defaults(spark: SparkSession) -> None:
-    for name, value in RUNTIME_DEFAULTS.items():
-        if spark.conf.get(name, None) is None:
-            spark.conf.set(name, value)
+@contextmanager
+def job_defaults(spark: SparkSession, settings: Mapping[str, str] = JOIN_SETTINGS) -> Iterator[None]:
+    """Fill in ``settings`` that the session leaves open, until the last block that needs them has ended."""
+    with _borrowing:
+        users = _borrowed.setdefault(spark, Counter())
+        names = [name for name in settings if users[name] or spark.conf.get(name, None) is None]
+        users.update(names)
+        for name in names:
+            spark.conf.set(name, settings[name])
+    try:
+        yield
+    finally:
+        with _borrowing:
+            users.subtract(names)
+            for name in names:
+                if not users[name]:
+                    spark.conf.unset(name)
 
 
 @contextmanager

@@ -6,7 +6,6 @@ a consistent view and a failed writer leaves only unnamed folders behind.
 """
 
 import json
-from functools import cache, partial
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -24,7 +23,6 @@ class Commits:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = files.qualified(spark, root)
-        self._size = cache(partial(files.size_in_bytes, spark))
 
     def new_folder(self, name: str) -> str:
         """A fresh data folder, relative to the root so that the whole location can be moved."""
@@ -33,20 +31,6 @@ class Commits:
     def locate(self, folder: str) -> str:
         return f"{self.root}/{folder}" if folder.startswith(DATA_FOLDER) else folder
 
-    def size_in_bytes(self, *folders: str) -> int:
-        """A folder never changes, so each is measured once."""
-        return sum(self._size(self.locate(folder)) for folder in folders)
-
-    def data_folders(self) -> list[str]:
-        """Every data folder under the root, whether or not a marker names it."""
-        if not files.exists(self.spark, self.locate(DATA_FOLDER)):
-            return []
-        return [
-            f"{DATA_FOLDER}{name}/{folder}"
-            for name in files.names_in(self.spark, self.locate(DATA_FOLDER))
-            for folder in files.names_in(self.spark, self.locate(DATA_FOLDER + name))
-        ]
-
     def latest_version(self) -> int:
         """The highest marker's number, or 0. Numbers have no gaps, so a search replaces a long listing."""
         present, absent = 0, 1

@@ -1,16 +1,19 @@
-"""A relational database that Spark reaches through JDBC, and reading its tables over several connections."""
+"""A relational database that Spark reaches through JDBC: its tables, its transactions and parallel reads."""
 
 import logging
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager, nullcontext
 from dataclasses import dataclass, field
+from itertools import pairwise
 from math import ceil
+from typing import Any
 from uuid import uuid4
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
+from bibliomart.operators.frames import literal_table
 from bibliomart.schemas import TableSpec
 from bibliomart.session import runs_on_one_machine
 
@@ -24,7 +27,7 @@ _MYSQL_URLS = ("jdbc:mysql", "jdbc:mariadb")
 
 
 class DatabaseError(RuntimeError):
-    """The database cannot be reached, or a transfer did not arrive intact."""
+    """The database cannot be reached, refused a change, or a transfer did not arrive intact."""
 
 
 @dataclass(frozen=True)
@@ -43,9 +46,6 @@ class Database:
     def quoted(self, column: str) -> str:
         return f"`{column}`" if self.url.startswith(_MYSQL_URLS) else f'"{column}"'
 
-    def readers(self, rows: int) -> int:
-        return min(self.connections, ceil(rows / ROWS_PER_CONNECTION))
-
     def check_connection(self, spark: SparkSession) -> None:
         """Fail unless both the application and an executor get an answer."""
         one_row = "DUAL" if self.url.startswith((*_MYSQL_URLS, "jdbc:oracle")) else "(VALUES (1)) AS probe (one)"
@@ -59,18 +59,76 @@ class Database:
         ((found,),) = spark.read.jdbc(self.url, f"({query}) answer", properties=self.options).collect()
         return found
 
-    def read(self, spark: SparkSession, spec: TableSpec, bounds: Iterable[str | int]) -> DataFrame:
-        """A table, with one reader for each range between some ``bounds`` of its first key column.
-
-        One CASE expression assigns the ranges, so each row is in exactly one under any collation. A bound
-        that would need escaping is skipped, which merely joins two ranges.
+    def count(self, spark: SparkSession, table: str) -> int:
+        return int(self.value(spark, f"SELECT COUNT(*) AS total FROM {table}"))
+
+    def execute(self, spark: SparkSession, statements: Iterable[str]) -> None:
+        """Run the statements as one transaction."""
+        with self._connection(spark) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().execute(statement)
+                connection.commit()
+            except Py4JJavaError as refusal:
+                connection.rollback()
+                raise DatabaseError(refusal.java_exception.getMessage()) from refusal
+
+    def primary_key(self, spark: SparkSession, table: str) -> set[str] | None:
+        """The columns of a table's declared key, in lower case. None if there is no such table."""
+        with self._connection(spark) as connection:
+            about = connection.getMetaData()
+            name = table.upper() if about.storesUpperCaseIdentifiers() else table
+            place = (connection.getCatalog(), connection.getSchema(), name)
+            if name not in _column(about.getTables(*place, None), "TABLE_NAME"):
+                return None
+            return {column.lower() for column in _column(about.getPrimaryKeys(*place), "COLUMN_NAME")}
+
+    def create(self, spark: SparkSession, spec: TableSpec, widths: Mapping[str, int], constrained: bool) -> None:
+        """Create a table, with its primary key and required columns if it is to be ``constrained``.
+
+        The text columns that have ``widths`` become VARCHAR, and the others take the database's own text type.
+        """
+        types = ", ".join(f"{name} VARCHAR({width})" for name, width in widths.items())
+        options = self.options | ({"createTableColumnTypes": types} if types else {})
+        required = (*spec.key, *spec.required) if constrained else ()
+        ddl = ", ".join(f"{name} {kind}{' NOT NULL' * (name in required)}" for name, kind in spec.columns.items())
+        literal_table(spark, [], ddl).write.jdbc(self.url, spec.name, "errorifexists", options)
+        if constrained and spec.key:
+            self.execute(spark, [f"ALTER TABLE {spec.name} ADD PRIMARY KEY ({', '.join(map(self.quoted, spec.key))})"])
+
+    def append(self, rows: DataFrame, table: str) -> None:
+        rows.write.jdbc(self.url, table, "append", {**self.options, "numPartitions": str(self.connections)})
+
+    def read(self, spark: SparkSession, spec: TableSpec, count: int) -> DataFrame:
+        """A table of ``count`` rows, with each reader on a range of its first column, which an index can serve.
+
+        The database picks the bounds, so they ascend under its own collation. A bound that would need
+        escaping is skipped, which merely joins two ranges.
         """
-        plain = [bound for bound in bounds if str(bound).isascii() and str(bound).isalnum()]
-        key = self.quoted(spec.key[0])
-        cases = " ".join(f"WHEN {key} < {bound!r} THEN {number}" for number, bound in enumerate(plain))
-        ranges = [f"CASE {cases} ELSE {len(plain)} END = {number}" for number in range(len(plain) + 1)]
-        rows = spark.read.jdbc(self.url, spec.name, predicates=ranges if plain else None, properties=self.options)
-        return spec.conform(rows)
+        key, readers = self.quoted(next(iter(spec.columns))), min(self.connections, ceil(count / ROWS_PER_CONNECTION))
+        in_order = f"SELECT {key} FROM {spec.name} ORDER BY {key}"
+        found = (
+            self.value(spark, f"{in_order} OFFSET {count * number // readers} ROWS FETCH FIRST 1 ROWS ONLY")
+            for number in range(1, readers if spec.key else 0)
+        )
+        bounds = [repr(bound) for bound in found if bound is not None and str(bound).isascii() and str(bound).isalnum()]
+        inner = (f"{key} >= {low} AND {key} < {high}" for low, high in pairwise(bounds))
+        ranges = [f"{key} < {bounds[0]} OR {key} IS NULL", *inner, f"{key} >= {bounds[-1]}"] if bounds else None
+        return spec.conform(spark.read.jdbc(self.url, spec.name, predicates=ranges, properties=self.options))
+
+    def _connection(self, spark: SparkSession) -> closing:
+        jdbc = spark._jvm.org.apache.spark.sql.execution.datasources.jdbc
+        options = jdbc.JDBCOptions(self.url, "none", spark._jvm.PythonUtils.toScalaMap(self.options))
+        dialect = spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
+        return closing(dialect.createConnectionFactory(options).apply(-1))
+
+
+def chosen_database(spark: SparkSession, database: Database | None) -> AbstractContextManager[Database]:
+    """A context with ``database``, else the one that ``spark.bibliomart.jdbc.url`` names, else one to rehearse on."""
+    if database is None and (url := spark.conf.get(URL_SETTING, None)):
+        database = Database(url)
+    return nullcontext(database) if database else rehearsal_database(spark)
 
 
 @contextmanager
@@ -86,3 +144,7 @@ def rehearsal_database(spark: SparkSession) -> Iterator[Database]:
             spark._jvm.java.sql.DriverManager.getConnection(f"{url};drop=true")
         except Py4JJavaError as notice:
             log.debug("Derby reports even a successful drop as an error: %s", notice)
+
+
+def _column(results: Any, name: str) -> list[str]:
+    return [results.getString(name) for _ in iter(results.next, False)]

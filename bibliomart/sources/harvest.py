@@ -3,12 +3,15 @@
 Only a page reveals the cursor of the next one, so a slice is the unit of parallelism. Cut the catalog
 finely, for instance by publication day, and the cluster fetches the slices side by side.
 
-Each landed page carries the cursor at which its slice goes on. The landing folder is thus the only state
-of a harvest, and no failure can leave a page and its resume position out of step.
+A harvest goes in rounds of a bounded number of pages per slice, and every round lands. Each landed page carries
+the cursor at which its slice goes on. The landing folder is thus the only state of a harvest, an interruption
+loses one round at most, and no failure can leave a page and its resume position out of step.
 """
 
+import logging
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
+from math import inf
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -17,24 +20,31 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bibliomart.operators.joins import lookup
-from bibliomart.operators.numbering import with_row_number, with_running_total
+from bibliomart.operators.frames import literal_table, union_all
+from bibliomart.operators.numbering import with_row_number
 from bibliomart.schemas import FETCH_ATTEMPTS, WORK_PAGES, TableSpec
-from bibliomart.scratch import discard, materialize
+from bibliomart.scratch import discard, materialize, materialize_observed, temporary_tables
 from bibliomart.sources import service as service_module
-from bibliomart.sources.landing import land, landed_so_far
+from bibliomart.sources.landing import land, landed_so_far, landing_part
 from bibliomart.sources.service import FIRST_CURSOR, FetchPolicy, Service, follow_chain
 
 # Tasks get the fetching code with their closure, so executors need no copy of this package.
 cloudpickle.register_pickle_by_value(service_module)
 
-HARVESTED_PAGES = TableSpec(WORK_PAGES.name, {**WORK_PAGES.columns, "resume_cursor": "string"})
+log = logging.getLogger(__name__)
+
+PAGES_PER_ROUND = 100
+
+HARVESTED_PAGES = TableSpec(
+    WORK_PAGES.name,
+    {**WORK_PAGES.columns, "page_no": "bigint", "records": "bigint", "outcome": "string", "resume_cursor": "string"},
+)
 
 _FETCHES = (
-    "slice_name string, page_no bigint, request_cursor string, calls array<struct<"
-    "attempt_no: int, requested_at: timestamp, http_status: int, failure: string, elapsed_ms: int>>, "
-    "backoff_seconds bigint, fetched_at timestamp, body string, records bigint, outcome string, resume_cursor string"
+    f"{HARVESTED_PAGES.ddl}, backoff_seconds bigint, calls array<struct<"
+    "attempt_no: int, requested_at: timestamp, http_status: int, failure: string, elapsed_ms: int>>"
 )
+_TOTALS = ("calls", "pages", "records", "backoff_seconds")
 
 
 @dataclass(frozen=True)
@@ -50,39 +60,71 @@ class Harvester:
     policy: FetchPolicy = field(default_factory=FetchPolicy)
     connections: int | None = None
     call_log: str | None = None
+    pages_per_round: int = PAGES_PER_ROUND
+
+    def landed(self, slices: DataFrame) -> DataFrame:
+        """What the landing folder holds of each ``slice_name``.
+
+        That is its ``pages`` with results, their ``records``, and the ``resume_cursor`` to go on from. For a slice
+        that has ended for good, the cursor is null and ``outcome`` is 'complete' or 'loop'.
+        """
+        return self._progress(slices).select("slice_name", "outcome", "pages", "records", "resume_cursor")
 
     def unfinished(self, slices: DataFrame) -> DataFrame:
         """Each ``slice_name`` whose last page has not landed yet, with the ``resume_cursor`` to go on from."""
-        landed = landed_so_far(slices.sparkSession, self.landing, HARVESTED_PAGES)
-        reached = landed.groupBy("slice_name").agg(F.max_by(F.struct("resume_cursor"), "batch_id").alias("last"))
-        cursor = F.when(F.col("last").isNull(), FIRST_CURSOR).otherwise(F.col("last.resume_cursor"))
-        named = slices.select("slice_name").distinct().join(reached, "slice_name", "left")
-        return named.select("slice_name", cursor.alias("resume_cursor")).dropna()
+        return self.landed(slices).select("slice_name", "resume_cursor").dropna()
 
     def fetch(self, slices: DataFrame) -> DataFrame:
-        """Fetch the unfinished ``slices`` and land their pages as one delivery.
+        """Fetch the unfinished ``slices``, landing one delivery per round.
 
-        Pages are numbered by slice and page, after those already landed. Returns one row per fetched slice
-        with its ``outcome``: 'complete', 'paused', 'gave_up', 'http_error', 'bad_body' or 'loop'. Another
-        call takes up every slice again that is not complete and does not loop.
+        ``page_no`` counts the pages of a slice from 0. ``batch_id`` rises by round, slice and page, with gaps.
+        Returns one row per fetched slice with its ``outcome``: 'complete', 'paused', 'gave_up', 'http_error',
+        'bad_body' or 'loop'. Another call takes up every slice again that is not complete and does not loop.
+        """
+        totals = ", ".join(f"{name} bigint" for name in _TOTALS)
+        summary = literal_table(slices.sparkSession, [], f"slice_name string, outcome string, {totals}")
+        is_paused, allowance = F.col("outcome") == "paused", self.policy.max_pages or inf
+        while allowance > 0:
+            pages, earlier = min(self.pages_per_round, allowance), summary
+            summary, seen = materialize_observed(
+                _added_up(earlier, latest := self._fetch_round(slices, pages)), paused=F.count_if(is_paused)
+            )
+            discard(earlier, latest)
+            log.info("a round has landed; %d slices go on", seen["paused"])
+            slices, allowance = summary.where(is_paused), allowance - pages if seen["paused"] else 0
+        return summary
+
+    def _progress(self, slices: DataFrame) -> DataFrame:
+        """``landed``, with the number of the next page and the digests of all cursors that were answered."""
+        reached = landed_so_far(slices.sparkSession, self.landing, HARVESTED_PAGES).groupBy("slice_name").agg(
+            F.max_by(F.struct("resume_cursor", "outcome"), "batch_id").alias("last"),
+            F.count_if(F.col("records") > 0).alias("pages"),
+            F.sum("records").alias("records"),
+            F.count("*").alias("next_page_no"),
+            F.collect_set(F.unhex(F.md5("request_cursor"))).alias("requested"),
+        )
+        cursor = F.when(F.col("last").isNull(), FIRST_CURSOR).otherwise(F.col("last.resume_cursor"))
+        named = slices.select("slice_name").distinct().join(reached, "slice_name", "left").fillna(0)
+        return named.withColumns({"resume_cursor": cursor, "outcome": F.when(cursor.isNull(), F.col("last.outcome"))})
+
+    def _fetch_round(self, slices: DataFrame, pages: int) -> DataFrame:
+        """Land up to ``pages`` of each slice, and return a stored table of what became of each.
+
+        Every slice is given its block of page numbers beforehand, so a body is written once and never shuffled.
         """
         spark = slices.sparkSession
-        tasks = self.connections or spark.sparkContext.defaultParallelism
-        starts = self.unfinished(slices).repartition(tasks)
-        # Written before anything reads it twice: the service is called again only for a task that was lost.
-        fetches = materialize(_follow_chains(starts, self.service, self.policy))
-
-        summary = with_running_total(_per_slice(fetches), ["slice_name"], "delivered", "delivered_so_far")
-        landed_before = _next_number(spark, self.landing, WORK_PAGES, "batch_id")
-        first_number = landed_before + F.col("delivered_so_far") - F.col("delivered")
-        numbers = summary.select("slice_name", first_number.alias("first_number"))
-        pages = lookup(fetches.where(F.col("fetched_at").isNotNull()), numbers, "slice_name")
-        pages = pages.withColumn("batch_id", F.col("first_number") + F.col("page_no"))
-        land(pages.select(*HARVESTED_PAGES.columns), self.landing)
-        if self.call_log:
-            _land_calls(fetches, self.call_log)
-        discard(fetches)
-        return summary.drop("delivered", "delivered_so_far")
+        first = _next_number(spark, self.landing, WORK_PAGES, "batch_id")
+        waiting = self._progress(slices).select("slice_name", "resume_cursor", "next_page_no", "requested")
+        starts = with_row_number(waiting.dropna(subset="resume_cursor"), ["slice_name"], "place", after=-1)
+        dealt = starts.withColumn("first_batch_id", first + F.col("place") * pages).repartition(
+            self.connections or spark.sparkContext.defaultParallelism
+        )
+        fetching = _follow_chains(dealt, self.service, replace(self.policy, max_pages=pages))
+        with landing_part(fetching, F.col("fetched_at").isNotNull(), self.landing) as fetches:
+            if self.call_log:
+                with temporary_tables():
+                    _land_calls(fetches, self.call_log)
+            return materialize(_per_slice(fetches))
 
 
 def _follow_chains(starts: DataFrame, service: Service, policy: FetchPolicy) -> DataFrame:
@@ -90,10 +132,11 @@ def _follow_chains(starts: DataFrame, service: Service, policy: FetchPolicy) ->
     arrow_schema = to_arrow_schema(schema)
 
     def fetch_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in batch.to_pylist():
-                for fetch in follow_chain(service, start["slice_name"], start["resume_cursor"], policy):
-                    yield pa.RecordBatch.from_pylist([vars(fetch)], arrow_schema)
+        for start in (start for batch in batches for start in batch.to_pylist()):
+            chain = follow_chain(service, start["slice_name"], start["resume_cursor"], policy, start["requested"] or ())
+            for step, fetch in enumerate(chain):
+                numbers = {"batch_id": start["first_batch_id"] + step, "page_no": start["next_page_no"] + step}
+                yield pa.RecordBatch.from_pylist([vars(fetch) | numbers], arrow_schema)
 
     return starts.mapInArrow(fetch_slices, schema)
 
@@ -105,14 +148,19 @@ def _per_slice(fetches: DataFrame) -> DataFrame:
         F.count_if(F.col("records") > 0).alias("pages"),
         F.sum("records").alias("records"),
         F.sum("backoff_seconds").alias("backoff_seconds"),
-        F.count("fetched_at").alias("delivered"),
     )
 
 
+def _added_up(earlier: DataFrame, latest: DataFrame) -> DataFrame:
+    rounds = union_all([earlier, latest.withColumnRenamed("outcome", "latest_outcome")]).groupBy("slice_name")
+    outcome = F.coalesce(F.max("latest_outcome"), F.max("outcome"))
+    return rounds.agg(outcome.alias("outcome"), *(F.sum(name).alias(name) for name in _TOTALS))
+
+
 def _land_calls(fetches: DataFrame, call_log: str) -> None:
-    calls = fetches.select("slice_name", "page_no", "request_cursor", F.inline("calls"))
+    calls = fetches.select("batch_id", "slice_name", "request_cursor", F.inline("calls"))
     first = _next_number(fetches.sparkSession, call_log, FETCH_ATTEMPTS, "attempt_id")
-    numbered = with_row_number(calls, ["slice_name", "page_no", "attempt_no"], "attempt_id", after=first - 1)
+    numbered = with_row_number(calls, ["batch_id", "attempt_no"], "attempt_id", after=first - 1)
     land(numbered.select(*FETCH_ATTEMPTS.columns), call_log)
 
 

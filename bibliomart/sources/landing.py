@@ -1,12 +1,15 @@
 """Landing folders, where deliveries of rows wait for a batch load or a stream."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from bibliomart import files
 from bibliomart.operators.frames import literal_table
 from bibliomart.schemas import TableSpec
+from bibliomart.session import PAGE_SETTINGS, job_defaults
 
 _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 
@@ -14,10 +17,25 @@ _READ_OPTIONS = {"recursiveFileLookup": "true", "mode": "FAILFAST"}
 def land(rows: DataFrame, landing: str) -> None:
     """Add one delivery. It is written under a hidden name first, so readers never see a part of it."""
     name = f"delivery-{uuid4().hex}"
-    rows.write.parquet(f"{landing}/_{name}")
+    with job_defaults(rows.sparkSession, PAGE_SETTINGS):
+        rows.write.parquet(f"{landing}/_{name}")
     files.reveal(rows.sparkSession, f"{landing}/_{name}", f"{landing}/{name}")
 
 
+@contextmanager
+def landing_part(rows: DataFrame, wanted: Column, landing: str) -> Iterator[DataFrame]:
+    """Write ``rows`` once, under a hidden name, and let the block read them. The ``wanted`` ones then land."""
+    spark, name = rows.sparkSession, f"delivery-{uuid4().hex}"
+    hidden = f"{landing}/_{name}"
+    with job_defaults(spark, PAGE_SETTINGS):
+        rows.withColumn("wanted", wanted).write.partitionBy("wanted").parquet(hidden)
+    yield spark.read.schema(rows.schema).parquet(hidden).drop("wanted")
+    if files.exists(spark, f"{hidden}/wanted=true"):
+        files.reveal(spark, f"{hidden}/wanted=true", f"{landing}/{name}")
+    file_system, path = files.resolve(spark, hidden)
+    file_system.delete(path, True)
+
+
 def read_landed(spark: SparkSession, landing: str, spec: TableSpec, file_format: str = "parquet") -> DataFrame:
     """Everything delivered so far. Other tools may deliver JSON lines, in which a broken line is an error."""
     return spark.read.load(landing, file_format, spec.ddl, **_READ_OPTIONS)

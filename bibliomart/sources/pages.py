@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from bibliomart.functions.text import non_empty
 from bibliomart.operators.splitting import spread
 from bibliomart.schemas import WORK_FIELDS, to_ddl
+from bibliomart.scratch import materialize
+from bibliomart.session import PAGE_SETTINGS, job_defaults
 from bibliomart.sources.tables import Source, open_tables, output_store
 
 # The ``seq`` of the row that stands for a page without records.
@@ -91,6 +93,12 @@ def decode_pages(pages: DataFrame) -> DataFrame:
     )
 
 
+def read_now(from_pages: DataFrame) -> DataFrame:
+    """Compute a result that reads page bodies, in buffers small enough for them, and return it as a stored table."""
+    with job_defaults(from_pages.sparkSession, PAGE_SETTINGS):
+        return materialize(from_pages)
+
+
 def scan_work_pages(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """List every record of ``work_pages`` with its page, position, scalar fields and list lengths.
 
@@ -113,7 +121,8 @@ def scan_work_pages(spark: SparkSession, source: Source, destination: str | None
     )
     draft = output_store(spark, destination).begin()
     # Dropping redelivered pages only now shuffles these narrow rows instead of whole bodies.
-    draft.put("scanned_records", scanned.distinct())
+    with job_defaults(spark, PAGE_SETTINGS):
+        draft.put("scanned_records", scanned.distinct())
     records = draft.publish()["scanned_records"].where(F.col("item_no") != WHOLE_PAGE)
     return records.drop("defect", "payload")
 

@@ -1,16 +1,17 @@
 """Calls to the cursor-paged catalog service. This module runs inside the tasks of a harvest."""
 
 import gzip
+import hashlib
 import http.client
 import json
 import random
 import time
-import urllib.error
 import urllib.parse
 import urllib.request
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from itertools import count
 
 from bibliomart.schemas import WORK_FIELDS
 
@@ -21,6 +22,9 @@ MAX_PAGE_SIZE = 200
 TIMEOUT_SECONDS = 30
 MAX_CALLS = 7
 RETRYABLE_STATUSES = (429, 500, 503)
+MAX_REDIRECTS = 5
+
+_HEADERS = {"User-Agent": "bibliomart", "Accept-Encoding": "gzip"}
 
 # The outcomes of a slice that are not failures.
 SOUND_OUTCOMES = ("complete", "paused")
@@ -50,10 +54,15 @@ Service = Callable[[Request], Response]
 
 @dataclass(frozen=True)
 class HttpService:
-    """The live service at ``url``. A slice's name is its filter expression; an empty name selects all."""
+    """The live service at ``url``. A slice's name is its filter expression; an empty name selects all.
+
+    Each task keeps its connection open from page to page, and opens a new one after a failure. The usual
+    proxy variables of the environment apply.
+    """
 
     url: str
     contact: str | None = None
+    _connections: dict = field(default_factory=dict, compare=False, repr=False)
 
     def __call__(self, request: Request) -> Response:
         query = {
@@ -64,17 +73,37 @@ class HttpService:
             "mailto": self.contact,
         }
         encoded = urllib.parse.urlencode({name: value for name, value in query.items() if value})
-        headers = {"User-Agent": "bibliomart", "Accept-Encoding": "gzip"}
-        call = urllib.request.Request(f"{self.url}?{encoded}", headers=headers)
         try:
-            with urllib.request.urlopen(call, timeout=request.timeout_seconds) as answer:
-                content = gzip.open(answer) if answer.headers.get("Content-Encoding") == "gzip" else answer
-                return Response(answer.status, content.read().decode(errors="replace"))
-        except urllib.error.HTTPError as refusal:
-            return Response(refusal.code)
+            return self._get(f"{self.url}?{encoded}", request.timeout_seconds, MAX_REDIRECTS)
         except (OSError, EOFError, http.client.HTTPException) as error:
-            timed_out = isinstance(getattr(error, "reason", error), TimeoutError)
-            return Response(None, failure="timeout" if timed_out else "connection")
+            while self._connections:
+                self._connections.popitem()[1].close()
+            return Response(None, failure="timeout" if isinstance(error, TimeoutError) else "connection")
+
+    def _get(self, url: str, timeout: float, redirects: int) -> Response:
+        scheme, host, path, query, _ = urllib.parse.urlsplit(url)
+        if (scheme, host) not in self._connections:
+            self._connections[scheme, host] = _connect(scheme, host, timeout)
+        connection = self._connections[scheme, host]
+        connection.request("GET", f"{path or '/'}?{query}", headers=_HEADERS)
+        answer = connection.getresponse()
+        content, moved_to = answer.read(), answer.headers.get("Location")
+        if answer.status == http.client.OK:
+            is_packed = answer.headers.get("Content-Encoding") == "gzip"
+            plain = gzip.decompress(content) if is_packed else content
+            return Response(answer.status, plain.decode(errors="replace"))
+        if answer.status // 100 == 3 and moved_to and redirects:
+            return self._get(urllib.parse.urljoin(url, moved_to), timeout, redirects - 1)
+        return Response(answer.status)
+
+
+def _connect(scheme: str, host: str, timeout: float) -> http.client.HTTPConnection:
+    kind = http.client.HTTPSConnection if scheme == "https" else http.client.HTTPConnection
+    proxy = None if urllib.request.proxy_bypass(host) else urllib.request.getproxies().get(scheme)
+    connection = kind(urllib.parse.urlsplit(proxy).netloc if proxy else host, timeout=timeout)
+    if proxy:
+        connection.set_tunnel(host)
+    return connection
 
 
 @dataclass(frozen=True)
@@ -107,7 +136,6 @@ class Fetch:
     """
 
     slice_name: str
-    page_no: int
     request_cursor: str
     calls: list[dict] = field(default_factory=list)
     backoff_seconds: int = 0
@@ -118,18 +146,23 @@ class Fetch:
     resume_cursor: str | None = None
 
 
-def follow_chain(service: Service, slice_name: str, cursor: str, policy: FetchPolicy) -> Iterator[Fetch]:
-    """Fetch a slice page by page, holding one page at a time, until it ends or cannot go on."""
-    requested = set()
-    while True:
-        fetch = Fetch(slice_name, len(requested), cursor)
-        requested.add(cursor)
+def follow_chain(
+    service: Service, slice_name: str, cursor: str, policy: FetchPolicy, requested: Iterable[bytes] = ()
+) -> Iterator[Fetch]:
+    """Fetch a slice page by page, holding one page at a time, until it ends or cannot go on.
+
+    ``requested`` holds the MD5 digests of the cursors that were fetched before, to which a loop may lead back.
+    """
+    requested = set(requested)
+    for pages in count(1):
+        fetch = Fetch(slice_name, cursor)
+        requested.add(_digest(cursor))
         _call_with_retries(service, fetch, policy)
         if fetch.outcome is None:
             cursor = _inspect_page(fetch) or cursor
-        if fetch.outcome is None and cursor in requested:
+        if fetch.outcome is None and _digest(cursor) in requested:
             fetch.outcome = "loop"
-        if fetch.outcome is None and len(requested) == policy.max_pages:
+        if fetch.outcome is None and pages == policy.max_pages:
             fetch.outcome = "paused"
         if fetch.outcome not in ("complete", "loop"):
             fetch.resume_cursor = cursor
@@ -138,6 +171,10 @@ def follow_chain(service: Service, slice_name: str, cursor: str, policy: FetchPo
             return
 
 
+def _digest(cursor: str) -> bytes:
+    return hashlib.md5(cursor.encode(errors="replace"), usedforsecurity=False).digest()
+
+
 def _call_with_retries(service: Service, fetch: Fetch, policy: FetchPolicy) -> None:
     for call_no in range(1, policy.max_calls + 1):
         request = Request(fetch.slice_name, fetch.request_cursor, call_no, policy.page_size, policy.timeout_seconds)

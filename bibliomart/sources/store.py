@@ -1,37 +1,33 @@
 """Parquet tables that change together or not at all.
 
-A change writes in proportion to its own size. New rows are an additional folder. Revised rows of a large
-table go to an overlay, which hides the older rows of equal key and is folded in once it has grown.
+A table is a list of folders. New rows are one more folder, and revising or removing rows replaces only the
+folders that held them.
 """
 
+import re
 from collections.abc import Iterable, Mapping
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import dataclass, field, replace
+from pathlib import PurePosixPath
 from typing import Any
+from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bibliomart.operators.frames import literal_table
-from bibliomart.operators.joins import matching, prefiltered
+from bibliomart.operators.joins import key_table
 from bibliomart.schemas import TableSpec
-from bibliomart.session import apply_defaults
+from bibliomart.session import job_defaults
 from bibliomart.sources.commits import Commits
 
-
-@dataclass(frozen=True)
-class TableLimits:
-    """A small table is simply joined and rewritten whole. The other limits say when a large one is tidied."""
-
-    small_table_bytes: int = 16 << 20
-    max_overlay_share: float = 0.1
-    max_folders: int = 64
+# The column in which ``Snapshot.located`` names the file of each row.
+FILE = "_file"
 
 
 @dataclass(frozen=True)
 class TableFiles:
     ddl: str
-    key: list[str] = field(default_factory=list)
     folders: list[str] = field(default_factory=list)
-    overlay: str | None = None
 
 
 @dataclass(frozen=True)
@@ -47,42 +43,28 @@ class Snapshot:
     progress: Mapping[str, Any] = field(default_factory=dict)
 
     def __getitem__(self, name: str) -> DataFrame:
-        return self._read(self.tables[name])
+        return self.store.scan(self.tables[name].ddl, self.tables[name].folders)
 
     def __contains__(self, name: str) -> bool:
         return name in self.tables
 
-    def narrowed(self, name: str, keys: DataFrame) -> DataFrame:
-        """A table for a join with an increment: at least the rows that match the columns of ``keys``.
-
-        A large table sheds nearly all other rows as it is scanned, so the join shuffles only in proportion
-        to the increment.
-        """
-        table = self.tables[name]
-        return self._read(table, None if self.store.is_small(table) else keys)
+    def located(self, name: str) -> DataFrame:
+        """A table with the ``FILE`` of each row, which a draft needs to remove some of them."""
+        has_files = bool(self.tables[name].folders)
+        return self[name].withColumn(FILE, F.col("_metadata.file_path") if has_files else F.lit(""))
 
     def matching(self, name: str, keys: DataFrame) -> DataFrame:
-        """Exactly the rows of a table that match the columns of ``keys``."""
-        return matching(self.narrowed(name, keys), keys, keys.columns)
-
-    def _read(self, table: TableFiles, keys: DataFrame | None = None) -> DataFrame:
-        def scan(folders: list[str]) -> DataFrame:
-            rows = self.store.scan(table.ddl, folders)
-            return rows if keys is None else prefiltered(rows, keys)
-
-        if table.overlay is None:
-            return scan(table.folders)
-        return _revised(scan(table.folders), scan([table.overlay]), table.key)
+        """The ``located`` rows of a table that match the columns of ``keys``."""
+        rows = self.located(name)
+        return rows.join(key_table(keys)[0], keys.columns, "left_semi") if self.tables[name].folders else rows
 
 
 class TableStore:
     """A location that holds versions of a set of tables."""
 
-    def __init__(self, spark: SparkSession, location: str, limits: TableLimits | None = None):
-        apply_defaults(spark)
+    def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.commits = Commits(spark, location)
-        self.limits = limits or TableLimits()
 
     @property
     def location(self) -> str:
@@ -94,7 +76,7 @@ class TableStore:
         if version == 0:
             return Snapshot(self)
         marker = self.commits.read(version)
-        tables = {name: TableFiles(**table) for name, table in marker["tables"].items()}
+        tables = {name: TableFiles(table["ddl"], table["folders"]) for name, table in marker["tables"].items()}
         return Snapshot(self, version, tables, marker["progress"])
 
     def begin(self) -> "Draft":
@@ -106,31 +88,6 @@ class TableStore:
         draft.create(specs)
         return draft.publish()
 
-    def compact(self) -> Snapshot:
-        """Fold every overlay into its table, so that reading needs no join until the next revision."""
-        draft = self.begin()
-        for name, table in draft.base.tables.items():
-            if table.overlay:
-                draft.put(name, draft.base[name])
-        return draft.publish()
-
-    def unused_folders(self, keep_versions: int = 1) -> list[str]:
-        """The data folders that none of the last ``keep_versions`` versions reads.
-
-        They are safe to remove while no writer is at work, unless another store has adopted them.
-        """
-        latest = self.commits.latest_version()
-        used = {
-            folder
-            for version in range(max(latest - max(keep_versions, 1), 0), latest)
-            for table in self.snapshot(version + 1).tables.values()
-            for folder in (*table.folders, table.overlay)
-        }
-        return [self.commits.locate(folder) for folder in self.commits.data_folders() if folder not in used]
-
-    def is_small(self, table: TableFiles) -> bool:
-        return self.commits.size_in_bytes(*table.folders) <= self.limits.small_table_bytes
-
     def scan(self, ddl: str, folders: list[str]) -> DataFrame:
         if not folders:
             return literal_table(self.spark, [], ddl)
@@ -138,7 +95,8 @@ class TableStore:
 
     def write_folder(self, name: str, rows: DataFrame) -> str:
         folder = self.commits.new_folder(name)
-        rows.write.parquet(self.commits.locate(folder))
+        with job_defaults(rows.sparkSession):
+            rows.write.parquet(self.commits.locate(folder))
         return folder
 
 
@@ -156,47 +114,37 @@ class Draft:
     def create(self, specs: Iterable[TableSpec]) -> None:
         """Add empty tables, unless they exist."""
         for spec in specs:
-            self._tables.setdefault(spec.name, TableFiles(spec.ddl, list(spec.key)))
+            self._tables.setdefault(spec.name, TableFiles(spec.ddl))
 
     def adopt(self, source: Snapshot, specs: Iterable[TableSpec]) -> None:
         """Add tables of ``source``, unless they exist. Their files are shared, never copied or changed."""
-        locate = source.store.commits.locate
         for spec in specs:
             table = source.tables[spec.name]
-            shared = replace(
-                table, folders=list(map(locate, table.folders)), overlay=table.overlay and locate(table.overlay)
-            )
+            shared = replace(table, folders=list(map(source.store.commits.locate, table.folders)))
             self._tables.setdefault(spec.name, shared)
 
     def put(self, name: str, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of a table, which need not exist yet."""
-        key = self._tables[name].key if name in self._tables else []
-        self._tables[name] = TableFiles(rows.schema.toDDL(), key, [self.store.write_folder(name, rows)])
+        self._tables[name] = TableFiles(rows.schema.toDDL(), [self.store.write_folder(name, rows)])
 
     def append(self, spec: TableSpec, rows: DataFrame) -> DataFrame:
-        """Add rows whose keys are new, and return them as written."""
+        """Add rows, and return them as written."""
         folder = self.store.write_folder(spec.name, spec.conform(rows))
-        self._tables[spec.name] = replace(self._tables[spec.name], folders=[*self._with_room(spec), folder])
+        self._tables[spec.name] = TableFiles(spec.ddl, [*self._tables[spec.name].folders, folder])
         return self.store.scan(spec.ddl, [folder])
 
-    def upsert(self, spec: TableSpec, rows: DataFrame, is_new: Column | None = None) -> None:
-        """Add rows, one per key, in place of any stored rows of the same keys. ``rows`` is read several times.
-
-        Rows that ``is_new`` marks are known to replace nothing, so they stay out of the overlay.
-        """
-        table = self._tables[spec.name]
-        if self.store.is_small(table):
-            self.put(spec.name, _revised(self.preview()[spec.name], spec.conform(rows), table.key))
+    def remove(self, spec: TableSpec, located: DataFrame) -> None:
+        """Take some rows of ``base.located`` out of their table, by key. Rows appended since then stay."""
+        if spec.name not in self.base or not self.base.tables[spec.name].folders:
             return
-        if is_new is not None:
-            self.append(spec, rows.where(is_new))
-            rows = rows.where(~is_new)
-        earlier = self.store.scan(table.ddl, [table.overlay] if table.overlay else [])
-        overlay = self.store.write_folder(spec.name, _revised(earlier, spec.conform(rows), table.key))
-        table = self._tables[spec.name] = replace(self._tables[spec.name], overlay=overlay)
-        size = self.store.commits.size_in_bytes
-        if size(overlay) > self.store.limits.max_overlay_share * size(*table.folders):
-            self.put(spec.name, self.preview()[spec.name])
+        keys, seen = key_table(located.select(*spec.key, FILE), spec.key, files=F.collect_set(FILE))
+        paths = [_path(unquote(name)) for name in seen["files"]]
+        holders = {holder for path in paths for holder in (path, *path.parents)}
+        folders = self._tables[spec.name].folders
+        if reached := [folder for folder in folders if _path(self.store.commits.locate(folder)) in holders]:
+            remaining = self.store.scan(spec.ddl, reached).join(keys, list(spec.key), "left_anti")
+            self._tables[spec.name] = TableFiles(spec.ddl, [folder for folder in folders if folder not in reached])
+            self.append(spec, remaining)
 
     def preview(self) -> Snapshot:
         """The tables as they would be published now."""
@@ -207,19 +155,11 @@ class Draft:
         state = replace(self.preview(), progress={**self.base.progress, **(progress or {})})
         if state == self.base:
             return self.base
-        tables = {name: asdict(table) for name, table in state.tables.items()}
+        tables = {name: vars(table) for name, table in state.tables.items()}
         self.store.commits.publish(state.version + 1, {"tables": tables, "progress": state.progress})
         return replace(state, version=state.version + 1)
 
-    def _with_room(self, spec: TableSpec) -> list[str]:
-        """A table's folders. Once there are too many, the smaller half is merged and the bulk stays put."""
-        folders, limit = self._tables[spec.name].folders, self.store.limits.max_folders
-        if len(folders) < limit:
-            return folders
-        largest_first, kept = sorted(folders, key=self.store.commits.size_in_bytes, reverse=True), (limit - 1) // 2
-        merged = self.store.write_folder(spec.name, self.store.scan(spec.ddl, largest_first[kept:]))
-        return [*largest_first[:kept], merged]
-
 
-def _revised(rows: DataFrame, revisions: DataFrame, key: list[str]) -> DataFrame:
-    return rows.join(revisions, key, "left_anti").select(*rows.columns).unionByName(revisions)
+def _path(location: str) -> PurePosixPath:
+    """A location without its scheme and host, which Spark and Hadoop spell in different ways."""
+    return PurePosixPath(re.sub(r"^[\w+.-]+:(//[^/]*)?", "", location))

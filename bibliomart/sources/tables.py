@@ -26,7 +26,7 @@ def open_tables(spark: SparkSession, source: Source) -> Snapshot:
     if published.version:
         return published
     plain = {
-        spec.name: TableFiles(spec.ddl, list(spec.key), [f"{store.location}/{spec.name}.parquet"])
+        spec.name: TableFiles(spec.ddl, [f"{store.location}/{spec.name}.parquet"])
         for spec in (*WAREHOUSE_TABLES, *INCOMING_TABLES)
     }
     return Snapshot(store, tables=plain)
@@ -41,6 +41,9 @@ def working_copy(
     spark: SparkSession, tables: Snapshot, specs: Iterable[TableSpec], destination: str | None
 ) -> TableStore:
     """A store that starts out with some of ``tables``. Tables already at ``destination`` are kept."""
+    specs, present = list(specs), present_tables(tables)
+    if absent := [spec.name for spec in specs if spec.name not in present]:
+        raise FileNotFoundError(f"{tables.store.location} lacks the tables {', '.join(absent)}")
     store = output_store(spark, destination)
     draft = store.begin()
     draft.adopt(tables, specs)

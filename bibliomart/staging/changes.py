@@ -21,9 +21,9 @@ from bibliomart.schemas import (
     FACT_WORKS,
     TableSpec,
 )
-from bibliomart.sources.store import Snapshot
 from bibliomart.staging.entities import SIGHTING_ORDER, concept_sightings, institution_sightings, listed_references
 from bibliomart.staging.records import ARRIVAL, last_copies
+from bibliomart.staging.stored import Stored
 
 # Where a cited work has to be for the citation to be stored with the citing page.
 CitationScope = Literal["warehouse", "batch"]
@@ -31,15 +31,15 @@ CitationScope = Literal["warehouse", "batch"]
 EDGE = ["citing_work_id", "cited_work_id"]
 
 
-def new_institutions(records: DataFrame, stored: Snapshot) -> DataFrame:
+def new_institutions(records: DataFrame, stored: Stored) -> DataFrame:
     return _first_seen(institution_sightings(records), DIM_INSTITUTIONS, stored)
 
 
-def new_concepts(records: DataFrame, stored: Snapshot) -> DataFrame:
+def new_concepts(records: DataFrame, stored: Stored) -> DataFrame:
     return _first_seen(concept_sightings(records), DIM_CONCEPTS, stored)
 
 
-def revised_works(records: DataFrame, stored: Snapshot) -> DataFrame:
+def revised_works(records: DataFrame, stored: Stored) -> DataFrame:
     """Fact rows that are new or changed, with the row that they replace as the struct ``stored``.
 
     A work keeps its first title and year, takes its last citation count, and its last known type.
@@ -51,7 +51,7 @@ def revised_works(records: DataFrame, stored: Snapshot) -> DataFrame:
         F.max_by("type", F.when(F.col("type").isNotNull(), arrival)).alias("type"),
     )
     row = F.struct(*FACT_WORKS.columns)
-    known = stored.narrowed(FACT_WORKS.name, records.select("work_id")).select("work_id", row.alias("stored"))
+    known = stored[FACT_WORKS.name].select("work_id", row.alias("stored"))
     first = F.when(F.col("stored").isNull(), F.col("first")).otherwise(
         F.struct("stored.title", "stored.publication_year")
     )
@@ -66,27 +66,27 @@ def revised_works(records: DataFrame, stored: Snapshot) -> DataFrame:
     return merged.where(~row.eqNullSafe(F.col("stored")))
 
 
-def first_arrivals(records: DataFrame, stored: Snapshot) -> DataFrame:
+def first_arrivals(records: DataFrame, stored: Stored) -> DataFrame:
     """``batch_id`` and ``seq`` of the first record of each work that is not stored yet."""
     arrivals = first_rows(records.select("work_id", *ARRIVAL), "work_id", ARRIVAL)
-    return arrivals.join(stored.narrowed(FACT_WORKS.name, records.select("work_id")), "work_id", "left_anti")
+    return arrivals.join(stored[FACT_WORKS.name], "work_id", "left_anti")
 
 
-def new_author_links(records: DataFrame, page_keys: DataFrame, stored: Snapshot) -> DataFrame:
+def new_author_links(records: DataFrame, page_keys: DataFrame, stored: Stored) -> DataFrame:
     """Links to the author versions that ``page_keys`` names for each author and page."""
     bylines = last_copies(records, F.col("authors.author_id").alias("author_ids"))
     listed = bylines.select("batch_id", "work_id", F.explode("author_ids").alias("author_id"))
     links = lookup(listed, page_keys, ["author_id", "batch_id"]).select("work_id", "author_key").distinct()
-    return _unstored_links(links, BRIDGE_WORK_AUTHORS, records, stored)
+    return _unstored_links(links, BRIDGE_WORK_AUTHORS, stored)
 
 
-def new_concept_links(records: DataFrame, stored: Snapshot) -> DataFrame:
+def new_concept_links(records: DataFrame, stored: Stored) -> DataFrame:
     tagged = last_copies(records, F.col("concepts.concept_id").alias("concept_ids"))
     links = tagged.select("work_id", F.explode("concept_ids").alias("concept_id")).dropna().distinct()
-    return _unstored_links(links, BRIDGE_WORK_CONCEPTS, records, stored)
+    return _unstored_links(links, BRIDGE_WORK_CONCEPTS, stored)
 
 
-def new_citations(records: DataFrame, stored: Snapshot, scope: CitationScope = "warehouse") -> DataFrame:
+def new_citations(records: DataFrame, stored: Stored, scope: CitationScope = "warehouse") -> DataFrame:
     """Citations of works that are present when the citing page is loaded.
 
     With the scope 'warehouse' these are the stored works and those of this or an earlier page. With
@@ -94,58 +94,42 @@ def new_citations(records: DataFrame, stored: Snapshot, scope: CitationScope = "
     """
     if scope == "batch":
         same_page = records.select("batch_id", F.col("work_id").alias("cited_work_id"))
-        edges = matching(_page_edges(records), same_page, same_page.columns)
+        edges = matching(page_edges(records), same_page, same_page.columns)
     elif scope == "warehouse":
         in_time = F.col("resolved_batch_id") <= F.col("batch_id")
-        edges = _with_target(_page_edges(records), records, stored).where(F.col("target_stored") | in_time)
+        edges = _with_target(page_edges(records), records, stored).where(F.col("target_stored") | in_time)
     else:
         raise ValueError(f"unknown citation scope {scope!r}")
-    return _unstored_links(edges.select(*EDGE).distinct(), BRIDGE_WORK_CITATIONS, records, stored)
+    return _unstored_links(edges.select(*EDGE).distinct(), BRIDGE_WORK_CITATIONS, stored)
 
 
-def late_citations(records: DataFrame, before: Snapshot, stored: Snapshot) -> DataFrame:
+def late_citations(records: DataFrame, before: Stored, stored: Stored) -> DataFrame:
     """Citations that a load into the state ``before`` drops because their target comes in a later page."""
-    edges = _page_edges(records).groupBy(*EDGE).agg(F.max("batch_id").alias("citing_batch_id"))
+    edges = page_edges(records).groupBy(*EDGE).agg(F.max("batch_id").alias("citing_batch_id"))
     too_late = ~F.col("target_stored") & (F.col("resolved_batch_id") > F.col("citing_batch_id"))
     late = _with_target(edges, records, before).where(too_late).drop("target_stored")
-    return _unstored_links(late, BRIDGE_WORK_CITATIONS, records, stored)
+    return _unstored_links(late, BRIDGE_WORK_CITATIONS, stored)
 
 
-def missing_citations(records: DataFrame, stored: Snapshot) -> DataFrame:
-    """After a load: the listed citations between two stored works that the bridge lacks."""
-    edges = _page_edges(records).select(*EDGE).distinct()
-    for end in EDGE:
-        edges = edges.join(_stored_ends(records, end, stored), end, "left_semi")
-    return _unstored_links(edges, BRIDGE_WORK_CITATIONS, records, stored)
+def page_edges(records: DataFrame) -> DataFrame:
+    """The citations that each page lists, which are those of each work's last copy in it."""
+    return listed_references(last_copies(records, "cited_work_ids"), "batch_id")
 
 
-def _unstored_links(links: DataFrame, bridge: TableSpec, records: DataFrame, stored: Snapshot) -> DataFrame:
-    """The ``links`` of the works of ``records`` that a bridge does not hold yet."""
-    works = records.select(F.col("work_id").alias(bridge.key[0]))
-    return links.join(stored.narrowed(bridge.name, works), list(bridge.key), "left_anti")
+def _unstored_links(links: DataFrame, bridge: TableSpec, stored: Stored) -> DataFrame:
+    return links.join(stored[bridge.name], list(bridge.key), "left_anti")
 
 
-def _first_seen(sightings: DataFrame, spec: TableSpec, stored: Snapshot) -> DataFrame:
+def _first_seen(sightings: DataFrame, spec: TableSpec, stored: Stored) -> DataFrame:
     earliest = first_rows(sightings.select(*spec.columns, *SIGHTING_ORDER), spec.key, SIGHTING_ORDER)
-    known = stored.narrowed(spec.name, sightings.select(*spec.key))
-    return earliest.join(known, list(spec.key), "left_anti").select(*spec.columns)
-
-
-def _page_edges(records: DataFrame) -> DataFrame:
-    return listed_references(last_copies(records, "cited_work_ids"), "batch_id")
-
-
-def _stored_ends(records: DataFrame, end: str, stored: Snapshot) -> DataFrame:
-    """Ids of stored works, among them all that are this ``end`` of a listed citation."""
-    listed = listed_references(records).select(F.col(end).alias("work_id"))
-    return stored.narrowed(FACT_WORKS.name, listed).select(F.col("work_id").alias(end))
+    return earliest.join(stored[spec.name], list(spec.key), "left_anti").select(*spec.columns)
 
 
-def _with_target(edges: DataFrame, records: DataFrame, stored: Snapshot) -> DataFrame:
+def _with_target(edges: DataFrame, records: DataFrame, stored: Stored) -> DataFrame:
     """Edges to known works, with whether the work is stored and the first page that brings it."""
     incoming = records.select(F.col("work_id").alias("cited_work_id"), "batch_id")
     targets = (
-        union_all([_stored_ends(records, "cited_work_id", stored), incoming])
+        union_all([stored[FACT_WORKS.name].select(F.col("work_id").alias("cited_work_id")), incoming])
         .groupBy("cited_work_id")
         .agg(
             F.bool_or(F.col("batch_id").isNull()).alias("target_stored"),

@@ -18,7 +18,7 @@ from bibliomart.operators.numbering import nth_row
 from bibliomart.operators.splitting import spread, widening_ranges
 from bibliomart.schemas import COUNTRY_CODE_LENGTH, MAX_CODE_LENGTH, MAX_TITLE_LENGTH, TRIAL_WORKS, WORK_FIELDS
 from bibliomart.session import concurrently
-from bibliomart.sources.pages import decode_pages
+from bibliomart.sources.pages import decode_pages, read_now
 from bibliomart.sources.tables import Source, open_tables, output_store
 
 ACCEPTED = "accepted"
@@ -162,9 +162,8 @@ def project_work_fields(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce each well-formed record of ``work_pages`` to a JSON document of the fields that are loaded."""
     decoded = decode_pages(open_tables(spark, source)["work_pages"]).where(F.col("defect").isNull())
     document = F.to_json(F.struct(*WORK_FIELDS))
-    return decoded.select(
-        "batch_id", F.col("seq").cast("int").alias("item_no"), document.alias("document")
-    ).distinct()
+    documents = decoded.select("batch_id", F.col("seq").cast("int").alias("item_no"), document.alias("document"))
+    return read_now(documents.distinct())
 
 
 def filter_valid_works(spark: SparkSession, source: Source) -> DataFrame:

@@ -1,4 +1,8 @@
-"""An event whenever an incoming record moves an author to another institution."""
+"""An event whenever an incoming record moves an author to another institution.
+
+The known affiliations are a table and not keys of the state store, which would hand all sightings of a prolific
+author to one task to be sorted there.
+"""
 
 from functools import partial
 
@@ -9,7 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bibliomart.schemas import TableSpec
 from bibliomart.scratch import materialize, materialize_observed
 from bibliomart.session import concurrently
-from bibliomart.sources.store import TableStore
+from bibliomart.sources.store import FILE, TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
 from bibliomart.staging import history
 from bibliomart.streaming.running import replay_records, start_stream
@@ -56,7 +60,7 @@ def stream_affiliation_changes(spark: SparkSession, source: Source, destination:
     return final[AFFILIATION_CHANGES.name]
 
 
-def _emit_moves(store: TableStore, increment: DataFrame) -> None:
+def _emit_moves(store: TableStore, increment: DataFrame, _number: int) -> None:
     draft = store.begin()
     records, pages = materialize_observed(increment, first=F.min("batch_id"), last=F.max("batch_id"))
     if pages["last"] is None:
@@ -66,24 +70,23 @@ def _emit_moves(store: TableStore, increment: DataFrame) -> None:
 
     def apply_fresh_pages() -> None:
         fresh, is_latest = records.where(~is_old), F.col("next").isNull()
-        timeline = history.affiliation_timeline(
-            history.page_sightings(fresh),
-            draft.base.matching(AFFILIATIONS.name, history.named_authors(fresh)),
-            history.page_order(pages["first"], pages["last"]),
-        )
+        known = materialize(draft.base.matching(AFFILIATIONS.name, history.named_authors(fresh)))
+        order = history.page_order(pages["first"], pages["last"])
+        timeline = history.affiliation_timeline(history.page_sightings(fresh), known.drop(FILE), order)
         timeline = materialize(timeline.where(F.col("opens") | is_latest))
         moves = timeline.where(F.col("opens") & F.col("previous").isNotNull()).select(
             "author_id", "batch_id", "previous.institution_id", "institution_id", "work_id", "pub_date"
         )
-        concurrently(
+        latest = timeline.where(is_latest).select(*AFFILIATIONS.columns).subtract(known.drop(FILE))
+        _, changed = concurrently(
             store.spark,
             partial(draft.append, AFFILIATION_CHANGES, moves.toDF(*AFFILIATION_CHANGES.columns)),
-            partial(draft.upsert, AFFILIATIONS, timeline.where(is_latest)),
+            partial(draft.append, AFFILIATIONS, latest),
         )
+        draft.remove(AFFILIATIONS, known.join(changed, "author_id", "left_semi"))
 
     def note_pages() -> None:
-        numbers = records.select("batch_id")
-        unseen = numbers.distinct().join(draft.base.narrowed(SEEN_PAGES.name, numbers), "batch_id", "left_anti")
+        unseen = records.select("batch_id").distinct().join(draft.base[SEEN_PAGES.name], "batch_id", "left_anti")
         draft.append(SEEN_PAGES, unseen.withColumn("late", is_old))
 
     concurrently(store.spark, apply_fresh_pages, note_pages)

@@ -1,4 +1,8 @@
-"""Resolving each citation as soon as both of its works have arrived, whichever comes first."""
+"""Resolving each citation as soon as both of its works have arrived, whichever comes first.
+
+The state lives in tables, where the citers of a much-cited work are ordinary rows that Spark can spread. In the
+state store they would all be one key. Waiting citations are kept apart from the resolved ones.
+"""
 
 from functools import partial
 
@@ -9,62 +13,66 @@ from pyspark.sql.streaming import StreamingQuery
 from bibliomart.operators.frames import union_all
 from bibliomart.operators.joins import lookup
 from bibliomart.schemas import TableSpec
-from bibliomart.scratch import materialize
+from bibliomart.scratch import materialize, materialize_observed
 from bibliomart.session import concurrently
-from bibliomart.sources.store import Snapshot, TableStore
+from bibliomart.sources.store import FILE, Snapshot, TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
 from bibliomart.staging.changes import EDGE
 from bibliomart.staging.entities import listed_references
 from bibliomart.streaming.running import replay_records, start_stream
 
 ARRIVALS = TableSpec("arrivals", {"cited_work_id": "string", "arrived_at": "timestamp"}, key=("cited_work_id",))
-CITATIONS = TableSpec(
-    "citations",
-    {
-        "citing_work_id": "string",
-        "cited_work_id": "string",
-        "referenced_at": "timestamp",
-        "resolved_at": "timestamp",
-    },
-    key=tuple(EDGE),
-)
+PENDING = TableSpec("pending", {**dict.fromkeys(EDGE, "string"), "referenced_at": "timestamp"}, key=tuple(EDGE))
+CITATIONS = TableSpec("citations", {**PENDING.columns, "resolved_at": "timestamp"}, key=tuple(EDGE))
 
 
 def start_resolve_citations(records: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Keep ``citations`` current. ``resolved_at`` is null while a citation waits for its target.
+    """Keep ``citations`` current, and in ``pending`` those that wait for their target.
 
     The accepted ``records`` may come in any order: one fetched earlier corrects the times already published.
-    The state lives in tables, where the citers of a much-cited work are ordinary rows that Spark can spread.
     """
-    store.create([ARRIVALS, CITATIONS])
+    store.create([ARRIVALS, PENDING, CITATIONS])
     listings = records.select("work_id", "fetched_at", "cited_work_ids")
     return start_stream(listings, store, "resolve-citations", partial(_resolve, store), interval)
 
 
-def resolved_citations(state: Snapshot) -> DataFrame:
-    return state[CITATIONS.name].where(F.col("resolved_at").isNotNull())
-
-
 def stream_resolve_citations(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """Stream ``raw_works`` and return the citations between its works, with the times they became known."""
     store = output_store(spark, destination)
-    return resolved_citations(replay_records(open_tables(spark, source), "seq", store, start_resolve_citations))
+    return replay_records(open_tables(spark, source), "seq", store, start_resolve_citations)[CITATIONS.name]
 
 
-def _resolve(store: TableStore, increment: DataFrame) -> None:
+def _resolve(store: TableStore, increment: DataFrame, _number: int) -> None:
     draft, records = store.begin(), materialize(increment)
     listed = listed_references(records, "fetched_at").withColumnRenamed("fetched_at", "referenced_at")
-    arrivals = materialize(_arrivals(records, listed, draft.base))
-    news = arrivals.where(~F.col("arrived_at").eqNullSafe(F.col("known_at")))
-
-    edges = _affected_citations(listed, news, draft.base)
-    resolved_at = F.when(F.col("arrived_at").isNotNull(), F.greatest("referenced_at", "arrived_at"))
-    revised = lookup(edges, arrivals, "cited_work_id", "left").select(*edges.columns, resolved_at.alias("resolved_at"))
-    concurrently(
+    is_new, is_earlier = F.isnull("known_at"), F.col("arrived_at") < F.col("known_at")
+    arrivals, seen = materialize_observed(_arrivals(records, listed, draft.base), earlier=F.count_if(is_earlier))
+    targets = arrivals.select("cited_work_id", "arrived_at")
+
+    # Only a work that came before can list a citation again, and only an earlier arrival changes other ones.
+    again = arrivals.where(F.col("arrives") & ~is_new).select(F.col("cited_work_id").alias("citing_work_id"))
+    concerned = [again, *[arrivals.where(is_earlier).select("cited_work_id")] * bool(seen["earlier"])]
+    released, published = concurrently(
         store.spark,
-        lambda: draft.upsert(ARRIVALS, news, is_new=F.isnull("known_at")),
-        lambda: draft.upsert(CITATIONS, materialize(revised), is_new=F.isnull("stored")),
+        lambda: materialize(draft.base.matching(PENDING.name, arrivals.where(is_new).select("cited_work_id"))),
+        lambda: union_all(draft.base.matching(CITATIONS.name, keys) for keys in concerned),
     )
+
+    def note_arrivals() -> None:
+        draft.append(ARRIVALS, arrivals.where(is_new | is_earlier))
+        draft.remove(ARRIVALS, arrivals.where(is_earlier))
+
+    def keep_waiting() -> None:
+        waiting = listed.join(targets, "cited_work_id", "left_anti")
+        draft.append(PENDING, waiting.groupBy(*EDGE).agg(F.min("referenced_at").alias("referenced_at")))
+        draft.remove(PENDING, released)
+
+    def publish_resolved() -> None:
+        revised = materialize(_revised_citations(union_all([listed, released.drop(FILE)]), published, targets))
+        draft.append(CITATIONS, revised)
+        draft.remove(CITATIONS, revised.dropna(subset=FILE))
+
+    concurrently(store.spark, note_arrivals, keep_waiting, publish_resolved)
     draft.publish()
 
 
@@ -75,17 +83,18 @@ def _arrivals(records: DataFrame, listed: DataFrame, state: Snapshot) -> DataFra
     return (
         union_all([arriving, known.withColumn("known_at", F.col("arrived_at"))])
         .groupBy("cited_work_id")
-        .agg(F.min("arrived_at").alias("arrived_at"), F.min("known_at").alias("known_at"))
+        .agg(
+            *(F.min(name).alias(name) for name in ("arrived_at", "known_at", FILE)),
+            F.bool_or(F.isnull(FILE)).alias("arrives"),
+        )
     )
 
 
-def _affected_citations(listed: DataFrame, news: DataFrame, state: Snapshot) -> DataFrame:
-    """The citations that an increment lists, and the stored ones of works whose arrival time is ``news``."""
-    listed_again = state.matching(CITATIONS.name, listed.select(*EDGE))
-    of_new_targets = state.matching(CITATIONS.name, news.select("cited_work_id"))
-    stored = listed_again.unionByName(of_new_targets).withColumn("stored", F.lit(True))
-    return (
-        union_all([listed, stored])
-        .groupBy(*EDGE)
-        .agg(F.min("referenced_at").alias("referenced_at"), F.max("stored").alias("stored"))
-    )
+def _revised_citations(listings: DataFrame, published: DataFrame, targets: DataFrame) -> DataFrame:
+    """The citations of arrived ``targets`` that are new or whose times have changed, the latter with their file."""
+    times = F.struct("referenced_at", "resolved_at")
+    edges = union_all([listings, published.withColumn("before", times)]).groupBy(*EDGE)
+    earliest = edges.agg(*(F.min(name).alias(name) for name in ("referenced_at", "before", FILE)))
+    resolved_at = F.greatest("referenced_at", "arrived_at")
+    resolved = lookup(earliest, targets, "cited_work_id").withColumn("resolved_at", resolved_at)
+    return resolved.where(~times.eqNullSafe(F.col("before")))

@@ -8,7 +8,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from bibliomart.operators.dedup import thinned
 from bibliomart.schemas import FETCH_ATTEMPTS, TableSpec
-from bibliomart.session import overridden
 from bibliomart.sources.service import MAX_CALLS, RETRYABLE_STATUSES
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
@@ -60,13 +59,11 @@ def start_fetch_health(
 ) -> StreamingQuery:
     """Keep ``fetch_health`` current. It has one row per hour, so every increment publishes it whole.
 
-    The first start fixes ``state_partitions`` for good. The default is one per core, because every increment
-    commits each of them, however few calls it brings.
+    The state has one partition per core unless ``state_partitions`` says otherwise.
     """
     store.create([FETCH_HEALTH])
     hours, partitions = hourly_health(attempts), state_partitions or store.spark.sparkContext.defaultParallelism
-    with overridden(attempts.sparkSession, {"spark.sql.shuffle.partitions": partitions}):
-        return start_stream(hours, store, "fetch-health", partial(_publish, store), interval, "complete")
+    return start_stream(hours, store, "fetch-health", partial(_publish, store), interval, partitions, "complete")
 
 
 def stream_fetch_health(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
@@ -75,7 +72,7 @@ def stream_fetch_health(spark: SparkSession, source: Source, destination: str |
     return replay(tables, FETCH_ATTEMPTS, "attempt_id", store, start_fetch_health)[FETCH_HEALTH.name]
 
 
-def _publish(store: TableStore, hours: DataFrame) -> None:
+def _publish(store: TableStore, hours: DataFrame, _increment: int) -> None:
     draft = store.begin()
     draft.put(FETCH_HEALTH.name, hours)
     draft.publish()

@@ -1,28 +1,52 @@
 """Keeping the warehouse current as pages land."""
 
+from functools import partial
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from bibliomart.plans.intake import LoadOptions
-from bibliomart.plans.load import create_tables, load
+from bibliomart.plans.load import create_tables, load_in_commits
 from bibliomart.schemas import WORK_PAGES
+from bibliomart.scratch import materialize_observed
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
 from bibliomart.streaming.running import replay, start_stream
 
+# With 200 records a page, one commit takes up to ten million.
+PAGES_PER_COMMIT = 50_000
+
 
 def start_ingest(
-    pages: DataFrame, store: TableStore, options: LoadOptions | None = None, interval: str | None = None
+    pages: DataFrame,
+    store: TableStore,
+    options: LoadOptions | None = None,
+    interval: str | None = None,
+    pages_per_commit: int = PAGES_PER_COMMIT,
 ) -> StreamingQuery:
-    """Load each increment of a stream of pages as one commit, with all the guarantees of ``load``."""
+    """Load each increment of a stream of pages, with all the guarantees of ``load``.
+
+    A backlog is applied in ascending commits of about ``pages_per_commit`` pages, so a failure loses only one.
+    """
     options = options or LoadOptions()
     if options.target is not None:
         raise ValueError("a stream cannot stop at a target: it would never see the remaining pages again")
     create_tables(store)
-    return start_stream(pages, store, f"ingest-{options.harvest}", lambda new: load(store, new, options), interval)
+
+    def load_increment(increment: DataFrame, _number: int) -> None:
+        # Spark would read an increment whole each time. A stored copy is read by column and by range of pages.
+        stored, seen = materialize_observed(increment, pages=F.count("*"))
+        load_in_commits(store, stored, ceil(seen["pages"] / pages_per_commit), options)
+
+    return start_stream(pages, store, f"ingest-{options.harvest}", load_increment, interval)
 
 
-def stream_ingest(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
-    """Stream ``work_pages`` into a new warehouse and return its author history."""
+def stream_ingest(
+    spark: SparkSession, source: Source, destination: str | None = None, harvest: str = WORK_PAGES.name
+) -> DataFrame:
+    """Stream ``work_pages`` into a new warehouse, as the named ``harvest``, and return its author history."""
     tables, store = open_tables(spark, source), output_store(spark, destination)
-    return replay(tables, WORK_PAGES, "batch_id", store, start_ingest)["dim_authors"]
+    start = partial(start_ingest, options=LoadOptions(harvest))
+    return replay(tables, WORK_PAGES, "batch_id", store, start)["dim_authors"]

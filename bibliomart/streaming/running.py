@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from bibliomart.operators.splitting import split_ascending
 from bibliomart.schemas import RAW_WORKS, TableSpec
 from bibliomart.scratch import temporary_tables
+from bibliomart.session import PAGE_SETTINGS, STATE_SETTINGS, job_defaults, overridden
 from bibliomart.sources.landing import land, stream_landed
 from bibliomart.sources.store import Snapshot, TableStore
 from bibliomart.staging.records import accepted_records
@@ -21,28 +22,28 @@ def start_stream(
     stream: DataFrame,
     store: TableStore,
     name: str,
-    apply: Callable[[DataFrame], object],
+    apply: Callable[[DataFrame, int], object],
     interval: str | None = None,
+    state_partitions: int | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
-    """Call ``apply`` with each increment, every ``interval`` or else until the waiting input is used up.
+    """Call ``apply`` with each increment and its number, every ``interval`` or else until the input is used up.
 
     Progress is kept inside the store. After a failure Spark delivers the last increment again, so applying
-    an increment twice must change nothing.
+    an increment twice must change nothing. The first start of a stream with state fixes its
+    ``state_partitions`` for good; every increment commits each of them, however few rows it brings.
     """
 
-    def apply_increment(increment: DataFrame, _number: int) -> None:
+    def apply_increment(increment: DataFrame, number: int) -> None:
         with temporary_tables():
-            apply(increment)
-
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(apply_increment)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{store.location}/streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+            apply(increment, number)
+
+    spark, trigger = stream.sparkSession, {"processingTime": interval} if interval else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(apply_increment).outputMode(output_mode).trigger(**trigger)
+    partitions = {"spark.sql.shuffle.partitions": state_partitions} if state_partitions else {}
+    # A stream copies the session's settings as it starts.
+    with job_defaults(spark, PAGE_SETTINGS | STATE_SETTINGS), overridden(spark, partitions):
+        return writer.option("checkpointLocation", f"{store.location}/streams/{name}").start()
 
 
 def replay(tables: Snapshot, spec: TableSpec, order: str, store: TableStore, start: Start) -> Snapshot:

@@ -9,13 +9,15 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from bibliomart.cli import main
+from bibliomart.plans.refresh import read_database, refresh
+from bibliomart.schemas import RAW_WORKS
 from bibliomart.sources import jdbc
 from bibliomart.sources.commits import CommitConflict
 from bibliomart.sources.database import Database, DatabaseError, rehearsal_database
 from bibliomart.sources.documents import documents_folder, export_work_documents
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import open_tables
-from tests.building import work
+from tests.building import frame, record, work
 from tests.comparing import contents, rows_of
 
 
@@ -43,6 +45,38 @@ def test_tables_survive_two_exports_and_parallel_reads(spark, odd, monkeypatch):
         assert contents(exported) == contents(stored)
 
 
+def test_an_export_keeps_the_keys_and_references_of_existing_tables(spark, tables):
+    def warehouse(work_id: str):
+        return open_tables(spark, tables(fact_works=[work(work_id)], bridge_work_concepts=[(work_id, "C1")]))
+
+    with rehearsal_database(spark) as database:
+        jdbc.export_tables(spark, warehouse("W1"), database, constrained=True)
+        database.execute(spark, ['ALTER TABLE bridge_work_concepts ADD FOREIGN KEY ("work_id") REFERENCES fact_works'])
+        assert rows_of(jdbc.export_tables(spark, warehouse("W2"), database)["fact_works"]) == [work("W2")]
+        assert database.primary_key(spark, "bridge_work_concepts") == {"work_id", "concept_id"}
+        for refused in ("DELETE FROM fact_works", 'UPDATE fact_works SET "title" = NULL'):
+            with pytest.raises(DatabaseError):
+                database.execute(spark, [refused])
+
+
+def test_a_refresh_that_the_database_refuses_changes_nothing_and_can_be_repeated(spark):
+    first, second = (
+        frame(spark, RAW_WORKS, [record(n, n, "W1", cited_by_count=n, concepts=[{"id": f"C{n}"}])]) for n in (1, 2)
+    )
+    with rehearsal_database(spark) as database:
+        refresh(database, first)
+        before = read_database(spark, database)
+        ban = """ADD CONSTRAINT ban CHECK ("concept_id" <> 'C2')"""
+        database.execute(spark, [f"ALTER TABLE bridge_work_concepts {ban}"])
+        with pytest.raises(DatabaseError, match="BAN"):
+            refresh(database, second, current=before)
+        after = read_database(spark, database)
+        assert (contents(after), after.progress) == (contents(before), before.progress)
+        database.execute(spark, ["ALTER TABLE bridge_work_concepts DROP CONSTRAINT ban"])
+        assert refresh(database, first.union(second), current=after) == 1
+        assert database.value(spark, 'SELECT "cited_by_count" FROM fact_works') == 2
+
+
 def test_a_warehouse_can_be_started_from_a_database_but_not_replaced_by_one(spark, odd, monkeypatch, tmp_path):
     monkeypatch.setattr("bibliomart.sources.database.ROWS_PER_CONNECTION", 40)
     with rehearsal_database(spark) as database:
@@ -60,9 +94,10 @@ def test_parents_go_first_and_a_table_that_arrived_twice_is_written_again(spark,
 
     def write_with_a_repeated_task(writer, url, table, mode, properties):
         write(writer, url, table, mode, properties)
-        if table == "fact_works" and table not in written:
-            write(writer, url, table, "append", properties)
-        written.append(table)
+        if mode == "append":
+            if table == "fact_works" and table not in written:
+                write(writer, url, table, mode, properties)
+            written.append(table)
 
     monkeypatch.setattr(DataFrameWriter, "jdbc", write_with_a_repeated_task)
     with rehearsal_database(spark) as database:

@@ -1,11 +1,11 @@
 """Fetching from a made-up service that answers in-process. No request leaves the tests."""
 
 import gzip
-import io
-import urllib.error
+import http.client
 import urllib.parse
 import urllib.request
 from itertools import pairwise
+from types import SimpleNamespace
 
 import pytest
 
@@ -15,7 +15,7 @@ from bibliomart.plans.load import load
 from bibliomart.plans.sync import LandingMismatch, SyncResult, sync
 from bibliomart.quality.incoming import audit_cursor_chains
 from bibliomart.schemas import FETCH_ATTEMPTS, WORK_FIELDS, WORK_PAGES
-from bibliomart.sources.harvest import Harvester
+from bibliomart.sources.harvest import HARVESTED_PAGES, Harvester
 from bibliomart.sources.landing import read_landed
 from bibliomart.sources.service import FetchPolicy, HttpService, Request, Response, Service, follow_chain
 from bibliomart.sources.store import TableStore
@@ -83,38 +83,55 @@ def test_oversized_pages_are_not_requested():
         FetchPolicy(page_size=201)
 
 
-@pytest.mark.parametrize(("headers", "encode"), [({}, bytes), ({"Content-Encoding": "gzip"}, gzip.compress)])
-def test_a_live_call_asks_for_the_needed_fields_with_a_timeout(monkeypatch, headers, encode):
-    asked = {}
+def answer(status: int, content: bytes = b"", **headers: str) -> SimpleNamespace:
+    return SimpleNamespace(status=status, headers=headers, read=lambda: content)
+
+
+@pytest.fixture
+def network(monkeypatch) -> SimpleNamespace:
+    """Stands in for HTTPS. It gives out or raises ``answers`` in turn, and notes ``connections`` and ``paths``."""
+    seen = SimpleNamespace(answers=[], connections=[], paths=[])
+
+    def respond():
+        if isinstance(response := seen.answers.pop(0), Exception):
+            raise response
+        return response
 
-    def answer(call, timeout):
-        asked.update(urllib.parse.parse_qsl(urllib.parse.urlparse(call.full_url).query), timeout=timeout)
-        return type("Answer", (io.BytesIO,), {"status": 200, "headers": headers})(encode("𝒳".encode()))
+    def connect(host: str, timeout: float) -> SimpleNamespace:
+        seen.connections.append((host, timeout))
+        return SimpleNamespace(request=lambda _, path, headers: seen.paths.append(path), getresponse=respond, close=int)
 
-    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    monkeypatch.setattr(http.client, "HTTPSConnection", connect)
+    monkeypatch.setattr(urllib.request, "getproxies", dict)
+    return seen
+
+
+@pytest.mark.parametrize(("headers", "encode"), [({}, bytes), ({"Content-Encoding": "gzip"}, gzip.compress)])
+def test_a_live_call_asks_for_the_needed_fields_with_a_timeout(network, headers, encode):
+    network.answers = [answer(200, encode("𝒳".encode()), **headers)]
     service = HttpService("https://catalog.example/works", "team@example.org")
     (fetch,) = follow_chain(service, "year:2020", "*", FetchPolicy())
+    asked = dict(urllib.parse.parse_qsl(network.paths[0].removeprefix("/works?")))
     assert fetch.body == "𝒳"
     assert asked.pop("select").split(",") == list(WORK_FIELDS)
-    assert asked.pop("timeout") == 30
+    assert network.connections == [("catalog.example", 30)]
     assert asked == {"filter": "year:2020", "cursor": "*", "per-page": "200", "mailto": "team@example.org"}
 
 
 @pytest.mark.parametrize(
-    ("error", "response"),
+    ("first", "response", "connections"),
     [
-        (urllib.error.HTTPError("", 429, "slow down", {}, None), Response(429)),
-        (urllib.error.URLError(TimeoutError()), Response(None, failure="timeout")),
-        (TimeoutError(), Response(None, failure="timeout")),
-        (ConnectionResetError(), Response(None, failure="connection")),
+        ([answer(429)], Response(429), 1),
+        ([answer(301, Location="/v2/works"), answer(200, b"moved")], Response(200, "moved"), 1),
+        ([TimeoutError()], Response(None, failure="timeout"), 2),
+        ([ConnectionResetError()], Response(None, failure="connection"), 2),
     ],
 )
-def test_a_failed_live_call_becomes_a_response(monkeypatch, error, response):
-    def fail(call, timeout):
-        raise error
-
-    monkeypatch.setattr(urllib.request, "urlopen", fail)
-    assert HttpService("https://catalog.example/works")(Request("", "*", 1, 200, 30)) == response
+def test_a_live_call_keeps_its_connection_unless_that_broke(network, first, response, connections):
+    network.answers = [*first, answer(200, b"next")]
+    service, request = HttpService("https://catalog.example/works"), Request("", "*", 1, 200, 30)
+    assert [service(request), service(request)] == [response, Response(200, "next")]
+    assert len(network.connections) == connections
 
 
 def test_slices_land_in_order_and_can_be_taken_up_again(spark, tables, tmp_path):
@@ -134,14 +151,37 @@ def test_slices_land_in_order_and_can_be_taken_up_again(spark, tables, tmp_path)
     assert run({}) == []
 
     pages = read_landed(spark, landing, WORK_PAGES)
-    expected = [("a", "*"), ("a", "a2"), ("b", "*"), ("c", "*"), ("a", "a3"), ("c", "c2")]
-    assert [row[:3] for row in rows_of(pages)] == [(number, *call) for number, call in enumerate(expected)]
+    expected = [(0, "a", "*"), (1, "a", "a2"), (2, "b", "*"), (4, "c", "*"), (5, "a", "a3"), (7, "c", "c2")]
+    assert [row[:3] for row in rows_of(pages)] == expected
     audit = audit_cursor_chains(spark, tables(work_pages=pages.toArrow().to_pylist()))
     assert {row[2:] for row in rows_of(audit)} == {(0, 0, 0, True, True)}
     logged = rows_of(read_landed(spark, calls, FETCH_ATTEMPTS).select("attempt_id", "http_status"))
     assert logged == list(enumerate([200, 200, 200, 200, 503, 503, 200, 200]))
 
 
+def test_an_interrupted_harvest_keeps_its_rounds_and_fetches_none_of_them_again(spark, tmp_path):
+    answers, slices = catalog({"a": ["*", *"bcde"]}), literal_table(spark, "a", "slice_name string")
+
+    def run(cursors: str) -> list:
+        service = answering({("a", cursor): answers["a", cursor] for cursor in cursors})
+        return rows_of(Harvester(service, str(tmp_path), impatient(), pages_per_round=2).fetch(slices))
+
+    with pytest.raises(Exception, match="KeyError"):
+        run("*bc")
+    assert run("cde") == [("a", "complete", 3, 3, 6, 0)]
+    landed = rows_of(read_landed(spark, str(tmp_path), HARVESTED_PAGES).select("batch_id", "page_no", "request_cursor"))
+    assert landed == [(number, number, cursor) for number, cursor in enumerate("*bcde")]
+
+
+def test_a_loop_that_spans_turns_ends_and_lands_no_page_twice(spark, tmp_path):
+    answers = catalog({"a": ["*", "b", "c"]}) | {("a", "c"): Response(200, body([{"id": "W9", "title": "a"}], "*"))}
+    harvester = Harvester(answering(answers), str(tmp_path / "pages"), impatient(max_pages=2))
+    slices = literal_table(spark, "a", "slice_name string")
+    result = sync(TableStore(spark, str(tmp_path / "warehouse")), harvester, slices)
+    assert (result.pages_fetched, result.failed_slices, result.works_after) == (3, 1, 4)
+    assert rows_of(harvester.landed(slices)) == [("a", "loop", 3, 5, None)]
+
+
 def test_a_sync_fetches_just_enough_and_goes_on_after_a_failure(spark, tmp_path):
     answers = catalog({"a": ["*", *"bcdefg"], "b": ["*"]})
     store, slices = TableStore(spark, str(tmp_path / "warehouse")), literal_table(spark, "ab", "slice_name string")

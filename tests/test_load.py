@@ -1,18 +1,20 @@
 """What a load stores, and what it guarantees across splits, replays and failures."""
 
 import json
+import shutil
 from datetime import date
 
 import pytest
 
 from bibliomart.plans import sql
-from bibliomart.plans.backfill import backfill_citations, complete_citations
+from bibliomart.plans.backfill import backfill_citations, complete_after_load
+from bibliomart.plans.ingest import create_warehouse, ingest_work_pages, load_batch
 from bibliomart.plans.intake import LoadOptions
 from bibliomart.plans.load import create_tables, load, load_in_commits
 from bibliomart.plans.recovery import FailingStore, StorageOutage
 from bibliomart.quality.constraints import ConstraintViolation, check_constraints
 from bibliomart.schemas import RAW_WORKS, WAREHOUSE_TABLES, WORK_PAGES
-from bibliomart.sources.store import TableLimits, TableStore
+from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import open_tables, working_copy
 from tests.building import as_sent, authorship, body, frame, page, record, work
 from tests.comparing import assert_matches_sql, contents, rows_of
@@ -86,8 +88,8 @@ def test_copies_of_a_work_merge_by_column_and_link_by_page(store):
 def test_citations_need_their_target_and_can_be_completed_later(spark, store, scope, edges):
     assert rows_of(load_records(store, CITING, citation_scope=scope).snapshot["bridge_work_citations"]) == edges
     loaded = frame(spark, RAW_WORKS, CITING)
-    complete_citations(store, loaded)
-    assert complete_citations(store, loaded).isEmpty()
+    complete_after_load(store, loaded)
+    assert complete_after_load(store, loaded).isEmpty()
     completed = rows_of(store.snapshot()["bridge_work_citations"])
     assert completed == [("W1", "W2"), ("W1", "W3"), ("W3", "W1"), ("W3", "W3")]
 
@@ -102,15 +104,14 @@ def test_a_second_backfill_adds_nothing(spark, tables, store):
 def test_a_split_interrupted_and_replayed_load_equals_one_load(spark, odd, tmp_path):
     given = open_tables(spark, odd)
     raw, location = given["raw_works"], working_copy(spark, given, WAREHOUSE_TABLES, str(tmp_path)).location
-    store = TableStore(spark, location, TableLimits(small_table_bytes=0, max_overlay_share=100))
-    first = load(store, raw.where("batch_id < 0")).snapshot
+    store = TableStore(spark, location)
+    first, folders = load(store, raw.where("batch_id < 0")).snapshot, set(tmp_path.glob("data/*/*"))
     with pytest.raises(StorageOutage):
         load(FailingStore(spark, location, good_writes=3), raw)
     assert store.snapshot() == first
-    assert store.unused_folders(keep_versions=9), "the failed load wrote some tables"
+    assert set(tmp_path.glob("data/*/*")) > folders, "the failed load wrote some tables"
 
     finished = load_in_commits(store, raw, 3).snapshot
-    assert finished.tables["dim_authors"].overlay
     assert load(store, raw).snapshot == load(store, raw.limit(0)).snapshot == finished
     for name, statement in TABLES_AFTER_A_LOAD.items():
         assert_matches_sql(finished[name], statement, odd)
@@ -145,6 +146,40 @@ def test_an_unseen_page_below_the_position_is_quarantined_unless_it_is_another_h
     assert load_records(store, late, harvest="again").snapshot["fact_works"].first().cited_by_count == 1
 
 
+def test_a_known_page_number_with_other_content_is_quarantined_once(spark, store):
+    def pages(*work_ids: str):
+        bodies = (body([{"id": name, "title": "a"}]) for name in work_ids)
+        return frame(spark, WORK_PAGES, [page(number, text) for number, text in enumerate(bodies)])
+
+    load(store, pages("W1", "W2", "W3"))
+    assert load(store, pages("W4"), LoadOptions(trust_page_numbers=True)).snapshot["quarantine"].isEmpty()
+    after = load(store, pages("W4", "W2", "W5")).snapshot
+    assert [row[1:4] for row in rows_of(after["quarantine"])] == [(n, 0, "reused_page_number") for n in (0, 2)]
+    assert after["fact_works"].count() == 3
+    assert load(store, pages("W4", "W2", "W3")).snapshot == after
+
+
+def test_two_harvests_with_the_same_page_numbers_meet_in_one_warehouse(spark, tables, store):
+    landed = [page(5, body([as_sent(record(5, 0, "W1"))]))]
+    source = tables(work_pages=landed, raw_works=[record(4, 0, "W2"), record(5, 1, "W3")])
+    ingest_work_pages(spark, source, store.location)
+    load_batch(spark, source, store.location)
+    assert [row[0] for row in rows_of(store.snapshot()["fact_works"])] == ["W1", "W2", "W3"]
+    assert store.snapshot()["quarantine"].isEmpty()
+
+
+@pytest.mark.parametrize("present", [[], ["fact_works"]])
+def test_a_warehouse_is_created_from_whatever_tables_there_are(spark, tables, tmp_path, store, present):
+    whole, source = tables(fact_works=[work("W1")]), tmp_path / "source"
+    source.mkdir()
+    for name in present:
+        shutil.copy(f"{whole}/{name}.parquet", source)
+    for _ in range(2):
+        sizes = dict(create_warehouse(spark, source, store.location).collect())
+        assert sizes == {spec.name: present.count(spec.name) for spec in WAREHOUSE_TABLES}
+        assert store.snapshot().version == 1
+
+
 def test_a_target_cuts_a_page_whose_rest_is_a_batch_of_its_own(store):
     records = [sighting(0, 1, "I1", 2018), record(0, 2, None), sighting(0, 3, "I2", 2019), record(0, 4, "W1")]
     first = load_records(store, records, target=1)

@@ -2,15 +2,18 @@
 
 import pytest
 
-from bibliomart.plans.deletion import REFUSED_REQUESTS, cascade_delete
+from bibliomart.plans.consolidation import merge_duplicate_works
+from bibliomart.plans.deletion import REFUSED_REQUESTS, cascade_delete, delete_rows
+from bibliomart.plans.load import load
 from bibliomart.plans.repair import repair_warehouse
 from bibliomart.plans.report import analysis_report
 from bibliomart.quality.constraints import ConstraintViolation, check_constraints, require_valid
 from bibliomart.quality.stored import check_history_intervals, duplicate_works
 from bibliomart.quality.verification import verification_report
-from bibliomart.schemas import BRIDGE_WORK_CITATIONS, FACT_WORKS
+from bibliomart.schemas import BRIDGE_WORK_CITATIONS, DELETE_REQUESTS, FACT_WORKS, RAW_WORKS
+from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import open_tables
-from tests.building import NOON, bylines, frame, version, work
+from tests.building import NOON, bylines, frame, record, version, work
 from tests.comparing import contents, rows_of
 
 SOUND = {
@@ -104,6 +107,26 @@ def test_deletions_cascade_and_a_rerun_deletes_nothing(spark, tables, tmp_path):
     assert {row.rows_deleted for row in cascade_delete(spark, source, copy).collect()} == {0}
 
 
+def test_deleting_a_work_leaves_the_folders_without_it_alone(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path))
+    for number in (1, 2):
+        loaded = load(store, frame(spark, RAW_WORKS, [record(number, number, f"W{number}", concepts=[{"id": "C1"}])]))
+    after = delete_rows(store, frame(spark, DELETE_REQUESTS, [(1, "work", "W2", None, NOON)]))
+    for name, table in loaded.snapshot.tables.items():
+        carried_over = [folder in after.tables[name].folders for folder in table.folders]
+        assert carried_over == [True, name not in ("fact_works", "bridge_work_concepts")]
+    assert rows_of(after["bridge_work_concepts"]) == [("W1", "C1")]
+
+
+def test_twins_are_merged_along_chains_and_only_once(spark, tables, tmp_path):
+    rows = bylines({"W1": ["A"], "W2": ["A", "B"], "W3": ["B"], "W4": ["C"]})
+    cited = [("W2", "W1"), ("W3", "W3"), ("W4", "W2"), ("W4", "W3"), ("W2", "W9")]
+    source, copy = tables(**rows, bridge_work_citations=cited), str(tmp_path / "copy")
+    for _ in range(2):
+        assert rows_of(merge_duplicate_works(spark, source, copy)) == [("W1", 3, 2, 0, 2, 2), ("W4", 1, 1, 0, 1, 0)]
+        assert rows_of(open_tables(spark, copy)["merged_works"]) == [("W2", "W1"), ("W3", "W1")]
+
+
 def test_a_repaired_warehouse_passes_its_checks_and_needs_no_second_repair(spark, odd, tmp_path):
     copy = str(tmp_path / "copy")
     assert not verification_report(spark, odd).first().succeeded

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from bibliomart.operators.dedup import first_rows, last_rows, thinned
 from bibliomart.operators.frames import count_each, literal_table
-from bibliomart.operators.joins import lookup, prefiltered, salted_lookup
+from bibliomart.operators.joins import key_table, lookup, salted_lookup
 from bibliomart.operators.numbering import MAX_TOP_ROWS, nth_row, with_row_number, with_running_total
 from bibliomart.operators.overlap import common_elements, overlapping_pairs
 from bibliomart.operators.sequences import GroupOrder, fill_forward, with_neighbours
@@ -179,10 +179,10 @@ def test_a_salted_join_equals_a_plain_one_and_shares_out_the_hot_key(spark):
     assert max(hot for _, hot in per_task) < sum(hot for _, hot in per_task) / 3
 
 
-@pytest.mark.parametrize(("words", "most_others"), [(1, 100_000), (256, 1_000)])
-def test_a_prefilter_loses_no_match_even_when_it_is_full(spark, words, most_others):
-    rows = spark.range(100_000).selectExpr("id AS number", "CAST(id AS string) AS name", "id % 100 = 0 AS wanted")
-    keys = rows.where("wanted").selectExpr("name", "CAST(number AS int) AS number")
-    kept = dict(prefiltered(rows, keys, words).groupBy("wanted").count().collect())
-    assert kept[True] == 1_000 and kept[False] <= most_others
-    assert prefiltered(rows, keys.limit(0), words).isEmpty()
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(10_000, True), (1_000, False)])
+def test_only_few_keys_are_broadcast(spark, monkeypatch, configure, plans_of, limit, is_broadcast):
+    monkeypatch.setattr("bibliomart.operators.joins.MAX_BROADCAST_BYTES", limit)
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    keys, seen = key_table(spark.range(1000).selectExpr("id % 50 AS id"), keys=F.count("*"))
+    matched = spark.range(100).join(keys, "id", "left_semi")
+    assert (seen["keys"], matched.count(), "BroadcastHashJoin" in plans_of(matched)) == (50, 50, is_broadcast)

@@ -11,6 +11,7 @@ from bibliomart.analytics.concepts import top_works_per_concept
 from bibliomart.analytics.works import publication_trends, top_cited_works
 from bibliomart.graph import collaboration, influence
 from bibliomart.models import clusters, collaborators, identities, prediction
+from bibliomart.plans.ingest import load_batch
 from bibliomart.plans.load import load
 from bibliomart.sources.store import TableStore
 from bibliomart.sources.tables import open_tables
@@ -71,5 +72,15 @@ def test_a_resumed_load_parses_each_new_page_once_and_no_old_one(spark, tables,
     landed, store = open_tables(spark, tables(work_pages=pages))["work_pages"], TableStore(spark, str(tmp_path))
     plans_of(load(store, landed.where("batch_id < 8")).snapshot["fact_works"])
     plans = plans_of(load(store, landed).snapshot["fact_works"])
-    (scan,) = re.findall(r"FileScan parquet \[[^]]*body#.*", plans)
-    assert "GreaterThanOrEqual(batch_id,7)" in scan
+    (parsing,) = (plan for plan in plans.split("== Physical Plan ==") if "from_json" in plan)
+    assert "GreaterThanOrEqual(batch_id,7)" in parsing
+
+
+def test_a_load_shuffles_no_stored_title_even_without_automatic_broadcasts(spark, odd, configure, plans_of):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "1000"})
+    lines = plans_of(load_batch(spark, odd)).splitlines()
+    scans = [number for number, line in enumerate(lines) if re.search(r"FileScan .*title#.*fact_works.parquet", line)]
+    assert len(scans) == 3, "to merge, to rewrite and to count"
+    for number in scans:
+        consumer = next(line for line in reversed(lines[:number]) if not re.search("Project|Filter", line))
+        assert "BroadcastHashJoin" in consumer

@@ -1,21 +1,20 @@
 """Versioned tables, landing folders and scratch space."""
 
-import re
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark.sql import functions as F
 
 from bibliomart import scratch
-from bibliomart.schemas import TableSpec
+from bibliomart.plans.ingest import ingest_work_pages
+from bibliomart.schemas import FACT_WORKS, TableSpec
 from bibliomart.session import concurrently
 from bibliomart.sources.commits import CommitConflict
 from bibliomart.sources.landing import land, read_landed
-from bibliomart.sources.store import TableLimits, TableStore
+from bibliomart.sources.store import Draft, TableStore
 from bibliomart.sources.tables import open_tables, register_views, working_copy
-from tests.building import frame, work
+from tests.building import body, frame, page, work
 from tests.comparing import rows_of
 
 NOTES = TableSpec("notes", {"id": "int", "text": "string"}, key=("id",))
@@ -25,18 +24,22 @@ def local_files(rows) -> list[Path]:
     return [Path(urlparse(name).path) for name in rows.inputFiles()]
 
 
-def commit(store: TableStore, change: str, rows: list):
-    draft = store.begin()
-    draft.create([NOTES])
-    getattr(draft, change)(NOTES, frame(store.spark, NOTES, rows))
+def upsert(draft: Draft, rows: list) -> None:
+    written = draft.append(NOTES, frame(draft.store.spark, NOTES, rows))
+    draft.remove(NOTES, draft.base.matching(NOTES.name, written.select("id")))
+
+
+def commit(store: TableStore, rows: list):
+    draft = Draft(store.create([NOTES]))
+    upsert(draft, rows)
     return draft.publish()
 
 
 def test_changes_are_invisible_until_published_and_old_states_stay_readable(spark, tmp_path):
     store = TableStore(spark, str(tmp_path))
-    first = commit(store, "append", [(1, "a")])
+    first = commit(store, [(1, "a")])
     draft = store.begin()
-    draft.upsert(NOTES, frame(spark, NOTES, [(1, "b"), (2, "c")]))
+    upsert(draft, [(1, "b"), (2, "c")])
     assert rows_of(store.snapshot()["notes"]) == [(1, "a")]
     draft.publish({"position": 7})
     latest = open_tables(spark, tmp_path)
@@ -64,76 +67,35 @@ def test_the_latest_of_many_versions_is_found(spark, tmp_path):
     assert [store.begin().publish({"number": number}).version for number in range(11)] == list(range(1, 12))
 
 
-def test_revisions_of_a_large_table_leave_its_files_alone_until_they_add_up(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), TableLimits(small_table_bytes=0, max_overlay_share=0.5))
-    expected = {number: f"{number**7}" for number in range(5000)}
-    base = commit(store, "upsert", list(expected.items())).tables["notes"]
-    many = {number: f"{number**5}" for number in range(4000)}
-    steps = [({1: "x", -1: "new"}, False), ({1: None, 2: "y"}, False), (many, True), ({3: "z"}, True)]
-    for revisions, rewritten in steps:
-        state = commit(store, "upsert", list(revisions.items()))
-        expected |= revisions
-        assert rows_of(state["notes"]) == sorted(expected.items())
-        assert (state.tables["notes"].folders != base.folders) == rewritten
-
-
-def test_new_rows_stay_out_of_the_overlay_which_can_be_folded_on_demand(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), TableLimits(small_table_bytes=0, max_overlay_share=100))
-    commit(store, "append", [(1, "a")])
-    draft = store.begin()
-    draft.upsert(NOTES, frame(spark, NOTES, [(1, "b"), (2, "c")]), is_new=F.col("id") == 2)
-    revised = draft.publish()
-    assert rows_of(store.scan(NOTES.ddl, [revised.tables["notes"].overlay])) == [(1, "b")]
-    folded = store.compact()
-    assert folded.tables["notes"].overlay is None and store.compact() == folded
-    assert rows_of(folded["notes"]) == rows_of(revised["notes"]) == [(1, "b"), (2, "c")]
+def test_a_revision_replaces_only_the_folders_that_hold_its_keys(spark, tmp_path):
+    store = TableStore(spark, str(tmp_path / "a folder with 100% odd #näme"))
+    folders = [commit(store, [(number, "a"), (-number, "b")]) for number in (1, 2, 3)][-1].tables["notes"].folders
+    revised = commit(store, [(2, None), (4, "new")])
+    assert [folder in revised.tables["notes"].folders for folder in folders] == [True, False, True]
+    assert rows_of(revised["notes"]) == [(-3, "b"), (-2, "b"), (-1, "b"), (1, "a"), (2, None), (3, "a"), (4, "new")]
 
 
-def test_many_small_appends_are_merged(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), TableLimits(max_folders=3))
-    for number in range(7):
-        state = commit(store, "append", [(number, "a")])
-        assert len(state.tables["notes"].folders) <= 3
-    assert rows_of(state["notes"]) == [(number, "a") for number in range(7)]
+def test_reading_and_loading_leave_the_session_as_it_was(spark, tables):
+    own = spark.newSession()
+    before = own.conf.getAll
+    ingest_work_pages(own, tables(work_pages=[page(0, body([{"id": "W1", "title": "a"}]))])).collect()
+    assert own.conf.getAll == before
 
 
-def test_merging_small_folders_leaves_the_large_one_alone(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path), TableLimits(max_folders=3))
-    (bulk,) = commit(store, "append", [(-number, f"{number**7}") for number in range(1, 5000)]).tables["notes"].folders
-    for number in range(4):
-        state = commit(store, "append", [(number, "a")])
-    assert bulk in state.tables["notes"].folders and state["notes"].count() == 5003
-
-
-def test_a_large_table_is_narrowed_without_a_shuffle_and_keeps_its_revisions(spark, tmp_path, configure, capsys):
-    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    store = TableStore(spark, str(tmp_path), TableLimits(small_table_bytes=0, max_overlay_share=100))
-    keys = frame(spark, NOTES, [(1,), (2,), (2,), (-1,), (None,)]).select("id")
-    commit(store, "append", [(number, "a") for number in range(1000)]).narrowed("notes", keys).explain()
-    assert re.findall(r"Exchange hashpartitioning\((\w+)", capsys.readouterr().out) == ["_groupingexpression"]
-    revised = commit(store, "upsert", [(2, "b"), (3, "c")])
-    assert rows_of(revised.narrowed("notes", keys)) == rows_of(revised.matching("notes", keys)) == [(1, "a"), (2, "b")]
+def test_a_copy_of_missing_tables_is_refused_before_anything_is_published(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="fact_works"):
+        working_copy(spark, open_tables(spark, tmp_path), [FACT_WORKS], str(tmp_path / "copy"))
+    assert not (tmp_path / "copy").exists()
 
 
 def test_a_working_copy_shares_files_but_not_changes(spark, tmp_path):
-    original = commit(TableStore(spark, str(tmp_path / "original")), "append", [(1, "a")])
+    original = commit(TableStore(spark, str(tmp_path / "original")), [(1, "a")])
     copy = working_copy(spark, original, [NOTES], str(tmp_path / "copy"))
     assert local_files(copy.snapshot()["notes"]) == local_files(original["notes"])
-    commit(copy, "upsert", [(1, "b")])
+    commit(copy, [(1, "b")])
     assert rows_of(open_tables(spark, tmp_path / "original")["notes"]) == [(1, "a")]
 
 
-def test_superseded_and_abandoned_folders_are_listed_but_kept(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path))
-    assert store.unused_folders() == []
-    (superseded,) = commit(store, "upsert", [(1, "a")]).tables["notes"].folders
-    commit(store, "upsert", [(1, "b")])
-    abandoned = store.write_folder("notes", frame(spark, NOTES, [(2, "c")]))
-    assert store.unused_folders(2) == [store.commits.locate(abandoned)]
-    assert set(store.unused_folders(1)) == set(map(store.commits.locate, (superseded, abandoned)))
-    assert (tmp_path / superseded).is_dir()
-
-
 def test_tables_can_be_queried_as_views(spark, tables):
     assert "fact_works" in register_views(spark, tables(fact_works=[work("W1")]))
     assert spark.sql("SELECT work_id FROM fact_works").collect() == [("W1",)]

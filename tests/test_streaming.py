@@ -11,16 +11,16 @@ from bibliomart.plans.intake import LoadOptions
 from bibliomart.plans.load import load
 from bibliomart.schemas import FETCH_ATTEMPTS, RAW_WORKS, WORK_PAGES, TableSpec
 from bibliomart.sources.landing import land, stream_landed
-from bibliomart.sources.store import Draft, TableLimits, TableStore
+from bibliomart.sources.store import Draft, TableStore
 from bibliomart.sources.tables import open_tables
 from bibliomart.staging.records import accepted_records
 from bibliomart.streaming import sql
 from bibliomart.streaming.affiliations import start_affiliation_changes
-from bibliomart.streaming.citations import resolved_citations, start_resolve_citations
+from bibliomart.streaming.citations import start_resolve_citations
 from bibliomart.streaming.fetch_health import start_fetch_health
 from bibliomart.streaming.ingest import start_ingest
 from bibliomart.streaming.trends import start_publication_trends
-from tests.building import authorship, frame, record
+from tests.building import as_sent, authorship, body, frame, page, record
 from tests.comparing import assert_matches_sql, contents, rows_of
 from tests.odd_corpus import odd_corpus
 
@@ -28,7 +28,7 @@ from tests.odd_corpus import odd_corpus
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
     """Run a stream over some deliveries. It crashes once, just after it has published the second one."""
-    store = TableStore(spark, str(tmp_path / "state"), TableLimits(small_table_bytes=0, max_overlay_share=100))
+    store = TableStore(spark, str(tmp_path / "state"))
     landing, publish = str(tmp_path / "landing"), Draft.publish
 
     def publish_and_crash(draft: Draft, *progress):
@@ -67,6 +67,15 @@ def test_streamed_pages_give_the_tables_of_one_load(spark, odd, feed, tmp_path):
     assert contents(streamed, at_once.tables) == contents(at_once, at_once.tables)
 
 
+def test_a_backlog_is_applied_in_several_commits_with_the_same_tables(spark, feed, tmp_path):
+    moves = [record(n, 0, f"W{n % 3}", cited_by_count=n, authorships=[authorship("A1", f"I{n % 2}")]) for n in range(6)]
+    pages = frame(spark, WORK_PAGES, [page(raw["batch_id"], body([as_sent(raw)])) for raw in moves[::-1]])
+    streamed = feed(partial(start_ingest, pages_per_commit=2), [pages], WORK_PAGES)
+    at_once = load(TableStore(spark, str(tmp_path / "at-once")), pages).snapshot
+    assert streamed.version == at_once.version + 2
+    assert contents(streamed, at_once.tables) == contents(at_once, at_once.tables)
+
+
 def test_a_stream_refuses_a_target(spark, tmp_path):
     with pytest.raises(ValueError, match="target"):
         start_ingest(frame(spark, WORK_PAGES, []), TableStore(spark, str(tmp_path)), LoadOptions(target=5))
@@ -79,8 +88,8 @@ def test_trends_do_not_depend_on_delivery(spark, odd, feed):
 
 def test_citations_wait_for_their_target_and_take_earlier_times(spark, odd, feed):
     state = feed(start_resolve_citations, shuffled_thirds(spark, RAW_WORKS))
-    assert_matches_sql(resolved_citations(state), sql.STREAM_RESOLVE_CITATIONS, odd)
-    assert not state["citations"].where("resolved_at IS NULL").isEmpty()
+    assert_matches_sql(state["citations"], sql.STREAM_RESOLVE_CITATIONS, odd)
+    assert not state["pending"].isEmpty() and state["pending"].join(state["arrivals"], "cited_work_id").isEmpty()
 
 
 def test_calls_count_once_in_utc_hours(spark, odd, feed, configure):
