@@ -38,7 +38,7 @@ def train_extractor(
     usable = pages.where((F.length(html) <= max_chars) & html.contains("<article"))
     unlabelled = usable.select(html.alias("html"), F.lit("").alias("label"))
     sample = excerpts_by_label(unlabelled, "html", "label", max_pages, max_chars)
-    return fit_extractor(sample.excerpts.get("", []))
+    return fit_extractor(sample.get("", []))
 
 
 def extract_main_text(pages: DataFrame, extractor: BoostedTrees, html_column: str = "html") -> DataFrame:

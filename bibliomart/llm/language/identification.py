@@ -34,7 +34,7 @@ def train_language_model(
     max_chars: int = MAX_EXCERPT_CHARS,
 ) -> LanguageModel:
     """Learn from at most ``max_documents`` rows with a language and a text, and ``max_chars`` of each."""
-    return fit_model(excerpts_by_label(docs, text_column, lang_column, max_documents, max_chars).excerpts)
+    return fit_model(excerpts_by_label(docs, text_column, lang_column, max_documents, max_chars))
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, text_column: str = "text") -> DataFrame:

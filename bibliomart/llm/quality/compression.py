@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 
 from bibliomart.llm.batches import annotate, text_of
 from bibliomart.llm.sampling import excerpts_by_label
+from bibliomart.operators.frames import union_all
+from bibliomart.scratch import materialize, temporary_tables
 
 MAX_TRAINING_DOCUMENTS = 3_000
 MAX_EXCERPT_CHARS = 3_000
@@ -62,22 +64,28 @@ class CompressionClassifier:
 
 
 def train_quality_classifier(
-    labelled: DataFrame,
+    docs: DataFrame,
+    labels: DataFrame,
+    id_column: str = "doc_id",
     text_column: str = "text",
     label_column: str = "quality",
     max_documents: int = MAX_TRAINING_DOCUMENTS,
     max_chars: int = MAX_EXCERPT_CHARS,
 ) -> CompressionClassifier:
-    """Learn from at most ``max_documents`` rows labelled 1 (good) or 0 (bad), and ``max_chars`` of each.
+    """Learn from at most ``max_documents`` that ``labels`` marks 1 (good) or 0 (bad), and ``max_chars`` of each.
 
-    Rows with any other label or without text are passed over. The share of good documents is counted over
-    all rows. Without examples of both kinds, every text gets that share, smoothed, as its score.
+    The sample is drawn from the labels, so no text is shuffled. Other labels and documents without text are
+    passed over. The share of good documents is counted over all labels. Without examples of both kinds, every
+    text gets that share, smoothed, as its score.
     """
-    rows = labelled.select(F.col(label_column).try_cast("int").alias("label"), text_of(text_column).alias("text"))
-    sample = excerpts_by_label(rows.where(F.col("label").isin(0, 1)), "text", "label", max_documents, max_chars)
-    bad, good = ([text.encode() for text in sample.excerpts.get(label, [])] for label in "01")
-    prior = (sample.sizes.get("1", 0) + 1) / (sum(sample.sizes.values()) + 2)
-    return fit_classifier(good, bad, prior)
+    marks = labels.select(id_column, F.col(label_column).try_cast("int")).toDF("id", "label").where("label IN (0, 1)")
+    sizes = dict(marks.groupBy("label").count().collect())
+    drawn = (marks.where(F.col("label") == kind).orderBy(F.xxhash64("id")).limit(max_documents // 2) for kind in (0, 1))
+    rows = docs.select(id_column, text_column).toDF("id", "text").join(F.broadcast(union_all(drawn)), "id")
+    with temporary_tables():
+        sample = excerpts_by_label(materialize(rows), "text", "label", max_documents, max_chars)
+    bad, good = ([text.encode() for text in sample.get(label, [])] for label in "01")
+    return fit_classifier(good, bad, prior=(sizes.get(1, 0) + 1) / (sum(sizes.values()) + 2))
 
 
 def score_quality(docs: DataFrame, classifier: CompressionClassifier, text_column: str = "text") -> DataFrame:

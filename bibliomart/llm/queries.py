@@ -59,9 +59,8 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_classifier(spark: SparkSession, folder: str) -> DataFrame:
     """The probability that each document is good, learned without the labels of the fifth marked ``held_out``."""
-    docs, held_out = read_table(spark, folder, "documents").select("doc_id", "text"), _fold(5) == 0
-    labels = read_table(spark, folder, "labels").select("doc_id", "quality").where(~held_out)
-    scored = score_quality(docs, train_quality_classifier(docs.join(labels, "doc_id")))
+    docs, held_out = read_table(spark, folder, "documents"), _fold(5) == 0
+    scored = score_quality(docs, train_quality_classifier(docs, read_table(spark, folder, "labels").where(~held_out)))
     predicted = (F.col("score") >= GOOD_SCORE).cast("int")
     return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
 

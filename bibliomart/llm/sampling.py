@@ -1,7 +1,5 @@
 """Bounded samples of labelled text, on which the classifiers are fitted."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,15 +8,10 @@ from bibliomart.llm.batches import text_of
 MAX_LABELS = 256
 
 
-class Sample(NamedTuple):
-    """By label, as text and in sorted order: the excerpts, and the number of rows that they were drawn from."""
-
-    excerpts: dict[str, list[str]]
-    sizes: dict[str, int]
-
-
-def excerpts_by_label(rows: DataFrame, text_column: str, label_column: str, max_rows: int, max_chars: int) -> Sample:
-    """Excerpts of a random sample of the rows of each label.
+def excerpts_by_label(
+    rows: DataFrame, text_column: str, label_column: str, max_rows: int, max_chars: int
+) -> dict[str, list[str]]:
+    """For each label, as text and in sorted order, excerpts of a random sample of its rows.
 
     The labels share ``max_rows`` evenly and an excerpt has at most ``max_chars`` characters from a random
     place in its text, which bounds what is collected. The choice depends only on the texts and labels.
@@ -27,18 +20,18 @@ def excerpts_by_label(rows: DataFrame, text_column: str, label_column: str, max_
     labelled = rows.select(F.col(label_column).cast("string").alias("label"), text_of(text_column).alias("text"))
     labelled = labelled.where(F.col("label").isNotNull() & (F.col("text") != ""))
     ticket = F.xxhash64("text")
-    sizes = labelled.groupBy("label").agg(F.count("*"), F.approx_count_distinct(ticket)).take(MAX_LABELS + 1)
+    sizes = labelled.groupBy("label").agg(F.approx_count_distinct(ticket)).take(MAX_LABELS + 1)
     if len(sizes) > MAX_LABELS:
         raise ValueError(f"{label_column} has more than {MAX_LABELS} values")
     if not sizes:
-        return Sample({}, {})
+        return {}
 
     quota = max(max_rows // len(sizes), 1)
     # Drawing a few too many keeps the quota filled although the number drawn is random.
     wanted = 1.2 * quota + 10
-    chances = F.create_map(*(F.lit(value) for label, _, distinct in sizes for value in (label, wanted / distinct)))
+    chances = F.create_map(*(F.lit(value) for label, distinct in sizes for value in (label, wanted / distinct)))
     drawn = labelled.where(F.pmod(ticket, 1 << 40) / (1 << 40) < chances[F.col("label")])
     start = F.pmod(F.xxhash64(ticket), F.greatest(F.length("text") - max_chars + 1, F.lit(1))).cast("int") + 1
     excerpt = F.struct(ticket.alias("ticket"), F.substring("text", start, max_chars).alias("text"))
     chosen = drawn.groupBy("label").agg(F.slice(F.sort_array(F.collect_set(excerpt)), 1, quota)["text"])
-    return Sample(dict(sorted(map(tuple, chosen.collect()))), {label: size for label, size, _ in sorted(sizes)})
+    return dict(sorted(map(tuple, chosen.collect())))

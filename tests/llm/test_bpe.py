@@ -23,7 +23,8 @@ FOLDER = Path(os.environ["TOKENIZER_DIR"])
 VOCABULARY = load_vocabulary()
 LIBRARY = Tokenizer.from_file(str(FOLDER / "byte_bpe_50k.json"))
 
-TRICKY = [*" \n\t'stdmé1²!. \x85\x1c漢🙂\u0301", "re", "ve", "ll", "  ", "aaa", "the", "<|endoftext|>", "<|endof", "text|>"]
+TRICKY = [*" \n\t'stdmé1²!. \x85\x1c漢🙂\u0301", "re", "ve", "ll", "  ", "aaa", "the"]
+TRICKY += ["<|endoftext|>", "<|endof", "text|>"]
 
 
 def library_ids(text: str | None) -> list[int]:

@@ -51,10 +51,11 @@ def test_odd_rows_get_a_score(spark, classifier):
 
 @pytest.mark.parametrize("labels, score", [([], 0.5), ([1, 1, None, 7], 0.75), ([1, 1, 0, 0], None)])
 def test_training_on_next_to_nothing(spark, labels, score):
-    rows = literal_table(spark, [(prose(n, 9), label) for n, label in enumerate(labels)], "text string, quality int")
-    found = train_quality_classifier(rows).scores([b"any text"])[0]
+    docs = documents(spark, [prose(n, 9) for n in range(len(labels))])
+    classifier = train_quality_classifier(docs, literal_table(spark, enumerate(labels), "doc_id long, quality int"))
+    found = classifier.scores([b"any text"])[0]
     assert 0 <= found <= 1 and score in (None, found)
-    assert score_quality(rows.limit(0), train_quality_classifier(rows)).collect() == []
+    assert score_quality(docs.limit(0), classifier).collect() == []
 
 
 def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
@@ -62,5 +63,5 @@ def test_the_sample_is_bounded_and_does_not_depend_on_partitions(spark):
     table = literal_table(spark, rows, "text string, label string")
     sample = excerpts_by_label(table, "text", "label", max_rows=20, max_chars=30)
     assert sample == excerpts_by_label(table.repartition(5), "text", "label", max_rows=20, max_chars=30)
-    assert sample.sizes == {"common": 300, "rare": 300} and sample.excerpts["rare"] == ["copied"]
-    assert [len(excerpt) for excerpt in sample.excerpts["common"]] == [30] * 10
+    assert list(sample) == ["common", "rare"] and sample["rare"] == ["copied"]
+    assert [len(excerpt) for excerpt in sample["common"]] == [30] * 10
