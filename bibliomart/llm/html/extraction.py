@@ -21,7 +21,7 @@ from bibliomart.llm.sampling import excerpts_by_label
 
 MAX_TRAINING_PAGES = 150
 MAX_TRAINING_CHARS = 200_000
-COMPOSED_PAGES = 500
+COMPOSED_PAGES = 1_000
 
 
 def train_extractor(

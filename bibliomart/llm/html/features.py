@@ -88,8 +88,8 @@ def _context_features(forest: Forest, own_chars: np.ndarray, chars: np.ndarray)
     landmark = np.isin(forest.role, [Role.ARTICLE, Role.MAIN])
     landmarks, titles = forest.subtree_sums(landmark), forest.subtree_sums(forest.role == Role.TITLE)
 
-    # A form or a "has-sidebar" around the title and most of the page is a wrapper, whatever it declares.
-    wrapper = (page_share > 0.95) | ((titles > 0) & (page_share > 0.5))
+    # A form, or a class like "has-comments", around the title and its article does not make them furniture.
+    wrapper = (page_share > 0.95) | ((titles > 0) & (landmark | (page_share > 0.5)))
     furniture = forest.nearest(is_furniture(forest) & ~wrapper)
     content = forest.nearest(landmark | (forest.hint > 0))
     article = forest.nearest(forest.role == Role.ARTICLE)

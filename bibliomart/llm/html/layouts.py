@@ -54,12 +54,14 @@ class _Composer:
         if self.flip(0.35):
             body = self.box("div", "content", body)
         extras = self.some(0.15, self.link_line) + self.some(0.1, *map(self.declared, (self.comments, self.footer)))
-        return self.box("article", self.chance.choice(CONTENT_TOKENS.split()), title + body + extras)
+        whole = title + body + extras
+        return whole if self.flip(0.08) else self.box("article", self.chance.choice(CONTENT_TOKENS.split()), whole)
 
     def prose(self) -> str:
         longest = self.chance.choice([12, 40, 80, 200])
-        if self.flip(0.2):
-            return self.several(2, 4, lambda: f"<section>{self.several(1, 4, lambda: self.block(longest))}</section>")
+        if self.flip(0.25):
+            tag, most = self.chance.choice(["section", "div"]), self.chance.choice([1, 4, 4])
+            return self.several(2, 5, lambda: f"<{tag}>{self.several(1, most, lambda: self.block(longest))}</{tag}>")
         if self.flip(0.1):
             return self.several(1, 8, lambda: f"{self.main(3, longest)}<br><br>")
         return self.several(1, self.chance.choice([2, 8, 14]), lambda: self.block(longest))
@@ -116,15 +118,28 @@ class _Composer:
 
     def sidebar(self) -> str:
         about = self.some(0.5, lambda: f"<h3>{self.words(1, 3)[:-1]}</h3><p>{self.words(8, 70)}</p>")
-        return self.box("aside", "sidebar", about + self.teasers() + self.some(0.3, self.advert, self.form))
+        widgets = self.some(0.8, self.teasers) + self.some(0.3, self.advert, self.form)
+        return self.box("aside", "sidebar", about + widgets)
 
     def comments(self) -> str:
+        shape = self.chance.choice(
+            [
+                "<div><a>{}</a> {}</div><p>{}</p>",
+                "<h4>{} {}</h4><p>{}</p><a>xxxxx</a>",
+                "<b>{}</b> {}<p>{}</p>",
+                "<p><b>{}</b> {}: {}</p>",
+                "<p>{} {} {}</p>",
+            ]
+        )
+
         def comment() -> str:
-            author = f"<div><a>{self.words(1, 2)[:-1]}</a> {self.words(1, 3)[:-1]}</div>"
-            return self.box("article", "comment", f"{author}<p>{self.words(3, 90)}</p>")
+            inner = shape.format(self.words(1, 2)[:-1], self.words(1, 3)[:-1], self.words(3, 70))
+            return f"<li>{inner}</li>" if is_list else self.box("article", "comment", inner)
 
+        is_list = self.flip(0.25)
+        thread = ("<ol>{}</ol>" if is_list else "{}").format(self.several(1, 5, comment))
         heading = self.some(0.7, lambda: f"<h2>{self.words(1, 2)[:-1]}</h2>")
-        return self.box("section", "comments", heading + self.several(1, 5, comment) + self.some(0.3, self.form))
+        return self.box("section", "comments", heading + thread + self.some(0.3, self.form))
 
     def footer(self) -> str:
         legal = self.chance.choice(["{}", "<p>{}</p>"]).format(self.words(3, 35))
