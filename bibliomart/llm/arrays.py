@@ -102,12 +102,6 @@ def changes(*columns: np.ndarray) -> np.ndarray:
     return changed
 
 
-def true_runs(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The start and the exclusive end of each maximal run of true values."""
-    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
-    return edges[::2], edges[1::2]
-
-
 def scrambled(numbers: np.ndarray) -> np.ndarray:
     """Mix unsigned 64-bit numbers one to one, so that their high bits depend on all of their bits."""
     return (numbers ^ (numbers >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)

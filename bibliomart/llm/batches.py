@@ -1,6 +1,7 @@
 """Running array functions on the texts of a frame, a bounded number of bytes at a time."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bibliomart.llm.arrays import offsets_of
+from bibliomart.llm.arrays import changes, offsets_of
 from bibliomart.session import shuffle_partitions
 
 BATCH_BYTES = 1 << 20
@@ -43,19 +44,39 @@ def annotate(
     return computed.withColumns({name: F.col(result)[name] for name in fields.names}).drop(result)
 
 
-def per_shard(
-    rows: DataFrame, key: Sequence[str], shards: int, function: Callable[[pa.RecordBatch], Sequence], schema: str
+def map_slices(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[Sequence]], schema: str, column: str, limit: int
 ) -> DataFrame:
-    """Deal the rows into ``shards`` groups that keep equal keys together, and call ``function`` on each."""
+    """All the columns of ``schema`` that ``function`` yields for slices with up to ``limit`` bytes in ``column``."""
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
-    def search_shard(shard: pa.Table) -> pa.Table:
-        return pa.table(record_batch(function(shard.combine_chunks().to_batches()[0]), arrow_schema))
+    def map_each_slice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in bounded_slices(batch[column], limit):
+                yield from (record_batch(columns, arrow_schema) for columns in function(batch[part]))
+
+    return rows.mapInArrow(map_each_slice, schema)
+
+
+def per_shard(
+    rows: DataFrame, key: Sequence[str], shards: int, function: Callable[[pa.RecordBatch], Sequence], schema: str
+) -> DataFrame:
+    """Deal the rows into at least ``shards`` groups that keep equal keys together, and call ``function`` on each."""
+    spark, arrow_schema = rows.sparkSession, to_arrow_schema(StructType.fromDDL(schema))
+
+    def map_each_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (
+            batch[start:stop]
+            for batch in batches
+            for start, stop in pairwise([*np.flatnonzero(changes(batch["shard"].to_numpy())), len(batch)])
+        )
+        for _, shard in groupby(parts, lambda part: part["shard"][0].as_py()):
+            yield record_batch(function(pa.concat_batches(shard)), arrow_schema)
 
-    dealt = rows.withColumn("shard", F.pmod(F.xxhash64(*key), max(shards, 1)))
     # A shard costs far more than its size suggests, so the partitions must not be merged by size.
-    spread_out = dealt.repartition(shuffle_partitions(rows.sparkSession), "shard")
-    return spread_out.groupBy("shard").applyInArrow(search_shard, schema)
+    tasks = min(shuffle_partitions(spark), max(shards, spark.sparkContext.defaultParallelism))
+    dealt = rows.repartition(tasks, *key).withColumn("shard", F.pmod(F.xxhash64(*key), shards // tasks + 1))
+    return dealt.sortWithinPartitions("shard").mapInArrow(map_each_shard, schema)
 
 
 def bounded_slices(values: pa.Array, limit: int) -> Iterator[slice]:

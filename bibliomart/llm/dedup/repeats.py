@@ -3,35 +3,36 @@
 1. Every text is cut into passages whose anchors are equal wherever a window is (``anchors.py``). Only their
    hashes are shuffled. A passage whose anchor occurs once in the corpus cannot hold a repeat.
 2. Copies of a passage become one variant with a count, so a passage in a third of all texts is indexed once.
-3. The variants are dealt into shards by anchor, and each shard is indexed and searched.
+3. The variants of an anchor go to the shard of the place where it first occurs, its home. Neighbouring variants
+   mostly have the same home, and travel as one stretch of text. Each shard is indexed and searched.
 4. An anchor with too many variants for a shard is split: its variants go through these same steps with longer
    anchors. The longest anchor is the whole window, which has one variant. No window is ever left out.
 """
 
 import math
 from collections.abc import Callable, Iterator, Sequence
-from dataclasses import dataclass
-from typing import NamedTuple
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
-from bibliomart.llm.arrays import Symbols, binaries, changes, flatten, offsets_of, struct_lists
-from bibliomart.llm.batches import annotate, bounded_slices, per_shard, record_batch, unused_name
+from bibliomart.llm.arrays import changes, offsets_of, owners, ranges, struct_lists
+from bibliomart.llm.batches import annotate, map_slices, per_shard, unused_name
 from bibliomart.llm.dedup.anchors import Cutter
+from bibliomart.llm.dedup.windows import RepeatFinder, Shard
 from bibliomart.operators.joins import lookup
 from bibliomart.scratch import discard, materialize, materialize_observed
 from bibliomart.session import overridden
 
 SHARD_SYMBOLS = 1 << 19
-VARIANTS_PER_ANCHOR = 512
+
+# A home is a part of a text as long as this many windows, which bounds what it attracts.
+HOME_WINDOWS = 6
 
 # Few enough that the working arrays of a batch stay in the processor's cache.
-_CUT_BYTES = 1 << 16
+_SLICE_BYTES = 1 << 17
 
 # Every step ends in a written table, so its shuffle files can go at once.
 _FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
@@ -44,63 +45,13 @@ _PASSAGES = (
     "text_id long, text_hash long, earliest long, copies long,"
     " start long, windows int, anchor long, digest long, sightings int"
 )
-_CONTENTS = "anchor long, digest long, earliest long, copies long, crowded boolean, windows int, content binary"
+_STRETCHES = (
+    "home long, crowded boolean, earliest long, symbols long, content binary,"
+    " variants array<struct<anchor: long, digest: long, copies: long, start: long, windows: int>>"
+)
 _RUNS = "anchor long, digest long, start long, stop long, spared long"
 
 
-class Runs(NamedTuple):
-    """Runs of repeated windows, by passage and first symbol. A run may spare the passage's earliest holder."""
-
-    passage: np.ndarray
-    start: np.ndarray
-    stop: np.ndarray
-    spares_earliest: np.ndarray
-
-
-@dataclass(frozen=True)
-class RepeatFinder:
-    """What a window is, and how one shard is searched.
-
-    ``search`` gets a shard's passages, the lowest document id and the number of copies of each, and ``window``.
-    """
-
-    window: int
-    split: Callable[[pa.Array], Symbols]
-    search: Callable[[Symbols, np.ndarray, np.ndarray, int], Runs]
-    variants_per_anchor: int = VARIANTS_PER_ANCHOR
-
-    def __post_init__(self):
-        if self.window < 1:
-            raise ValueError("a window has at least one symbol")
-
-    @property
-    def spans(self) -> list[int]:
-        """From how many substrings a window picks its anchor, at first and after each split."""
-        widest = math.ceil(2 * self.window / 3)
-        return sorted({widest, math.isqrt(2 * widest), 1}, reverse=True)
-
-    def cut_out(self, texts: pa.Array, runs: pa.Array) -> list:
-        """Remove every window that begins in one of a text's sorted runs.
-
-        Returns the number of symbols, the number removed, the removed spans and the bytes that remain.
-        """
-        symbols, (data, offsets) = self.split(texts), flatten(texts)
-        text = runs.value_parent_indices().to_numpy()
-        starts, stops = (symbols.offsets[text] + column.to_numpy() for column in runs.flatten().flatten())
-        reach = np.maximum.accumulate(stops + self.window - 1)
-        opens = changes(text) | (starts > np.roll(reach, 1))
-        text, starts, stops = text[opens], starts[opens], reach[np.roll(opens, -1)]
-
-        low, high = symbols.origins[starts], np.minimum(symbols.origins[stops], offsets[text + 1])
-        stretches = np.diff(np.column_stack([low, high]).ravel(), prepend=0, append=len(data))
-        kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
-        kept_offsets = offsets - offsets_of(np.bincount(text, high - low, len(texts)))
-        first = symbols.offsets[text]
-        spans = struct_lists(text, len(texts), start=starts - first, stop=stops - first)
-        removed = np.bincount(text, stops - starts, len(texts)).astype(np.int64)
-        return [symbols.lengths, removed, spans, binaries(kept, kept_offsets)]
-
-
 def with_repeats(
     docs: DataFrame,
     finder: RepeatFinder,
@@ -130,22 +81,27 @@ def with_repeats(
 
 
 def _repeated_windows(texts: DataFrame, finder: RepeatFinder, spans: Sequence[int]) -> tuple[DataFrame, list]:
-    """The runs of repeated windows in each text, and the intermediate tables that they are read from."""
+    """The runs of repeated windows in each text, and the intermediate tables that they are read from.
+
+    A run does not hold for the document whose id is ``spared``.
+    """
     passages = _shared_passages(texts, finder, spans[0])
-    variants = materialize(_variants(passages, finder.variants_per_anchor if spans[1:] else math.inf))
+    variants = materialize(_variants(passages))
+    routed = _with_homes(variants, HOME_WINDOWS * finder.window, finder.variants_per_anchor if spans[1:] else math.inf)
     crowded = F.col("crowded")
-    contents, seen = materialize_observed(
-        _with_content(variants, texts, finder).distinct(),
+    stretches, seen = materialize_observed(
+        _stretches(routed, texts, finder),
         crowded=F.count_if(crowded),
-        symbols=F.coalesce(F.sum(F.when(~crowded, F.col("windows") + finder.window)), F.lit(0)),
+        symbols=F.coalesce(F.sum(F.when(~crowded, F.col("symbols"))), F.lit(0)),
     )
     discard(variants)
 
     shards = math.ceil(seen["symbols"] / SHARD_SYMBOLS)
-    found = per_shard(contents.where(~crowded), ["anchor"], shards, lambda shard: _search(finder, shard), _RUNS)
-    tables = [passages, contents]
+    found = per_shard(stretches.where(~crowded), ["home"], shards, partial(_search, finder), _RUNS)
+    tables = [passages, stretches]
     if seen["crowded"]:
-        as_texts = contents.where(crowded).select(*_VARIANT, *_HOLDERS, "content").toDF(*texts.columns)
+        alone = stretches.where(crowded).select("earliest", "content", F.inline("variants"))
+        as_texts = alone.select(*_VARIANT, *_HOLDERS, "content").toDF(*texts.columns)
         finer, finer_tables = _repeated_windows(as_texts, finder, spans[1:])
         found, tables = found.union(_joined_up(finer)), tables + finer_tables
 
@@ -156,17 +112,13 @@ def _repeated_windows(texts: DataFrame, finder: RepeatFinder, spans: Sequence[in
 
 def _shared_passages(texts: DataFrame, finder: RepeatFinder, span: int) -> DataFrame:
     """A stored table of the passages whose anchor occurs more than once."""
-    schema = to_arrow_schema(StructType.fromDDL(_PASSAGES))
+    cutter = Cutter(finder.window, span)
 
-    def cut_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        cutter = Cutter(finder.window, span)
-        for batch in batches:
-            for part in bounded_slices(batch["content"], _CUT_BYTES):
-                for text, *columns in cutter.passages(finder.split(batch["content"][part])):
-                    holders = batch[part].drop_columns("content").take(text)
-                    yield record_batch([*holders.columns, *columns], schema)
+    def cut(batch: pa.RecordBatch) -> Iterator[list]:
+        for text, *columns in cutter.passages(finder.split(batch["content"])):
+            yield [*batch.drop_columns("content").take(text).columns, *columns]
 
-    passages = materialize(texts.mapInArrow(cut_passages, _PASSAGES))
+    passages = materialize(map_slices(texts, cut, _PASSAGES, "content", _SLICE_BYTES))
     anchors = passages.groupBy("anchor").agg(F.sum(F.col("sightings") * F.col("copies")).alias("sightings"))
     repeated = anchors.where(F.col("sightings") > 1).select("anchor")
     shared = materialize(lookup(passages.drop("sightings"), repeated, "anchor", "left_semi"))
@@ -174,43 +126,63 @@ def _shared_passages(texts: DataFrame, finder: RepeatFinder, span: int) -> DataF
     return shared
 
 
-def _variants(passages: DataFrame, most_per_anchor: float) -> DataFrame:
-    """One row per distinct passage, with one place where it occurs."""
-    variants = passages.groupBy(*_VARIANT).agg(
+def _variants(passages: DataFrame) -> DataFrame:
+    """One row per distinct passage, with the first place where it occurs."""
+    return passages.groupBy(*_VARIANT).agg(
         F.min("earliest").alias("earliest"),
         F.sum("copies").alias("copies"),
         F.min(F.struct(*_TEXT, "start", "windows")).alias("place"),
     )
-    crowded = variants.groupBy("anchor").agg((F.count("*") > most_per_anchor).alias("crowded")).where("crowded")
-    marked = lookup(variants, crowded, "anchor", "left").fillna(False, ["crowded"])
-    return marked.select(*_VARIANT, *_HOLDERS, "crowded", "place.*")
 
 
-def _with_content(variants: DataFrame, texts: DataFrame, finder: RepeatFinder) -> DataFrame:
-    """Copy each variant out of the text that it was found in."""
-    schema = to_arrow_schema(StructType.fromDDL(_CONTENTS))
+def _with_homes(variants: DataFrame, home_symbols: int, most_per_anchor: float) -> DataFrame:
+    """Add the ``home`` of each variant's anchor, and whether the anchor is too ``crowded`` to go there."""
+    anchors = variants.groupBy("anchor").agg(F.min("place").alias("first"), F.count("*").alias("variants"))
+    home = F.xxhash64("first.text_id", "first.text_hash", F.floor(F.col("first.start") / home_symbols))
+    homes = anchors.select("anchor", home.alias("home"), (F.col("variants") > most_per_anchor).alias("crowded"))
+    return lookup(variants, homes, "anchor").select(*_VARIANT, *_HOLDERS, "home", "crowded", "place.*")
 
-    def copy_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in bounded_slices(batch["content"], 4 * _CUT_BYTES):
-                symbols, wanted = finder.split(batch["content"][part]), batch["wanted"][part]
-                *described, windows, start = wanted.flatten().flatten()
-                first = symbols.offsets[wanted.value_parent_indices()] + start.to_numpy()
-                low, high = symbols.bounds[first], symbols.bounds[first + windows.to_numpy() + finder.window - 1]
-                data = symbols.data.tobytes()
-                contents = [data[begin:end] for begin, end in zip(low.tolist(), high.tolist(), strict=True)]
-                yield record_batch([*described, windows, contents], schema)
 
-    request = F.struct(*_VARIANT, *_HOLDERS, "crowded", "windows", "start")
-    requests = variants.groupBy(*_TEXT).agg(F.collect_list(request).alias("wanted"))
-    return texts.join(requests, _TEXT).select("content", "wanted").mapInArrow(copy_passages, _CONTENTS)
+def _stretches(variants: DataFrame, texts: DataFrame, finder: RepeatFinder) -> DataFrame:
+    """Copy the variants out of their texts, once even if a text's row is repeated."""
+    request = F.struct("home", "crowded", "earliest", "start", "windows", *_VARIANT, "copies")
+    requests = variants.groupBy(*_TEXT).agg(F.sort_array(F.collect_list(request)).alias("wanted"))
+    sources = texts.join(requests, _TEXT).select("content", "wanted")
+    return map_slices(sources, partial(_copy_stretches, finder), _STRETCHES, "content", _SLICE_BYTES).distinct()
+
+
+def _copy_stretches(finder: RepeatFinder, batch: pa.RecordBatch) -> Iterator[list]:
+    """Overlapping variants with the same home and earliest holder form one stretch. A crowded one stays alone."""
+    symbols, text = finder.split(batch["content"]), batch["wanted"].value_parent_indices().to_numpy()
+    home, crowded, earliest, start, windows, anchor, digest, copies = _fields(batch["wanted"])
+    start = start + symbols.offsets[text]
+    stop = start + windows + finder.window - 1
+    opens = changes(text, home, earliest) | crowded | (start >= np.roll(stop, 1))
+    stretch, first, end = np.cumsum(opens) - 1, start[opens], stop[np.roll(opens, -1)]
+
+    data = symbols.data.tobytes()
+    contents = [data[low:high] for low, high in zip(symbols.bounds[first], symbols.bounds[end], strict=True)]
+    variants = struct_lists(
+        stretch, len(first), anchor=anchor, digest=digest, copies=copies, start=start - first[stretch], windows=windows
+    )
+    yield [home[opens], crowded[opens], earliest[opens], end - first, contents, variants]
 
 
 def _search(finder: RepeatFinder, shard: pa.RecordBatch) -> list:
-    earliest = shard["earliest"].to_numpy()
-    runs = finder.search(finder.split(shard["content"]), earliest, shard["copies"].to_numpy(), finder.window)
-    spared = pa.array(earliest[runs.passage], mask=~runs.spares_earliest)
-    return [*shard.select(_VARIANT).take(runs.passage).columns, runs.start, runs.stop, spared]
+    """The runs of repeated windows in each variant of a shard."""
+    stretches, earliest = finder.split(shard["content"]), shard["earliest"].to_numpy()
+    stretch = shard["variants"].value_parent_indices().to_numpy()
+    anchor, digest, copies, start, windows = _fields(shard["variants"])
+    first_windows = offsets_of(windows)
+    variant, positions = owners(first_windows), ranges(stretches.offsets[stretch] + start, windows)
+    for_earliest, for_later = finder.search(Shard(stretches, earliest, positions, copies[variant]), finder.window)
+
+    edges = np.flatnonzero(changes(variant, for_earliest, for_later))
+    is_repeat = (for_earliest | for_later)[edges]
+    starts, stops = edges[is_repeat], np.append(edges[1:], len(variant))[is_repeat]
+    found = variant[starts]
+    spared = pa.array(earliest[stretch[found]], mask=for_earliest[starts])
+    return [anchor[found], digest[found], starts - first_windows[found], stops - first_windows[found], spared]
 
 
 def _joined_up(runs: DataFrame) -> DataFrame:
@@ -220,3 +192,8 @@ def _joined_up(runs: DataFrame) -> DataFrame:
     numbered = runs.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
     merged = numbered.groupBy(*_TEXT, "spared", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
     return merged.select(*runs.columns)
+
+
+def _fields(lists: pa.Array) -> list[np.ndarray]:
+    """Each field of the structs in some lists."""
+    return [field.to_numpy(zero_copy_only=False) for field in lists.flatten().flatten()]

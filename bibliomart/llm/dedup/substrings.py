@@ -4,9 +4,10 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomart.llm.arrays import Symbols, as_words, binaries, offsets_of, ranges, true_runs
+from bibliomart.llm.arrays import as_words, binaries, offsets_of, owners, ranges
 from bibliomart.llm.dedup.fm_index import FMIndex
-from bibliomart.llm.dedup.repeats import VARIANTS_PER_ANCHOR, RepeatFinder, Runs, with_repeats
+from bibliomart.llm.dedup.repeats import with_repeats
+from bibliomart.llm.dedup.windows import VARIANTS_PER_ANCHOR, RepeatFinder, Shard
 
 MIN_WORDS = 50
 
@@ -35,21 +36,19 @@ def remove_repeated_passages(
     return cut.withColumn("kept", F.col("kept").cast("string"))
 
 
-def earlier_passages(passages: Symbols, earliest: np.ndarray, copies: np.ndarray, length: int) -> Runs:
-    """Where matches of ``length`` words or more with an earlier document begin, within one shard.
+def earlier_passages(shard: Shard, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """At which of a shard's windows a match of ``length`` words or more with an earlier document begins.
 
-    Each passage is streamed through the index for its earliest holder, and once more for all later ones.
+    Each stretch is streamed through the index for its earliest document, and once more for all later ones.
     """
-    codes = binaries(passages.data, passages.bounds).dictionary_encode().indices.to_numpy() + 1
-    ages = np.unique(earliest, return_inverse=True)[1]
-    streamed = np.append(np.arange(len(ages)), np.flatnonzero(copies > 1))
-    is_later = np.arange(len(streamed)) >= len(ages)
-    offsets = offsets_of(passages.lengths[streamed])
-    queries = codes[ranges(passages.offsets[streamed], passages.lengths[streamed])]
-    matched = FMIndex(codes, passages.offsets).matching_statistics(queries, offsets, ages, ages[streamed] + is_later)
-
-    # A gap after each query keeps the runs of neighbours apart.
-    starts, stops = true_runs(np.insert(matched >= length, offsets[1:], False))
-    offsets += np.arange(len(offsets))
-    query = np.searchsorted(offsets, starts, "right") - 1
-    return Runs(streamed[query], starts - offsets[query], stops - offsets[query], is_later[query])
+    words = shard.stretches
+    codes = binaries(words.data, words.bounds).dictionary_encode().indices.to_numpy() + 1
+    ages = np.unique(shard.earliest, return_inverse=True)[1]
+    copied = np.unique(owners(words.offsets)[shard.windows[shard.copies > 1]])
+    again = ranges(words.offsets[copied], words.lengths[copied])
+
+    queries = np.append(codes, codes[again]), offsets_of(np.append(words.lengths, words.lengths[copied]))
+    matched = FMIndex(codes, words.offsets).matching_statistics(*queries, ages, np.append(ages, ages[copied] + 1))
+    matched_later = np.zeros(len(codes), matched.dtype)
+    matched_later[again] = matched[len(codes) :]
+    return matched[shard.windows] >= length, (matched_later[shard.windows] >= length) & (shard.copies > 1)

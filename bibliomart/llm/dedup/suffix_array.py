@@ -6,9 +6,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from bibliomart.llm.arrays import Symbols, as_bytes, ranges, true_runs
-from bibliomart.llm.dedup.fm_index import FMIndex
-from bibliomart.llm.dedup.repeats import VARIANTS_PER_ANCHOR, RepeatFinder, Runs, with_repeats
+from bibliomart.llm.arrays import as_bytes
+from bibliomart.llm.dedup.fm_index import TERMINATOR, FMIndex
+from bibliomart.llm.dedup.repeats import with_repeats
+from bibliomart.llm.dedup.windows import VARIANTS_PER_ANCHOR, RepeatFinder, Shard
 
 MIN_BYTES = 400
 
@@ -48,25 +49,20 @@ def without_repeated_strings(
     return with_repeats(docs, finder, id_column, text_column, whole_characters, f"`{text_column}` string")
 
 
-def repeated_strings(passages: Symbols, earliest: np.ndarray, copies: np.ndarray, length: int) -> Runs:
-    """Where the strings of ``length`` bytes begin that one shard holds twice or more, copies counted.
+def repeated_strings(shard: Shard, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which of a shard's windows of ``length`` bytes it holds twice or more, copies counted.
 
     Equal strings are neighbours in suffix order, so it is enough to know which neighbours share ``length``.
     """
-    alphabet = np.cumsum(np.bincount(passages.data, minlength=256) > 0).astype(np.uint16)
-    index = FMIndex(alphabet[passages.data], passages.offsets)
-    firsts = np.flatnonzero(index.common_prefixes(length) < length)
-
-    windows = passages.lengths - length + 1
-    weights = np.zeros(len(index.text), np.int64)
-    weights[ranges(index.starts[:-1], windows)] = np.repeat(copies, windows)
-    occurrences = np.add.reduceat(weights[index.suffixes], firsts[:-1])
-    repeated = np.empty(len(index.text), bool)
-    repeated[index.suffixes] = np.repeat(occurrences > 1, np.diff(firsts))
-
-    starts, stops = true_runs(repeated)
-    passage = np.searchsorted(index.starts, starts, "right") - 1
-    return Runs(passage, starts - index.starts[passage], stops - index.starts[passage], np.zeros(len(starts), bool))
+    data, offsets = shard.stretches.data, shard.stretches.offsets
+    alphabet = np.cumsum(np.bincount(data, minlength=256) > 0).astype(np.uint16)
+    index = FMIndex(alphabet[data], offsets)
+    strings = np.empty(len(index.text), np.int64)
+    strings[index.suffixes] = np.cumsum(index.common_prefixes(length)[:-1] < length)
+
+    string = strings[index.text != TERMINATOR][shard.windows]
+    repeated = np.bincount(string, shard.copies)[string] > 1
+    return repeated, repeated
 
 
 def _outside(text: bytes, spans: list[dict]) -> str:
