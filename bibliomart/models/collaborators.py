@@ -1,6 +1,6 @@
 """Suggesting future co-authors from past collaboration."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bibliomart.analytics.relations import authorships
@@ -30,14 +30,7 @@ def recommend_collaborators(
         past = materialize(coauthor_ties(bylines.where(F.col("publication_year") <= last_year)))
         later = matching(bylines.where(F.col("publication_year") > last_year), past, "author_id")
         new_partners = coauthor_ties(materialize(later)).join(past, _PAIR, "left_anti")
-
-        best_first = Window.partitionBy("author_id").orderBy(F.desc("score"), "candidate_id")
-        suggestions = (
-            _introductions(past, limit)
-            .join(past, _PAIR, "left_anti")
-            .select("author_id", F.row_number().over(best_first).alias("place"), "candidate_id")
-            .where(F.col("place") <= limit)
-        )
+        suggestions = _best_introductions(past, limit).select("author_id", "place", "candidate_id")
         return publish_predictions(
             "collaborators", suggestions, lambda published: mean_recall(published, new_partners), destination
         )
@@ -59,25 +52,38 @@ def mean_recall(suggestions: DataFrame, new_partners: DataFrame) -> DataFrame:
     return recalls.agg(F.count("*").alias("authors_with_new_partners"), F.avg("recall").alias("mean_recall"))
 
 
-def _introductions(ties: DataFrame, limit: int) -> DataFrame:
-    """The ``score`` of at least the best ``limit`` strangers of every author, without pairing up a hub's co-authors.
+def _best_introductions(ties: DataFrame, limit: int) -> DataFrame:
+    """Exactly the best ``limit`` strangers of every author, without pairing up all the co-authors of a hub.
 
-    An author knows at most ``degree`` of a co-author's ties. Any tie after the strongest ``degree + limit`` is
-    therefore beaten by ``limit`` strangers of that same co-author, and cannot decide a suggestion.
+    Each co-author first introduces their strongest ties. Further ones are followed only where they could still
+    beat the last of an author's suggestions, and never beyond ``degree + limit``: an author knows at most
+    ``degree`` of them, so by then that co-author alone has introduced ``limit`` better strangers.
     """
     ranked = with_row_number(ties.withColumn("rank", -F.col("weight")), ["author_id", "rank", "candidate_id"], "tie_no")
+    offers = ranked.select("tie_no", "candidate_id", "weight")
     authors = ranked.groupBy("author_id").agg(F.min("tie_no"), F.count("*"), F.round(F.sum("weight"), 6))
     authors = materialize(authors.toDF("author_id", "strongest", "degree", "strength"))
     introducers = authors.withColumnsRenamed({"author_id": "candidate_id", "degree": "offered"})
-    asked = lookup(lookup(ties, authors.select("author_id", "degree"), "author_id"), introducers, "candidate_id")
-
-    # The rows multiply from here on, so they are spread over more tasks than their size would suggest.
-    last = F.col("strongest") + F.least("offered", F.col("degree") + limit) - 1
-    paths = asked.repartition(shuffle_partitions(ties.sparkSession), *_PAIR).select(
-        "author_id",
-        (F.col("weight") / F.col("strength")).alias("reach"),
-        F.explode(F.sequence("strongest", last)).alias("tie_no"),
-    )
-    offered = lookup(paths, ranked.select("tie_no", "candidate_id", "weight"), "tie_no")
-    offers = offered.where(F.col("author_id") != F.col("candidate_id"))
-    return offers.groupBy(*_PAIR).agg(F.max(F.col("reach") * F.col("weight")).alias("score"))
+    paired = lookup(lookup(ties, authors.select("author_id", "degree"), "author_id"), introducers, "candidate_id")
+    reach, depth = F.col("weight") / F.col("strength"), F.least("offered", F.col("degree") + limit)
+    asked = materialize(paired.select("author_id", "strongest", reach.alias("reach"), depth.alias("depth")))
+
+    def introduced(through: DataFrame, start: int, stop: Column) -> DataFrame:
+        # The rows multiply from here on, so they are spread over more tasks than their size would suggest.
+        spread_out = through.repartition(shuffle_partitions(ties.sparkSession), "author_id", "strongest")
+        numbers = F.sequence(F.col("strongest") + start, F.col("strongest") + stop - 1)
+        paths = lookup(spread_out.select("author_id", "reach", F.explode(numbers).alias("tie_no")), offers, "tie_no")
+        return paths.select(*_PAIR, (F.col("reach") * F.col("weight")).alias("score"))
+
+    def best(scored: DataFrame) -> DataFrame:
+        others = scored.where(F.col("author_id") != F.col("candidate_id"))
+        strangers = others.groupBy(*_PAIR).agg(F.max("score").alias("score")).join(ties, _PAIR, "left_anti")
+        best_first = Window.partitionBy("author_id").orderBy(F.desc("score"), "candidate_id")
+        return strangers.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= limit)
+
+    first = materialize(best(introduced(asked, 0, F.least("depth", F.lit(limit)))))
+    bars = first.where(F.col("place") == limit).select("author_id", F.col("score").alias("bar"))
+    longer = lookup(asked.where(F.col("depth") > limit), bars, "author_id", "left")
+    following = lookup(longer.withColumn("tie_no", F.col("strongest") + limit), offers, "tie_no")
+    promising = following.where(F.col("reach") * F.col("weight") >= F.zeroifnull("bar")).select(*asked.columns)
+    return best(union_all([first.drop("place"), introduced(promising, limit, F.col("depth"))]))
