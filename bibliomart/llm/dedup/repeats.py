@@ -127,12 +127,12 @@ def _shared_passages(texts: DataFrame, finder: RepeatFinder, span: int) -> DataF
 
 
 def _variants(passages: DataFrame) -> DataFrame:
-    """One row per distinct passage, with the first place where it occurs."""
-    return passages.groupBy(*_VARIANT).agg(
-        F.min("earliest").alias("earliest"),
-        F.sum("copies").alias("copies"),
-        F.min(F.struct(*_TEXT, "start", "windows")).alias("place"),
-    )
+    """One row per distinct passage, with its first place in its earliest document.
+
+    Any text around that place is thus known to be in the same document, which lets variants be joined up.
+    """
+    place = F.struct("earliest", *_TEXT, "start", "windows")
+    return passages.groupBy(*_VARIANT).agg(F.sum("copies").alias("copies"), F.min(place).alias("place"))
 
 
 def _with_homes(variants: DataFrame, home_symbols: int, most_per_anchor: float) -> DataFrame:
@@ -140,7 +140,7 @@ def _with_homes(variants: DataFrame, home_symbols: int, most_per_anchor: float)
     anchors = variants.groupBy("anchor").agg(F.min("place").alias("first"), F.count("*").alias("variants"))
     home = F.xxhash64("first.text_id", "first.text_hash", F.floor(F.col("first.start") / home_symbols))
     homes = anchors.select("anchor", home.alias("home"), (F.col("variants") > most_per_anchor).alias("crowded"))
-    return lookup(variants, homes, "anchor").select(*_VARIANT, *_HOLDERS, "home", "crowded", "place.*")
+    return lookup(variants, homes, "anchor").select(*_VARIANT, "copies", "home", "crowded", "place.*")
 
 
 def _stretches(variants: DataFrame, texts: DataFrame, finder: RepeatFinder) -> DataFrame:
