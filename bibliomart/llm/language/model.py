@@ -14,8 +14,9 @@ from bibliomart.llm.arrays import offsets_of, owners, ranges
 from bibliomart.llm.language.crf import forward_backward
 from bibliomart.llm.language.features import Lexicon, Tokens, feature_count, tokenize, word_features
 
-# A longer text is labelled as several chains.
-CHAIN_WORDS = 256
+# A long text is labelled in parts, side by side. Each sees enough words around it that more would change nothing.
+CHAIN_WORDS = 384
+CONTEXT_WORDS = 48
 
 LEXICON_WORDS = 1_000
 LEXICON_MIN_COUNT = 3
@@ -38,11 +39,16 @@ class LanguageModel:
 
     def probabilities(self, tokens: Tokens) -> np.ndarray:
         """The probability of each language (rows) for each word (columns), given its neighbours."""
-        chains = -(-np.diff(tokens.offsets) // CHAIN_WORDS)
-        starts = np.repeat(tokens.offsets[:-1], chains) + CHAIN_WORDS * ranges(np.zeros_like(chains), chains)
+        parts = -(-np.diff(tokens.offsets) // CHAIN_WORDS)
+        first, end = np.repeat(tokens.offsets[:-1], parts), np.repeat(tokens.offsets[1:], parts)
+        starts = first + CHAIN_WORDS * ranges(np.zeros_like(parts), parts)
+        stops = np.minimum(starts + CHAIN_WORDS, end)
+        low, high = np.maximum(starts - CONTEXT_WORDS, first), np.minimum(stops + CONTEXT_WORDS, end)
+
         scores = self.scores(*word_features(tokens.spellings, self.lexicon), len(tokens.spellings))
-        offsets = np.append(starts, len(tokens.codes))
-        return forward_backward(scores.take(tokens.codes, axis=1), offsets, self.transitions)[0]
+        chained, offsets = scores.take(tokens.codes[ranges(low, high - low)], axis=1), offsets_of(high - low)
+        probabilities, _ = forward_backward(chained, offsets, self.transitions)
+        return probabilities.take(ranges(offsets[:-1] + starts - low, stops - starts), axis=1)
 
     def scores(self, word: np.ndarray, feature: np.ndarray, words: int) -> np.ndarray:
         return np.array([np.bincount(word, weights.take(feature), words) for weights in self.weights], np.float32)

@@ -4,11 +4,13 @@ import zlib
 from itertools import pairwise, product
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from bibliomart.llm import queries
 from bibliomart.llm.language.crf import forward_backward
+from bibliomart.llm.language.features import tokenize
 from bibliomart.llm.language.identification import filter_by_language, identify_languages, train_language_model
 from bibliomart.llm.language.model import fit_model
 from bibliomart.operators.frames import literal_table
@@ -43,6 +45,14 @@ def test_forward_backward_matches_enumeration():
         np.testing.assert_allclose(found, expected)
 
 
+def test_a_text_labelled_in_parts_gets_the_probabilities_of_one_chain(model, monkeypatch):
+    mixed = " ".join(f"{spoken(language, 3, seed)} no no no no" for seed in range(100) for language in SYLLABLES)
+    tokens = tokenize(pa.array([mixed, "", "no"]))
+    in_parts = model.probabilities(tokens)
+    monkeypatch.setattr("bibliomart.llm.language.model.CHAIN_WORDS", len(tokens.codes))
+    np.testing.assert_allclose(in_parts, model.probabilities(tokens), atol=1e-4)
+
+
 def test_a_switch_of_language_is_found_and_a_shared_word_follows_its_neighbours(spark, model):
     parts = ["Kalo mika no lomi kaka, mimi no loka. ", "Schung no eitsch ungeit! 42 ", "Жива no ложи."]
     row = identify_languages(documents(spark, ["".join(parts)]), model).first()
