@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bibliomart.llm.batches import text_of
 from bibliomart.llm.licenses.matching import closest_templates
-from bibliomart.llm.licenses.templates import builtin_templates
+from bibliomart.llm.licenses.templates import RIGHTS_RESERVED, builtin_templates
 from bibliomart.operators.joins import lookup
 from bibliomart.scratch import materialize
 
@@ -20,11 +20,13 @@ UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 
-# A file has a notice if it has one of the first words. Its lines with one of either kind make up the notice.
-_NOTICE_WORDS = "licen[cs]|copyright|rights|permission|warrant|redistribut|public domain"
-_FURTHER_WORDS = "distribut|software|terms|conditions|version|notice|contributors|endorse|liab|implied|hereby"
+# Only a paragraph with one of these words can be part of a notice.
+_LEGAL_WORD = r"(?i)licen[cs]|copyright|rights|permission|warrant|redistribut|public\W+domain|cc0"
 
-_SENTENCE_END = r"(?<=[.!?])\s+(?=\p{Lu})"
+# A paragraph ends at a line without letters or digits. A line too long to be wrapped text is one by itself.
+_PARAGRAPH_END = r"\n[^\p{L}\p{N}]*\n"
+_LONG_LINE = r"(?m)^.{161,}$"
+_SENTENCE_END = r"(?<=[.!?])[^\p{L}\p{N}]{0,12}\s(?=\p{Lu})"
 
 
 def scan_licenses(
@@ -67,29 +69,35 @@ def scan_licenses(
 def _with_passages(files: DataFrame) -> DataFrame:
     """Replace each text by the ``passages`` that may state a licence, and their digest, the ``notice``.
 
-    These are all its legal lines together, each of their lines and sentences, and the whole of a licence file.
+    These are its legal paragraphs together and one by one, their sentences and lines, and the whole of a licence file.
     """
-    is_license_file = F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
-    lines = F.filter(F.split("text", r"[\r\n]+"), lambda line: line.rlike(f"(?i){_NOTICE_WORDS}|{_FURTHER_WORDS}"))
-    header = F.when(F.col("text").rlike(f"(?i){_NOTICE_WORDS}"), F.array_join(lines, "\n"))
+    text, is_license_file = F.col("text"), F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
+    paragraphs = F.split(F.regexp_replace(text, _LONG_LINE, "\n$0\n"), _PARAGRAPH_END)
+    header = F.when(text.rlike(_LEGAL_WORD), F.array_join(_legal(paragraphs), "\n\n"))
     marked = files.withColumns({"is_license_file": is_license_file, "header": header})
 
-    parts = F.concat(F.array("header"), F.split("header", _SENTENCE_END), F.split("header", rf"\n|{_SENTENCE_END}"))
-    title = F.substring_index("header", "\n", 2)
-    whole = F.when(F.col("is_license_file"), F.array("text", title)).otherwise(F.array())
-    passages = F.array_distinct(F.filter(F.concat(parts, whole), lambda part: part.rlike(f"(?i){_NOTICE_WORDS}")))
+    parts = (F.split("header", end) for end in (r"\n\n", rf"\n\n|{_SENTENCE_END}", rf"\n|{_SENTENCE_END}"))
+    passages = F.array_distinct(_legal(F.concat(F.array("header", F.when(F.col("is_license_file"), text)), *parts)))
     split = marked.select("id", "path", "is_license_file", passages.alias("passages"))
     return split.withColumn("notice", F.unhex(F.sha2(F.array_join("passages", "\0"), 256)))
 
 
+def _legal(parts: Column) -> Column:
+    return F.filter(parts, lambda part: part.rlike(_LEGAL_WORD))
+
+
 def _recognised(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
-    """For each ``notice``, the match of the passage that has the most evidence among those similar enough."""
+    """For each ``notice``, the match of the passage that has the most evidence among those similar enough.
+
+    "All rights reserved" heads many a notice that goes on to grant some, so it counts only where it stands alone.
+    """
     parts = scanned.select("notice", F.explode("passages").alias("text")).distinct()
     parts = materialize(parts.withColumn("passage", F.unhex(F.sha2("text", 256))))
     matches = closest_templates(parts.select("passage", "text").distinct(), templates)
     matched = lookup(parts.select("notice", "passage"), matches.where(F.col("similarity") >= min_similarity), "passage")
-    best = matched.groupBy("notice").agg(F.max(F.struct("evidence", "license", "similarity")).alias("best"))
-    return materialize(best.select("notice", "best.*"))
+    grants = (F.col("license") != RIGHTS_RESERVED).alias("grants")
+    best = matched.groupBy("notice").agg(F.max(F.struct(grants, "evidence", "license", "similarity")).alias("best"))
+    return materialize(best.select("notice", "best.*").drop("grants"))
 
 
 def _inherited(files: DataFrame) -> DataFrame:

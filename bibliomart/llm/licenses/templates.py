@@ -12,16 +12,22 @@ PHRASINGS = (
     "Released under the {}.",
     "This work is licensed under the {}.",
     "Distributed under the terms of the {}.",
+    "This software may be modified and distributed under the terms of the {}.",
 )
 
-# The GNU licences: the words before "General Public License", and the version.
+RIGHTS_RESERVED = "LicenseRef-Proprietary"
+
+# The GNU licences: the words before "General Public License", the version and its date.
 GNU_LICENSES = {
-    "GPL-2.0": ("GNU", "2"),
-    "GPL-3.0": ("GNU", "3"),
-    "LGPL-2.1": ("GNU Lesser", "2.1"),
-    "LGPL-3.0": ("GNU Lesser", "3"),
-    "AGPL-3.0": ("GNU Affero", "3"),
+    "GPL-1.0": ("GNU", "1", "February 1989"),
+    "GPL-2.0": ("GNU", "2", "June 1991"),
+    "GPL-3.0": ("GNU", "3", "29 June 2007"),
+    "LGPL-2.0": ("GNU Library", "2", "June 1991"),
+    "LGPL-2.1": ("GNU Lesser", "2.1", "February 1999"),
+    "LGPL-3.0": ("GNU Lesser", "3", "29 June 2007"),
+    "AGPL-3.0": ("GNU Affero", "3", "19 November 2007"),
 }
+_GNU_NAME = "{0} General Public License, version {1}"
 
 # The Creative Commons licences: their abbreviated and their written conditions.
 CREATIVE_COMMONS = {
@@ -33,16 +39,19 @@ CREATIVE_COMMONS = {
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
 
+# A name that leaves the version open has an identifier of its own.
 NAMES = {
     "MIT": ["MIT License"],
     "ISC": ["ISC License"],
     "BSD-2-Clause": ["BSD 2-Clause License"],
     "BSD-3-Clause": ["BSD 3-Clause License"],
+    "LicenseRef-BSD": ["BSD License"],
     "Apache-2.0": ["Apache License, Version 2.0", "Apache 2.0 License"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0"],
-    "CC0-1.0": ["CC0 1.0 Universal Public Domain Dedication"],
+    "CC0-1.0": ["CC0 1.0 Universal", "CC0 Public Domain Dedication"],
     "Unlicense": ["Unlicense"],
-    **{key: [f"{kind} General Public License, version {number}", key] for key, (kind, number) in GNU_LICENSES.items()},
+    "LicenseRef-GPL": ["GNU General Public License"],
+    **{key: [_GNU_NAME.format(*wording), key] for key, wording in GNU_LICENSES.items()},
     **{
         f"CC-{short}-4.0": [f"CC {short} 4.0", f"Creative Commons {written} 4.0 International License"]
         for short, written in CREATIVE_COMMONS.items()
@@ -96,7 +105,8 @@ def builtin_templates(spark: SparkSession) -> DataFrame:
     """``license`` and ``text``: the tag, the statements and the standard notice of some common licences."""
     tags = [(key, f"SPDX-License-Identifier: {key}") for key in NAMES]
     statements = [(key, phrasing.format(name)) for key in NAMES for name in NAMES[key] for phrasing in PHRASINGS]
-    return literal_table(spark, [*tags, *statements, *NOTICES.items()], "license string, text string")
+    titles = [(key, f"{_GNU_NAME}, {{2}}".format(*wording)) for key, wording in GNU_LICENSES.items()]
+    return literal_table(spark, [*tags, *statements, *titles, *NOTICES.items()], "license string, text string")
 
 
 def read_templates(spark: SparkSession, folder: str) -> DataFrame:
