@@ -3,50 +3,69 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from bibliomart.operators.joins import lookup
-from bibliomart.scratch import materialize
+from bibliomart.operators.numbering import with_row_number
+from bibliomart.scratch import materialize, materialize_observed
+from bibliomart.session import shuffle_partitions
+
+# An index of this many postings takes some tens of megabytes. A larger one is joined by a shuffle.
+MAX_BROADCAST_POSTINGS = 1_000_000
+
+# The number under which a passage's product with itself is summed beside those with the templates.
+_ITSELF = 0
 
 
 def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
-    """For each ``passage`` with a ``text``, the ``license`` of the most similar of the ``templates``.
+    """For each distinct ``passage`` with a ``text``, the ``license`` of the most similar of the ``templates``.
 
     ``similarity`` is their cosine, and ``evidence`` their inner product, which grows with the wording that they
     share. A term weighs the more the fewer licences use it, and most if none does. A tie goes to the licence
     that sorts last. A passage that shares no term with any template has no row.
+
+    Every sum is grouped by passage, so once the passages are dealt out their terms are not shuffled.
     """
     licenses = templates.select("license").distinct().count()
-    index = materialize(_inverted_index(templates, licenses))
+    numbered = with_row_number(templates.select("license", "text").distinct(), ["license", "text"], "template", _ITSELF)
+    vectors = materialize(_template_vectors(numbered, licenses))
+    norms = vectors.groupBy("template", "license").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+
+    dealt = passages.repartition(shuffle_partitions(passages.sparkSession), "passage")
+    terms = _term_frequencies(dealt, "passage").join(_inverted_index(vectors, norms), "term", "left")
     weight = F.col("frequency") * F.coalesce("rarity", F.ln(F.lit(licenses + 1)))
-    terms = lookup(_term_frequencies(passages, "passage"), index, "term", "left").withColumn("weight", weight)
-
-    norms = terms.groupBy("passage").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
-    shared = terms.select("passage", "weight", F.inline("postings")).groupBy("passage", "template", "template_norm")
-    products = shared.agg(F.sum(F.col("weight") * F.col("template_weight")).alias("evidence"))
-    projection = F.round(F.col("evidence") / F.col("template_norm"), 9)
-    candidate = F.struct(projection.alias("projection"), F.col("template.license").alias("license"), "evidence")
-    best = products.groupBy("passage").agg(F.max(candidate).alias("best")).join(norms, "passage")
-    similarity = F.round(F.col("best.projection") / F.col("norm"), 6)
-    evidence = F.round("best.evidence", 6)
-    return best.select("passage", "best.license", similarity.alias("similarity"), evidence.alias("evidence"))
-
-
-def _inverted_index(templates: DataFrame, licenses: int) -> DataFrame:
-    """Each ``term``, its ``rarity`` and its ``postings``: the templates that have it, with weight and norm."""
-    named = templates.select(F.struct("license", F.xxhash64("text").alias("wording")).alias("template"), "text")
-    terms = _term_frequencies(named.distinct(), "template")
-    users = F.size(F.collect_set("template.license"))
-    rarities = terms.groupBy("term").agg(F.ln((licenses + 1) / users).alias("rarity"))
-    weighted = terms.join(rarities, "term").withColumn("template_weight", F.col("frequency") * F.col("rarity"))
-    norms = weighted.groupBy("template").agg(F.sqrt(F.sum(F.col("template_weight") ** 2)).alias("template_norm"))
-    posting = F.struct("template", "template_weight", "template_norm")
-    return weighted.join(norms, "template").groupBy("term", "rarity").agg(F.collect_list(posting).alias("postings"))
-
-
-def _term_frequencies(texts: DataFrame, key: str) -> DataFrame:
+    own = F.struct(F.lit(_ITSELF).cast("long").alias("template"), weight.alias("share"))
+    postings = F.coalesce(F.concat("postings", F.array(own)), F.array(own))
+    paired = terms.select("passage", weight.alias("weight"), F.inline(postings))
+    products = paired.groupBy("passage", "template").agg(F.round(F.sum(F.expr("weight * share")), 9).alias("product"))
+
+    is_own = F.col("template") == _ITSELF
+    best = products.groupBy("passage").agg(
+        F.sqrt(F.max(F.when(is_own, F.col("product")))).alias("length"),
+        F.max(F.when(~is_own, F.struct("product", "template"))).alias("best"),
+    )
+    return best.select("passage", "length", "best.*").join(norms, "template").selectExpr(
+        "passage", "license", "round(product / length, 6) AS similarity", "round(product * norm, 6) AS evidence"
+    )
+
+
+def _template_vectors(templates: DataFrame, licenses: int) -> DataFrame:
+    """The ``weight`` of each ``term`` of each ``template``, and the term's ``rarity``."""
+    terms = _term_frequencies(templates, "template", "license")
+    rarities = terms.groupBy("term").agg(F.ln((licenses + 1) / F.size(F.collect_set("license"))).alias("rarity"))
+    return terms.join(rarities, "term").withColumn("weight", F.col("frequency") * F.col("rarity"))
+
+
+def _inverted_index(vectors: DataFrame, norms: DataFrame) -> DataFrame:
+    """Each ``term`` with its ``rarity`` and ``postings``: its ``share`` in the unit vector of each template."""
+    posting = F.struct("template", (F.col("weight") / F.col("norm")).alias("share"))
+    listed = vectors.join(norms, "template").groupBy("term", "rarity").agg(F.collect_list(posting).alias("postings"))
+    index, seen = materialize_observed(listed, postings=F.coalesce(F.sum(F.size("postings")), F.lit(0)))
+    return F.broadcast(index) if seen["postings"] <= MAX_BROADCAST_POSTINGS else index
+
+
+def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
     """The damped ``frequency`` of each word and pair of words. Version numbers are words, and 2.0 is 2."""
     plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
     words = F.col("words")
     pairs = F.array_compact(F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
-    split = texts.select(key, F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0).alias("words"))
-    terms = split.select(key, F.explode(F.concat(words, pairs)).alias("term"))
-    return terms.groupBy(key, "term").agg((1 + F.ln(F.count("*"))).alias("frequency"))
+    split = texts.select(*key, F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0).alias("words"))
+    terms = split.select(*key, F.explode(F.concat(words, pairs)).alias("term"))
+    return terms.groupBy(*key, "term").agg((1 + F.ln(F.count("*"))).alias("frequency"))
