@@ -45,6 +45,7 @@ _CONTENT, _FURNITURE = frozenset(CONTENT_TOKENS.split()), frozenset(FURNITURE_TO
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTROLS = frozenset("input button select label".split())
 _NO_PROSE = frozenset("template svg select button object canvas audio video datalist".split())
+_WHOLE_PAGE = ("html", "body")
 _HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
 # Opening one of these ends the first elements named, unless one of the second was opened since.
@@ -64,6 +65,7 @@ _MARKUP = re.compile(
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_BARE_ANCHOR = re.compile(r"(\s+(name|id)\s*=\s*\S+)+\s*", re.IGNORECASE)
 _TOKEN = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
@@ -148,14 +150,16 @@ class _TreeBuilder:
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         role = _ROLES.get(tag, Role.CONTAINER if "-" in tag else None)
-        hint, hidden = _read_attributes(attributes) if attributes else (0, False)
+        # The classes of these two describe the whole site, and some sites hide them until a script has run.
+        hint, hidden = _read_attributes(attributes) if attributes and tag not in _WHOLE_PAGE else (0, False)
         if tag in _ROLES:
             self._end_implied_by(tag)
         within = self._stack[-1]
         silent = within.silent or hidden or tag in _NO_PROSE
         if role is None or silent:
             self._tags, self._controls = self._tags + 1, self._controls + (tag in _CONTROLS)
-            opened = _Open(tag, *within[1:3], silent, within.linked or tag == "a", within.furniture or hint < 0)
+            linked = within.linked or (tag == "a" and not _BARE_ANCHOR.fullmatch(attributes))
+            opened = _Open(tag, within.node, within.depth, silent, linked, within.furniture or hint < 0)
             if tag == "br" and not silent:
                 self._end_run()
         else:
@@ -174,7 +178,7 @@ class _TreeBuilder:
 
     def _end_tag(self, tag: str) -> None:
         """A stray end tag is ignored, and one of mere formatting does not end the blocks opened inside it."""
-        if tag not in ("body", "html") and (place := self._latest(_HEADINGS if tag in _HEADINGS else (tag,))):
+        if tag not in _WHOLE_PAGE and (place := self._latest(_HEADINGS if tag in _HEADINGS else (tag,))):
             opened = self._stack[place]
             if opened.node == self._stack[-1].node or opened[1:] != self._stack[place - 1][1:]:
                 self._close_from(place)

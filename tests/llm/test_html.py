@@ -46,6 +46,8 @@ LAYOUTS = {
         <div>{LINKS}{LEGAL}</div>""",
     "table": f"<table><tr><td>{LINKS}<td>{ARTICLE}</table><div>{LINKS}{LEGAL}</div>",
     "inside a form": f"<body class='no-sidebar'><form><nav>{LINKS}</nav><div>{ARTICLE}</div><footer>{LEGAL}</footer>",
+    "hidden until a script runs": f"<html class='menu-open'><body hidden><nav>{LINKS}</nav><div>{ARTICLE}</div>",
+    "after an open anchor": f"<nav>{LINKS}</nav><a name='top'><div>{ARTICLE}</div><footer>{LEGAL}</footer>",
     "bare": ARTICLE,
 }
 
