@@ -8,7 +8,7 @@ as they were. Every stage reads whole texts of any length, and returns an empty
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bibliomart.llm.bpe.codec import encode
+from bibliomart.llm.bpe.codec import round_trip
 from bibliomart.llm.bpe.vocabulary import load_vocabulary
 from bibliomart.llm.decontamination import decontaminate
 from bibliomart.llm.dedup.simhash import drop_near_duplicates
@@ -49,8 +49,13 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add ``token_ids`` and ``n_tokens`` to every row, replacing columns of those names. A null text has none."""
-    return encode(docs, load_vocabulary()).withColumn("n_tokens", F.size("token_ids").cast("long"))
+    """Add ``token_ids``, ``n_tokens`` and whether they decode to the same text, as ``round_trips``.
+
+    Columns of these names, and one named ``decoded``, are replaced. A null text has no tokens.
+    """
+    coded = round_trip(docs, load_vocabulary())
+    counts = {"n_tokens": F.size("token_ids").cast("long"), "round_trips": F.expr("decoded = coalesce(text, '')")}
+    return coded.withColumns(counts).drop("decoded")
 
 
 STAGES = [
