@@ -43,10 +43,10 @@ def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path):
 
     expected = clean | {14: f"{prose(14, 200)}<>", 15: f"[]{prose(15, 200)}"}
     for doc_id, row in by_id(decode(docs, load_vocabulary())).items():
-        assert row.text == row.decoded == expected[doc_id]
+        assert row.round_trips and row.text == row.decoded == expected[doc_id]
         assert (row.n_chars, row.n_tokens, row.score) == (len(row.text), len(row.token_ids), "mine")
 
 
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}))
-    assert result.collect() == [] and result.columns[-2:] == ["token_ids", "n_tokens"]
+    assert result.collect() == [] and result.columns[-3:] == ["token_ids", "n_tokens", "round_trips"]
