@@ -81,7 +81,7 @@ def merge_concepts(spark: SparkSession, source: Source, destination: str | None
 
 def upsert_works(spark: SparkSession, source: Source, destination: str | None = None) -> DataFrame:
     """``fact_works`` with the new works of ``raw_works``, and fresh citation counts and types for the rest."""
-    return _merge_into_copy(spark, source, destination, add_works)["fact_works"]
+    return _merge_into_copy(spark, source, destination, add_works, _without_references)["fact_works"]
 
 
 def scd2_authors(spark: SparkSession, source: Source) -> DataFrame:
@@ -129,6 +129,11 @@ def _merge_into_copy(
     return draft.publish()
 
 
+def _without_references(records: DataFrame) -> DataFrame:
+    """Spares a step that stores no citations from looking up the cited works."""
+    return records.withColumn("cited_work_ids", F.array().cast("array<string>"))
+
+
 def _distinct_links(tables: Snapshot, bridge: TableSpec) -> DataFrame:
     """A merge never repairs stored rows, so a link that was stored twice is listed once only here."""
     return tables[bridge.name].distinct()

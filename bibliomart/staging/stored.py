@@ -4,11 +4,13 @@ The merges and their validation all read this part, so a load scans each stored
 after that scan is of the size of the increment.
 """
 
+from collections.abc import Callable
 from threading import Lock
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from bibliomart.operators.joins import key_table
 from bibliomart.schemas import BRIDGES, DIM_AUTHORS, DIM_CONCEPTS, DIM_INSTITUTIONS, FACT_WORKS
 from bibliomart.scratch import materialize
 from bibliomart.sources.store import Snapshot
@@ -31,16 +33,11 @@ class StoredPart:
 
     def __init__(self, base: Snapshot, records: DataFrame):
         self._base, self._records = base, records
-        self._tables: dict[str, DataFrame] = {}
-        self._locks = {name: Lock() for name in _NAMED_BY_RECORDS}
+        self._known: dict[str, DataFrame] = {}
+        self._locks: dict[str, Lock] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
-        with self._locks[name]:
-            if name not in self._tables:
-                column, values = _NAMED_BY_RECORDS[name]
-                rows = self._base.matching(name, self._records.selectExpr(f"explode_outer({values}) AS {column}"))
-                self._tables[name] = materialize(rows) if self._base.tables[name].folders else rows
-            return self._tables[name]
+        return self._once(name, lambda: self._narrowed(name))
 
     def last_author_key(self) -> int:
         """Only a table that no load has written yet is searched for it."""
@@ -48,5 +45,19 @@ class StoredPart:
             return self._base.progress.get(LAST_AUTHOR_KEY, 0)
         return self._base[DIM_AUTHORS.name].agg(F.max("author_key")).first()[0] or 0
 
+    def _narrowed(self, name: str) -> DataFrame:
+        rows, (column, values) = self._base.located(name), _NAMED_BY_RECORDS[name]
+        if not self._base.tables[name].folders:
+            return rows
+        keys = self._once(values, lambda: key_table(self._records.selectExpr(f"explode_outer({values})"))[0])
+        return materialize(rows.join(keys.toDF(column), column, "left_semi"))
+
+    def _once(self, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        """The merges run side by side, and several need the same table or the same keys."""
+        with self._locks.setdefault(label, Lock()):
+            if label not in self._known:
+                self._known[label] = compute()
+            return self._known[label]
+
 
 Stored = Snapshot | StoredPart

@@ -12,8 +12,7 @@ from bibliomart.session import build_session, overridden
 from tests.building import write_tables
 from tests.odd_corpus import odd_corpus
 
-# Thousands of tiny jobs spend more time in the optimizing compiler than it could ever save them.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
+JVM_OPTIONS = "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m"
 
 
 @pytest.fixture(scope="session")
@@ -26,7 +25,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"{QUICK_COMPILER} -Dderby.system.home={scratch}",
+        # Every sort and aggregation clears a page of memory first, however few rows it gets.
+        "spark.buffer.pageSize": "1m",
+        "spark.driver.extraJavaOptions": f"{JVM_OPTIONS} -Dderby.system.home={scratch}",
     }
     session = build_session("local[*]", settings)
     yield session

@@ -132,7 +132,7 @@ def test_rejected_input_is_quarantined_once_with_its_reason_and_text(spark, stor
         (1, 2, "malformed_record", "7"),
         (2, -1, "unreadable_page", '{"resu'),
     ]
-    assert rows_of(result.snapshot["load_log"].drop("harvest")) == [(1, 3, 1), (2, 0, 0), (3, 0, 0)]
+    assert rows_of(result.snapshot["load_log"].drop("harvest", "digest")) == [(1, 3, 1), (2, 0, 0), (3, 0, 0)]
 
 
 def test_an_unseen_page_below_the_position_is_quarantined_unless_it_is_another_harvest(store):
