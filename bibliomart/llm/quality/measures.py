@@ -50,10 +50,10 @@ def with_measures(docs: DataFrame, text_column: str = "text") -> DataFrame:
 def _repeated_words(words: Column) -> Column:
     """Most texts are cleared by the hashes of their windows alone. In the others the words are compared."""
     starts = F.sequence(F.lit(0), F.size(words) - REPEAT_WINDOW)
-    hashes = F.transform(starts, lambda start: F.xxhash64(*(words[start + step] for step in range(REPEAT_WINDOW))))
+    hashes = F.transform(starts, lambda start: F.xxhash64(*_run(words, start)))
 
     def window(start: Column) -> Column:
-        return F.struct(F.concat_ws(" ", F.slice(words, start + 1, REPEAT_WINDOW)).alias("words"), start.alias("start"))
+        return F.struct(F.concat_ws(" ", *_run(words, start)).alias("words"), start.alias("start"))
 
     def repeated_starts(ordered: Column) -> Column:
         def equals_a_neighbour(entry: Column, place: Column) -> Column:
@@ -72,6 +72,11 @@ def _repeated_words(words: Column) -> Column:
     )
 
 
+def _run(words: Column, start: Column) -> list[Column]:
+    """The words of one window. ``slice`` would copy the whole text for each, which takes quadratic time."""
+    return [words[start + step] for step in range(REPEAT_WINDOW)]
+
+
 def _with(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)``, with ``value`` computed once however often ``use`` refers to it."""
     return F.transform(F.array(value), use)[0]

@@ -37,6 +37,12 @@ def test_odd_and_long_texts_are_counted_as_sql_counts_them(spark):
     assert rows_of(judged.select(*columns)) == expected
 
 
+def test_a_very_long_text_with_repeats_is_counted_whole(spark):
+    words = [f"w{number}" for number in range(400_000)]
+    row = with_measures(documents(spark, [" ".join(words + words[:7])])).first()
+    assert (row.n_words, row.n_repeat_words) == (400_007, 14)
+
+
 def test_the_supplied_documents_are_counted_as_sql_counts_them_and_good_ones_stay(spark, supplied, plans_of):
     result = queries.quality_rules(spark, supplied)
     columns, expected = in_duckdb(sql.QUALITY_COUNTS, spark.read.parquet(f"{supplied}/documents.parquet"))
