@@ -51,7 +51,9 @@ def add_author_versions(draft: Draft, records: DataFrame, stored: StoredPart) ->
 
 
 def add_author_versions_and_links(draft: Draft, records: DataFrame, stored: StoredPart) -> Changes:
-    history = extend_history(records, stored)
+    history, _ = concurrently(
+        records.sparkSession, partial(extend_history, records, stored), lambda: stored[BRIDGE_WORK_AUTHORS.name]
+    )
     versions, linked = concurrently(
         records.sparkSession,
         lambda: _upsert(draft, DIM_AUTHORS, history.revisions(), stored),
