@@ -22,14 +22,17 @@ from bibliomart.llm.arrays import changes, offsets_of, owners, ranges, struct_li
 from bibliomart.llm.batches import annotate, map_slices, per_shard, unused_name
 from bibliomart.llm.dedup.anchors import Cutter
 from bibliomart.llm.dedup.windows import RepeatFinder, Shard
+from bibliomart.operators.frames import union_all
 from bibliomart.operators.joins import lookup
 from bibliomart.scratch import discard, materialize, materialize_observed
 from bibliomart.session import overridden
 
 SHARD_SYMBOLS = 1 << 19
 
-# A home is a part of a text as long as this many windows, which bounds what it attracts.
+# A home is a part of a text as long as this many windows. It is halved each time that an anchor's variants double
+# beyond the second number, so that all homes attract a similar load.
 HOME_WINDOWS = 6
+HOME_VARIANTS = 4
 
 # Few enough that the working arrays of a batch stay in the processor's cache.
 _SLICE_BYTES = 1 << 17
@@ -68,11 +71,7 @@ def with_repeats(
     identity = [F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)), F.xxhash64(content)]
     texts = docs.select(*identity, identity[0], F.lit(1).cast("long"), content).toDF(*_TEXT, *_HOLDERS, "content")
     with overridden(docs.sparkSession, _FREE_SHUFFLES):
-        runs, tables = _repeated_windows(texts, finder, finder.spans)
-        due = runs.where(~F.col("text_id").eqNullSafe(F.col("spared")))
-        in_order = F.sort_array(F.collect_set(F.struct("start", "stop")))
-        cuts = materialize(due.groupBy(*_TEXT).agg(in_order.alias("runs")))
-    discard(*tables)
+        cuts = _repeated_windows(texts, finder, finder.spans, _listed_per_document)
 
     text_id, text_hash, listed = (unused_name(docs, name) for name in cuts.columns)
     keyed = docs.withColumns({text_id: identity[0], text_hash: identity[1]})
@@ -80,8 +79,10 @@ def with_repeats(
     return annotate(joined, function, [content, F.col(listed)], schema).drop(text_id, text_hash, listed)
 
 
-def _repeated_windows(texts: DataFrame, finder: RepeatFinder, spans: Sequence[int]) -> tuple[DataFrame, list]:
-    """The runs of repeated windows in each text, and the intermediate tables that they are read from.
+def _repeated_windows(
+    texts: DataFrame, finder: RepeatFinder, spans: Sequence[int], gather: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """A stored table of what ``gather`` makes of the runs of repeated windows in each text.
 
     A run does not hold for the document whose id is ``spared``.
     """
@@ -98,16 +99,18 @@ def _repeated_windows(texts: DataFrame, finder: RepeatFinder, spans: Sequence[in
 
     shards = math.ceil(seen["symbols"] / SHARD_SYMBOLS)
     found = per_shard(stretches.where(~crowded), ["home"], shards, partial(_search, finder), _RUNS)
-    tables = [passages, stretches]
+    finer = []
     if seen["crowded"]:
         alone = stretches.where(crowded).select("earliest", "content", F.inline("variants"))
         as_texts = alone.select(*_VARIANT, *_HOLDERS, "content").toDF(*texts.columns)
-        finer, finer_tables = _repeated_windows(as_texts, finder, spans[1:])
-        found, tables = found.union(_joined_up(finer)), tables + finer_tables
+        finer.append(_repeated_windows(as_texts, finder, spans[1:], _joined_up))
 
-    placed = lookup(passages.select(*_VARIANT, *_TEXT, F.col("start").alias("offset")), found, _VARIANT)
+    places = passages.select(*_VARIANT, *_TEXT, F.col("start").alias("offset"))
     shifted = ((F.col(end) + F.col("offset")).alias(end) for end in ("start", "stop"))
-    return placed.select(*_TEXT, *shifted, "spared"), tables
+    runs = lookup(places, union_all([found, *finer]), _VARIANT).select(*_TEXT, *shifted, "spared")
+    gathered = materialize(gather(runs))
+    discard(passages, stretches, *finer)
+    return gathered
 
 
 def _shared_passages(texts: DataFrame, finder: RepeatFinder, span: int) -> DataFrame:
@@ -138,7 +141,9 @@ def _variants(passages: DataFrame) -> DataFrame:
 def _with_homes(variants: DataFrame, home_symbols: int, most_per_anchor: float) -> DataFrame:
     """Add the ``home`` of each variant's anchor, and whether the anchor is too ``crowded`` to go there."""
     anchors = variants.groupBy("anchor").agg(F.min("place").alias("first"), F.count("*").alias("variants"))
-    home = F.xxhash64("first.text_id", "first.text_hash", F.floor(F.col("first.start") / home_symbols))
+    halvings = F.ceil(F.log2(F.greatest(F.col("variants") / HOME_VARIANTS, F.lit(1.0))))
+    part = F.floor(F.col("first.start") * 2**halvings / home_symbols)
+    home = F.xxhash64("first.text_id", "first.text_hash", halvings, part)
     homes = anchors.select("anchor", home.alias("home"), (F.col("variants") > most_per_anchor).alias("crowded"))
     return lookup(variants, homes, "anchor").select(*_VARIANT, "copies", "home", "crowded", "place.*")
 
@@ -191,7 +196,12 @@ def _joined_up(runs: DataFrame) -> DataFrame:
     opens = ~F.lag("stop").over(in_order).eqNullSafe(F.col("start"))
     numbered = runs.withColumn("opens", opens).withColumn("run", F.count_if("opens").over(in_order))
     merged = numbered.groupBy(*_TEXT, "spared", "run").agg(F.min("start").alias("start"), F.max("stop").alias("stop"))
-    return merged.select(*runs.columns)
+    return merged.drop("run").withColumnsRenamed(dict(zip(_TEXT, _VARIANT, strict=True)))
+
+
+def _listed_per_document(runs: DataFrame) -> DataFrame:
+    due = runs.where(~F.col("text_id").eqNullSafe(F.col("spared")))
+    return due.groupBy(*_TEXT).agg(F.sort_array(F.collect_set(F.struct("start", "stop"))).alias("runs"))
 
 
 def _fields(lists: pa.Array) -> list[np.ndarray]:
