@@ -1,6 +1,7 @@
 """Encoding and decoding, against the tokenizers library."""
 
 import os
+import random
 from hashlib import sha256
 from pathlib import Path
 
@@ -46,6 +47,13 @@ def test_any_ids_are_decoded_as_the_library_does(lists):
     assert decoded == [LIBRARY.decode(ids, skip_special_tokens=False) for ids in lists]
 
 
+@pytest.mark.parametrize("alphabet", ["aaabe", "-=.*_"])
+def test_long_runs_within_one_fragment_are_merged_as_the_library_does(alphabet):
+    chance = random.Random(0)
+    text = "".join(chance.choice(alphabet) * chance.choice([1, 2, 3, 50, 129, 300, 701]) for _ in range(300))
+    assert encode_texts(VOCABULARY, pa.array([text])).to_pylist() == [library_ids(text)]
+
+
 def test_a_word_is_cut_between_bytes_that_no_token_joins():
     assert not VOCABULARY.joinable[ord("q"), ord("Z")]
     assert fragment_offsets(*flatten(pa.array(["IraqZone then"])), VOCABULARY).tolist() == [0, 4, 8, 13]
