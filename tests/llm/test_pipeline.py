@@ -13,15 +13,17 @@ PASSAGE, ITEM = prose(100, 90), prose(101, 30)
 
 
 def write_corpus(spark, folder, texts: dict) -> str:
+    """Some languages and all sources are null, the third row comes twice, and a column has a clashing name."""
     rows = [(doc_id, text, "xx" if doc_id % 5 else None, None, len(text or "")) for doc_id, text in texts.items()]
-    docs = literal_table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")
+    repeated = [*rows, *rows[2:3]]
+    docs = literal_table(spark, repeated, "doc_id long, text string, lang string, source string, n_chars long")
     docs.withColumn("score", F.lit("mine")).write.parquet(f"{folder}/documents.parquet")
     literal_table(spark, [(0, ITEM)], "item_id long, text string").write.parquet(f"{folder}/benchmark.parquet")
     return str(folder)
 
 
 def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path):
-    clean = {n: prose(n, 400) for n in range(8)}
+    clean = {n: prose(n, 400) for n in range(8)} | {9: prose(9, 100_000)}
     faulty = {
         10: None,
         11: "1 2 3",
@@ -37,9 +39,9 @@ def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path):
     for name, stage in corpus_pipeline.STAGES:
         kept = materialize(stage(spark, docs, folder))
         assert name == "bpe_encoding" or kept.dtypes == docs.dtypes
-        dropped.append(by_id(docs).keys() - by_id(kept).keys())
+        dropped.append({doc_id for (doc_id,) in docs.select("doc_id").exceptAll(kept.select("doc_id")).collect()})
         docs = kept
-    assert dropped == [{10, 11}, {12, 13}, {16}, {17}, set()]
+    assert dropped == [{10, 11}, {2, 12, 13}, {16}, {17}, set()]
 
     expected = clean | {14: f"{prose(14, 200)}<>", 15: f"[]{prose(15, 200)}"}
     for doc_id, row in by_id(decode(docs, load_vocabulary())).items():
