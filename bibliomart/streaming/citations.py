@@ -27,7 +27,7 @@ CITATIONS = TableSpec("citations", {**PENDING.columns, "resolved_at": "timestamp
 
 
 def start_resolve_citations(records: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
-    """Keep ``citations`` current, and in ``pending`` those that wait for their target.
+    """Keep ``citations`` current, and in ``pending`` every listing of one that waits for its target.
 
     The accepted ``records`` may come in any order: one fetched earlier corrects the times already published.
     """
@@ -51,7 +51,7 @@ def _resolve(store: TableStore, increment: DataFrame, _number: int) -> None:
 
     # Only a work that came before can list a citation again, and only an earlier arrival changes other ones.
     again = arrivals.where(F.col("arrives") & ~is_new).select(F.col("cited_work_id").alias("citing_work_id"))
-    concerned = [again, *[arrivals.where(is_earlier).select("cited_work_id")] * bool(seen["earlier"])]
+    concerned = [again, arrivals.where(is_earlier).select("cited_work_id")] if seen["earlier"] else [again]
     released, published = concurrently(
         store.spark,
         lambda: materialize(draft.base.matching(PENDING.name, arrivals.where(is_new).select("cited_work_id"))),
@@ -60,7 +60,8 @@ def _resolve(store: TableStore, increment: DataFrame, _number: int) -> None:
 
     def note_arrivals() -> None:
         draft.append(ARRIVALS, arrivals.where(is_new | is_earlier))
-        draft.remove(ARRIVALS, arrivals.where(is_earlier))
+        if seen["earlier"]:
+            draft.remove(ARRIVALS, arrivals.where(is_earlier))
 
     def keep_waiting() -> None:
         waiting = listed.join(targets, "cited_work_id", "left_anti")
