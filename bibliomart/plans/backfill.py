@@ -83,19 +83,21 @@ def complete_after_load(store: TableStore, loaded: DataFrame, id_prefix: str = I
 
 
 def _open_citations(records: DataFrame, base: Snapshot, number: int) -> DataFrame:
-    """The waiting and the newly listed citations, each with its first listing.
+    """The citations from or to the works of ``records`` that are listed or waiting, each with its first listing.
 
     ``resolved_load`` is null unless the target is stored. A citation is ``missing`` if its citing work is stored
     and the bridge lacks it.
     """
+    arrivals = records.groupBy("work_id").agg(F.min("batch_id").alias("resolved_batch_id"))
     listed = page_edges(records).select(*EDGE, F.lit(number), "batch_id").toDF(*_LISTING)
-    edges = first_rows(union_all([base.located(PENDING_CITATIONS.name), listed]), EDGE, list(_LISTING)[2:])
+    waiting = (base.matching(PENDING_CITATIONS.name, records.select(F.col("work_id").alias(end))) for end in EDGE)
+    edges = materialize(first_rows(union_all([*waiting, listed]), EDGE, ["listed_load", "listed_batch_id"]))
 
-    works = base[FACT_WORKS.name].select("work_id", F.lit(number).alias("resolved_load"))
-    arrivals = records.groupBy("work_id").agg(F.min("batch_id").alias("resolved_batch_id"))
+    ends = base.matching(FACT_WORKS.name, edges.select(F.explode(F.array(*EDGE)).alias("work_id")))
+    works = materialize(ends.select("work_id", F.lit(number).alias("resolved_load")))
     targets = works.join(arrivals, "work_id", "left").withColumnRenamed("work_id", "cited_work_id")
-    held = base[BRIDGE_WORK_CITATIONS.name].distinct().withColumn("held", F.lit(True))
+    held = base.matching(BRIDGE_WORK_CITATIONS.name, edges.select("citing_work_id")).groupBy(*EDGE).count()
     citers = works.toDF("citing_work_id", "citing_load")
     marked = lookup(edges.join(held, EDGE, "left"), citers, "citing_work_id", "left")
-    missing = F.isnull("held") & F.isnotnull("citing_load")
+    missing = F.isnull("count") & F.isnotnull("citing_load")
     return lookup(marked.select(*edges.columns, missing.alias("missing")), targets, "cited_work_id", "left")
