@@ -37,8 +37,12 @@ HOME_VARIANTS = 4
 # Few enough that the working arrays of a batch stay in the processor's cache.
 _SLICE_BYTES = 1 << 17
 
-# Every step ends in a written table, so its shuffle files can go at once.
-_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    # Every step ends in a written table, so its shuffle files can go at once.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # A batch is held several times over outside the heap, and the tasks work on far smaller slices anyway.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 _LAST_ID = (1 << 63) - 1
 _TEXT = ["text_id", "text_hash"]
@@ -70,7 +74,7 @@ def with_repeats(
     content = F.coalesce(F.col(text_column).cast("binary"), F.lit(b""))
     identity = [F.coalesce(F.col(id_column).cast("long"), F.lit(_LAST_ID)), F.xxhash64(content)]
     texts = docs.select(*identity, identity[0], F.lit(1).cast("long"), content).toDF(*_TEXT, *_HOLDERS, "content")
-    with overridden(docs.sparkSession, _FREE_SHUFFLES):
+    with overridden(docs.sparkSession, _SETTINGS):
         cuts = _repeated_windows(texts, finder, finder.spans, _listed_per_document)
 
     text_id, text_hash, listed = (unused_name(docs, name) for name in cuts.columns)
