@@ -73,7 +73,7 @@ def _repeated_words(words: Column) -> Column:
 
 
 def _run(words: Column, start: Column) -> list[Column]:
-    """The words of one window. ``slice`` would copy the whole text for each, which takes quadratic time."""
+    """The words of the window that begins at ``start``."""
     return [words[start + step] for step in range(REPEAT_WINDOW)]
 
 
