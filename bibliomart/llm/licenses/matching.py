@@ -1,6 +1,9 @@
 """The cosine of sparse TF-IDF vectors, as a join on their terms."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Iterable
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from bibliomart.operators.numbering import with_row_number
@@ -10,10 +13,23 @@ from bibliomart.session import shuffle_partitions
 # An index of this many postings takes some tens of megabytes. A larger one is joined by a shuffle.
 MAX_BROADCAST_POSTINGS = 1_000_000
 
+# The most terms that go into a query plan. With templates that have more, every passage is compared.
+MAX_SCREEN_TERMS = 250_000
+
+# Similarities are rounded, so one that falls short by less than this may still count.
+_ROUNDING = 1e-6
+
 # The number under which a passage's product with itself is summed beside those with the templates.
 _ITSELF = 0
 
 
+class Screen(NamedTuple):
+    """Two tests of a text that need no shuffle: whether it may match a template, and whether a part of it may."""
+
+    may_match: Callable[[Column], Column]
+    may_contain: Callable[[Column], Column]
+
+
 def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """For each distinct ``passage`` with a ``text``, the ``license`` of the most similar of the ``templates``.
 
@@ -46,6 +62,64 @@ def closest_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     )
 
 
+def similarity_screen(templates: DataFrame, min_similarity: float) -> Screen:
+    """The tests that every text passes whose cosine with a template reaches ``min_similarity``.
+
+    Such a text has a key word. Besides, a cosine is at most the share of the text's length that lies in terms which
+    the templates know. No term is rarer than an unknown one, so equal rarities only raise that share. So does counting
+    each unknown term once, and spreading the known ones evenly, since the square of a damped frequency is concave.
+    """
+    least_share = max(min_similarity - _ROUNDING, 0) ** 2
+    listed = _key_words(templates, least_share).limit(MAX_SCREEN_TERMS + 1).collect()
+    if len(listed) > MAX_SCREEN_TERMS:
+        return Screen(F.isnotnull, F.isnotnull)
+    is_known, is_key = _is_among(row.term for row in listed), _is_among(row.key for row in listed if row.key)
+
+    def has_key(words: Column) -> Column:
+        return F.call_function("exists", words, is_key)
+
+    def is_enough(terms: Column, known: Column) -> Column:
+        kinds = F.size(F.array_distinct(known))
+        shared = kinds * (1 + F.ln(F.size(known) / kinds)) ** 2
+        unknown = F.size(F.array_distinct(terms)) - kinds
+        return F.when(F.size(known) > 0, shared * (1 - least_share) >= unknown * least_share).otherwise(False)
+
+    def has_enough(terms: Column) -> Column:
+        return _holds(F.call_function("filter", terms, is_known), lambda known: is_enough(terms, known))
+
+    def may_match(text: Column) -> Column:
+        return _holds(_words(text), lambda words: has_key(words) & _holds(_terms(words), has_enough))
+
+    return Screen(may_match, lambda text: has_key(_words(text)))
+
+
+def _key_words(templates: DataFrame, least_share: float) -> DataFrame:
+    """Each ``term``, with one of its words as ``key`` unless every template can spare it.
+
+    The terms without a key make up less than ``least_share`` of any template's squared length, so a text without a
+    key word cannot be similar enough. That holds in any order; sparing short and common words first rules out most.
+    """
+    licenses = templates.select("license").distinct().count()
+    named = templates.select("license", "text").distinct().withColumn("template", F.sha2("text", 256))
+    vectors = materialize(_template_vectors(named, licenses))
+    ranks = vectors.selectExpr("term AS word", "rarity * length(term) AS rank").distinct()
+    ranked = vectors.withColumn("word", F.explode(F.split("term", " "))).join(ranks, "word")
+    led = ranked.groupBy("template", "license", "term", "weight").agg(F.max(F.struct("rank", "word")).alias("lead"))
+    squares, template = F.sum(F.col("weight") ** 2), Window.partitionBy("template", "license")
+    is_needed = squares.over(template.orderBy("lead")) >= least_share * squares.over(template)
+    return led.withColumn("key", F.when(is_needed, F.col("lead.word"))).groupBy("term").agg(F.max("key").alias("key"))
+
+
+def _is_among(terms: Iterable[str]) -> Column:
+    """A SQL lambda. Terms hold only letters, digits, dots and spaces, so they need no escaping."""
+    return F.expr("term -> term IN ('{}')".format("', '".join(sorted(set(terms)))))
+
+
+def _holds(value: Column, test: Callable[[Column], Column]) -> Column:
+    """``test(value)``, with the value computed once however often the test reads it."""
+    return F.exists(F.array(value), test)
+
+
 def _template_vectors(templates: DataFrame, licenses: int) -> DataFrame:
     """The ``weight`` of each ``term`` of each ``template``, and the term's ``rarity``."""
     terms = _term_frequencies(templates, "template", "license")
@@ -62,10 +136,19 @@ def _inverted_index(vectors: DataFrame, norms: DataFrame) -> DataFrame:
 
 
 def _term_frequencies(texts: DataFrame, *key: str) -> DataFrame:
-    """The damped ``frequency`` of each word and pair of words. Version numbers are words, and 2.0 is 2."""
-    plain = F.regexp_replace(F.replace(F.lower("text"), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
-    words = F.col("words")
-    pairs = F.array_compact(F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
-    split = texts.select(*key, F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0).alias("words"))
-    terms = split.select(*key, F.explode(F.concat(words, pairs)).alias("term"))
+    """The damped ``frequency`` of each ``term``."""
+    split = texts.select(*key, _words(F.col("text")).alias("words"))
+    terms = split.select(*key, F.explode(_terms(F.col("words"))).alias("term"))
     return terms.groupBy(*key, "term").agg((1 + F.ln(F.count("*"))).alias("frequency"))
+
+
+def _words(text: Column) -> Column:
+    """Version numbers are words, and 2.0 is 2."""
+    plain = F.regexp_replace(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), r"(?<=\d)\.0\b", "")
+    return F.regexp_extract_all(plain, F.lit(r"\p{L}+|\d+(?:\.\d+)?"), 0)
+
+
+def _terms(words: Column) -> Column:
+    """Each word and each pair of words."""
+    pairs = F.array_compact(F.transform(words, lambda word, at: F.concat(word, F.lit(" "), F.get(words, at + 1))))
+    return F.concat(words, pairs)

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from bibliomart.llm.batches import text_of
-from bibliomart.llm.licenses.matching import closest_templates
+from bibliomart.llm.licenses.matching import Screen, closest_templates, similarity_screen
 from bibliomart.llm.licenses.templates import RIGHTS_RESERVED, builtin_templates
 from bibliomart.operators.joins import lookup
 from bibliomart.scratch import materialize
@@ -20,7 +20,7 @@ UNRECOGNISED = "NOASSERTION"
 
 LICENSE_FILE = r"(?i)(^|/)((un)?licen[cs]e|copying)([-_][^/]*|\.(txt|md|rst|lesser|lib))?$"
 
-# Only a paragraph with one of these words can be part of a notice.
+# Words that mark a text as legal. They do not decide whether it is compared with the templates.
 _LEGAL_WORD = r"(?i)licen[cs]|copyright|rights|permission|warrant|redistribut|public\W+domain|cc0"
 
 # A paragraph ends at a line without letters or digits. A line too long to be wrapped text is one by itself.
@@ -51,7 +51,7 @@ def scan_licenses(
     """
     templates = builtin_templates(files.sparkSession) if templates is None else templates.dropna(subset="license")
     named = files.select(id_column, path_column, text_of(text_column)).toDF("id", "path", "text")
-    scanned = materialize(_with_passages(named))
+    scanned = materialize(_with_passages(named, similarity_screen(templates, min_similarity)))
 
     own = lookup(scanned.drop("passages"), _recognised(scanned, templates, min_similarity), "notice", "left")
     stated = F.coalesce("license", F.when(F.col("is_license_file"), UNRECOGNISED))
@@ -66,35 +66,49 @@ def scan_licenses(
     return resolved.select(F.col("id").alias(id_column), "path", *details, origin.alias("origin"))
 
 
-def _with_passages(files: DataFrame) -> DataFrame:
+def _with_passages(files: DataFrame, screen: Screen) -> DataFrame:
     """Replace each text by the ``passages`` that may state a licence, and their digest, the ``notice``.
 
-    These are its legal paragraphs together and one by one, their sentences and lines, and the whole of a licence file.
+    These are first the whole of a licence file, then all paragraphs, sentences and lines that may match a
+    template. As a notice can span paragraphs, those that may match are also taken together, as are the legal ones.
     """
     text, is_license_file = F.col("text"), F.coalesce(F.col("path").rlike(LICENSE_FILE), F.lit(False))
     paragraphs = F.split(F.regexp_replace(text, _LONG_LINE, "\n$0\n"), _PARAGRAPH_END)
-    header = F.when(text.rlike(_LEGAL_WORD), F.array_join(_legal(paragraphs), "\n\n"))
-    marked = files.withColumns({"is_license_file": is_license_file, "header": header})
-
-    parts = (F.split("header", end) for end in (r"\n\n", rf"\n\n|{_SENTENCE_END}", rf"\n|{_SENTENCE_END}"))
-    passages = F.array_distinct(_legal(F.concat(F.array("header", F.when(F.col("is_license_file"), text)), *parts)))
+    marked = files.withColumns({"is_license_file": is_license_file, "paragraphs": paragraphs})
+    marked = marked.withColumn("possible", F.filter("paragraphs", screen.may_contain))
+    marked = marked.withColumn("likely", F.filter("possible", screen.may_match))
+
+    parts = (F.split(_together("possible"), rf"{end}|{_SENTENCE_END}") for end in (r"\n\n", r"\n"))
+    legal = _together(F.filter("paragraphs", lambda paragraph: paragraph.rlike(_LEGAL_WORD)))
+    others = F.filter(F.array_except(F.concat(F.array(legal), *parts), "possible"), screen.may_match)
+    wholes = F.array(F.when(F.col("is_license_file"), text), F.when(F.size("likely") > 1, _together("likely")))
+    passages = F.array_distinct(F.concat(F.array_compact(wholes), "likely", others))
     split = marked.select("id", "path", "is_license_file", passages.alias("passages"))
-    return split.withColumn("notice", F.unhex(F.sha2(F.array_join("passages", "\0"), 256)))
+    digest = F.unhex(F.sha2(F.concat_ws("\0", F.col("is_license_file").cast("string"), "passages"), 256))
+    return split.withColumn("notice", F.when(F.size("passages") > 0, digest))
 
 
-def _legal(parts: Column) -> Column:
-    return F.filter(parts, lambda part: part.rlike(_LEGAL_WORD))
+def _together(paragraphs: Column | str) -> Column:
+    return F.array_join(paragraphs, "\n\n")
 
 
 def _recognised(scanned: DataFrame, templates: DataFrame, min_similarity: float) -> DataFrame:
     """For each ``notice``, the match of the passage that has the most evidence among those similar enough.
 
     "All rights reserved" heads many a notice that goes on to grant some, so it counts only where it stands alone.
+    One word, with or without numbers, resembles a short name by chance: "Version 1.0", or the German "Mit". It counts
+    only if it is a legal word, the whole of a template or the whole of a licence file.
     """
-    parts = scanned.select("notice", F.explode("passages").alias("text")).distinct()
-    parts = materialize(parts.withColumn("passage", F.unhex(F.sha2("text", 256))))
+    listed = scanned.select("notice", "is_license_file", F.posexplode("passages").alias("place", "text"))
+    is_whole = F.col("is_license_file") & (F.col("place") == 0)
+    parts = listed.select("notice", "text", is_whole.alias("is_whole")).distinct()
+    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"\p{L}+"), 0))
+    is_telling = F.col("is_whole") | F.col("text").rlike(_LEGAL_WORD) | (F.size(words) > 1)
+    parts = materialize(parts.withColumns({"passage": F.unhex(F.sha2("text", 256)), "is_telling": is_telling}))
     matches = closest_templates(parts.select("passage", "text").distinct(), templates)
-    matched = lookup(parts.select("notice", "passage"), matches.where(F.col("similarity") >= min_similarity), "passage")
+    similar = matches.where(F.col("similarity") >= min_similarity)
+    matched = lookup(parts.select("notice", "passage", "is_telling"), similar, "passage")
+    matched = matched.where(F.col("is_telling") | (F.col("similarity") == 1))
     grants = (F.col("license") != RIGHTS_RESERVED).alias("grants")
     best = matched.groupBy("notice").agg(F.max(F.struct(grants, "evidence", "license", "similarity")).alias("best"))
     return materialize(best.select("notice", "best.*").drop("grants"))

@@ -1,6 +1,7 @@
 """Recognising licences and handing them down a made-up source tree."""
 
 import math
+import random
 import re
 import textwrap
 from collections import Counter
@@ -9,9 +10,10 @@ from itertools import pairwise
 import pytest
 from pyspark.sql import functions as F
 
+from bibliomart.llm.licenses import matching
 from bibliomart.llm.licenses.matching import closest_templates
 from bibliomart.llm.licenses.scan import scan_licenses
-from bibliomart.llm.licenses.templates import NOTICES, read_templates
+from bibliomart.llm.licenses.templates import NOTICES, builtin_templates, read_templates
 from bibliomart.operators.frames import literal_table
 from tests.comparing import assert_scalable
 from tests.llm.corpora import by_id, prose
@@ -56,6 +58,50 @@ def test_notices_are_recognised_and_the_nearest_licence_file_is_inherited(spark,
     assert not re.search("Python|Pandas|Arrow", plans)
 
 
+def test_every_builtin_wording_is_recognised_and_handed_down(spark):
+    files = {"LICENSE": (NOTICES["MIT"], "MIT", "file")}
+    for number, (key, text) in enumerate(builtin_templates(spark).collect()):
+        files[f"{number}.txt"] = files[f"{number}/LICENSE"] = (text, key, "file")
+        files[f"{number}.md"] = (f"{prose(number, 80)}\n\n{text}\n\n{prose(number + 1, 80)}", key, "file")
+        files[f"{number}/x.c"] = ("int x;", key, "directory")
+    result = scan_licenses(literal_table(spark, [(None, path, file[0]) for path, file in files.items()], FILES))
+    found = {row.path: (row.license, row.origin) for row in result.collect()}
+    assert found == {path: file[1:] for path, file in files.items()}
+
+
+def test_a_lone_word_is_not_taken_for_a_licence_by_chance(spark):
+    stated = dict.fromkeys(["MIT", "Kalo. Mit. Senpa.", "2.1. Getting started", 'version = "1.0"', "29 June 2007"])
+    stated |= {"GPL-3.0": "GPL-3.0", "CC0": "CC0-1.0"}
+    files = [*((f"{n}.txt", text, key) for n, (text, key) in enumerate(stated.items())), ("lib/LICENSE", "MIT", "MIT")]
+    result = scan_licenses(literal_table(spark, [(None, path, text) for path, text, _ in files], FILES))
+    assert {row.path: row.license for row in result.collect()} == {path: key for path, _, key in files}
+
+
+@pytest.mark.parametrize("too_many_terms", [False, True])
+def test_own_templates_need_no_legal_word(spark, monkeypatch, too_many_terms):
+    if too_many_terms:
+        monkeypatch.setattr(matching, "MAX_SCREEN_TERMS", 3)
+    # The licence is made up for the test. None of its paragraphs is similar enough by itself.
+    wording = "\n\n".join(prose(number, 12) for number in range(8))
+    templates = literal_table(spark, [("Own", wording)], "license string, text string")
+    files = literal_table(spark, [(1, "a.c", f"{wording}\n\nint x;"), (2, "b.c", "int x;")], FILES)
+    assert {row.doc_id: row.license for row in scan_licenses(files, templates).collect()} == {1: "Own", 2: None}
+
+
+def test_the_screen_passes_every_passage_that_is_similar_enough(spark):
+    templates, dice, texts = builtin_templates(spark), random.Random(1), []
+    # Wordings that are cut, repeated and diluted, made up for the test.
+    for number, row in enumerate(sorted(templates.collect()) * 4):
+        words = row.text.split()[dice.randrange(3) :] * dice.choice([1, 1, 2, 3, 40])
+        texts.append(" ".join([*words, *prose(number, 60).split()[: dice.choice([0, 2, 8, 20, 60])]]))
+    passages = literal_table(spark, list(enumerate(texts)), "passage long, text string")
+    closest = closest_templates(passages, templates).collect()
+    for least in (0.3, 0.55, 0.9, 1.0):
+        screen, text = matching.similarity_screen(templates, least), F.col("text")
+        passed = set(by_id(passages.where(screen.may_contain(text) & screen.may_match(text)), "passage"))
+        assert set() < {row.passage for row in closest if row.similarity >= least} <= passed < set(range(len(texts)))
+
+
 def test_similarity_is_the_cosine_of_dense_vectors(spark, tmp_path):
     templates = {f"L{n}": prose(n, 30, "abc") for n in range(4)}
     passages = {n: prose(n, 12, "abcd") for n in range(2, 12)}
