@@ -5,6 +5,7 @@ and Manber, 1992), so an exact search for the pieces misses no match. Only the s
 compared with its item, by bit-parallel edit distance (Myers, 1999). The corpus is scanned, never shuffled.
 """
 
+import logging
 from collections import defaultdict
 from collections.abc import Iterable, Iterator, Sequence
 from itertools import pairwise
@@ -22,8 +23,9 @@ from bibliomart.operators.frames import union_all
 from bibliomart.operators.numbering import with_running_total
 from bibliomart.scratch import discard, materialize, materialize_observed
 
+log = logging.getLogger(__name__)
+
 ERROR_RATE = 0.2
-MIN_ITEM_WORDS = 5
 
 # The tasks get the benchmark in blocks of this size plus one item, and the corpus is scanned once per block.
 BLOCK_BYTES = 4 << 20
@@ -36,7 +38,7 @@ def find_contamination(
     docs: DataFrame,
     benchmark: DataFrame,
     error_rate: float = ERROR_RATE,
-    min_item_words: int = MIN_ITEM_WORDS,
+    min_item_words: int = 1,
     id_column: str = "doc_id",
     text_column: str = "text",
     block_bytes: int = BLOCK_BYTES,
@@ -47,8 +49,10 @@ def find_contamination(
     part of the document. ``distance`` is the fewest edits, and ``last_word`` the number of the word where the
     first such part ends. Words are runs of letters and digits in any case; a Chinese or Japanese character is one.
 
-    Items of fewer than ``min_item_words`` words, null ones included, occur by chance and are ignored. A null
-    text contains nothing, and a text of any length is searched whole. A repeated item counts once; a repeated
+    An item too short to be allowed an edit is searched as one exact piece. Only items without words, null ones
+    included, and those under a ``min_item_words`` that the caller sets are left out, with a warning that counts them.
+
+    A null text contains nothing, and a text of any length is searched whole. A repeated item counts once; a repeated
     document is reported twice. Null ids are reported as they are, and other columns are ignored. If either
     table is empty, so is the result.
     """
@@ -61,11 +65,15 @@ def find_contamination(
 
     texts = docs.select(F.col(id_column).alias("id"), text_of(text_column).alias("text"))
     schema, found = _MATCHES.format(items.schema["item_id"].dataType.simpleString()), []
+    left_out = 0
     for number in sorted(seen["blocks"]) or [0]:
         held = items.where(F.col("block") == number).toArrow()
         matcher = ItemMatcher(held["item_id"].to_pylist(), held["text"].combine_chunks(), error_rate, min_item_words)
+        left_out += matcher.left_out
         matched = annotate(texts, lambda batch, matcher=matcher: [matcher.matches(batch)], [F.col("text")], schema)
         found.append(materialize(matched.select(F.col("id").alias(id_column), F.inline("matches"))))
+    if left_out:
+        log.warning("%d benchmark items of fewer than %d words were not searched", left_out, max(min_item_words, 1))
     discard(items)
     return union_all(found)
 
@@ -80,10 +88,12 @@ class ItemMatcher:
     """Searches texts for one block of items."""
 
     def __init__(self, ids: Sequence, texts: pa.Array, error_rate: float, min_words: int):
-        ids_by_words = defaultdict(dict)
+        ids_by_words, self.left_out = defaultdict(dict), 0
         for item_id, line in zip(ids, _lines(_plain_words(texts)), strict=True):
             if len(words := _words(line)) >= max(min_words, 1):
                 ids_by_words[tuple(words)][item_id] = None
+            else:
+                self.left_out += 1
         self._items = [(words, int(error_rate * len(words) + 1e-9), list(ids)) for words, ids in ids_by_words.items()]
         self._automaton = None
 

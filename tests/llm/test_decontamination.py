@@ -63,8 +63,17 @@ def test_edited_items_are_found_in_odd_rows(spark, block_bytes):
     benchmark = literal_table(spark, items, BENCHMARK)
     found = find_contamination(docs, benchmark, block_bytes=block_bytes)
     expected = [(None, None, 0, 30, 29), (10, 1, 0, 20, 100_019), *[(11, 1, 4, 20, 20)] * 2, (13, 5, 1, 8, 9)]
-    assert rows_of(found) == expected
-    assert rows_of(decontaminate(docs, benchmark)) == rows_of(docs.where("doc_id = 12 OR doc_id >= 20"))
+    assert rows_of(found) == [*expected, (23, 4, 0, 1, 0)]
+    clean = docs.where("doc_id = 12 OR (doc_id >= 20 AND doc_id != 23)")
+    assert rows_of(decontaminate(docs, benchmark)) == rows_of(clean)
+
+
+def test_short_items_are_found_verbatim_and_wordless_ones_are_counted(spark, caplog):
+    benchmark = literal_table(spark, [(1, "kalo mitur senpa ri"), (2, "turka lo"), (3, "?!"), (4, None)], BENCHMARK)
+    docs = documents(spark, ["pa Kalo, mitur senpa ri.", "kalo mitur zu ri", "ri turka lo", "turka lomi"])
+    assert rows_of(find_contamination(docs, benchmark)) == [(0, 1, 0, 4, 4), (2, 2, 0, 2, 2)]
+    assert "2 benchmark items" in caplog.text
+    assert set(by_id(decontaminate(docs, benchmark))) == {1, 3}
 
 
 def test_empty_tables_hold_no_leak(spark):
