@@ -1,6 +1,8 @@
 """Suggesting future co-authors from past collaboration."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from math import inf
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bibliomart.analytics.relations import authorships
@@ -8,9 +10,8 @@ from bibliomart.models.evaluation import publish_predictions
 from bibliomart.operators.frames import union_all
 from bibliomart.operators.joins import lookup, matching
 from bibliomart.operators.numbering import with_row_number
-from bibliomart.operators.overlap import weighted_pairs
-from bibliomart.scratch import materialize, temporary_tables
-from bibliomart.session import shuffle_partitions
+from bibliomart.operators.overlap import fellow_lists, unpacked_pairs, weighted_pairs
+from bibliomart.scratch import materialize, materialize_observed, temporary_tables
 from bibliomart.sources.tables import Source, open_tables
 
 _PAIR = ["author_id", "candidate_id"]
@@ -26,23 +27,35 @@ def recommend_collaborators(
     thus counts little by weight, and nothing is sampled. Later works only serve to measure the recall.
     """
     with temporary_tables():
-        bylines = materialize(authorships(open_tables(spark, source), "publication_year"))
-        past = materialize(coauthor_ties(bylines.where(F.col("publication_year") <= last_year)))
-        later = matching(bylines.where(F.col("publication_year") > last_year), past, "author_id")
-        new_partners = coauthor_ties(materialize(later)).join(past, _PAIR, "left_anti")
-        suggestions = _best_introductions(past, limit).select("author_id", "place", "candidate_id")
+        named = materialize(authorships(open_tables(spark, source), "publication_year"))
+        numbers = _author_numbers(named)
+        is_past = (F.col("publication_year") <= last_year).alias("is_past")
+        bylines = materialize(named.join(numbers, "author_id").select("work_id", "author", is_past))
+        earlier = bylines.where("is_past")
+        works = with_row_number(earlier.groupBy("work_id").count(), ["count", "work_id"], "work").drop("count")
+        past, pairs = fellow_lists(earlier.join(works, "work_id"), "author", "work_id", "work")
+        teamed = past.where("spread > 1").select(F.explode("owners").alias("author"))
+        eligible = materialize(matching(bylines.where("NOT is_past"), teamed, "author"))
+        later, later_pairs = fellow_lists(eligible, "author", "work_id")
+        past_works = weighted_pairs(union_all([past, later]), pairs + later_pairs, F.isnotnull("work").cast("int"))
+        new_partners = past_works.where("weight = 0").select("a", "b").toDF(*_PAIR)
+
+        best = materialize(_best_introductions(past, pairs, limit).select("a", "b", "place"))
+        suggestions = best.join(numbers.toDF("candidate_id", "b"), "b").join(numbers.toDF("author_id", "a"), "a")
+        recall = mean_recall(best.toDF(*_PAIR, "place"), new_partners)
         return publish_predictions(
-            "collaborators", suggestions, lambda published: mean_recall(published, new_partners), destination
+            "collaborators", suggestions.select("author_id", "place", "candidate_id"), lambda _: recall, destination
         )
 
 
-def coauthor_ties(bylines: DataFrame) -> DataFrame:
-    """Every ``author_id`` with each co-author as ``candidate_id``, and the ``weight`` of their tie."""
-    shares = bylines.groupBy("work_id").count().where("count > 1").selectExpr("work_id", "1 / (count - 1) AS share")
-    pairs = weighted_pairs(materialize(lookup(bylines, shares, "work_id")), "author_id", "work_id", "share")
+def coauthor_ties(bylines: DataFrame, pairs: int) -> DataFrame:
+    """From the ``fellow_lists`` of works: every author ``a`` with each co-author ``b``, and their tie's ``weight``.
+
+    Each ``work`` has a number that rises with the length of its byline. A tie gets the highest of its works.
+    """
+    ties = weighted_pairs(bylines.where("spread > 1"), pairs, 1 / (F.col("spread") - 1), "work")
     # Equal ties must be equal however their sums were ordered.
-    pairs = pairs.withColumn("weight", F.round("weight", 12))
-    return union_all(pairs.select(*ends, "weight").toDF(*_PAIR, "weight") for ends in ("ab", "ba"))
+    return ties.withColumn("weight", F.round("weight", 12))
 
 
 def mean_recall(suggestions: DataFrame, new_partners: DataFrame) -> DataFrame:
@@ -52,38 +65,54 @@ def mean_recall(suggestions: DataFrame, new_partners: DataFrame) -> DataFrame:
     return recalls.agg(F.count("*").alias("authors_with_new_partners"), F.avg("recall").alias("mean_recall"))
 
 
-def _best_introductions(ties: DataFrame, limit: int) -> DataFrame:
-    """Exactly the best ``limit`` strangers of every author, without pairing up all the co-authors of a hub.
+def _author_numbers(bylines: DataFrame) -> DataFrame:
+    """Each ``author_id`` with a number ``author``, which sorts alike and is much cheaper to shuffle."""
+    numbered = with_row_number(bylines.select("author_id").distinct(), ["author_id"], "author")
+    return numbered.withColumn("author", F.col("author").cast("int"))
+
+
+def _best_introductions(bylines: DataFrame, pairs: int, limit: int) -> DataFrame:
+    """Exactly the best ``limit`` strangers ``b`` of every author ``a``, without pairing up the co-authors of a hub.
 
-    Each co-author first introduces their strongest ties. Further ones are followed only where they could still
-    beat the last of an author's suggestions, and never beyond ``degree + limit``: an author knows at most
-    ``degree`` of them, so by then that co-author alone has introduced ``limit`` better strangers.
+    An author's ties are ranked into tiers that double in size. The strongest ties of their closest co-authors set a
+    bar. Other tiers are opened only where they could still reach it, and never beyond ``degree + limit``: an author
+    knows at most ``degree`` of a co-author's ties, so by then that co-author alone has introduced ``limit`` better
+    strangers. Two ties of the same work never lead to a stranger, so a long byline is not walked in triples.
     """
-    ranked = with_row_number(ties.withColumn("rank", -F.col("weight")), ["author_id", "rank", "candidate_id"], "tie_no")
-    offers = ranked.select("tie_no", "candidate_id", "weight")
-    authors = ranked.groupBy("author_id").agg(F.min("tie_no"), F.count("*"), F.round(F.sum("weight"), 6))
-    authors = materialize(authors.toDF("author_id", "strongest", "degree", "strength"))
-    introducers = authors.withColumnsRenamed({"author_id": "candidate_id", "degree": "offered"})
-    paired = lookup(lookup(ties, authors.select("author_id", "degree"), "author_id"), introducers, "candidate_id")
-    reach, depth = F.col("weight") / F.col("strength"), F.least("offered", F.col("degree") + limit)
-    asked = materialize(paired.select("author_id", "strongest", reach.alias("reach"), depth.alias("depth")))
-
-    def introduced(through: DataFrame, start: int, stop: Column) -> DataFrame:
-        # The rows multiply from here on, so they are spread over more tasks than their size would suggest.
-        spread_out = through.repartition(shuffle_partitions(ties.sparkSession), "author_id", "strongest")
-        numbers = F.sequence(F.col("strongest") + start, F.col("strongest") + stop - 1)
-        paths = lookup(spread_out.select("author_id", "reach", F.explode(numbers).alias("tie_no")), offers, "tie_no")
-        return paths.select(*_PAIR, (F.col("reach") * F.col("weight")).alias("score"))
+    own = Window.partitionBy("a")
+    ranked = coauthor_ties(bylines, pairs).withColumns(
+        {
+            "rank": F.row_number().over(own.orderBy(F.desc("weight"), "b")),
+            "degree": F.count("*").over(own),
+            "strength": F.round(F.sum("weight").over(own), 6),
+        }
+    )
+    tier = F.ceil(F.log2(F.ceil(F.col("rank") / max(limit, 1))))
+    ties, seen = materialize_observed(ranked.withColumn("tier", tier), closest=F.count_if(F.col("tier") == 0))
+    offers = ties.selectExpr("a AS via", "tier", "b", "weight", "strength", "rank", "work")
+    asks = ties.selectExpr(
+        "a", "b AS via", "weight AS tie", "rank AS own_rank", "work AS own_work", f"degree + {limit} AS depth"
+    ).withColumn("is_close", F.col("own_rank") <= limit)
+    leads_on = ~F.col("own_work").eqNullSafe(F.col("work"))
+    score = (F.col("tie") / F.col("strength") * F.col("weight")).alias("score")
+    known = bylines.select(F.explode("owners").alias("a"), "fellows", F.lit(inf).alias("score"))
 
     def best(scored: DataFrame) -> DataFrame:
-        others = scored.where(F.col("author_id") != F.col("candidate_id"))
-        strangers = others.groupBy(*_PAIR).agg(F.max("score").alias("score")).join(ties, _PAIR, "left_anti")
-        best_first = Window.partitionBy("author_id").orderBy(F.desc("score"), "candidate_id")
-        return strangers.withColumn("place", F.row_number().over(best_first)).where(F.col("place") <= limit)
-
-    first = materialize(best(introduced(asked, 0, F.least("depth", F.lit(limit)))))
-    bars = first.where(F.col("place") == limit).select("author_id", F.col("score").alias("bar"))
-    longer = lookup(asked.where(F.col("depth") > limit), bars, "author_id", "left")
-    following = lookup(longer.withColumn("tie_no", F.col("strongest") + limit), offers, "tie_no")
-    promising = following.where(F.col("reach") * F.col("weight") >= F.zeroifnull("bar")).select(*asked.columns)
-    return best(union_all([first.drop("place"), introduced(promising, limit, F.col("depth"))]))
+        lists = union_all([known, scored.select("a", F.array("b").alias("fellows"), "score")])
+        met = unpacked_pairs(lists, pairs + limit * seen["closest"])
+        strangers = met.groupBy("a", "b").agg(F.max("score").alias("score")).where(F.col("score") < inf)
+        place = F.row_number().over(own.orderBy(F.desc("score"), "b"))
+        return strangers.withColumn("place", place).where(F.col("place") <= limit)
+
+    nearest = asks.where(F.col("own_rank") <= limit**2).drop("own_rank").join(offers.where("tier = 0"), "via")
+    first = materialize(best(nearest.where("is_close OR rank = 1").where(leads_on).select("a", "b", score)))
+    bars = first.where(F.col("place") == limit).select("a", F.col("score").alias("bar"))
+    # An introduction is never worth more than the tie to the one who makes it.
+    hopeful = asks.join(bars, "a", "left").fillna(0, ["bar"]).where("tie >= bar")
+    sole_work = F.when(F.min("work") == F.max("work"), F.min("work")).alias("work")
+    tiers = offers.groupBy("via", "tier", "strength")
+    leaders = tiers.agg(F.max("weight").alias("weight"), F.min("rank").alias("rank"), sole_work)
+    counts = leads_on & (score >= F.col("bar")) & (F.col("rank") <= F.col("depth"))
+    opened = lookup(hopeful, leaders, "via").where(counts & ~(F.col("is_close") & (F.col("tier") == 0)))
+    further = opened.drop("strength", "weight", "rank", "work").join(offers, ["via", "tier"]).where(counts)
+    return best(union_all([first.drop("place"), further.select("a", "b", score)]))

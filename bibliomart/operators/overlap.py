@@ -1,19 +1,25 @@
 """Exact intersections of sets that are stored as distinct ``(owner, element)`` rows.
 
-An author's works and a work's references are such sets. No set is ever gathered into an array, and an
+An author's works and a work's references are such sets. No array holds more than a tile's side, and an
 element that very many sets contain does not pair all of them up.
 """
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from bibliomart.operators.frames import union_all
 from bibliomart.operators.joins import each_shard, lookup, shard_of
-from bibliomart.scratch import materialize
+from bibliomart.scratch import materialize, materialize_observed
 from bibliomart.session import shuffle_partitions
 
 # The owners of one element are compared in tiles of about this many by this many.
 TILE_SIZE = 1024
 
+# Few enough that a task adds them up in memory.
+PAIRS_PER_TASK = 2_000_000
+
 
 def overlapping_pairs(
     sets: DataFrame,
@@ -59,11 +65,40 @@ def overlapping_pairs(
     )
 
 
-def weighted_pairs(sets: DataFrame, owner: str, element: str, weight: str) -> DataFrame:
-    """All owners ``a < b`` with a common element, and the total ``weight`` of those elements."""
-    entries = sets.select(owner, element, weight).toDF("owner", "element", "value")
-    meetings = _meetings(entries, F.col("owner"), TILE_SIZE)
-    return meetings.groupBy("owner", "partner_owner").agg(F.sum("value")).toDF("a", "b", "weight")
+def fellow_lists(sets: DataFrame, owner: str, element: str, *attributes: str) -> tuple[DataFrame, int]:
+    """A stored table of tiles in which all ``owners`` of an element meet their ``fellows``, and its number of pairs.
+
+    Both are lists, which move in a fraction of the bytes of the pairs that they stand for. An owner is among its
+    own fellows. Each tile has its element's ``attributes``, and its number of owners as ``spread``.
+    """
+    entries = sets.select(owner, element, *attributes).dropna(subset=[owner, element])
+    sized = lookup(entries, entries.groupBy(element).agg(F.count("*").alias("spread")), element)
+    strip = shard_of(F.ceil(F.col("spread") / TILE_SIZE), owner).alias("strip")
+    listed = sized.groupBy(element, *attributes, "spread", strip).agg(F.collect_list(owner).alias("owners"))
+    strips, seen = materialize_observed(listed.drop("strip"), pairs=F.sum(F.array_size("owners") * F.col("spread")))
+    is_whole = F.col("spread") <= TILE_SIZE
+    whole, cut = strips.where(is_whole).withColumn("fellows", F.col("owners")), strips.where(~is_whole)
+    tiles = cut.join(cut.select(element, F.col("owners").alias("fellows")), element)
+    return union_all([whole, tiles]).drop(element), seen["pairs"] or 0
+
+
+def unpacked_pairs(lists: DataFrame, pairs: int) -> DataFrame:
+    """Each owner ``a`` with each of its ``fellows`` as ``b``, in enough tasks for about that many ``pairs``.
+
+    The lists are shuffled by owner before they are unpacked, so grouping or ranking its pairs needs no shuffle.
+    """
+    tasks = max(shuffle_partitions(lists.sparkSession), ceil(pairs / PAIRS_PER_TASK))
+    return lists.repartition(tasks, "a").withColumn("b", F.explode("fellows")).drop("fellows")
+
+
+def weighted_pairs(tiles: DataFrame, pairs: int, weight: Column, *attributes: str) -> DataFrame:
+    """From ``fellow_lists``: each owner ``a`` with each other ``b``, and the total ``weight`` of what they share.
+
+    The highest value of each of the ``attributes`` among their common elements follows.
+    """
+    lists = tiles.select(F.explode("owners").alias("a"), "fellows", weight.alias("weight"), *attributes)
+    by_pair = unpacked_pairs(lists, pairs).where("a != b").groupBy("a", "b")
+    return by_pair.agg(F.sum("weight").alias("weight"), *(F.max(name).alias(name) for name in attributes))
 
 
 def with_set_sizes(pairs: DataFrame, sets: DataFrame, owner: str) -> DataFrame:
