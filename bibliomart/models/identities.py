@@ -1,11 +1,12 @@
 """Finding author ids that belong to one person.
 
 A name alone proves nothing, so namesakes are judged by their traits: every institution, co-author and topic
-that they have. Only traits rare enough to carry a match propose pairs, which loses none and keeps the commonest
-name at the largest institution from pairing up all its bearers.
+that they have. A match shares traits of two kinds, so one of them is an institution or a co-author. Namesakes meet
+on such a trait alone if few of them have it, and otherwise only together with a second trait. That loses no match,
+and keeps the commonest name at the largest institution from pairing up all its bearers.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bibliomart.analytics.relations import version_links
@@ -13,13 +14,18 @@ from bibliomart.functions.text import words
 from bibliomart.graph.components import connected_components
 from bibliomart.operators.frames import union_all
 from bibliomart.operators.joins import lookup, salted_lookup, with_counts
-from bibliomart.operators.overlap import common_elements, overlapping_pairs
+from bibliomart.operators.numbering import with_row_number
+from bibliomart.operators.overlap import common_elements, fellow_lists, overlapping_pairs, weighted_pairs
 from bibliomart.scratch import materialize, materialize_observed
 from bibliomart.sources.store import Snapshot
 from bibliomart.sources.tables import Source, open_tables
 
-_KINDS_OF_TRAIT = 3
-_TRAIT = ["author_id", "trait"]
+# Up to this many namesakes with the same institution or co-author are all compared.
+FEW_BEARERS = 16
+
+_KINDS = ("coauthor", "institution", "topic")
+_NAME_SHIFT = 32
+_SCORE_DIGITS = 6
 _PAIR = ["author_id", "matched_author_id"]
 
 
@@ -32,14 +38,18 @@ def resolve_author_identities(spark: SparkSession, source: Source, min_score: fl
     names stays alone. An id with a match shows it as ``matched_author_id``, with the kinds of ``evidence``.
     """
     tables = open_tables(spark, source)
-    bylines = materialize(version_links(tables).select("work_id", "author_id").distinct())
-    authors, seen = materialize_observed(_named_authors(tables, bylines), authors=F.count("*"))
-    traits = materialize(_traits(tables, bylines))
-    rarity = materialize(traits.groupBy("trait").agg(F.log(seen["authors"] / F.count("*")).alias("rarity")))
-    candidates = materialize(_candidates(authors, traits, rarity, min_score))
-    scored = materialize(_scored(candidates, traits, rarity).where(F.col("score") >= min_score))
-    together = common_elements(scored.select(*_PAIR), bylines, "author_id", "work_id")
-    matches = materialize(_best_matches(scored.join(together, _PAIR, "left_anti")))
+    links = materialize(version_links(tables).select("work_id", "author_id").distinct())
+    authors, seen = materialize_observed(_numbered(materialize(_named_authors(tables, links))), authors=F.count("*"))
+    numbers = authors.select("author_id", "author")
+    bylines = materialize(links.join(numbers, "author_id", "left").drop("author_id"))
+    traits = materialize(_shared_traits(tables, bylines, numbers, seen["authors"]))
+    is_narrow = (_kind("trait") != "topic") & (F.col("bearers") <= FEW_BEARERS)
+    met, broad = materialize(_met_on_one_trait(traits.where(is_narrow))), traits.where(~is_narrow)
+    pairs = union_all(found.select("a", "b") for found in (met, _met_on_two_traits(broad, authors, min_score)))
+    candidates = materialize(_candidates(pairs.distinct(), authors))
+    together = common_elements(candidates.select("a", "b"), bylines, "author", "work_id")
+    apart = materialize(candidates.join(together, ["a", "b"], "left_anti"))
+    matches = materialize(_best_matches(_scored(apart, met, broad).where(F.col("score") >= min_score)))
     people = connected_components(matches.select("author_id", "matched_author_id"), authors.select("author_id"))
     return people.toDF("author_id", "person_id", "ids").join(matches, "author_id", "left")
 
@@ -60,54 +70,103 @@ def _named_authors(tables: Snapshot, bylines: DataFrame) -> DataFrame:
     )
 
 
-def _traits(tables: Snapshot, bylines: DataFrame) -> DataFrame:
-    """Each ``author_id`` with each ``trait``, a struct of a kind and an id."""
+def _numbered(authors: DataFrame) -> DataFrame:
+    """Add the count of ``namesakes``, and a number ``author`` that is cheap to shuffle and tells the ``_name``."""
+    numbered = with_row_number(authors, ["short_name", "author_id"], "number")
+    names = numbered.groupBy("short_name").agg(F.min("number").alias("name"), F.count("*").alias("namesakes"))
+    name = F.coalesce("name", "number")
+    author = F.when(F.isnotnull("author_id"), name * (1 << _NAME_SHIFT) + F.col("number") - name)
+    described = lookup(numbered, names, "short_name", "left")
+    return described.select("author_id", author.alias("author"), "works", "full_name", "namesakes")
 
-    def trait(kind: str, column: str) -> Column:
-        return F.struct(F.lit(kind).alias("kind"), F.col(column).alias("id")).alias("trait")
 
-    partners = overlapping_pairs(bylines, "author_id", "work_id", min_shared=1)
-    coauthors = (partners.select(one, trait("coauthor", other)).toDF(*_TRAIT) for one, other in ("ab", "ba"))
-    tagged = salted_lookup(bylines, tables["bridge_work_concepts"], "work_id")
-    topics = tagged.select("author_id", trait("topic", "concept_id"))
-    employed = tables["dim_authors"].dropna(subset="institution_id")
-    employers = employed.select("author_id", trait("institution", "institution_id"))
-    return union_all([*coauthors, topics, employers]).distinct()
+def _name(author: str) -> Column:
+    """A number that just the bearers of one short name have in common."""
+    return F.shiftright(author, _NAME_SHIFT).alias("name")
 
 
-def _candidates(authors: DataFrame, traits: DataFrame, rarity: DataFrame, min_score: float) -> DataFrame:
-    """The pairs of compatible names that could reach ``min_score``, the better established id second.
+def _trait(kind: str, number: Column) -> Column:
+    return (number * len(_KINDS) + _KINDS.index(kind)).alias("trait")
 
-    The score adds one trait of each kind, so at least one of them must supply its share of it.
-    """
-    namesakes = authors.groupBy("short_name").agg(F.count("*").alias("namesakes")).where("namesakes > 1")
-    members = materialize(lookup(authors, namesakes, "short_name"))
-    telling = lookup(traits.join(members, "author_id"), rarity, "trait").where(
-        _KINDS_OF_TRAIT * F.col("rarity") - F.log("namesakes") >= min_score
+
+def _kind(trait: str) -> Column:
+    return F.get(F.lit(list(_KINDS)), (F.col(trait) % len(_KINDS)).cast("int"))
+
+
+def _shared_traits(tables: Snapshot, bylines: DataFrame, numbers: DataFrame, population: int) -> DataFrame:
+    """Each ``author`` with each ``trait`` that has several ``bearers`` of their name, and its ``rarity`` among all."""
+
+    def coded(rows: DataFrame, kind: str, column: str) -> DataFrame:
+        listed = rows.withColumn(column, F.struct(column))
+        codes = listed.select(column).distinct().select(column, _trait(kind, F.monotonically_increasing_id()))
+        return listed.join(materialize(codes), column).drop(column)
+
+    bearers = F.count("*").over(Window.partitionBy("name", "trait"))
+    topics = salted_lookup(bylines, coded(tables["bridge_work_concepts"], "topic", "concept_id"), "work_id")
+    employed = tables["dim_authors"].select("author_id", "institution_id").dropna(subset="institution_id")
+    employers = coded(employed, "institution", "institution_id").join(numbers, "author_id", "left")
+    listed = union_all(rows.select("author", _name("author"), "trait") for rows in (topics, employers))
+    held = materialize(listed.repartition("name", "trait").distinct().withColumn("bearers", bearers).drop("name"))
+    holders = held.groupBy("trait").agg(F.count("*").alias("holders"))
+
+    coauthors = weighted_pairs(*fellow_lists(bylines, "author", "work_id"), F.lit(1)).select(
+        F.col("b").alias("author"),
+        _trait("coauthor", F.col("a")),
+        F.count("*").over(Window.partitionBy("a", _name("b"))).alias("bearers"),
+        F.count("*").over(Window.partitionBy("a")).alias("holders"),
     )
-    blocks = materialize(telling.select("author_id", F.struct("short_name", "trait").alias("block")))
-    pairs = overlapping_pairs(blocks, "author_id", "block", min_shared=1)
+    shared = union_all([lookup(held, holders, "trait"), coauthors]).where("bearers > 1")
+    return shared.select("author", "trait", "bearers", F.log(population / F.col("holders")).alias("rarity"))
+
 
+def _met_on_one_trait(traits: DataFrame) -> DataFrame:
+    """The namesakes ``a < b`` that share one of ``traits``, with the highest ``rarity`` of each ``kind``."""
+    block = ["name", "trait", "rarity"]
+    first, second = (traits.select(F.col("author").alias(end), _name("author"), "trait", "rarity") for end in "ab")
+    met = first.join(second, block).where("a < b")
+    return met.groupBy("a", "b", _kind("trait").alias("kind")).agg(F.max("rarity").alias("rarity"))
+
+
+def _met_on_two_traits(traits: DataFrame, authors: DataFrame, min_score: float) -> DataFrame:
+    """The namesakes ``a < b`` that could reach ``min_score`` by ``traits`` alone.
+
+    The score adds one trait of each kind. They meet on the two rarest, and a third adds no more than either.
+    """
+    leading = traits.where(_kind("trait") != "topic").selectExpr("author", "trait AS other", "rarity AS other_rarity")
+    both = leading.join(authors.select("author", "namesakes"), "author").join(traits, "author")
+    most = F.col("rarity") + F.col("other_rarity") + F.least("rarity", "other_rarity") - F.log("namesakes")
+    telling = both.where((_kind("other") < _kind("trait")) & (most >= min_score - 10**-_SCORE_DIGITS))
+    blocks = materialize(telling.select("author", F.struct(_name("author"), "other", "trait").alias("block")))
+    return overlapping_pairs(blocks, "author", "block", min_shared=1)
+
+
+def _candidates(pairs: DataFrame, authors: DataFrame) -> DataFrame:
+    """The ``pairs`` of compatible names, with their ids, the better established one second."""
     standing = F.struct(F.isnotnull("full_name").alias("in_full"), "works", "author_id", "full_name", "namesakes")
+    members = authors.where("namesakes > 1")
     for end in "ab":
-        pairs = lookup(pairs, members.select(F.col("author_id").alias(end), standing.alias(f"standing_{end}")), end)
+        pairs = lookup(pairs, members.select(F.col("author").alias(end), standing.alias(f"standing_{end}")), end)
     lesser, greater = F.least("standing_a", "standing_b"), F.greatest("standing_a", "standing_b")
     compatible = pairs.where(~lesser["in_full"] | (lesser["full_name"] == greater["full_name"]))
-    described = compatible.select(lesser["author_id"], greater["author_id"], greater["full_name"], greater["namesakes"])
-    return described.toDF(*_PAIR, "matched_name", "namesakes")
+    details = lesser["author_id"], greater["author_id"], greater["full_name"], greater["namesakes"]
+    return compatible.select("a", "b", *details).toDF("a", "b", *_PAIR, "matched_name", "namesakes")
 
 
-def _scored(candidates: DataFrame, traits: DataFrame, rarity: DataFrame) -> DataFrame:
-    """The candidates that share traits of two kinds or more, judged by the rarest shared trait of each kind."""
-    shared = lookup(common_elements(candidates.select(*_PAIR), traits, "author_id", "trait"), rarity, "trait")
-    rarest = shared.groupBy(*_PAIR, "trait.kind").agg(F.max("rarity").alias("rarity"))
-    kinds = F.sort_array(F.collect_list("kind"))
-    totals = rarest.groupBy(*_PAIR).agg(kinds.alias("kinds"), F.sum("rarity").alias("rarity"))
-    return totals.where(F.array_size("kinds") > 1).join(candidates, _PAIR).select(
+def _scored(candidates: DataFrame, met: DataFrame, traits: DataFrame) -> DataFrame:
+    """The candidates that share traits of two kinds or more, judged by the rarest shared trait of each kind.
+
+    Those are the traits that they ``met`` on, and whichever of the other ``traits`` both have.
+    """
+    common = common_elements(candidates.select("a", "b"), traits, "author", "trait")
+    shared = lookup(common, traits.select("trait", "rarity").distinct(), "trait").withColumn("kind", _kind("trait"))
+    rarest = (F.max(F.when(F.col("kind") == kind, F.col("rarity"))).alias(kind) for kind in _KINDS)
+    totals = union_all([met, shared]).groupBy("a", "b").agg(*rarest)
+    kinds = F.array_compact(F.array(*(F.when(F.isnotnull(kind), F.lit(kind)) for kind in _KINDS)))
+    return totals.where(F.array_size(kinds) > 1).join(candidates, ["a", "b"]).select(
         *_PAIR,
         "matched_name",
-        F.array_join("kinds", "+").alias("evidence"),
-        F.round(F.col("rarity") - F.log("namesakes"), 6).alias("score"),
+        F.array_join(kinds, "+").alias("evidence"),
+        F.round(sum(map(F.zeroifnull, _KINDS)) - F.log("namesakes"), _SCORE_DIGITS).alias("score"),
     )
 
 

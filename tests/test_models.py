@@ -12,6 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from bibliomart.analytics.sql import AUTHORSHIPS
+from bibliomart.models import identities
 from bibliomart.models.clusters import cluster_authors_by_field
 from bibliomart.models.collaborators import recommend_collaborators
 from bibliomart.models.identities import resolve_author_identities
@@ -189,6 +190,25 @@ def test_the_least_prolific_coauthor_of_a_byline_can_decide_a_match(spark, table
     assert [row[:5] for row in rows_of(matched)] == [("A1", "A1", 2, "A2", "coauthor+institution")]
 
 
+def test_many_namesakes_are_compared_only_where_they_share_a_second_trait(spark, tables, monkeypatch):
+    namesakes = [version(key, f"A{key:02}", "I1" if key < 40 else None, "Ana Ito") for key in range(80)]
+    source = tables(
+        dim_authors=namesakes + [version(key, f"B{key}") for key in range(100, 3000)],
+        bridge_work_authors=[(f"W{key}", key) for key in range(80)],
+        bridge_work_concepts=[("W1", "C1"), ("W2", "C1"), *((f"W{key}", "C2") for key in range(40, 80))],
+    )
+    compared, compare = [], identities.common_elements
+
+    def counting(pairs, *arguments):
+        compared.append(pairs.count())
+        return compare(pairs, *arguments)
+
+    monkeypatch.setattr(identities, "common_elements", counting)
+    score = pytest.approx(math.log(2980 / 40 * 2980 / 2 / 80))
+    matched = resolve_author_identities(spark, source).dropna()
+    assert rows_of(matched) == [("A01", "A01", 2, "A02", "institution+topic", score)] and set(compared) == {1}
+
+
 def test_an_abbreviated_name_joins_its_person_but_namesakes_stay_apart(spark, tables):
     people = {
         "A1": ("Ana Ito", "I1", "mentor"),
