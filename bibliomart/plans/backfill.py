@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bibliomart.functions.ids import ID_PREFIX
-from bibliomart.operators.dedup import first_rows
 from bibliomart.operators.frames import union_all
-from bibliomart.operators.joins import lookup
+from bibliomart.operators.joins import key_table, lookup
 from bibliomart.plans.intake import LoadOptions
 from bibliomart.plans.load import load
 from bibliomart.schemas import BRIDGE_WORK_CITATIONS, FACT_WORKS, RAW_WORKS, WAREHOUSE_TABLES, WORK_PAGES, TableSpec
@@ -86,18 +85,27 @@ def _open_citations(records: DataFrame, base: Snapshot, number: int) -> DataFram
     """The citations from or to the works of ``records`` that are listed or waiting, each with its first listing.
 
     ``resolved_load`` is null unless the target is stored. A citation is ``missing`` if its citing work is stored
-    and the bridge lacks it.
+    and the bridge lacks it. One that is neither missing nor waiting needs nothing done, and is left out.
     """
     arrivals = records.groupBy("work_id").agg(F.min("batch_id").alias("resolved_batch_id"))
     listed = page_edges(records).select(*EDGE, F.lit(number), "batch_id").toDF(*_LISTING)
-    waiting = (base.matching(PENDING_CITATIONS.name, records.select(F.col("work_id").alias(end))) for end in EDGE)
-    edges = materialize(first_rows(union_all([*waiting, listed]), EDGE, ["listed_load", "listed_batch_id"]))
-
-    ends = base.matching(FACT_WORKS.name, edges.select(F.explode(F.array(*EDGE)).alias("work_id")))
-    works = materialize(ends.select("work_id", F.lit(number).alias("resolved_load")))
-    targets = works.join(arrivals, "work_id", "left").withColumnRenamed("work_id", "cited_work_id")
-    held = base.matching(BRIDGE_WORK_CITATIONS.name, edges.select("citing_work_id")).groupBy(*EDGE).count()
-    citers = works.toDF("citing_work_id", "citing_load")
-    marked = lookup(edges.join(held, EDGE, "left"), citers, "citing_work_id", "left")
-    missing = F.isnull("count") & F.isnotnull("citing_load")
-    return lookup(marked.select(*edges.columns, missing.alias("missing")), targets, "cited_work_id", "left")
+    arrived = key_table(records.select("work_id"))[0]
+    pending = base.located(PENDING_CITATIONS.name)
+    waiting = materialize(union_all(pending.join(arrived.toDF(end), end, "left_semi") for end in EDGE))
+
+    citing = key_table(waiting.select("citing_work_id").union(records.select("work_id")))[0]
+    held = base[BRIDGE_WORK_CITATIONS.name].join(citing, "citing_work_id", "left_semi")
+    works = base[FACT_WORKS.name].selectExpr("work_id AS citing_work_id", "true AS citer_stored")
+    is_held, listing = F.isnull("listed_load"), ["listed_load", "listed_batch_id"]
+    first = F.min_by(F.struct(*listing, FILE), F.when(~is_held, F.struct(*listing)))
+    # One shuffle by citing work serves both the grouping and the join that follows it.
+    by_edge = union_all([waiting, listed, held]).repartition("citing_work_id").groupBy(*EDGE)
+    judged = by_edge.agg(first.alias("first"), F.bool_or(is_held).alias("held"))
+    marked = judged.join(works.join(citing, "citing_work_id", "left_semi"), "citing_work_id", "left").select(
+        *EDGE, "first.*", (~F.col("held") & F.isnotnull("citer_stored")).alias("missing")
+    )
+    edges = materialize(marked.where(F.col("missing") | F.isnotnull(FILE)))
+
+    cited = base.matching(FACT_WORKS.name, edges.select(F.col("cited_work_id").alias("work_id")))
+    targets = cited.select("work_id", F.lit(number).alias("resolved_load")).join(arrivals, "work_id", "left")
+    return lookup(edges, targets.withColumnRenamed("work_id", "cited_work_id"), "cited_work_id", "left")

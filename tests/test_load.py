@@ -1,6 +1,7 @@
 """What a load stores, and what it guarantees across splits, replays and failures."""
 
 import json
+import re
 import shutil
 from datetime import date
 
@@ -94,6 +95,13 @@ def test_citations_need_their_target_and_can_be_completed_later(spark, store, sc
     assert completed == [("W1", "W2"), ("W1", "W3"), ("W3", "W1"), ("W3", "W3")]
 
 
+def test_a_completion_keeps_the_citations_of_a_work_together(spark, store, plans_of):
+    plans_of(load_records(store, CITING).snapshot["fact_works"])
+    added = complete_after_load(store, frame(spark, RAW_WORKS, CITING))
+    assert not re.search(r"hashpartitioning\(citing_work_id#\d+, cited_work_id", plans_of(added))
+    assert rows_of(added) == [("W1", "W3", 1, 0, 1, 1)]
+
+
 def test_a_second_backfill_adds_nothing(spark, tables, store):
     source = tables(raw_works=CITING)
     assert rows_of(backfill_citations(spark, source, store.location)) == [("W1", "W3", 0, 1)]
