@@ -1,54 +1,52 @@
 """Yearly totals that stay right while records arrive in any order and revise earlier ones.
 
-What each work contributes is kept in Spark's state store, so an increment costs what it touches.
+Each increment adds the first and last record of its works to a narrow table. The rows that this table already
+has of those works tell what to take out of the totals, so no earlier row is ever rewritten.
 """
 
-import sys
-from collections.abc import Iterator
 from functools import partial
 
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState
 
 from bibliomart.analytics.works import AS_OF_YEAR, recent_trends
+from bibliomart.operators.frames import union_all
 from bibliomart.schemas import TableSpec
-from bibliomart.sources.store import TableStore
+from bibliomart.sources.store import FILE, TableStore
 from bibliomart.sources.tables import Source, open_tables, output_store
 from bibliomart.staging.records import ARRIVAL
 from bibliomart.streaming.running import replay_records, start_stream
 
-# Tasks get this module's helpers with their closure, so executors need no copy of this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 YEARLY_TOTALS = TableSpec(
     "yearly_totals",
     {"publication_year": "int", "total_works": "bigint", "total_citations": "bigint"},
     key=("publication_year",),
 )
+WORK_ENDS = TableSpec(
+    "work_ends",
+    {
+        "work_id": "string",
+        "earliest": "struct<batch_id: bigint, seq: bigint, publication_year: int>",
+        "latest": "struct<batch_id: bigint, seq: bigint, cited_by_count: int>",
+    },
+)
 
 _STREAM = "publication-trends"
-_CONTRIBUTION = pd.Index(list(YEARLY_TOTALS.columns))
-_WORK_STATE = "first_batch long, first_seq long, year double, last_batch long, last_seq long, citations long"
 
 
-def start_publication_trends(
-    records: DataFrame, store: TableStore, interval: str | None = None, state_partitions: int | None = None
-) -> StreamingQuery:
+def start_publication_trends(records: DataFrame, store: TableStore, interval: str | None = None) -> StreamingQuery:
     """Keep ``yearly_totals`` current from a stream of accepted records.
 
-    A work's first record gives its year, and its last one its citations. The state has one partition per core
-    unless ``state_partitions`` says otherwise.
+    A work's first record gives its year, and its last one its citations.
     """
-    store.create([YEARLY_TOTALS])
-    narrow = records.select("work_id", *ARRIVAL, F.col("publication_year").cast("double"), "cited_by_count")
-    by_work = narrow.mapInPandas(_firsts_and_lasts, narrow.schema).groupBy("work_id")
-    changes = by_work.applyInPandasWithState(_revise_work, YEARLY_TOTALS.ddl, _WORK_STATE, "append", "NoTimeout")
-    partitions = state_partitions or store.spark.sparkContext.defaultParallelism
-    return start_stream(changes, store, _STREAM, partial(_add_to_totals, store), interval, partitions)
+    stored = store.snapshot()
+    if _STREAM in stored.progress and WORK_ENDS.name not in stored:
+        raise ValueError(f"{store.location} has totals without {WORK_ENDS.name}; start the stream in a new location")
+    store.create([YEARLY_TOTALS, WORK_ENDS])
+    ends = (F.struct(*ARRIVAL, value) for value in ("publication_year", "cited_by_count"))
+    narrow = records.select("work_id", *ends).toDF(*WORK_ENDS.columns)
+    return start_stream(narrow, store, _STREAM, partial(_add_to_totals, store), interval)
 
 
 def stream_publication_trends(
@@ -60,31 +58,28 @@ def stream_publication_trends(
     return recent_trends(final[YEARLY_TOTALS.name], as_of_year)
 
 
-def _firsts_and_lasts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Keep two records per work and batch, so that a work in a third of all records sends few to its task."""
-    for frame in frames:
-        ordered = frame.sort_values(list(ARRIVAL))
-        yield ordered[~(ordered["work_id"].duplicated() & ordered["work_id"].duplicated(keep="last"))]
-
-
-def _revise_work(_key: tuple, frames: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Take a work's old contribution out of the totals and put its new one in."""
-    old = state.getOption
-    first, last = (old[:3], old[3:]) if old else (None, None)
-    for frame in frames:
-        for _, batch_id, seq, year, citations in frame.to_numpy():
-            first = min(first or (batch_id, seq, year), (batch_id, seq, year))
-            last = max(last or (batch_id, seq, citations), (batch_id, seq, citations))
-    state.update((*first, *last))
-    retracted = [(old[2], -1, -old[5])] if old else []
-    yield pd.DataFrame([(first[2], 1, last[2]), *retracted], columns=_CONTRIBUTION, dtype=object)
-
-
-def _add_to_totals(store: TableStore, changes: DataFrame, increment: int) -> None:
-    """A redelivered increment is computed again, since that restores the state, but is not added again."""
+def _add_to_totals(store: TableStore, records: DataFrame, increment: int) -> None:
+    """A redelivered increment is not added again."""
     draft = store.begin()
-    by_year = draft.base[YEARLY_TOTALS.name].unionByName(changes).groupBy("publication_year")
+    if increment <= draft.base.progress.get(_STREAM, -1):
+        return
+    ends = records.groupBy("work_id").agg(F.min("earliest").alias("earliest"), F.max("latest").alias("latest"))
+    arrived = draft.append(WORK_ENDS, ends)
+    known = draft.base.matching(WORK_ENDS.name, arrived.select("work_id"))
+    by_year = draft.base[YEARLY_TOTALS.name].unionByName(_changes(known, arrived)).groupBy("publication_year")
     totals = by_year.agg(*(F.sum(name).alias(name) for name in ("total_works", "total_citations")))
     draft.put(YEARLY_TOTALS.name, totals.where(F.col("total_works") != 0))
-    if increment > draft.base.progress.get(_STREAM, -1):
-        draft.publish({_STREAM: increment})
+    draft.publish({_STREAM: increment})
+
+
+def _changes(known: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Rows that take each work's old contribution out of the totals and put its new one in."""
+    is_known = F.col(FILE).isNotNull()
+    works = union_all([known, arrived]).groupBy("work_id").agg(
+        F.min("earliest")["publication_year"].alias("new_year"),
+        F.max("latest")["cited_by_count"].cast("bigint").alias("new_citations"),
+        F.min(F.when(is_known, F.col("earliest")))["publication_year"].alias("old_year"),
+        F.max(F.when(is_known, F.col("latest")))["cited_by_count"].cast("bigint").alias("old_citations"),
+    )
+    both = works.selectExpr("stack(2, new_year, 1L, new_citations, old_year, -1L, -old_citations)")
+    return both.toDF(*YEARLY_TOTALS.columns).dropna(subset="total_citations")

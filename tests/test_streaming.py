@@ -1,6 +1,7 @@
 """Streams reach the result of the whole table, however their input is split, ordered, repeated or interrupted."""
 
 import random
+import re
 from functools import partial
 
 import pytest
@@ -86,6 +87,21 @@ def test_trends_do_not_depend_on_delivery(spark, odd, feed):
     assert_matches_sql(recent_trends(state["yearly_totals"], AS_OF_YEAR), sql.STREAM_PUBLICATION_TRENDS, odd)
 
 
+def test_trends_revise_a_work_without_a_python_call(spark, feed, plans_of):
+    revisions = [(5, 2020, 7), (9, 2021, 3), (1, 2019, 50)]
+    records = [record(n, n, "W1", publication_year=year, cited_by_count=cited) for n, year, cited in revisions]
+    streams = []
+
+    def start(*arguments):
+        streams.append(start_publication_trends(*arguments))
+        return streams[-1]
+
+    totals = feed(start, [frame(spark, RAW_WORKS, [raw]) for raw in records])["yearly_totals"]
+    assert rows_of(totals) == [(2019, 1, 3)]
+    streams[-1].explain()
+    assert not re.search("InPandas|InArrow|EvalPython", plans_of(totals))
+
+
 def test_citations_wait_for_their_target_and_take_earlier_times(spark, odd, feed):
     state = feed(start_resolve_citations, shuffled_thirds(spark, RAW_WORKS))
     assert_matches_sql(state["citations"], sql.STREAM_RESOLVE_CITATIONS, odd)
