@@ -12,10 +12,12 @@ from bibliomart.llm.bpe.codec import round_trip
 from bibliomart.llm.bpe.vocabulary import load_vocabulary
 from bibliomart.llm.decontamination import decontaminate
 from bibliomart.llm.dedup.simhash import drop_near_duplicates
+from bibliomart.llm.dedup.substrings import without_repeated_passages
 from bibliomart.llm.dedup.suffix_array import without_repeated_strings
 from bibliomart.llm.language.identification import filter_by_language, train_language_model
 from bibliomart.llm.tables import read_table
 from bibliomart.scratch import discard, materialize
+from bibliomart.session import overridden
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -33,11 +35,14 @@ def keep_one_of_each_near_duplicate(spark: SparkSession, docs: DataFrame, sf_dir
 
 
 def cut_repeated_strings(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the strings of 400 bytes that occur twice, and correct ``n_chars``.
+    """Cut out the strings of 400 bytes that occur twice, then the runs of 50 words that an earlier document has.
 
+    The second cut finds the passages that have fewer bytes or differ in their white space. ``n_chars`` is corrected.
     A document goes if no word of it remains, which is also so for a null text and for a long repeated row.
     """
-    cut = without_repeated_strings(docs).where(F.col("text").rlike(r"\S"))
+    with overridden(spark, {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}):
+        shortened = materialize(without_repeated_strings(docs))
+    cut = without_repeated_passages(shortened).where(F.col("text").rlike(r"\S"))
     if "n_chars" not in docs.columns:
         return cut
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))

@@ -7,7 +7,7 @@ from bibliomart.llm.bpe.codec import decode
 from bibliomart.llm.bpe.vocabulary import load_vocabulary
 from bibliomart.operators.frames import literal_table
 from bibliomart.scratch import materialize
-from tests.llm.corpora import by_id, prose
+from tests.llm.corpora import by_id, documents, prose
 
 PASSAGE, ITEM = prose(100, 90), prose(101, 30)
 
@@ -52,3 +52,11 @@ def test_each_stage_takes_out_its_own_kind_of_fault(spark, tmp_path):
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, {}))
     assert result.collect() == [] and result.columns[-3:] == ["token_ids", "n_tokens", "round_trips"]
+
+
+def test_a_repeated_passage_goes_even_if_it_has_few_bytes_or_other_white_space(spark):
+    short = prose(102, 51, ("a", "b", "c", "d"))
+    assert len(short.encode()) < 400
+    texts = [f"one {short} two", f"three {short} four", PASSAGE, "five " + PASSAGE.replace(" ", "\n") + " six"]
+    cut = by_id(corpus_pipeline.cut_repeated_strings(spark, documents(spark, texts), ""))
+    assert [cut[doc_id].text for doc_id in range(4)] == [texts[0], "three four", PASSAGE, "five six"]
