@@ -5,25 +5,27 @@ finely, for instance by publication day, and the cluster fetches the slices side
 
 A harvest goes in rounds of a bounded number of pages per slice, and every round lands. Each landed page carries
 the cursor at which its slice goes on. The landing folder is thus the only state of a harvest, an interruption
-loses one round at most, and no failure can leave a page and its resume position out of step.
+loses one round at most, and no failure can leave a page and its resume position out of step. The folder is read
+when a harvest starts. After that each round hands its positions to the next, so rounds do not slow down as it fills.
 """
 
 import logging
 from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from math import inf
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from bibliomart.operators.frames import literal_table, union_all
+from bibliomart.operators.frames import union_all
 from bibliomart.operators.numbering import with_row_number
 from bibliomart.schemas import FETCH_ATTEMPTS, WORK_PAGES, TableSpec
-from bibliomart.scratch import discard, materialize, materialize_observed, temporary_tables
+from bibliomart.scratch import discard, materialize_observed, temporary_tables
 from bibliomart.sources import service as service_module
 from bibliomart.sources.landing import land, landed_so_far, landing_part
 from bibliomart.sources.service import FIRST_CURSOR, FetchPolicy, Service, follow_chain
@@ -81,18 +83,28 @@ class Harvester:
         Returns one row per fetched slice with its ``outcome``: 'complete', 'paused', 'gave_up', 'http_error',
         'bad_body' or 'loop'. Another call takes up every slice again that is not complete and does not loop.
         """
-        totals = ", ".join(f"{name} bigint" for name in _TOTALS)
-        summary = literal_table(slices.sparkSession, [], f"slice_name string, outcome string, {totals}")
-        is_paused, allowance = F.col("outcome") == "paused", self.policy.max_pages or inf
-        while allowance > 0:
-            pages, earlier = min(self.pages_per_round, allowance), summary
-            summary, seen = materialize_observed(
-                _added_up(earlier, latest := self._fetch_round(slices, pages)), paused=F.count_if(is_paused)
-            )
-            discard(earlier, latest)
+        spark, is_paused = slices.sparkSession, F.col("outcome") == "paused"
+        first = _next_number(spark, self.landing, WORK_PAGES, "batch_id")
+        positions = self._progress(slices).select("slice_name", "resume_cursor", "next_page_no", "requested")
+        reached = waiting = _placed(positions.dropna(subset="resume_cursor"))
+        tasks, allowance = self.connections or spark.sparkContext.defaultParallelism, self.policy.max_pages or inf
+        while True:
+            pages, earlier = min(self.pages_per_round, allowance), reached
+            with self._round(waiting.repartition(tasks), first, pages) as fetches:
+                reached, seen = materialize_observed(
+                    _advanced(earlier, fetches.withColumn("place", F.expr(f"(batch_id - {first}) div {pages}"))),
+                    paused=F.count_if(is_paused),
+                    last_place=F.max(F.when(is_paused, F.col("place"))),
+                    last_batch_id=F.max("last_batch_id"),
+                )
+            discard(earlier)
             log.info("a round has landed; %d slices go on", seen["paused"])
-            slices, allowance = summary.where(is_paused), allowance - pages if seen["paused"] else 0
-        return summary
+            allowance -= pages
+            if not (allowance and seen["paused"]):
+                return reached.select("slice_name", "outcome", *_TOTALS)
+            waiting, first, tasks = reached.where(is_paused), seen["last_batch_id"] + 1, min(tasks, seen["paused"])
+            if seen["last_place"] >= seen["paused"]:
+                waiting = _placed(waiting)
 
     def _progress(self, slices: DataFrame) -> DataFrame:
         """``landed``, with the number of the next page and the digests of all cursors that were answered."""
@@ -101,30 +113,30 @@ class Harvester:
             F.count_if(F.col("records") > 0).alias("pages"),
             F.sum("records").alias("records"),
             F.count("*").alias("next_page_no"),
-            F.collect_set(F.unhex(F.md5("request_cursor"))).alias("requested"),
+            F.collect_set(_cursor_digest()).alias("requested"),
         )
         cursor = F.when(F.col("last").isNull(), FIRST_CURSOR).otherwise(F.col("last.resume_cursor"))
         named = slices.select("slice_name").distinct().join(reached, "slice_name", "left").fillna(0)
         return named.withColumns({"resume_cursor": cursor, "outcome": F.when(cursor.isNull(), F.col("last.outcome"))})
 
-    def _fetch_round(self, slices: DataFrame, pages: int) -> DataFrame:
-        """Land up to ``pages`` of each slice, and return a stored table of what became of each.
+    @contextmanager
+    def _round(self, waiting: DataFrame, first: int, pages: int) -> Iterator[DataFrame]:
+        """Fetch up to ``pages`` of each slice, numbered from ``first``. They land once the block has read them.
 
         Every slice is given its block of page numbers beforehand, so a body is written once and never shuffled.
         """
-        spark = slices.sparkSession
-        first = _next_number(spark, self.landing, WORK_PAGES, "batch_id")
-        waiting = self._progress(slices).select("slice_name", "resume_cursor", "next_page_no", "requested")
-        starts = with_row_number(waiting.dropna(subset="resume_cursor"), ["slice_name"], "place", after=-1)
-        dealt = starts.withColumn("first_batch_id", first + F.col("place") * pages).repartition(
-            self.connections or spark.sparkContext.defaultParallelism
-        )
-        fetching = _follow_chains(dealt, self.service, replace(self.policy, max_pages=pages))
+        starts = waiting.withColumn("first_batch_id", first + F.col("place") * pages)
+        fetching = _follow_chains(starts, self.service, replace(self.policy, max_pages=pages))
         with landing_part(fetching, F.col("fetched_at").isNotNull(), self.landing) as fetches:
             if self.call_log:
                 with temporary_tables():
                     _land_calls(fetches, self.call_log)
-            return materialize(_per_slice(fetches))
+            yield fetches
+
+
+def _placed(slices: DataFrame) -> DataFrame:
+    """Give each slice its ``place`` in a round, from 0 and without gaps."""
+    return with_row_number(slices, ["slice_name"], "place", after=-1)
 
 
 def _follow_chains(starts: DataFrame, service: Service, policy: FetchPolicy) -> DataFrame:
@@ -141,20 +153,27 @@ def _follow_chains(starts: DataFrame, service: Service, policy: FetchPolicy) ->
     return starts.mapInArrow(fetch_slices, schema)
 
 
-def _per_slice(fetches: DataFrame) -> DataFrame:
-    return fetches.groupBy("slice_name").agg(
-        F.max("outcome").alias("outcome"),
-        F.sum(F.array_size("calls")).alias("calls"),
-        F.count_if(F.col("records") > 0).alias("pages"),
-        F.sum("records").alias("records"),
-        F.sum("backoff_seconds").alias("backoff_seconds"),
+def _advanced(reached: DataFrame, fetches: DataFrame) -> DataFrame:
+    """The position, outcome and totals of each slice after the ``fetches`` of one more round."""
+    steps = fetches.select(
+        *("slice_name", "place", "outcome", "resume_cursor", "records", "backoff_seconds"),
+        F.array_size("calls").alias("calls"),
+        (F.col("records") > 0).cast("long").alias("pages"),
+        (F.col("page_no") + 1).alias("next_page_no"),
+        F.array(_cursor_digest()).alias("requested"),
+        F.when(F.col("fetched_at").isNotNull(), F.col("batch_id")).alias("last_batch_id"),
+    )
+    slices = union_all([reached, steps]).groupBy("slice_name").agg(
+        *(F.max_by(name, "next_page_no").alias(name) for name in ("place", "outcome", "resume_cursor")),
+        *(F.max(name).alias(name) for name in ("next_page_no", "last_batch_id")),
+        *(F.sum(name).alias(name) for name in _TOTALS),
+        F.flatten(F.collect_list("requested")).alias("requested"),
     )
+    return slices.withColumn("requested", F.when(F.col("outcome") == "paused", F.col("requested")))
 
 
-def _added_up(earlier: DataFrame, latest: DataFrame) -> DataFrame:
-    rounds = union_all([earlier, latest.withColumnRenamed("outcome", "latest_outcome")]).groupBy("slice_name")
-    outcome = F.coalesce(F.max("latest_outcome"), F.max("outcome"))
-    return rounds.agg(outcome.alias("outcome"), *(F.sum(name).alias(name) for name in _TOTALS))
+def _cursor_digest() -> Column:
+    return F.unhex(F.md5("request_cursor"))
 
 
 def _land_calls(fetches: DataFrame, call_log: str) -> None:

@@ -6,6 +6,7 @@ import urllib.parse
 import urllib.request
 from itertools import pairwise
 from types import SimpleNamespace
+from unittest.mock import Mock
 
 import pytest
 
@@ -16,7 +17,7 @@ from bibliomart.plans.sync import LandingMismatch, SyncResult, sync
 from bibliomart.quality.incoming import audit_cursor_chains
 from bibliomart.schemas import FETCH_ATTEMPTS, WORK_FIELDS, WORK_PAGES
 from bibliomart.sources.harvest import HARVESTED_PAGES, Harvester
-from bibliomart.sources.landing import read_landed
+from bibliomart.sources.landing import landed_so_far, read_landed
 from bibliomart.sources.service import FetchPolicy, HttpService, Request, Response, Service, follow_chain
 from bibliomart.sources.store import TableStore
 from tests.building import body, frame, page
@@ -173,6 +174,21 @@ def test_an_interrupted_harvest_keeps_its_rounds_and_fetches_none_of_them_again(
     assert landed == [(number, number, cursor) for number, cursor in enumerate("*bcde")]
 
 
+def test_a_long_harvest_reads_its_landing_folder_only_at_the_start(spark, monkeypatch, tmp_path):
+    answers = catalog({"a": ["*"], "b": ["*", *"bcdef"], "c": ["*", *"bcde"]})
+    answers["c", "e"] = Response(200, body([1], "b"))
+    monkeypatch.setattr("bibliomart.sources.harvest.landed_so_far", reads := Mock(wraps=landed_so_far))
+    harvester = Harvester(answering(answers), str(tmp_path), impatient(), pages_per_round=2)
+    assert rows_of(harvester.fetch(literal_table(spark, "abc", "slice_name string"))) == [
+        ("a", "complete", 1, 1, 2, 0),
+        ("b", "complete", 6, 6, 12, 0),
+        ("c", "loop", 5, 5, 9, 0),
+    ]
+    assert reads.call_count == 2
+    landed = rows_of(read_landed(spark, str(tmp_path), WORK_PAGES).select("batch_id", "slice_name"))
+    assert landed == [(0, "a"), *enumerate("bbccbbccbbc", start=2)]
+
+
 def test_a_loop_that_spans_turns_ends_and_lands_no_page_twice(spark, tmp_path):
     answers = catalog({"a": ["*", "b", "c"]}) | {("a", "c"): Response(200, body([{"id": "W9", "title": "a"}], "*"))}
     harvester = Harvester(answering(answers), str(tmp_path / "pages"), impatient(max_pages=2))
