@@ -85,21 +85,24 @@ class Harvester:
         """
         spark, is_paused = slices.sparkSession, F.col("outcome") == "paused"
         first = _next_number(spark, self.landing, WORK_PAGES, "batch_id")
+        first_call = _next_number(spark, self.call_log, FETCH_ATTEMPTS, "attempt_id") if self.call_log else 0
         positions = self._progress(slices).select("slice_name", "resume_cursor", "next_page_no", "requested")
         reached = waiting = _placed(positions.dropna(subset="resume_cursor"))
         tasks, allowance = self.connections or spark.sparkContext.defaultParallelism, self.policy.max_pages or inf
+        calls = 0
         while True:
             pages, earlier = min(self.pages_per_round, allowance), reached
-            with self._round(waiting.repartition(tasks), first, pages) as fetches:
+            with self._round(waiting.repartition(tasks), first, pages, first_call + calls) as fetches:
                 reached, seen = materialize_observed(
                     _advanced(earlier, fetches.withColumn("place", F.expr(f"(batch_id - {first}) div {pages}"))),
                     paused=F.count_if(is_paused),
                     last_place=F.max(F.when(is_paused, F.col("place"))),
                     last_batch_id=F.max("last_batch_id"),
+                    calls=F.sum("calls"),
                 )
             discard(earlier)
             log.info("a round has landed; %d slices go on", seen["paused"])
-            allowance -= pages
+            allowance, calls = allowance - pages, seen["calls"]
             if not (allowance and seen["paused"]):
                 return reached.select("slice_name", "outcome", *_TOTALS)
             waiting, first, tasks = reached.where(is_paused), seen["last_batch_id"] + 1, min(tasks, seen["paused"])
@@ -120,7 +123,7 @@ class Harvester:
         return named.withColumns({"resume_cursor": cursor, "outcome": F.when(cursor.isNull(), F.col("last.outcome"))})
 
     @contextmanager
-    def _round(self, waiting: DataFrame, first: int, pages: int) -> Iterator[DataFrame]:
+    def _round(self, waiting: DataFrame, first: int, pages: int, first_call: int) -> Iterator[DataFrame]:
         """Fetch up to ``pages`` of each slice, numbered from ``first``. They land once the block has read them.
 
         Every slice is given its block of page numbers beforehand, so a body is written once and never shuffled.
@@ -130,7 +133,7 @@ class Harvester:
         with landing_part(fetching, F.col("fetched_at").isNotNull(), self.landing) as fetches:
             if self.call_log:
                 with temporary_tables():
-                    _land_calls(fetches, self.call_log)
+                    _land_calls(fetches, self.call_log, first_call)
             yield fetches
 
 
@@ -176,9 +179,8 @@ def _cursor_digest() -> Column:
     return F.unhex(F.md5("request_cursor"))
 
 
-def _land_calls(fetches: DataFrame, call_log: str) -> None:
+def _land_calls(fetches: DataFrame, call_log: str, first: int) -> None:
     calls = fetches.select("batch_id", "slice_name", "request_cursor", F.inline("calls"))
-    first = _next_number(fetches.sparkSession, call_log, FETCH_ATTEMPTS, "attempt_id")
     numbered = with_row_number(calls, ["batch_id", "attempt_no"], "attempt_id", after=first - 1)
     land(numbered.select(*FETCH_ATTEMPTS.columns), call_log)
 

@@ -189,6 +189,16 @@ def test_a_long_harvest_reads_its_landing_folder_only_at_the_start(spark, monkey
     assert landed == [(0, "a"), *enumerate("bbccbbccbbc", start=2)]
 
 
+def test_calls_are_numbered_across_rounds_without_reading_the_log_again(spark, monkeypatch, tmp_path):
+    service, calls = answering(catalog({"a": ["*", *"bcde"]})), str(tmp_path / "calls")
+    monkeypatch.setattr("bibliomart.sources.harvest.landed_so_far", reads := Mock(wraps=landed_so_far))
+    harvester = Harvester(service, str(tmp_path / "pages"), impatient(), call_log=calls, pages_per_round=2)
+    harvester.fetch(literal_table(spark, "a", "slice_name string"))
+    assert [read.args[1] for read in reads.call_args_list].count(calls) == 1
+    logged = read_landed(spark, calls, FETCH_ATTEMPTS).select("attempt_id", "request_cursor")
+    assert rows_of(logged) == list(enumerate("*bcde"))
+
+
 def test_a_loop_that_spans_turns_ends_and_lands_no_page_twice(spark, tmp_path):
     answers = catalog({"a": ["*", "b", "c"]}) | {("a", "c"): Response(200, body([{"id": "W9", "title": "a"}], "*"))}
     harvester = Harvester(answering(answers), str(tmp_path / "pages"), impatient(max_pages=2))
