@@ -99,6 +99,14 @@ def test_the_byte_report_matches_brute_force_on_the_supplied_documents(spark, su
     assert_scalable(plans_of(result))
 
 
+def test_the_byte_report_judges_a_passage_by_its_bytes_and_not_its_words(spark, tmp_path):
+    short, long = (" ".join(f"{letter}{n:03}" for n in range(80)) + end for letter, end in (("a", ""), ("b", ".")))
+    texts = [f"<{short}>", f"({short})", f"<{long}>", f"({long})"]
+    documents(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    found = by_id(queries.suffix_array_dedup(spark, str(tmp_path)).select("doc_id", "n_bytes", "n_removed"))
+    assert [found[doc_id][1:] for doc_id in range(4)] == [(401, 0), (401, 0), (402, 400), (402, 400)]
+
+
 def test_the_word_report_matches_brute_force_on_the_supplied_documents(spark, supplied):
     table = pq.read_table(f"{supplied}/documents.parquet").sort_by("doc_id").to_pydict()
     split = [words_of(text) for text in table["text"]]
