@@ -147,7 +147,8 @@ def _follow_chains(starts: DataFrame, service: Service, policy: FetchPolicy) ->
     arrow_schema = to_arrow_schema(schema)
 
     def fetch_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for start in (start for batch in batches for start in batch.to_pylist()):
+        # One slice at a time: a batch brings the cursor digests of thousands, which triple in size once unpacked.
+        for start in (row.as_py() for batch in batches for row in batch.to_struct_array()):
             chain = follow_chain(service, start["slice_name"], start["resume_cursor"], policy, start["requested"] or ())
             for step, fetch in enumerate(chain):
                 numbers = {"batch_id": start["first_batch_id"] + step, "page_no": start["next_page_no"] + step}

@@ -1,7 +1,9 @@
 """Fetching from a made-up service that answers in-process. No request leaves the tests."""
 
+import gc
 import gzip
 import http.client
+import json
 import urllib.parse
 import urllib.request
 from itertools import pairwise
@@ -17,7 +19,7 @@ from bibliomart.plans.sync import LandingMismatch, SyncResult, sync
 from bibliomart.quality.incoming import audit_cursor_chains
 from bibliomart.schemas import FETCH_ATTEMPTS, WORK_FIELDS, WORK_PAGES
 from bibliomart.sources.harvest import HARVESTED_PAGES, Harvester
-from bibliomart.sources.landing import landed_so_far, read_landed
+from bibliomart.sources.landing import land, landed_so_far, read_landed
 from bibliomart.sources.service import FetchPolicy, HttpService, Request, Response, Service, follow_chain
 from bibliomart.sources.store import TableStore
 from tests.building import body, frame, page
@@ -199,6 +201,21 @@ def test_calls_are_numbered_across_rounds_without_reading_the_log_again(spark, m
     assert rows_of(logged) == list(enumerate("*bcde"))
 
 
+def test_a_task_unpacks_the_earlier_cursors_of_one_slice_at_a_time(spark, tmp_path):
+    slices, pages = 12, 317
+    earlier = spark.range(slices * pages).selectExpr(
+        "id AS batch_id", f"string(id % {slices}) AS slice_name", "string(id) AS request_cursor", "'z' AS resume_cursor"
+    )
+    land(earlier, str(tmp_path))
+
+    def one_record_per_unpacked_slice(request: Request) -> Response:
+        lists = (found for found in gc.get_objects() if type(found) is list and len(found) == pages)
+        return Response(200, json.dumps({"results": [1 for found in lists if isinstance(found[0], bytes)]}))
+
+    harvester = Harvester(one_record_per_unpacked_slice, str(tmp_path), impatient(), connections=1)
+    assert rows_of(harvester.fetch(earlier).select("outcome", "records")) == [("complete", 1)] * slices
+
+
 def test_a_loop_that_spans_turns_ends_and_lands_no_page_twice(spark, tmp_path):
     answers = catalog({"a": ["*", "b", "c"]}) | {("a", "c"): Response(200, body([{"id": "W9", "title": "a"}], "*"))}
     harvester = Harvester(answering(answers), str(tmp_path / "pages"), impatient(max_pages=2))
